@@ -1,0 +1,28 @@
+"""Sending batches of rows down a broadcast set of trees."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+from coppice.kernels.forest import Forest
+
+
+class Router:
+    """Linked nodes whose tests are given as ``predictor``, ``low`` and ``high``."""
+
+    COLUMNS = ("node_id", "left_id", "right_id", "predictor", "low", "high")
+
+    def __init__(self, nodes: pa.Table) -> None:
+        self.forest = Forest.from_links(nodes)
+        self.tests = [nodes[name].fill_null(0).to_numpy() for name in ("predictor", "low", "high")]
+
+    def leaves(self, rows: pa.StructArray) -> pa.Array:
+        """For each row, the positions in the node table of its leaves, one per tree."""
+        values = np.array([column.fill_null(0).to_numpy() for column in rows.flatten()], dtype=np.float64)
+        roots = self.forest.roots
+        leaves = np.empty((values.shape[1], len(roots)), dtype=np.int32)
+        for place, root in enumerate(roots):
+            leaves[:, place] = self.forest.descend(values, root, *self.tests)
+        offsets = np.arange(len(leaves) + 1, dtype=np.int32) * len(roots)
+        return pa.ListArray.from_arrays(offsets, leaves.ravel())
