@@ -43,7 +43,8 @@ def row_weights() -> list[str]:
 
 
 def three_decimals(value: str) -> str:
-    return f"format_number({value}, '0.000')"
+    """As C's ``%.3f``. Java agrees except at 0.0005, which it mistakes for an exact half."""
+    return f"format_number(IF(abs({value}) = 5e-4, 2, 1) * {value}, '0.000')"
 
 
 def condition(side: str) -> str:

@@ -10,6 +10,10 @@ import re
 from importlib.resources import files
 
 
+def has_sql(name: str) -> bool:
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def load_sql(name: str) -> str:
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"@(\w+)", lambda match: f"(\n{load_sql(match[1])})", text)

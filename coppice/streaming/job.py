@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from coppice.session import session_settings
 from coppice.sources.files import Location
 from coppice.sources.tables import SCHEMAS
 
@@ -63,7 +62,8 @@ class StreamJob(ABC):
         writer = self.prepare(reader.parquet(str(landing_dir))).writeStream.foreachBatch(self._apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with _session_settings(self.spark, {**STATE_SETTINGS, **partitions}):
+        # A stream copies the session's settings when it starts, so they can be put back right after.
+        with session_settings(self.spark, {**STATE_SETTINGS, **partitions}):
             return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -74,19 +74,3 @@ class StreamJob(ABC):
             self.write_batch(batch, batch_id)
         finally:
             batch.unpersist()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be put back right after."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
