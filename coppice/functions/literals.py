@@ -32,10 +32,8 @@ def is_in(expression: str, values: Iterable[Any]) -> str:
 
 def lookup(expression: str, table: Mapping[Any, Any], otherwise: str = "NULL") -> str:
     """Translate a value through a small fixed table."""
-    if not table:
-        return otherwise
-    branches = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in table.items())
-    return f"CASE {expression} {branches} ELSE {otherwise} END"
+    entries = ", ".join(f"{literal(key)}, {literal(value)}" for key, value in table.items())
+    return f"coalesce(map({entries})[{expression}], {otherwise})" if table else otherwise
 
 
 def listed_first(expression: str, names: Sequence[str]) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from coppice.functions.literals import array_of, is_in, literal
+from coppice.functions.literals import array_of, is_in, literal, lookup
 from coppice.spec import Category, DataSpec, Number
 
 UNKNOWN = "unknown"
@@ -40,7 +40,8 @@ def unknown_cells(spec: DataSpec) -> str:
 
 def level_code(column: Category, value: str | None = None) -> str:
     """The place of a text among the legal levels, from 1; 0 for null and for any other text."""
-    return f"tinyint(coalesce(array_position({literal(column.levels)}, {value or column.name}), 0))"
+    codes = {level: code for code, level in enumerate(column.levels, 1)}
+    return f"tinyint({lookup(value or column.name, codes, '0')})"
 
 
 def level_text(column: Category, code: str | None = None) -> str:

@@ -56,10 +56,14 @@ def pack_rows(batches: Batches, layout: np.dtype) -> Batches:
 
 
 def count_values(batches: Batches, layout: np.dtype) -> Batches:
-    """Class counts of this task's rows per target node, predictor and value."""
+    """Class counts of this task's rows per target node, predictor and value.
+
+    A constant is counted as one more predictor, so that every node has a test that splits nothing.
+    """
     for node, _, records in _reach_targets(batches, layout):
         for label in (0, 1):
-            values = np.array(predictors(records.compress(records["target"] == label)), dtype=np.int64)
+            own = records.compress(records["target"] == label)
+            values = np.array([*predictors(own), np.zeros_like(own["target"])], dtype=np.int64)
             values.sort(axis=1)
             starts = run_starts(values)
             counts = run_lengths(starts, values.size)
@@ -78,6 +82,19 @@ def deliver_rows(batches: Batches, layout: np.dtype) -> Batches:
         yield pa.RecordBatch.from_pylist([{"node": node, "held": held, **block} for block in _blocks(records)])
 
 
+def bin_numbers(batches: Batches, layout: np.dtype, bin_ends: dict[int, list[int]]) -> Batches:
+    """Replace the values of some predictors by the number of their bin, given each bin's last value."""
+    for batch in batches:
+        payloads = []
+        for payload in batch["payload"]:
+            records = unpack([payload], layout).copy()
+            for predictor, ends in bin_ends.items():
+                values = predictors(records)[predictor]
+                values[:] = np.searchsorted(ends, values)
+            payloads.append(records.tobytes())
+        yield batch.set_column(batch.schema.get_field_index("payload"), "payload", pa.array(payloads, pa.binary()))
+
+
 def _blocks(records: np.ndarray) -> Iterator[dict]:
     for start in range(0, len(records), BLOCK_ROWS):
         block = records[start:start + BLOCK_ROWS]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,10 @@ class Forest:
 
     @classmethod
     def from_links(cls, nodes: pa.Table) -> Forest:
+        """From ``node_id``, ``left_id`` and ``right_id``; a node without both children present is a leaf."""
         ids = nodes["node_id"].combine_chunks()
-        return cls(*(pc.index_in(nodes[side], ids).fill_null(-1).to_numpy() for side in ("left_id", "right_id")))
+        sides = np.array([pc.index_in(nodes[side], ids).fill_null(-1).to_numpy() for side in ("left_id", "right_id")])
+        return cls(*np.where(sides.min(axis=0) < 0, -1, sides.astype(np.int64)))
 
     def inherit(self, start: np.ndarray, to_left: np.ndarray, to_right: np.ndarray, fold: Callable = np.add):
         """Fold the steps from the root to each node, starting from the roots' entries in ``start``."""
@@ -68,16 +70,17 @@ class Forest:
             rows, nodes = rows[onward], nodes[onward]
         return leaves
 
-    def collapse_alphas(self, gain: np.ndarray) -> np.ndarray:
+    def collapse_alphas(self, gain: np.ndarray, heaps: dict[int, list] | None = None) -> np.ndarray:
         """The price per leaf from which each node is best made a leaf, whatever its ancestors do.
 
         A node falls together with those splits below it that outlast it alone. Each subtree
         keeps a heap of such groups, strongest first, and a node absorbs groups from its
-        children's heaps while that raises its mean gain.
+        children's heaps while that raises its mean gain. ``heaps`` may bring in the groups of
+        subtrees that hang below leaves; afterwards it holds what is left at the roots.
         """
         alphas = np.zeros(len(gain))
         left, right, gains = self.left.tolist(), self.right.tolist(), gain.tolist()
-        heaps: dict[int, list] = {}
+        heaps = {} if heaps is None else heaps
         for level in reversed(self.inner_levels):
             for node in level.tolist():
                 smaller, heap = sorted((heaps.pop(left[node], []), heaps.pop(right[node], [])), key=len)
@@ -99,42 +102,3 @@ class Forest:
             below = surplus[self.left[level]] + surplus[self.right[level]]
             surplus[level] = np.maximum(below + gain[level, None] - alphas * PRICE_MARGIN, 0)
         return surplus
-
-
-def whole_trees(batches: Iterator[pa.RecordBatch], tree: str) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by ``tree`` so that no tree is cut in two."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        last_start = pc.index(batch[tree], batch[tree][-1]).as_py()
-        if last_start:
-            yield pa.Table.from_batches([*waiting, batch.slice(0, last_start)])
-            waiting = []
-        waiting.append(batch.slice(last_start))
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
-def join_steps(batches: Iterator[pa.RecordBatch], tree: str, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """For each name, join the ``<name>_left`` or ``<name>_right`` texts met on the way to a node."""
-    for nodes in whole_trees(batches, tree):
-        forest = Forest.from_links(nodes)
-        for name in names:
-            sides = [f"{name}_left", f"{name}_right"]
-            joined = forest.inherit(np.full(len(nodes), "", dtype=object), *(nodes[side].to_numpy() for side in sides))
-            nodes = nodes.drop_columns(sides).append_column(name, pa.array(joined, pa.string()))
-        yield from nodes.to_batches()
-
-
-def add_prune_alphas(batches: Iterator[pa.RecordBatch], tree: str) -> Iterator[pa.RecordBatch]:
-    """From each node's ``weight`` and ``cost``, add ``depth``, ``prune_alpha`` and ``parent_alpha``."""
-    for nodes in whole_trees(batches, tree):
-        forest = Forest.from_links(nodes)
-        cost, weight = nodes["cost"].to_numpy(), nodes["weight"].to_numpy()
-        nothing, one = np.zeros(len(nodes), dtype=np.int32), np.ones(len(nodes), dtype=np.int32)
-        gain = (cost - cost[forest.left] - cost[forest.right]) / forest.inherit(weight, nothing, nothing)
-        own = forest.collapse_alphas(gain)
-        above = forest.least_above(own)
-        added = {"depth": forest.inherit(nothing, one, one), "prune_alpha": np.minimum(own, above), "parent_alpha": above}
-        for name, values in added.items():
-            nodes = nodes.append_column(name, pa.array(values))
-        yield from nodes.to_batches()

@@ -1,9 +1,13 @@
-"""Finishing a subtree whose rows fit in one task, by the same rules as the distributed search."""
+"""Finishing a subtree whose rows fit in one task, by the same rules as the distributed search.
+
+All nodes of a level are searched at once on one sorted array of counts. A count's *key* is its
+node's slot followed by a cell, that is a predictor and value. Its *tally* holds the rows in the
+upper half of one integer and the yes rows in the lower, so both are summed in one step.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,49 +28,44 @@ NODE_SCHEMA = pa.schema({
     "surplus": pa.list_(pa.float64()),
 })
 
-
-class Counts(NamedTuple):
-    """Rows and yes rows per key, where a key is a node's slot in its level followed by a cell."""
-
-    keys: np.ndarray
-    n_rows: np.ndarray
-    yes_rows: np.ndarray
+_HALF = 32
+_LOWER_HALF = 2**_HALF - 1
 
 
 class Cells:
-    """The fitting rows with each value replaced by a cell, numbered by predictor and then value."""
+    """The fitting rows with each value replaced by its cell, numbered by predictor and then value."""
 
     def __init__(self, records: np.ndarray) -> None:
         columns = predictors(records)
-        self.target = records["target"].astype(np.int32)
-        self.of_rows = np.empty((len(records), len(columns)), dtype=np.int32)
-        values, tallies = [], []
-        for place, column in enumerate(columns):
+        target = records["target"].astype(np.int32)
+        values, labelled, counts = [], [], []
+        for column in columns:
             distinct, ranks = _rank(column)
-            self.of_rows[:, place] = ranks + sum(map(len, values))
+            own = 2 * ranks + target
+            counts.append(np.bincount(own, minlength=2 * len(distinct)))
+            labelled.append(own.astype(np.int32) + 2 * sum(map(len, values)))
             values.append(distinct)
-            tallies.append(np.bincount(2 * ranks + self.target, minlength=2 * len(distinct)))
+        self.labelled = np.ascontiguousarray(np.array(labelled).T)
         self.value = np.concatenate(values)
         self.predictor = np.repeat(np.arange(len(columns)), list(map(len, values)))
-        self.is_level = np.array([column.dtype == np.uint8 for column in columns])[self.predictor]
+        self.n_levels = sum(len(own) for own, column in zip(values, columns) if column.dtype == np.uint8)
         self.bits = len(self.value).bit_length()
         self.mask = (1 << self.bits) - 1
-        no, yes = np.concatenate(tallies).reshape(-1, 2).T
-        used = np.flatnonzero(no + yes)
-        self.root = Counts(used, (no + yes)[used], yes[used])
+        no, yes = np.concatenate(counts).reshape(-1, 2).T
+        self.tallies = (no + yes) << _HALF | yes
+        self.total = len(records) << _HALF | int(target.sum())
 
-    def count(self, rows: np.ndarray, slots: np.ndarray, n_slots: int) -> Counts:
+    def count(self, rows: np.ndarray, slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys and the tallies of some rows."""
         width = np.int32 if n_slots << self.bits < 2**30 else np.int64
-        keys = self.of_rows.take(rows, axis=0).astype(width, copy=False)
-        keys <<= 1
-        keys |= ((slots << self.bits + 1) | self.target[rows]).astype(width)[:, None]
-        keys = keys.ravel()
-        keys.sort()
-        starts = run_starts(keys)
-        labelled, lengths = keys[starts].astype(np.int64), run_lengths(starts, len(keys))
-        first = run_starts(labelled >> 1)
-        last = first + run_lengths(first, len(labelled)) - 1
-        return Counts(labelled[first] >> 1, run_lengths(starts[first], len(keys)), lengths[last] * (labelled[last] & 1))
+        labelled = self.labelled.take(rows, axis=0).astype(width, copy=False)
+        labelled |= (slots << self.bits + 1).astype(width)[:, None]
+        labelled = labelled.ravel()
+        labelled.sort()
+        starts = run_starts(labelled)
+        distinct, lengths = labelled[starts].astype(np.int64), run_lengths(starts, len(labelled))
+        first = run_starts(distinct >> 1)
+        return distinct[first] >> 1, np.add.reduceat(lengths * (1 << _HALF | distinct & 1), first)
 
 
 def _rank(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,139 +73,130 @@ def _rank(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     low, high = int(column.min()), int(column.max())
     if high - low < min(len(column), 1024):
         return low + np.arange(high - low + 1), column - low
-    return np.unique(column, return_inverse=True)
+    encoded = pa.array(column).dictionary_encode()
+    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, ranks.take(encoded.indices.to_numpy())
+
+
+def _weights(tree: dict, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    yes_rows = tallies & _LOWER_HALF
+    return ((tallies >> _HALF) - yes_rows) * tree["no_weight"], yes_rows * tree["yes_weight"]
 
 
-def _cost(tree: dict, n_rows: np.ndarray, yes_rows: np.ndarray) -> np.ndarray:
+def _cost(tree: dict, tallies: np.ndarray) -> np.ndarray:
     """Impurity times weight."""
-    no, yes = (n_rows - yes_rows) * tree["no_weight"], yes_rows * tree["yes_weight"]
+    no, yes = _weights(tree, tallies)
     total = no + yes
     if tree["criterion"] == "gini":
         return 2 * no * yes / total
-    return sum(part * np.log2(total / np.maximum(part, 1e-200)) for part in (no, yes))
+    return no * np.log2(total / (no + 1e-200)) + yes * np.log2(total / (yes + 1e-200))
 
 
-def _weight(tree: dict, n_rows: np.ndarray, yes_rows: np.ndarray) -> np.ndarray:
-    return (n_rows - yes_rows) * tree["no_weight"] + yes_rows * tree["yes_weight"]
-
-
-def _may_split(tree: dict, depth: int, n_rows: np.ndarray, yes_rows: np.ndarray) -> np.ndarray:
+def _may_split(tree: dict, depth: int, totals: np.ndarray) -> np.ndarray:
+    n_rows, yes_rows = totals >> _HALF, totals & _LOWER_HALF
     enough = max(tree["min_samples_split"], 2 * tree["min_samples_leaf"])
     return (n_rows >= enough) & (0 < yes_rows) & (yes_rows < n_rows) & (depth < (tree["max_depth"] or np.inf))
 
 
-def _best_splits(cells: Cells, tree: dict, counts: Counts, n_rows: np.ndarray, yes_rows: np.ndarray):
-    """The winning entry of ``counts`` for each node that has one, and the counts that go right."""
-    slot, cell = counts.keys >> cells.bits, counts.keys & cells.mask
-    predictor, is_level = cells.predictor[cell], cells.is_level[cell]
-
-    def one_side(per_cell: np.ndarray, per_node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # Each predictor's cells add up to the node, which tells where its running sum starts.
-        whole = per_node[slot]
-        start = ((np.cumsum(per_node) - per_node) * cells.of_rows.shape[1])[slot] + predictor * whole
-        right = np.where(is_level, per_cell, whole - np.cumsum(per_cell) + start)
-        return whole - right, right
-
-    left_rows, right_rows = one_side(counts.n_rows, n_rows)
-    left_yes, right_yes = one_side(counts.yes_rows, yes_rows)
-    allowed = np.minimum(left_rows, right_rows) >= tree["min_samples_leaf"]
+def _best_splits(cells: Cells, tree: dict, keys, tallies, slots, totals) -> tuple[np.ndarray, ...]:
+    """Which nodes can be split, the place of each one's winning key, and the tally that goes right."""
+    starts = np.searchsorted(keys, slots << cells.bits)
+    lengths = run_lengths(starts, len(keys))
+    whole, cell = np.repeat(totals, lengths), keys & cells.mask
+    # Each predictor's tallies add up to their node, which tells where its running sum starts.
+    side = np.cumsum(tallies) - np.repeat((np.cumsum(totals) - totals) * cells.labelled.shape[1], lengths)
+    predictor = cells.predictor[cell]
+    side -= predictor * whole
+    np.copyto(side, tallies, where=cell < cells.n_levels)
+    rest = whole - side
+    with np.errstate(all="ignore"):
+        cost = _cost(tree, side) + _cost(tree, rest)
+    barred = np.minimum(side, rest) < tree["min_samples_leaf"] << _HALF
     for dropped in tree["dropped"]:
-        allowed &= predictor != dropped
-    entries = np.flatnonzero(allowed)
-    slot = slot[entries]
-    cost = _cost(tree, left_rows[entries], left_yes[entries]) + _cost(tree, right_rows[entries], right_yes[entries])
-    good_enough = TIE_TOLERANCE * _weight(tree, n_rows, yes_rows)
-    starts = run_starts(slot)
-    good_enough[slot[starts]] += np.minimum.reduceat(cost, starts)
-    tied = np.flatnonzero(cost <= good_enough[slot])
-    winners = entries[tied[run_starts(slot[tied])]]
-    return winners, right_rows[winners], right_yes[winners]
+        barred |= predictor == dropped
+    np.putmask(cost, barred, np.inf)
+    least = np.minimum.reduceat(cost, starts)
+    tied = np.flatnonzero(cost <= np.repeat(least + TIE_TOLERANCE * np.add(*_weights(tree, totals)), lengths))
+    split = np.flatnonzero(least < np.inf)
+    winners = tied[np.searchsorted(tied, starts[split])]
+    return split, winners, np.where(cell[winners] < cells.n_levels, side[winners], rest[winners])
+
+
+def _smaller_sides(cells: Cells, rows, row_splits, cell, right_is_smaller) -> np.ndarray:
+    """Which rows go to the smaller child of their split; split -1 stands for a finished node."""
+    first = 2 * (cell + (cell >= cells.n_levels))
+    beyond = 2 * np.where(cell < cells.n_levels, cell + 1, len(cells.value))
+    # In wrapping arithmetic the outside of a range is a range too.
+    first, beyond = np.where(right_is_smaller, [first, beyond], [beyond, first])
+    first, span = (np.append(bound, 0).astype(np.uint32) for bound in (first, beyond - first))
+    tested = cells.labelled.take(rows * cells.labelled.shape[1] + np.append(cells.predictor[cell], 0)[row_splits])
+    return np.flatnonzero(tested.view(np.uint32) - first[row_splits] < span[row_splits])
 
 
 def _split_levels(cells: Cells, tree: dict) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per level: the nodes split, their cell and the next one, and the children's counts.
+    """Per level: the nodes split, their winning cell and the next one, and the children's tallies.
 
     Nodes are numbered in order of creation, so the children of the k-th split are 2k+1 and 2k+2.
-    Only the smaller child of a split is counted; the larger is its parent minus that.
+    Only the smaller child is counted and gets a new slot; the larger keeps its parent's slot and
+    what is left of its counts.
     """
-    rows, slots = np.arange(len(cells.target)), np.zeros(len(cells.target), dtype=np.int64)
-    nodes, n_rows, yes_rows = np.array([0]), np.array([len(rows)]), np.array([cells.target.sum()])
-    counts, depth, n_nodes = cells.root, tree["depth"], 1
-    while _may_split(tree, depth, n_rows, yes_rows).any():
-        winners, right_rows, right_yes = _best_splits(cells, tree, counts, n_rows, yes_rows)
-        split, cell = counts.keys[winners] >> cells.bits, counts.keys[winners] & cells.mask
-        child_rows = np.column_stack([n_rows[split] - right_rows, right_rows]).ravel()
-        child_yes = np.column_stack([yes_rows[split] - right_yes, right_yes]).ravel()
-        yield nodes[split], cell, counts.keys.take(winners + 1, mode="clip") & cells.mask, child_rows, child_yes
-
-        depth += 1
-        n_slots, is_open = len(nodes), _may_split(tree, depth, child_rows, child_yes)
-        smaller = 2 * np.arange(len(split)) + (2 * right_rows < n_rows[split])
-        # Larger children take the first slots, which keeps the keys of the next level sorted.
-        opened = np.concatenate([smaller ^ 1, smaller])
-        opened = opened[is_open[opened]]
-        sides = (2 * split[:, None] + [0, 1]).ravel()
-        next_slot, is_counted = np.full(2 * n_slots, -1), np.zeros(2 * n_slots, dtype=bool)
-        next_slot[sides[opened]] = np.arange(len(opened))
-        is_counted[sides[smaller]] = is_open[smaller] | is_open[smaller ^ 1]
-
-        side = 2 * slots + _goes_right(cells, rows, slots, n_slots, split, cell)
-        chosen = np.flatnonzero(is_counted[side])
-        counted = cells.count(rows[chosen], slots[chosen], n_slots)
-        counted_side = 2 * np.arange(n_slots) + is_counted[1::2]
-        counts = _child_counts(cells, counts, counted, next_slot[counted_side ^ 1], next_slot[counted_side])
-        slots = next_slot[side]
-        staying = np.flatnonzero(slots >= 0)
-        rows, slots = rows[staying], slots[staying]
-        nodes, n_rows, yes_rows = n_nodes + opened, child_rows[opened], child_yes[opened]
-        n_nodes += len(child_rows)
-
-
-def _goes_right(cells: Cells, rows, slots, n_slots: int, split: np.ndarray, cell: np.ndarray) -> np.ndarray:
-    predictor = np.zeros(n_slots, dtype=np.int64)
-    first, span = np.zeros((2, n_slots), dtype=np.uint32)
-    predictor[split] = cells.predictor[cell]
-    first[split] = cell + ~cells.is_level[cell]
-    span[split] = np.where(cells.is_level[cell], 0, cells.mask)
-    tested = cells.of_rows.take(rows * cells.of_rows.shape[1] + predictor[slots])
-    return tested.view(np.uint32) - first[slots] <= span[slots]
-
-
-def _child_counts(cells: Cells, parents: Counts, smaller: Counts, larger_slot, smaller_slot) -> Counts:
-    shared = np.searchsorted(parents.keys, smaller.keys)
-    larger = Counts(parents.keys, parents.n_rows.copy(), parents.yes_rows.copy())
-    larger.n_rows[shared] -= smaller.n_rows
-    larger.yes_rows[shared] -= smaller.yes_rows
-    parts = []
-    for counts, new_slot in ((larger, larger_slot), (smaller, smaller_slot)):
-        slots = new_slot[counts.keys >> cells.bits]
-        kept = np.flatnonzero((slots >= 0) & (counts.n_rows > 0))
-        keys = (slots[kept] << cells.bits) | (counts.keys[kept] & cells.mask)
-        parts.append((keys, counts.n_rows[kept], counts.yes_rows[kept]))
-    return Counts(*map(np.concatenate, zip(*parts)))
+    rows, row_slots = np.arange(len(cells.labelled)), np.zeros(len(cells.labelled), dtype=np.int64)
+    nodes, slots, totals = np.array([0]), np.array([0]), np.array([cells.total])
+    keys, tallies = np.arange(len(cells.tallies)), cells.tallies
+    depth, n_splits = tree["depth"], 0
+    while (is_open := _may_split(tree, depth, totals)).any():
+        nodes, slots, totals = nodes[is_open], slots[is_open], totals[is_open]
+        in_use = np.zeros(n_splits + 1, dtype=bool)
+        in_use[slots] = True
+        kept = np.flatnonzero(in_use[keys >> cells.bits] & (tallies > 0))
+        keys, tallies = keys[kept], tallies[kept]
+        if totals.sum() >> _HALF < 0.8 * len(rows):
+            kept = np.flatnonzero(in_use[row_slots])
+            rows, row_slots = rows[kept], row_slots[kept]
+
+        split, winners, right = _best_splits(cells, tree, keys, tallies, slots, totals)
+        slots, left, cell = slots[split], totals[split] - right, keys[winners] & cells.mask
+        yield nodes[split], cell, keys.take(winners + 1, mode="clip") & cells.mask, np.ravel([left, right], "F")
+
+        split_of_slot = np.full(n_splits + 1, -1)
+        split_of_slot[slots] = np.arange(len(slots))
+        row_splits = split_of_slot[row_slots]
+        moved = _smaller_sides(cells, rows, row_splits, cell, right < left)
+        row_slots[moved] = n_splits + 1 + row_splits[moved]
+        moved_keys, moved_tallies = cells.count(rows[moved], row_splits[moved], len(slots))
+        parent_keys = slots[moved_keys >> cells.bits] << cells.bits | moved_keys & cells.mask
+        tallies[np.searchsorted(keys, parent_keys)] -= moved_tallies
+        keys = np.append(keys, moved_keys + (n_splits + 1 << cells.bits))
+        tallies = np.append(tallies, moved_tallies)
+
+        numbers = n_splits + np.arange(len(slots))
+        nodes = np.append(2 * numbers + 2 - (right < left), 2 * numbers + 1 + (right < left))
+        slots, totals = np.append(slots, numbers + 1), np.append(np.maximum(left, right), np.minimum(left, right))
+        depth, n_splits = depth + 1, n_splits + len(numbers)
 
 
 def _grow(cells: Cells, held: np.ndarray, tree: dict) -> pa.Table:
-    nothing = (np.empty(0, dtype=np.int64),) * 5
-    inner, cell, next_cell, child_rows, child_yes = map(np.concatenate, zip(nothing, *_split_levels(cells, tree)))
-    n_rows, yes_rows = np.append(len(cells.target), child_rows), np.append(cells.target.sum(), child_yes)
+    nothing = np.empty(0, dtype=np.int64)
+    root = (nothing, nothing, nothing, [cells.total])
+    inner, cell, next_cell, totals = map(np.concatenate, zip(root, *_split_levels(cells, tree)))
+    n_rows, yes_rows = totals >> _HALF, totals & _LOWER_HALF
 
     def at_inner(values: np.ndarray, at_leaves: float) -> np.ndarray:
-        spread = np.full(len(n_rows), at_leaves, dtype=values.dtype)
+        spread = np.full(len(totals), at_leaves, dtype=values.dtype)
         spread[inner] = values
         return spread
 
     forest = Forest(*(at_inner(2 * np.arange(len(inner)) + side, -1) for side in (1, 2)))
-    is_level, below, above = cells.is_level[cell], cells.value[cell], cells.value[next_cell]
+    is_level, below, above = cell < cells.n_levels, cells.value[cell], cells.value[next_cell]
     middle = (below & above) + ((below ^ above) >> 1)
     predictor = at_inner(cells.predictor[cell], -1)
     low = at_inner(np.where(is_level, below, middle + 1), 0)
     high = at_inner(np.where(is_level, below, LARGEST_NUMBER), 0)
-    leaves = forest.descend(np.array(predictors(held), dtype=np.int64), 0, predictor, low, high)
-    held_counts = forest.roll_up(np.bincount(2 * leaves + held["target"], minlength=2 * len(n_rows)).reshape(-1, 2))
+    leaves = forest.descend(held, 0, predictor, low, high)
+    held_counts = forest.roll_up(np.bincount(2 * leaves + held[-1], minlength=2 * len(totals)).reshape(-1, 2))
     columns = {
-        **{name: np.full(len(n_rows), tree[name]) for name in ("sample", "setting", "no_weight", "yes_weight")},
-        "anchor": pa.repeat(tree["node_path"], len(n_rows)),
+        **{name: np.full(len(totals), tree[name]) for name in ("sample", "setting", "no_weight", "yes_weight")},
+        "anchor": pa.repeat(tree["node_path"], len(totals)),
         "node_path": forest.paths(tree["node_path"]),
         "predictor": pa.array(predictor, mask=predictor < 0),
         "low": low,
@@ -216,7 +206,7 @@ def _grow(cells: Cells, held: np.ndarray, tree: dict) -> pa.Table:
         "held_no": held_counts[:, 0],
         "held_yes": held_counts[:, 1],
         "parent_rows": np.append(tree["parent_rows"], np.repeat(n_rows[inner], 2)),
-        **_pruning_columns(forest, tree, _cost(tree, n_rows, yes_rows)),
+        **_pruning_columns(forest, tree, _cost(tree, totals)),
     }
     return pa.Table.from_pydict(columns, NODE_SCHEMA)
 
@@ -240,5 +230,6 @@ def finish_subtrees(blocks: pa.Table, trees: pa.Table, layout: np.dtype) -> pa.T
         return NODE_SCHEMA.empty_table()
     is_held = blocks["held"].to_numpy()
     cells = Cells(unpack(blocks["payload"].filter(~is_held), layout))
-    held = unpack(blocks["payload"].filter(is_held), layout)
+    held_records = unpack(blocks["payload"].filter(is_held), layout)
+    held = np.array([held_records[name] for name in layout.names], dtype=np.int64)
     return pa.concat_tables([_grow(cells, held, tree) for tree in trees.to_pylist()])

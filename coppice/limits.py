@@ -21,10 +21,10 @@ class Limit:
 
 
 # Most rows of a tree node that one task may hold; larger nodes are split by aggregation.
-TASK_ROWS = Limit("spark.coppice.taskRows", 1_000_000)
+TASK_ROWS = Limit("spark.coppice.taskRows", 500_000)
 
 # Most rows in one window partition; larger groups are cut into ranges.
-WINDOW_ROWS = Limit("spark.coppice.windowRows", 500_000)
+WINDOW_ROWS = Limit("spark.coppice.windowRows", 1_000_000)
 
 # Most tree nodes that are broadcast; beyond it rows meet their nodes in shuffle joins.
 BROADCAST_NODES = Limit("spark.coppice.broadcastNodes", 200_000)

@@ -29,7 +29,8 @@ def ablate_each_predictor(rows: SplitRows, settings: TreeSettings) -> DataFrame:
     if found["leaked"]:
         raise LeakageError(f"{found['leaked']} reached the model that must do without it")
     scores, whole = materialize_measured(
-        evaluate_fitted(nodes, ["dropped_column"]), f1=f"max(IF(dropped_column = '{NOTHING_DROPPED}', f1_score, NULL))"
+        evaluate_fitted(nodes, ["dropped_column"], rows.n_rows),
+        f1=f"max(IF(dropped_column = '{NOTHING_DROPPED}', f1_score, NULL))",
     )
     return scores.selectExpr(
         "dropped_column", *TEST_METRICS, "train_accuracy", "accuracy_gap", *SIZE_COLUMNS,

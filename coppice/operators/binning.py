@@ -2,53 +2,48 @@
 
 from __future__ import annotations
 
-import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from coppice.functions.literals import literal
+from coppice.kernels.blocks import bin_numbers
+from coppice.operators.crown import count_sample_values
 from coppice.operators.fitting import fit_trees
-from coppice.operators.profile import ranked_values
-from coppice.operators.relational import extend
-from coppice.operators.samples import Samples
+from coppice.operators.relational import extend, running_totals
+from coppice.operators.samples import Samples, record_layout
 from coppice.settings import TreeSettings
-from coppice.sources.scratch import materialize
+from coppice.sources.scratch import checkpoint
 from coppice.spec import CALLS, DataSpec
 
 
-def bin_edges(rows: DataFrame, bins: int, spec: DataSpec = CALLS) -> dict[str, list[float]]:
-    """Thresholds that cut each number into at most ``bins`` parts of nearly equal row counts.
-
-    They come from exact ranks rather than from a sample or a sketch, so reruns agree.
-    """
-    ends_a_bin = f"rank_before * {bins} div rank_total < (rank_before + n_rows) * {bins} div rank_total"
-    last_values = ranked_values(rows, spec).where(f"{ends_a_bin} AND rank_before + n_rows < rank_total")
-    edges: dict[str, list[float]] = {column.name: [] for column in spec.numbers}
-    for name, value in sorted(last_values.select("column_name", "value").collect()):
-        edges[name].append(value + 0.5)
-    return edges
-
-
-def _bin_number(name: str, edges: list[float], first: int = 0) -> str:
-    """A binary search among the edges, as nested conditions."""
-    if not edges:
-        return f"{first}L"
-    middle = len(edges) // 2
-    lower, upper = _bin_number(name, edges[:middle], first), _bin_number(name, edges[middle + 1:], first + middle + 1)
-    return f"IF({name} <= {literal(edges[middle])}, {lower}, {upper})"
-
-
-def fit_binned_tree(rows: DataFrame, settings: TreeSettings, bins: int = 64, spec: DataSpec = CALLS) -> DataFrame:
-    """Fit one tree on all rows, with thresholds only at the edges of bins.
+def fit_binned_tree(rows: DataFrame, settings: TreeSettings, bins: int = 128, spec: DataSpec = CALLS) -> DataFrame:
+    """Fit one tree on all rows, with thresholds only at the edges of quantile bins.
 
     Each task then shuffles at most ``bins`` counts per node and number, however many distinct
     values there are. The limits and the counts of the returned tree are exact.
     """
     if bins < 2:
         raise ValueError("Binning needs at least two bins")
-    rows = materialize(rows.select(*spec.names))
-    edges = bin_edges(rows, bins, spec)
-    binned = extend(rows, **{name: _bin_number(name, own) for name, own in edges.items()})
-    nodes = fit_trees(Samples.single(binned, spec), [settings])
-    branches = " ".join(f"WHEN '{name}' THEN {literal([*own, math.inf])}[int(threshold)]" for name, own in edges.items())
-    return extend(nodes, threshold=f"CASE feature {branches} END") if edges else nodes
+    samples, layout = Samples.single(rows, spec), record_layout(spec)
+    ends = _bin_ends(samples, bins)
+    binned = samples.blocks.mapInArrow(lambda batches: bin_numbers(batches, layout, ends), samples.blocks.schema)
+    nodes = fit_trees(replace(samples, blocks=checkpoint(binned), most_values=bins), [settings])
+    edges = " ".join(
+        f"WHEN feature = '{spec.model_columns[predictor]}' THEN {literal(own)}[int(threshold)] + 0.5D"
+        for predictor, own in ends.items()
+    )
+    return extend(nodes, threshold=f"CASE {edges} END") if ends else nodes
+
+
+def _bin_ends(samples: Samples, bins: int) -> dict[int, list[int]]:
+    """Per number, the last value of each bin. Exact ranks are used rather than a sketch, so reruns agree."""
+    counts = count_sample_values(samples).where(f"predictor >= {len(samples.spec.categories)}")
+    amounts = {"rank": "no_rows + yes_rows", "values": "1"}
+    ranked = running_totals(counts, ["predictor"], ["value"], amounts, samples.largest)
+    fills_a_bin = f"rank_before * {bins} div rank_total < (rank_before + no_rows + yes_rows) * {bins} div rank_total"
+    last_values = ranked.where(f"values_total <= {bins} OR {fills_a_bin}").select("predictor", "value")
+    ends: dict[int, list[int]] = {}
+    for predictor, value in sorted(last_values.collect()):
+        ends.setdefault(predictor, []).append(value)
+    return ends

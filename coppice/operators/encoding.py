@@ -6,20 +6,24 @@ offers no split. The encoder names and numbers the features and feeds other esti
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from coppice.errors import DataError, LeakageError
+from coppice.errors import LeakageError
 from coppice.functions.literals import array_of, literal, lookup
 from coppice.operators.relational import aggregate, extend
 from coppice.settings import FOLDS
 from coppice.sources.tables import small_table
 from coppice.spec import CALLS, LABEL, DataSpec, Feature
 
-MOST_LEVELS = 10_000
+
+def level_counts(spec: DataSpec, among: str = "true") -> str:
+    """An aggregate that counts the rows meeting ``among``, and then those of them that hold each level."""
+    holds = [f"{column.name} = {literal(level)}" for column in spec.categories for level in column.levels]
+    return array_of(f"count_if({among} AND {test})" for test in ("true", *holds))
 
 
 @dataclass(frozen=True)
@@ -32,16 +36,18 @@ class Encoder:
 
     @classmethod
     def fit(cls, train: DataFrame, spec: DataSpec = CALLS) -> Encoder:
-        names = [column.name for column in spec.categories]
-        # One more cell per row, under the label's name, counts the rows in the same pass.
-        cells = extend(train, **{LABEL: "''"}).unpivot([], [*names, LABEL], "column_name", "category")
-        counts = cells.dropna().groupBy("column_name", "category").count().take(MOST_LEVELS + 1)
-        if len(counts) > MOST_LEVELS:
-            raise DataError(f"The categories hold more than {MOST_LEVELS} levels; validate the rows first")
-        levels: dict[str, dict[str, int]] = {name: {} for name in (*names, LABEL)}
-        for name, level, n_rows in sorted(counts):
-            levels[name][level] = n_rows
-        train_rows = sum(levels.pop(LABEL).values())
+        """Learn which of the legal levels occur in ``train``, in one pass without a shuffle."""
+        (counts,), = train.selectExpr(level_counts(spec)).collect()
+        return cls.from_counts(counts, spec)
+
+    @classmethod
+    def from_counts(cls, counts: Sequence[int], spec: DataSpec = CALLS) -> Encoder:
+        """The encoder for a value of ``level_counts``."""
+        train_rows, *per_level = counts
+        levels: dict[str, dict[str, int]] = {column.name: {} for column in spec.categories}
+        for feature, n_rows in zip(spec.features, per_level):
+            if n_rows:
+                levels[feature.column][feature.level] = n_rows
         return cls(levels, tuple(column.name for column in spec.numbers), train_rows)
 
     @property
@@ -59,6 +65,17 @@ class Encoder:
         if leaked:
             raise LeakageError(f"These columns must not be features: {leaked}")
 
+    def feature_values(self) -> list[str]:
+        """Each feature as a double: 0 or 1 for an indicator, the unscaled value for a number."""
+        return [
+            f"double({feature.column}{'' if feature.level is None else ' <=> ' + literal(feature.level)})"
+            for feature in self.features
+        ]
+
+    def as_columns(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """The ``keep`` columns and one named column per feature."""
+        return rows.selectExpr(*keep, *self.feature_values()).toDF(*keep, *self.feature_names)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add a sparse vector: ``n_features``, ascending ``indices`` and their non-zero ``amounts``.
 
@@ -81,7 +98,7 @@ class Encoder:
             f"array_remove({array_of(amounts)}, 0D) AS amounts",
         )
 
-    def vocabulary(self, spark) -> DataFrame:
+    def vocabulary(self, spark: SparkSession) -> DataFrame:
         """One row per feature, with the training rows that hold its level (all of them for a number)."""
         records = (
             {
@@ -110,15 +127,16 @@ class Encoder:
         return cls(levels, tuple(document["numbers"]), document["train_rows"])
 
 
-def audit_encoding(encoder: Encoder, rows: DataFrame) -> DataFrame:
-    """One row of flags: the label is no input, and both sides encode to the same named columns."""
-    width = len(encoder.features)
-    return encoder.transform(rows).selectExpr(
-        f"{LABEL not in (*encoder.levels, *encoder.numbers)} AS label_not_in_raw_features",
-        f"{LABEL not in encoder.feature_names} AS label_not_in_encoded_features",
-        f"{len(set(encoder.feature_names)) == width} AS feature_names_unique",
-        f"count_if(n_features != {width} OR array_max(indices) >= {width}) = 0 AS sides_share_columns",
-    )
+def audit_encoding(encoder: Encoder, rows: DataFrame) -> dict[str, bool]:
+    """Flags that the label is no model input and that both sides encode to the same, distinctly named columns."""
+    names = encoder.feature_names
+    train, test = (encoder.as_columns(rows.where(f"side = '{side}'")).columns for side in ("train", "test"))
+    return {
+        "label_not_in_raw_features": LABEL not in (*encoder.levels, *encoder.numbers),
+        "label_not_in_encoded_features": LABEL not in names,
+        "feature_names_unique": len(set(names)) == len(names),
+        "sides_share_columns": train == test == names,
+    }
 
 
 def vocabulary_per_fold(train: DataFrame, spec: DataSpec = CALLS, folds: int = FOLDS) -> DataFrame:

@@ -83,7 +83,7 @@ def cross_validate_classifier(
         "fold", "score", "label AS yes_rows", "1 - label AS no_rows", *confusion_cells("prediction", "1 - label", "label")
     )
     return extend(
-        with_rates(area_under_roc(bundles, ["fold"], dict.fromkeys(CELLS, "sum"))),
+        with_rates(area_under_roc(bundles, ["fold"], dict.fromkeys(CELLS, "sum"), max(sizes.values()))),
         fitting_rows=f"{n_rows} - no_rows - yes_rows",
         validation_rows="no_rows + yes_rows",
     )

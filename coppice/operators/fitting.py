@@ -8,6 +8,7 @@ counted at every node during growth, all of them are scored from the node table
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
@@ -69,8 +70,8 @@ def fit_trees(samples: Samples, candidates: Sequence[TreeSettings]) -> DataFrame
     )
 
 
-def evaluate_fitted(nodes: DataFrame, keys: Sequence[str] = ("sample", "candidate_order")) -> DataFrame:
-    """``evaluate_leaves`` for the result of ``fit_trees``."""
+def evaluate_fitted(nodes: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """``evaluate_leaves`` for trees that ``fit_trees`` fitted on at most ``n_rows`` rows each."""
     # The plain yes share orders leaves as any class weight would, and equal ratios stay equal.
     leaves = nodes.where(IS_LEAF).selectExpr(
         *keys,
@@ -82,10 +83,11 @@ def evaluate_fitted(nodes: DataFrame, keys: Sequence[str] = ("sample", "candidat
         "held_no",
         "held_yes",
     )
-    return evaluate_leaves(leaves, keys)
+    # Distinct fractions need ever larger denominators, which n rows can supply only so often.
+    return evaluate_leaves(leaves, keys, most_scores=math.ceil(2 * n_rows ** (2 / 3)))
 
 
-def evaluate_leaves(leaves: DataFrame, keys: Sequence[str]) -> DataFrame:
+def evaluate_leaves(leaves: DataFrame, keys: Sequence[str], most_scores: int | None = None) -> DataFrame:
     """Held-out metrics, training accuracy and F1, and size of each tree, from one row per leaf.
 
     A leaf has its ``depth``, ``score`` and ``y_pred``, and the rows that end in it: ``train_no``,
@@ -102,7 +104,7 @@ def evaluate_leaves(leaves: DataFrame, keys: Sequence[str]) -> DataFrame:
         *confusion_cells("y_pred", "train_no", "train_yes", "train_"),
     )
     summed = ["leaves", *CELLS, *(f"train_{cell}" for cell in CELLS)]
-    totals = area_under_roc(bundles, keys, {"depth": "max", **dict.fromkeys(summed, "sum")})
+    totals = area_under_roc(bundles, keys, {"depth": "max", **dict.fromkeys(summed, "sum")}, most_scores)
     train_rows = "(train_tn + train_fp + train_fn + train_tp)"
     train_accuracy = f"try_divide(train_tn + train_tp, {train_rows})"
     return extend(

@@ -1,95 +1,35 @@
 """Growing many exact classification trees in the same Spark jobs.
 
-Large nodes are split level by level: tasks count their rows per node, predictor and value,
-Spark adds the counts up and picks each node's split. As soon as a node's rows fit in a task they
-are shuffled there and its whole subtree is finished at once. No node table ever leaves the
-cluster, so a tree may be as large as its data.
-
-Terms used below:
-
-* a *tree* is a sample grown under a setting;
-* a ``node`` id stands for a set of rows, and is shared by all trees of a sample that made the
-  same splits on the way to it, so their rows are counted and shuffled once;
-* the *crown* is the nodes split level by level, and a *tip* is a node handed to a task;
-* blocks of rows rest at an ``origin`` node, and each node below knows its ``route`` from there.
+A tree is a sample grown under a setting. Its large nodes, the *crown*, are split level by level
+by aggregation. As soon as a node fits a task it becomes a *tip*: its rows are shuffled there and
+its whole subtree is finished at once. No node table ever leaves the cluster, so a tree may be as
+large as its data.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
-import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from coppice.functions.literals import literal
-from coppice.functions.nodes import impurity_cost
-from coppice.kernels.blocks import COUNT_SCHEMA, DELIVERY_SCHEMA, count_values, deliver_rows
 from coppice.kernels.subtree import LARGEST_NUMBER, NODE_SCHEMA, finish_subtrees
-from coppice.limits import BROADCAST_NODES, TASK_ROWS
+from coppice.limits import TASK_ROWS
+from coppice.operators.crown import Crown, grow_crown
 from coppice.operators.pruning import prune_across_tasks
-from coppice.operators.relational import aggregate, extend, union_all
-from coppice.operators.samples import Samples
-from coppice.operators.split_search import best_splits, split_candidates, with_rules, with_split_names
+from coppice.operators.relational import extend, union_all
+from coppice.operators.samples import Samples, record_layout
+from coppice.operators.split_search import with_rules, with_split_names
 from coppice.settings import TreeSettings
-from coppice.sources.scratch import checkpoint, materialize_measured
 from coppice.spec import DataSpec
 
-# Rows are moved to their current nodes after this many levels, which keeps routes short.
-LONGEST_ROUTE = 12
-# No task gets more than this share of a job's rows, unless they are too few to be worth a level.
-TASK_SHARE = 0.25
+# No tip holds more than this share of a job's rows, unless they are too few to be worth a level.
+TIP_SHARE = 0.5
 FEW_ROWS = 100_000
-
-_TREE_COLUMNS = [
-    "sample", "setting", "criterion", "max_depth", "min_samples_split", "min_samples_leaf",
-    "dropped", "no_weight", "yes_weight", "root_weight", "alphas",
-]
-_NO_ROUTE = "CAST(array() AS array<struct<predictor: bigint, low: bigint, high: bigint, inside: boolean>>)"
-_MAY_SPLIT = """no_rows > 0 AND yes_rows > 0 AND no_rows + yes_rows >= min_samples_split
-                AND (max_depth IS NULL OR depth < max_depth)"""
-
-
-@dataclass(frozen=True)
-class _Frontier:
-    """The undecided nodes of one depth, one row per node and tree. ``size`` bounds a node's rows."""
-
-    nodes: DataFrame
-    count: int
-    largest: int
-    next_id: int
-
-
-@dataclass(frozen=True)
-class _Rows:
-    """Blocks at their origins, and the tips that have since branched off below those."""
-
-    blocks: DataFrame
-    layout: np.dtype
-    tips: tuple[_Frontier, ...] = ()
-
-    def bound_for(self, nodes: DataFrame, count: int) -> DataFrame:
-        """Each block with the nodes below its origin; ``count`` bounds their number."""
-        targets = aggregate(nodes, ["origin"], "collect_set(struct(node, route)) AS targets")
-        return self.blocks.join(_broadcast_if_few(targets, count), "origin")
-
-    def deliver(self, nodes: DataFrame, count: int, only: str = "true") -> DataFrame:
-        layout = self.layout
-        blocks = self.bound_for(nodes, count).where(only)
-        return blocks.mapInArrow(lambda batches: deliver_rows(batches, layout), DELIVERY_SCHEMA)
-
-    def count_values(self, nodes: DataFrame, count: int) -> DataFrame:
-        layout = self.layout
-        blocks = self.bound_for(nodes, count).where("NOT held")
-        partial = blocks.mapInArrow(lambda batches: count_values(batches, layout), COUNT_SCHEMA)
-        return aggregate(partial, ["node", "predictor", "value"], "sum(no_rows) AS no_rows", "sum(yes_rows) AS yes_rows")
-
-    def deliver_to_tips(self) -> DataFrame:
-        nodes, count = union_all(tip.nodes for tip in self.tips), sum(tip.count for tip in self.tips)
-        return self.deliver(nodes, count).select("node", "held", "payload")
+# Rows, counted once per tree, that are worth a task at least and that a task gets on average at most.
+TASK_WORK = (25_000, 1_000_000)
 
 
 def grow_trees(samples: Samples, settings: Sequence[TreeSettings], alphas: Sequence[float] = ()) -> DataFrame:
@@ -101,168 +41,46 @@ def grow_trees(samples: Samples, settings: Sequence[TreeSettings], alphas: Seque
     ``held_yes``). ``prune_alpha`` is the least of ``alphas`` at which the node is not split, and
     ``parent_alpha`` the least at which it is gone; both are infinite if there is none.
     """
-    frontier, totals = _roots(samples, settings, sorted(alphas))
-    spark = samples.blocks.sparkSession
-    task_rows = min(TASK_ROWS.get(spark), max(FEW_ROWS, int(totals["work"] * TASK_SHARE)))
-    rows = _Rows(samples.blocks.selectExpr("sample AS origin", "held", "payload"), samples.layout)
-    largest_tip = min(task_rows, frontier.largest)
-    if frontier.largest > task_rows:
-        crown, tips, blocks = _grow_crown(rows, frontier, task_rows, samples.spec, totals["has_held"])
-    else:
-        crown, tips = [], extend(frontier.nodes, node="origin")
-        blocks = rows.blocks.withColumnRenamed("origin", "node")
-    nodes = _finish_tips(blocks, tips, samples.layout, len(settings), totals["work"], largest_tip)
-    if crown and alphas:
-        nodes = prune_across_tasks(crown, nodes, sorted(alphas))
-    elif crown:
-        unpruned = extend(union_all(crown), prune_alpha="double('inf')", parent_alpha="double('inf')")
-        nodes = nodes.unionByName(unpruned, allowMissingColumns=True)
-    return _describe(nodes, samples.spec)
-
-
-def _roots(samples: Samples, settings: Sequence[TreeSettings], alphas: Sequence[float]) -> tuple[_Frontier, dict]:
-    sizes = aggregate(
-        samples.blocks,
-        ["sample"],
-        "sum(IF(held, 0, no_rows)) AS no_rows",
-        "sum(IF(held, 0, yes_rows)) AS yes_rows",
-        "sum(no_rows + yes_rows) AS size",
-    )
-    numbered = extend(sizes.where("no_rows + yes_rows > 0"), node="monotonically_increasing_id()")
+    alphas = sorted(map(float, alphas))
     roots = extend(
-        with_rules(numbered, settings, samples.spec),
-        root_weight="no_rows * coalesce(no_weight, 0) + yes_rows * coalesce(yes_weight, 0)",
-        no_weight="coalesce(no_weight, 1D)",
-        yes_weight="coalesce(yes_weight, 1D)",
+        with_rules(samples.roots, settings, samples.spec),
+        root_weight="no_rows * no_weight + yes_rows * yes_weight",
         alphas=f"CAST({literal(alphas)} AS array<double>)",
-        origin="sample",
-        route=_NO_ROUTE,
         node_path="'root'",
         depth="0",
         parent_rows=str(LARGEST_NUMBER),
     )
-    roots, totals = materialize_measured(
-        roots,
-        count="count(*)",
-        largest="coalesce(max(size), 0)",
-        next_id="coalesce(max(node), 0) + 1",
-        work="coalesce(sum(size), 0)",
-        has_held="bool_or(size > no_rows + yes_rows)",
-    )
-    return _Frontier(roots, totals["count"], totals["largest"], totals["next_id"]), totals
-
-
-def _grow_crown(
-    rows: _Rows, frontier: _Frontier, task_rows: int, spec: DataSpec, has_held: bool
-) -> tuple[list[DataFrame], DataFrame, DataFrame]:
-    """Split until every node fits a task. Returns the crown by level, the tips and their blocks."""
-    crown, stages = [], []
-    while True:
-        tips = replace(frontier, nodes=frontier.nodes.where(f"size <= {task_rows}"))
-        rows = replace(rows, tips=(*rows.tips, tips))
-        if frontier.largest <= task_rows:
-            break
-        frontier = replace(frontier, nodes=frontier.nodes.where(f"size > {task_rows}"))
-        if crown and len(crown) % LONGEST_ROUTE == 0:
-            stages.append(rows)
-            rows, frontier = _move_rows(rows, frontier, task_rows)
-        level, frontier = _split_level(rows, frontier, spec, has_held)
-        crown.append(level)
-    stages.append(rows)
-    all_tips = union_all(tip.nodes for stage in stages for tip in stage.tips)
-    return crown, all_tips, union_all(stage.deliver_to_tips() for stage in stages)
-
-
-def _split_level(rows: _Rows, frontier: _Frontier, spec: DataSpec, has_held: bool) -> tuple[DataFrame, _Frontier]:
-    """Decide every node of the frontier; returns them and the frontier of their children."""
-    nodes, count = frontier.nodes, frontier.count
-    splitting = nodes.where(_MAY_SPLIT)
-    candidates = split_candidates(rows.count_values(splitting, count), spec, frontier.largest)
-    best = best_splits(candidates, _broadcast_if_few(splitting, count))
-    level = nodes.join(_broadcast_if_few(best, count), ["node", "setting"], "left")
-    if has_held:
-        arrivals = rows.deliver(nodes, count, only="held")
-        held = aggregate(arrivals, ["node"], "sum(no_rows) AS held_no", "sum(yes_rows) AS held_yes")
-        level = level.join(_broadcast_if_few(held, count), "node", "left").fillna(0, ["held_no", "held_yes"])
-    else:
-        level = extend(level, held_no="0L", held_yes="0L")
-    level = extend(
-        extend(level, serial="monotonically_increasing_id()"),
-        left_node=f"{frontier.next_id} + 2 * min(serial) OVER (PARTITION BY node, predictor, low)",
-    )
-    level, totals = materialize_measured(
-        level,
-        count="2 * count(predictor)",
-        largest="coalesce(max(greatest(left_no + left_yes, right_no + right_yes) + held_no + held_yes), 0)",
-        next_id="max(left_node) + 2",
-    )
-    return _crown_nodes(level), _Frontier(_children(level), **totals)
-
-
-def _children(level: DataFrame) -> DataFrame:
-    sides = """array(
-        struct('L' AS step, left_node AS child, left_no AS child_no, left_yes AS child_yes),
-        struct('R' AS step, left_node + 1 AS child, right_no AS child_no, right_yes AS child_yes))"""
-    return level.where("predictor IS NOT NULL").selectExpr("*", f"inline({sides})").selectExpr(
-        *_TREE_COLUMNS,
-        "child AS node",
-        "origin",
-        "concat(route, array(struct(predictor, low, high, step = 'R' AS inside))) AS route",
-        "concat(node_path, step) AS node_path",
-        "depth + 1 AS depth",
-        "child_no AS no_rows",
-        "child_yes AS yes_rows",
-        "no_rows + yes_rows AS parent_rows",
-        "child_no + child_yes + held_no + held_yes AS size",
-    )
-
-
-def _crown_nodes(level: DataFrame) -> DataFrame:
-    no, yes = "no_rows * no_weight", "yes_rows * yes_weight"
-    return level.selectExpr(
-        *(name for name in NODE_SCHEMA.names if name in level.columns),
-        "node_path AS anchor",
-        f"({impurity_cost(no, yes)} - impurity_after * ({no} + {yes})) / root_weight AS gain",
-    )
-
-
-def _move_rows(rows: _Rows, frontier: _Frontier, task_rows: int) -> tuple[_Rows, _Frontier]:
-    """Make the frontier the new origins. Each node's rows are salted over as many tasks as they fill."""
-    sizes, totals = materialize_measured(frontier.nodes.select("node", "size").distinct(), n_rows="sum(size)")
-    tasks = max(sizes.sparkSession.sparkContext.defaultParallelism, totals["n_rows"] // max(task_rows, FEW_ROWS))
-    pieces = rows.deliver(frontier.nodes, frontier.count).join(_broadcast_if_few(sizes, frontier.count), "node")
-    salt = f"pmod(xxhash64(payload), ceil(4D * {tasks} * size / {totals['n_rows']}))"
-    gathered = pieces.repartition(tasks, "node", F.expr(salt)).sortWithinPartitions("node")
-    nodes = extend(frontier.nodes, origin="node", route=_NO_ROUTE)
-    # Delivering once more, along empty routes, merges the many small pieces into full blocks.
-    merged = _Rows(_at_origin(gathered), rows.layout).deliver(nodes, frontier.count)
-    return _Rows(checkpoint(_at_origin(merged)), rows.layout), replace(frontier, nodes=nodes)
-
-
-def _at_origin(delivered: DataFrame) -> DataFrame:
-    return delivered.selectExpr("node AS origin", "held", "payload")
+    fair_share = int(samples.total_size * len(settings) * TIP_SHARE)
+    tip_rows = min(TASK_ROWS.get(roots.sparkSession), max(FEW_ROWS, fair_share))
+    crown = grow_crown(samples, roots, samples.count * len(settings), tip_rows)
+    nodes = _finish_tips(crown, samples, len(settings), min(tip_rows, samples.largest))
+    if crown.levels and alphas:
+        nodes = prune_across_tasks(crown.levels, nodes, alphas)
+    elif crown.levels:
+        nodes = nodes.unionByName(union_all(crown.levels), allowMissingColumns=True)
+    return _describe(nodes, samples.spec)
 
 
-def _finish_tips(
-    blocks: DataFrame, tips: DataFrame, layout: np.dtype, n_settings: int, work: int, largest_tip: int
-) -> DataFrame:
+def _finish_tips(crown: Crown, samples: Samples, n_settings: int, largest_tip: int) -> DataFrame:
     """Shuffle each tip's rows to a task that grows its subtrees.
 
     The trees that share a tip are dealt over several lanes, each with a copy of the rows, only
-    as far as is needed to keep the cluster busy.
+    as far as is needed to keep one tip from outlasting the other tasks.
     """
-    spark = blocks.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(math.ceil(4 * (work + 1) / FEW_ROWS), cores * math.ceil((work + 1) / (cores * TASK_ROWS.default)))
-    lanes = min(n_settings, math.ceil(min(tasks, 2 * cores) * n_settings * (largest_tip + 1) / (work + 1)))
+    cores = crown.tips.sparkSession.sparkContext.defaultParallelism
+    work, (least, most) = max(samples.total_size * n_settings, 1), TASK_WORK
+    tasks = min(math.ceil(work / least), cores * math.ceil(work / (cores * most)))
+    trees_per_lane = max(work // (tasks * max(largest_tip, 1) * 2), 1)
+    lanes = math.ceil(n_settings / trees_per_lane)
     # Neighbouring ids get neighbouring tasks, so that a handful of large tips never collide.
-    task = f"int(pmod(pmod(node, 16) * {lanes} + lane + hash(shiftright(node, 4)), {tasks}))"
+    task = f"int(pmod(node % 16 * {lanes} + lane + hash(node div 16), {tasks}))"
 
-    def by_task(table: DataFrame):
+    def by_task(table: DataFrame) -> GroupedData:
         return extend(table, task=task).repartitionById(tasks, "task").groupBy("task", "node", "lane")
 
-    copies = blocks.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-    return by_task(copies).cogroup(by_task(extend(tips, lane=f"setting % {lanes}"))).applyInArrow(
+    layout = record_layout(samples.spec)
+    blocks = by_task(crown.blocks.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane"))
+    return blocks.cogroup(by_task(extend(crown.tips, lane=f"setting % {lanes}"))).applyInArrow(
         lambda own_blocks, trees: finish_subtrees(own_blocks, trees, layout), from_arrow_schema(NODE_SCHEMA)
     )
 
@@ -285,10 +103,5 @@ def _describe(nodes: DataFrame, spec: DataSpec) -> DataFrame:
         "parent_rows",
         "held_no",
         "held_yes",
-        "prune_alpha",
-        "parent_alpha",
+        *(f"coalesce({name}, double('inf')) AS {name}" for name in ("prune_alpha", "parent_alpha")),
     )
-
-
-def _broadcast_if_few(nodes: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(nodes) if count <= BROADCAST_NODES.get(nodes.sparkSession) else nodes

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from coppice.functions import rates
+from coppice.limits import WINDOW_ROWS
 from coppice.operators.relational import aggregate, extend
 
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
@@ -87,7 +88,7 @@ def area_under_roc(
     scored: DataFrame,
     keys: Sequence[str],
     carried: Mapping[str, str] | None = None,
-    tiers: Sequence[str] = _SCORE_TIERS,
+    most_scores: int | None = None,
 ) -> DataFrame:
     """Exact ROC-AUC from bundles of ``no_rows`` and ``yes_rows`` at a ``score`` from 0 to 1.
 
@@ -95,7 +96,10 @@ def area_under_roc(
     null without both classes. Pairs are counted at equal scores, then between the scores of a
     bucket, then between buckets, so a group is never sorted as a whole. ``carried`` maps further
     columns to the function (``sum``, ``min`` or ``max``) that aggregates them along the way.
+    The buckets are skipped if ``most_scores``, a known bound on a group's distinct scores, fits a window.
     """
+    fits = most_scores is not None and most_scores <= WINDOW_ROWS.get(scored.sparkSession)
+    tiers = () if fits else _SCORE_TIERS
     totals = [f"{function}({name}) AS {name}" for name, function in (carried or {}).items()]
     totals += ["sum(yes_rows) AS yes_rows", "sum(no_rows) AS no_rows"]
     level = extend(aggregate(scored, [*keys, "score"], *totals), pairs="0.5D * yes_rows * no_rows")
@@ -110,9 +114,9 @@ def area_under_roc(
 
 def prediction_auc(predictions: DataFrame, keys: Sequence[str], bins: int | None = None) -> DataFrame:
     """ROC-AUC of single predictions. With ``bins``, scores in one equal-width bin count as tied."""
-    score = f"floor(score * {bins})" if bins else "score"
+    score = f"floor(score * {bins}) / {bins}" if bins else "score"
     scored = predictions.selectExpr(*keys, f"{score} AS score", "y_true AS yes_rows", "1 - y_true AS no_rows")
-    return area_under_roc(scored, keys, tiers=() if bins else _SCORE_TIERS)
+    return area_under_roc(scored, keys, most_scores=bins and bins + 1)
 
 
 def accuracy_gap(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:

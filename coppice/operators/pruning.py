@@ -11,14 +11,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from coppice.functions.literals import literal
 from coppice.functions.nodes import IS_LEAF, WEIGHT, impurity_cost
-from coppice.kernels.forest import PRICE_MARGIN, add_prune_alphas
+from coppice.kernels.forest import PRICE_MARGIN
+from coppice.kernels.stored_trees import BAND_COLUMNS, add_prune_alphas, prune_band
+from coppice.limits import TREE_NODES
 from coppice.operators.relational import aggregate, extend, union_all
+from coppice.operators.structure import (
+    PARENT_PATH,
+    by_tree_size,
+    map_trees,
+    place_nodes,
+    with_gains,
+    without_broken_splits,
+)
 from coppice.settings import TreeSettings
-from coppice.sources.scratch import materialize
+from coppice.sources.scratch import materialize, materialize_measured
 
 # These read a node next to a cut. Nodes shrink and alphas fall along a path, so the parent
 # speaks for all ancestors. Alpha 0 prunes nothing, not even splits without any gain.
@@ -48,10 +57,7 @@ def cut_list(cuts: dict[int, TreeSettings]) -> str:
 
 def truncated_sizes(placed: DataFrame, tree: str, cuts: Sequence[TreeSettings]) -> DataFrame:
     """Size and accuracy on the fitting rows of each stored tree under each depth and split limit."""
-    parents = placed.where(f"NOT {IS_LEAF}").selectExpr(
-        "explode(array(left_id, right_id)) AS node_id", "n_rows AS parent_rows"
-    )
-    nodes = placed.join(parents, "node_id", "left").selectExpr("*", f"inline({cut_list(dict(enumerate(cuts)))})")
+    nodes = placed.selectExpr("*", f"inline({cut_list(dict(enumerate(cuts)))})")
     return aggregate(
         nodes.where(f"{KEPT_BY_LIMITS} AND {ENDED_BY_LIMITS}"),
         [tree, "candidate_order", "max_depth", "min_samples_split"],
@@ -62,12 +68,61 @@ def truncated_sizes(placed: DataFrame, tree: str, cuts: Sequence[TreeSettings])
 
 def with_prune_alphas(nodes: DataFrame, tree: str) -> DataFrame:
     """Each node of stored trees with its ``depth`` and its exact ``prune_alpha`` and ``parent_alpha``."""
+    columns = [tree, "node_id", "feature", "depth", "prune_alpha", "parent_alpha"]
+    return by_tree_size(
+        without_broken_splits(nodes),
+        tree,
+        lambda trees: _alphas_in_tasks(trees, tree).select(*columns),
+        lambda trees: _alphas_in_bands(trees, tree).select(*columns),
+    )
+
+
+def _alphas_in_tasks(nodes: DataFrame, tree: str) -> DataFrame:
     costs = nodes.selectExpr(
-        tree, "node_id", "left_id", "right_id", "feature", f"{WEIGHT} AS weight", f"{impurity_cost()} AS cost"
+        tree, "node_id", "left_id", "right_id", "feature", "n_rows", f"{WEIGHT} AS weight", f"{impurity_cost()} AS cost"
+    )
+    added = "depth int, prune_alpha double, parent_alpha double"
+    return map_trees(costs, tree, lambda batches: add_prune_alphas(batches, tree), added)
+
+
+def _alphas_in_bands(nodes: DataFrame, tree: str) -> DataFrame:
+    """Cut large trees into bands of so few levels that each piece fits a task, and work upwards.
+
+    A piece passes on only the groups of splits that fall before its own top does.
+    """
+    levels = max(TREE_NODES.get(nodes.sparkSession).bit_length() - 1, 1)
+    placed, measured = materialize_measured(place_nodes(nodes, tree), deepest="max(depth)")
+    gains = materialize(extend(with_gains(placed, tree, band=f"depth div {levels}"), splits="bigint(NULL)"))
+    bands: list[DataFrame] = []
+    for band in reversed(range(measured["deepest"] // levels + 1)):
+        parts = [gains.where(f"band = {band}"), *(below.where("splits IS NOT NULL") for below in bands[-1:])]
+        anchor = f"left(node_path, length('root') + {band * levels}) AS anchor"
+        pieces = union_all(part.selectExpr(tree, anchor, "node_path", "gain", "splits") for part in parts)
+        bands.append(materialize(pieces.groupBy(tree, "anchor").applyInArrow(
+            lambda piece: prune_band(piece, tree), f"{tree} {dict(nodes.dtypes)[tree]}, {BAND_COLUMNS}"
+        )))
+    local = union_all(bands).where("splits IS NULL")
+    capped = _cap_by_ancestors(local, local.selectExpr(tree, "node_path", "prune_alpha AS fall_alpha"), [tree])
+    weights = placed.where("depth = 0").selectExpr(tree, f"{WEIGHT} AS root_weight")
+    joined = placed.join(capped, [tree, "node_path"]).join(weights, tree)
+    return extend(joined, prune_alpha="prune_alpha / root_weight", parent_alpha="parent_alpha / root_weight")
+
+
+def _cap_by_ancestors(nodes: DataFrame, falls: DataFrame, tree: Sequence[str]) -> DataFrame:
+    """Lower alphas found within the piece below each ``anchor`` to the least ``fall_alpha`` on the way to it."""
+    lineage = nodes.where("node_path = anchor").selectExpr(
+        *tree, "anchor", "explode(sequence(length('root'), length(anchor))) AS steps"
+    )
+    caps = aggregate(
+        extend(lineage, node_path="left(anchor, steps)").join(falls, [*tree, "node_path"]),
+        [*tree, "anchor"],
+        "min(fall_alpha) AS cap",
+        "min(IF(node_path != anchor, fall_alpha, NULL)) AS parent_cap",
     )
-    added = StructType.fromDDL("depth int, prune_alpha double, parent_alpha double")
-    return costs.repartition(tree).sortWithinPartitions(tree).mapInArrow(
-        lambda batches: add_prune_alphas(batches, tree), StructType([*costs.schema, *added])
+    return extend(
+        nodes.join(materialize(caps), [*tree, "anchor"], "left"),
+        prune_alpha="least(prune_alpha, cap)",
+        parent_alpha="least(parent_alpha, parent_cap)",
     )
 
 
@@ -118,7 +173,7 @@ def prune_across_tasks(crown: Sequence[DataFrame], subtrees: DataFrame, alphas:
     alpha that leaves it none. The alphas of fallen nodes then cap everything below them.
     """
     node = ["sample", "setting", "node_path"]
-    parent = ["sample", "setting", "left(node_path, length(node_path) - 1) AS node_path"]
+    parent = ["sample", "setting", f"{PARENT_PATH} AS node_path"]
     subtrees = materialize(subtrees)
     tips = subtrees.where("node_path = anchor")
     grid = literal(list(map(float, alphas)))
@@ -137,19 +192,5 @@ def prune_across_tasks(crown: Sequence[DataFrame], subtrees: DataFrame, alphas:
         total = aggregate(union_all(parts), [*node, "alpha"], "greatest(sum(surplus), 0D) AS surplus")
         surpluses.append(materialize(total))
     falls = aggregate(union_all(surpluses).where("surplus = 0"), node, "min(alpha) AS fall_alpha")
-
     nodes = subtrees.unionByName(union_all(crown), allowMissingColumns=True)
-    lineage = nodes.where("node_path = anchor").selectExpr(
-        "sample", "setting", "anchor", "explode(sequence(length('root'), length(anchor))) AS steps"
-    )
-    caps = aggregate(
-        extend(lineage, node_path="left(anchor, steps)").join(falls, node),
-        ["sample", "setting", "anchor"],
-        "min(fall_alpha) AS cap",
-        "min(IF(node_path != anchor, fall_alpha, NULL)) AS parent_cap",
-    )
-    return extend(
-        nodes.join(materialize(caps), ["sample", "setting", "anchor"], "left"),
-        prune_alpha="least(prune_alpha, cap, double('inf'))",
-        parent_alpha="least(parent_alpha, parent_cap, double('inf'))",
-    )
+    return _cap_by_ancestors(nodes, falls, ["sample", "setting"])

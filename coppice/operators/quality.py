@@ -12,6 +12,7 @@ from coppice.errors import DataError
 from coppice.functions.literals import array_of, is_in, lookup
 from coppice.functions.validity import all_legal, faulty_columns, level_code, level_text
 from coppice.operators.relational import aggregate, extend
+from coppice.sources.scratch import materialize
 from coppice.spec import CALLS, LABEL, TARGET_MAPPING, Category, DataSpec
 
 TWIN_SALTS = 4096
@@ -30,7 +31,8 @@ def valid_records(records: DataFrame, spec: DataSpec = CALLS) -> DataFrame:
     texts = [*spec.categories, spec.label]
     # As codes the levels are fixed-width, so copies are dropped by hashing rather than by sorting.
     coded = extend(records.where(all_legal(spec)), **{column.name: level_code(column) for column in texts})
-    return extend(coded.dropDuplicates(["row_id"]), **{column.name: level_text(column) for column in texts})
+    once = aggregate(coded, ["row_id"], *(f"max({name}) AS {name}" for name in records.columns if name != "row_id"))
+    return extend(once, **{column.name: level_text(column) for column in texts})
 
 
 def invalid_records(records: DataFrame, spec: DataSpec = CALLS) -> DataFrame:
@@ -95,14 +97,15 @@ def repeated_ids(records: DataFrame) -> DataFrame:
 def twin_records(records: DataFrame, spec: DataSpec = CALLS) -> DataFrame:
     """Records that agree in every study column with a record of a lower ``row_id``.
 
-    Twins are counted in salted parts, and each record looks up its own part, so a group of
-    any size is spread over many tasks.
+    A narrow first pass finds the hashes that several ids share, and only their records are compared in
+    full. Twins are counted in salted parts, and each record looks up its own part, so a group of any
+    size is spread over many tasks.
     """
-    once = records.select("row_id", *spec.names).distinct().selectExpr(
-        "row_id", f"struct({', '.join(spec.names)}) AS observation", f"pmod(xxhash64(row_id), {TWIN_SALTS}) AS salt"
-    )
-    # The hash comes first so that sorts rarely have to compare whole observations.
-    once = extend(once, observation_hash="xxhash64(observation)")
+    values = ", ".join(spec.names)
+    hashed = records.selectExpr("row_id", f"xxhash64({values}) AS observation_hash", f"struct({values}) AS observation")
+    shared = aggregate(hashed, ["observation_hash"], "min(row_id) < max(row_id) AS is_shared").where("is_shared")
+    suspects = hashed.join(materialize(shared), "observation_hash", "left_semi").distinct()
+    once = materialize(extend(suspects, salt=f"pmod(xxhash64(row_id), {TWIN_SALTS})"))
     part = ["observation_hash", "observation", "salt"]
     group = "OVER (PARTITION BY observation_hash, observation)"
     parts = aggregate(once, part, "min(row_id) AS lowest", "count(*) AS n_rows").selectExpr(

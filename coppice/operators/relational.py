@@ -20,7 +20,9 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
 
 def extend(rows: DataFrame, **columns: str) -> DataFrame:
     """``withColumns`` with the new or replaced columns given as SQL text."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    names = rows.columns
+    kept = dict.fromkeys(names) if columns.keys() & set(names) else {"*": None}
+    return rows.selectExpr(*(f"{sql} AS {name}" if sql else name for name, sql in (kept | columns).items()))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -6,80 +6,122 @@ down the growing tree and counted at every node, but never take part in choosing
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from coppice.functions.literals import array_of
+from coppice.functions.literals import literal
 from coppice.functions.validity import coded_predictors
 from coppice.kernels.blocks import PACKED_SCHEMA, pack_rows, record_type
+from coppice.operators.relational import aggregate
+from coppice.operators.splitting import TEST_PART
 from coppice.settings import FOLDS
-from coppice.sources.scratch import checkpoint
+from coppice.sources.scratch import checkpoint, materialize_measured
+from coppice.sources.tables import small_table
 from coppice.spec import CALLS, LABEL, DataSpec
 
-# The sample made of all train rows; the samples of cross-validation go by their fold.
-FULL_TRAIN = -1
-_TEST_PART = -1
+# A sample goes by the part that it holds out: a fold, or the test side when all train rows are fitted.
+FULL_TRAIN = TEST_PART
 
 
 @dataclass(frozen=True)
 class Samples:
-    """Blocks of rows, each marked with its ``sample`` and whether it is ``held`` out of it."""
+    """Blocks of rows, each marked with its ``sample`` and whether it is ``held`` out of it.
 
-    blocks: DataFrame
-    spec: DataSpec
+    ``roots`` has one row per sample with fitting rows: a ``node`` id below ``next_id``, its fitting
+    ``no_rows`` and ``yes_rows``, and its ``size`` including the held-out rows. ``most_values`` is
+    set where no number can have more distinct values than that.
+    """
 
-    @property
-    def layout(self) -> np.dtype:
-        return _layout(self.spec)
+    spec: DataSpec
+    blocks: DataFrame
+    roots: DataFrame
+    count: int
+    next_id: int
+    largest: int
+    total_size: int
+    has_held: bool = False
+    most_values: int | None = None
 
     @classmethod
     def single(cls, rows: DataFrame, spec: DataSpec = CALLS) -> Samples:
         """One sample of all rows."""
-        return cls.per_group(rows, str(FULL_TRAIN), spec)
+        return SplitRows(rows.selectExpr(*spec.names, "'train' AS side", "0 AS fold"), spec).train_only()
 
     @classmethod
     def per_group(cls, rows: DataFrame, group: str, spec: DataSpec = CALLS) -> Samples:
-        """One sample for each value of an integer column or expression."""
-        return cls(_pack(rows, group, spec).selectExpr("*", "part AS sample", "false AS held"), spec)
+        """One sample for each value of an integer column."""
+        blocks = _pack(rows, group, spec)
+        roots, totals = materialize_measured(
+            _part_sizes(blocks).selectExpr(
+                "part AS sample", "monotonically_increasing_id() AS node", "no_rows", "yes_rows",
+                "no_rows + yes_rows AS size",
+            ),
+            count="count(*)",
+            next_id="coalesce(max(node), 0) + 1",
+            largest="coalesce(max(size), 0)",
+            total_size="coalesce(sum(size), 0)",
+        )
+        return cls(spec, blocks.selectExpr("part AS sample", "false AS held", "payload"), roots, **totals)
 
 
 class SplitRows:
     """Valid rows with a ``side`` and a ``fold``, packed once for all the trees of a study."""
 
     def __init__(self, rows: DataFrame, spec: DataSpec = CALLS, folds: int = FOLDS) -> None:
+        self.spark = rows.sparkSession
         self.spec = spec
         self.folds = folds
-        self.blocks = _pack(rows, f"IF(side = 'test', {_TEST_PART}, fold)", spec)
+        part = f"CASE side WHEN 'test' THEN {TEST_PART} WHEN 'train' THEN fold END"
+        self._blocks = _pack(rows, f"coalesce({part}, {folds})", spec).where(f"part < {folds}")
+        self._parts = _part_sizes(self._blocks).collect()
+        self.n_rows = sum(part.no_rows + part.yes_rows for part in self._parts)
 
     def train_only(self) -> Samples:
-        return self._samples([_membership(FULL_TRAIN, "false")])
+        return self._samples([FULL_TRAIN])
 
     def train_and_test(self) -> Samples:
         """All train rows, with the test rows held out."""
-        return self._samples([_membership(FULL_TRAIN, f"part = {_TEST_PART}")], with_test=True)
+        return self._samples([FULL_TRAIN], with_test=True)
 
     def by_fold(self, with_full_train: bool = False) -> Samples:
         """One sample per fold, which holds that fold out. Test rows are in none of them."""
-        memberships = [_membership(fold, f"part = {fold}") for fold in range(self.folds)]
-        return self._samples(memberships + [_membership(FULL_TRAIN, "false")] * with_full_train)
-
-    def _samples(self, memberships: list[str], with_test: bool = False) -> Samples:
-        blocks = self.blocks if with_test else self.blocks.where(f"part != {_TEST_PART}")
-        return Samples(blocks.selectExpr("*", f"inline({array_of(memberships)})"), self.spec)
-
-
-def _membership(sample: int, held: str) -> str:
-    return f"struct({sample}L AS sample, {held} AS held)"
-
-
-def _layout(spec: DataSpec) -> np.dtype:
+        return self._samples([*range(self.folds), FULL_TRAIN] if with_full_train else range(self.folds))
+
+    def _samples(self, samples: Sequence[int], with_test: bool = False) -> Samples:
+        parts = [part for part in self._parts if with_test or part.part != TEST_PART]
+        size = sum(part.no_rows + part.yes_rows for part in parts)
+        roots = []
+        for sample in samples:
+            if fitted := [part for part in parts if part.part != sample]:
+                classes = {name: sum(part[name] for part in fitted) for name in ("no_rows", "yes_rows")}
+                roots.append({"sample": sample, "node": len(roots), "size": size, **classes})
+        blocks = self._blocks if with_test else self._blocks.where(f"part != {TEST_PART}")
+        copies = blocks.selectExpr("*", f"explode(CAST({literal(samples)} AS array<bigint>)) AS sample")
+        return Samples(
+            self.spec,
+            copies.selectExpr("sample", "part = sample AS held", "payload"),
+            small_table(self.spark, roots, "sample bigint, node bigint, no_rows bigint, yes_rows bigint, size bigint"),
+            count=len(roots),
+            next_id=len(roots),
+            largest=size,
+            total_size=size * len(roots),
+            has_held=any(part.part in samples for part in parts),
+        )
+
+
+def record_layout(spec: DataSpec) -> np.dtype:
     return record_type(len(spec.categories), len(spec.numbers))
 
 
 def _pack(rows: DataFrame, part: str, spec: DataSpec) -> DataFrame:
-    layout = _layout(spec)
+    layout = record_layout(spec)
     fields = [*coded_predictors(spec), f"tinyint({LABEL} = 'yes')"]
     coded = rows.selectExpr(f"bigint({part}) AS part", *(f"{sql} AS {name}" for sql, name in zip(fields, layout.names)))
     return checkpoint(coded.mapInArrow(lambda batches: pack_rows(batches, layout), PACKED_SCHEMA))
+
+
+def _part_sizes(blocks: DataFrame) -> DataFrame:
+    return aggregate(blocks, ["part"], "sum(no_rows) AS no_rows", "sum(yes_rows) AS yes_rows")

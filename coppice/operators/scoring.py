@@ -17,12 +17,12 @@ from coppice.errors import DataError, LeakageError
 from coppice.functions.literals import array_of, is_in, listed_first, literal
 from coppice.functions.nodes import IS_LEAF, PREDICTION, SCORE
 from coppice.functions.validity import coded_predictors, has_all_numbers, level_code
-from coppice.kernels.routing import Router
+from coppice.kernels.stored_trees import find_leaves, reachable
 from coppice.limits import BROADCAST_NODES
 from coppice.operators.fitting import evaluate_leaves
 from coppice.operators.metrics import CELLS, area_under_roc, confusion_cells, with_rates
 from coppice.operators.relational import aggregate, extend, running_totals, union_all
-from coppice.operators.structure import place_nodes
+from coppice.operators.structure import place_nodes, tree_roots, without_broken_splits
 from coppice.settings import OFFICIAL_MODELS
 from coppice.sources.scratch import materialize, materialize_measured
 from coppice.spec import AFTER_CALL, CALLS, LABEL, PRECALL, DataSpec
@@ -45,7 +45,7 @@ class Scorer:
 
     def __init__(self, nodes: DataFrame, spec: DataSpec = CALLS) -> None:
         self.spec = spec
-        tests = _as_range_tests(nodes, spec)
+        tests = _as_range_tests(without_broken_splits(nodes), spec)
         limit = BROADCAST_NODES.get(nodes.sparkSession)
         head = tests.limit(limit + 1).toArrow()
         if head.num_rows <= limit:
@@ -85,6 +85,8 @@ def _as_range_tests(nodes: DataFrame, spec: DataSpec) -> DataFrame:
         "node_id",
         "left_id",
         "right_id",
+        "feature",
+        "n_rows",
         f"IF({place} < 0, {unknown}, {place}) AS predictor",
         f"CASE {codes} WHEN true THEN threshold - pmod(threshold, 1D) + 1 END AS low",
         f"CASE {codes} WHEN true THEN double('inf') END AS high",
@@ -94,16 +96,17 @@ def _as_range_tests(nodes: DataFrame, spec: DataSpec) -> DataFrame:
 
 
 def _broadcast_router(spark: SparkSession, tests: pa.Table) -> Callable[[DataFrame, list[str]], DataFrame]:
-    shared = spark.sparkContext.broadcast(tests.select(Router.COLUMNS))
+    tests, forest = reachable(tests, "model_name")
+    shared = spark.sparkContext.broadcast(tests.select(["node_id", "left_id", "right_id", "predictor", "low", "high"]))
 
     @F.arrow_udf("array<int>")
-    def find_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(Router(shared.value).leaves, batches)
+    def leaf_places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return find_leaves(batches, shared.value)
 
     outcomes = tests.select(["model_name", "node_id", "score", "y_pred"]).rename_columns({"node_id": "leaf_id"})
     outcomes = outcomes.append_column("leaf_place", pa.array(range(len(tests)), pa.int32()))
-    leaves = F.broadcast(spark.createDataFrame(outcomes.filter(tests["left_id"].is_null())))
-    return lambda coded, inputs: coded.withColumn("leaf_place", F.explode_outer(find_leaves(F.struct(*inputs)))).join(
+    leaves = F.broadcast(spark.createDataFrame(outcomes.filter(forest.left < 0)))
+    return lambda coded, inputs: coded.withColumn("leaf_place", F.explode_outer(leaf_places(F.struct(*inputs)))).join(
         leaves, "leaf_place"
     )
 
@@ -114,8 +117,7 @@ def _route_by_joins(coded: DataFrame, inputs: list[str], tests: DataFrame) -> Da
     Each join meets only the nodes of one level. Near the root, where a node holds much of the
     table, these are few enough to be broadcast; further down the rows are spread over many keys.
     """
-    children = tests.selectExpr("explode(array(left_id, right_id)) AS node_id").dropna()
-    level = materialize(tests.join(children, "node_id", "left_anti"))
+    level = materialize(tree_roots(tests, "model_name"))
     roots = [row.node_id for row in level.select("node_id").take(MOST_MODELS + 1)]
     if len(roots) > MOST_MODELS:
         raise DataError(f"Score with at most {MOST_MODELS} trees at a time")
@@ -150,7 +152,8 @@ def evaluate_stored(rows: DataFrame, nodes: DataFrame, spec: DataSpec = CALLS) -
     leaves = place_nodes(nodes, "model_name").where(IS_LEAF).selectExpr(
         "model_name", "node_id AS leaf_id", "depth", f"{SCORE} AS score", f"{PREDICTION} AS y_pred"
     )
-    return evaluate_leaves(leaves.join(count_per_leaf(rows, nodes, spec), "leaf_id", "left").fillna(0), ["model_name"])
+    reached = leaves.join(count_per_leaf(rows, nodes, spec), "leaf_id", "left").fillna(0)
+    return evaluate_leaves(reached, ["model_name"], most_scores=nodes.count())
 
 
 def evaluate_per_group(rows: DataFrame, nodes: DataFrame, group: str, spec: DataSpec = CALLS) -> DataFrame:
@@ -161,7 +164,7 @@ def evaluate_per_group(rows: DataFrame, nodes: DataFrame, group: str, spec: Data
     cells = bundles.selectExpr("*", *confusion_cells("y_pred", "no_rows", "yes_rows"))
     order = f"PARTITION BY {group} ORDER BY f1_score DESC, {listed_first('model_name', OFFICIAL_MODELS)}"
     return extend(
-        with_rates(area_under_roc(cells, keys, dict.fromkeys(CELLS, "sum"))),
+        with_rates(area_under_roc(cells, keys, dict.fromkeys(CELLS, "sum"), most_scores=nodes.count())),
         n_rows="no_rows + yes_rows",
         is_best=f"row_number() OVER ({order}) = 1",
     )

@@ -18,6 +18,9 @@ from coppice.operators.relational import aggregate, extend, running_totals
 from coppice.settings import TreeSettings
 from coppice.spec import CALLS, LABEL, DataSpec
 
+_IS_SPLIT = "(left_no + left_yes > 0)"
+# Above any impurity, so that the leaf option wins only where no split is allowed.
+_LEAF_SCORE = 2.0
 _RULES_TYPE = (
     "array<struct<setting: int, criterion: string, max_depth: int, min_samples_split: int, "
     "min_samples_leaf: int, fixed_yes_weight: double, dropped: array<bigint>>>"
@@ -31,10 +34,13 @@ def count_root_values(rows: DataFrame, spec: DataSpec = CALLS) -> DataFrame:
     return extend(aggregate(cells, ["predictor", "value"], *counts), node="0L")
 
 
-def split_candidates(counts: DataFrame, spec: DataSpec = CALLS, most_values: int | None = None) -> DataFrame:
+def split_candidates(
+    counts: DataFrame, spec: DataSpec = CALLS, most_values: int | None = None, with_leaf_option: bool = False
+) -> DataFrame:
     """Every split that leaves rows on both sides, from class counts per node, predictor and value.
 
     A number is cut midway between neighbouring values; a category sends one level right.
+    ``with_leaf_option`` also keeps the tests that send every row right, which stand for not splitting.
     """
     amounts = {"no": "no_rows", "yes": "yes_rows"}
     ranked = running_totals(counts, ["node", "predictor"], ["value"], amounts, most_values)
@@ -51,7 +57,7 @@ def split_candidates(counts: DataFrame, spec: DataSpec = CALLS, most_values: int
         *(f"{label}_total - {count} AS left_{label}" for label, count in right.items()),
         *(f"{count} AS right_{label}" for label, count in right.items()),
     )
-    return candidates.where("left_no + left_yes > 0")
+    return candidates if with_leaf_option else candidates.where(_IS_SPLIT)
 
 
 def with_rules(roots: DataFrame, settings: Sequence[TreeSettings], spec: DataSpec = CALLS) -> DataFrame:
@@ -68,31 +74,34 @@ def with_rules(roots: DataFrame, settings: Sequence[TreeSettings], spec: DataSpe
             "dropped": dropped,
         })
     trees = roots.selectExpr("*", f"inline(CAST({literal(rules)} AS {_RULES_TYPE}))")
-    return trees.selectExpr("*", *row_weights()).drop("fixed_yes_weight")
+    return trees.selectExpr("*", *row_weights()).drop("fixed_yes_weight").fillna(1.0, ["no_weight", "yes_weight"])
 
 
 def best_splits(candidates: DataFrame, trees: DataFrame) -> DataFrame:
     """For each node and setting in ``trees``, the allowed candidate of least ``impurity_after``.
 
     Among candidates within the tie tolerance, the first feature and then the lowest threshold wins.
+    A null ``min_samples_leaf`` allows no split. Where the leaf option wins, ``predictor`` is null.
     """
-    rules = trees.select("node", "setting", "criterion", "min_samples_leaf", "dropped", "no_weight", "yes_weight")
-    allowed = candidates.join(rules, "node").where(
-        "least(left_no + left_yes, right_no + right_yes) >= min_samples_leaf AND NOT array_contains(dropped, predictor)"
-    )
+    is_allowed = """least(left_no + left_yes, right_no + right_yes) >= min_samples_leaf
+                    AND NOT array_contains(dropped, predictor)"""
     left, right = (impurity_cost(f"{side}_no * no_weight", f"{side}_yes * yes_weight") for side in ("left", "right"))
     weight = "((left_no + right_no) * no_weight + (left_yes + right_yes) * yes_weight)"
-    scored = allowed.selectExpr(*candidates.columns, "setting", f"({left} + {right}) / {weight} AS impurity_after")
-    # All tied candidates lie in the two lowest bands. Spark applies a rank limit before the
-    # shuffle as well, so only a few candidates per task go on to meet in one window.
-    per_tree = "PARTITION BY node, setting"
-    band = f"floor(impurity_after / {literal(2 * TIE_TOLERANCE)})"
-    shortlist = extend(scored, band_no=f"dense_rank() OVER ({per_tree} ORDER BY {band})").where("band_no <= 2")
-    tied = extend(shortlist, lowest=f"min(impurity_after) OVER ({per_tree})").where(
-        f"impurity_after <= lowest + {literal(TIE_TOLERANCE)}"
+    scored = candidates.join(trees, "node").where(f"NOT {_IS_SPLIT} OR {is_allowed}").selectExpr(
+        *(name for name in candidates.columns if name != "predictor"),
+        "setting",
+        f"IF({_IS_SPLIT}, predictor, NULL) AS predictor",
+        f"IF({_IS_SPLIT}, ({left} + {right}) / {weight}, {literal(_LEAF_SCORE)}) AS impurity_after",
+    )
+    # All tied candidates lie in the two lowest bands. Spark applies a rank limit before a shuffle
+    # as well, so only a few candidates per task go on to meet in one window.
+    banded = extend(scored, band=f"floor(impurity_after / {literal(2 * TIE_TOLERANCE)})")
+    by_band = "OVER (PARTITION BY node, setting ORDER BY band ROWS UNBOUNDED PRECEDING)"
+    tied = extend(banded, band_no=f"dense_rank() {by_band}", lowest=f"min(impurity_after) {by_band}").where(
+        f"band_no <= 2 AND impurity_after <= lowest + {literal(TIE_TOLERANCE)}"
     )
-    first = extend(tied, place=f"row_number() OVER ({per_tree} ORDER BY predictor, low)").where("place = 1")
-    return first.select(*scored.columns)
+    ranked = extend(tied, place="row_number() OVER (PARTITION BY node, setting ORDER BY predictor, low)")
+    return ranked.where("place = 1").drop("band", "band_no", "lowest", "place")
 
 
 def with_split_names(splits: DataFrame, spec: DataSpec = CALLS) -> DataFrame:

@@ -17,7 +17,8 @@ from coppice.settings import FOLDS, SEED, TEST_SIZE
 from coppice.spec import LABEL, TARGET_MAPPING
 
 BUCKET_BITS = 10
-_TEST_PART = -1
+# Rows are divided into parts: the folds by their numbers, and the test side.
+TEST_PART = -1
 
 
 def part_sizes(class_sizes: Mapping[str, int], test_size: float, folds: int) -> dict[str, list[int]]:
@@ -54,16 +55,16 @@ def stratify(rows: DataFrame, test_size: float = TEST_SIZE, folds: int = FOLDS,
     branches = " ".join(
         f"WHEN {LABEL} = '{label}' AND {before_cut} THEN {part}"
         for label, conditions in cuts.items()
-        for part, before_cut in enumerate(conditions, _TEST_PART)
+        for part, before_cut in enumerate(conditions, TEST_PART)
     )
     return extend(drawn, part=f"CASE {branches} END").selectExpr(
-        *rows.columns, f"IF(part = {_TEST_PART}, 'test', 'train') AS side", f"nullif(part, {_TEST_PART}) AS fold"
+        *rows.columns, f"IF(part = {TEST_PART}, 'test', 'train') AS side", f"nullif(part, {TEST_PART}) AS fold"
     )
 
 
 def _find_cuts(drawn: DataFrame, test_size: float, folds: int) -> dict[str, list[str]]:
     """Per class and part, the condition that a row comes before the end of that part."""
-    drawn = extend(drawn, bucket=f"shiftrightunsigned(draw ^ {-2**63}, {64 - BUCKET_BITS})")
+    drawn = extend(drawn, bucket=f"int(shiftright(draw, {64 - BUCKET_BITS})) + {2**(BUCKET_BITS - 1)}")
     histogram = {label: [0] * 2**BUCKET_BITS for label in TARGET_MAPPING}
     counted = aggregate(drawn, [f"IF({is_in(LABEL, TARGET_MAPPING)}, {LABEL}, NULL)", "bucket"], "count(*)").collect()
     if {label for label, _, _ in counted} != set(TARGET_MAPPING):
@@ -83,12 +84,12 @@ def _find_cuts(drawn: DataFrame, test_size: float, folds: int) -> dict[str, list
         near.where("first_rank IS NOT NULL"), [LABEL, "bucket"], ["draw", "row_id"], {"rank": "1"},
         at_most=max(n_rows for _, _, n_rows in counted),
     )
-    at_cuts = ranked.selectExpr(LABEL, "first_rank + rank_before AS rank", "draw", "row_id").where(
+    at_cuts = ranked.selectExpr(LABEL, "first_rank + rank_before AS rank", "draw", "row_id", "preceding").where(
         is_in("rank", ends["no"] + ends["yes"])
     )
     before = {
-        (label, rank): f"(draw < {draw} OR draw = {draw} AND row_id < {literal(row_id)})"
-        for label, rank, draw, row_id in at_cuts.collect()
+        (label, rank): f"(draw < {draw} OR {draw == preceding} AND draw = {draw} AND row_id < {literal(row_id)})"
+        for label, rank, draw, row_id, preceding in at_cuts.collect()
     }
     return {label: [before.get((label, end), "true") for end in ends[label]] for label in ends}
 
@@ -103,9 +104,9 @@ def apply_saved_split(rows: DataFrame, entries: DataFrame, folds: int = FOLDS, h
     A row listed on both sides is a test row, and one listed in several folds takes the lowest.
     """
     usable = entries.where(f"side = 'test' OR {_is_usable_train_entry(folds)}")
-    parts = aggregate(usable, ["row_id"], f"min(IF(side = 'test', {_TEST_PART}, fold)) AS part")
+    parts = aggregate(usable, ["row_id"], f"min(IF(side = 'test', {TEST_PART}, fold)) AS part")
     sides = parts.selectExpr(
-        "row_id", f"IF(part = {_TEST_PART}, 'test', 'train') AS side", f"nullif(part, {_TEST_PART}) AS fold"
+        "row_id", f"IF(part = {TEST_PART}, 'test', 'train') AS side", f"nullif(part, {TEST_PART}) AS fold"
     )
     return rows.join(sides, "row_id", how)
 

@@ -1,79 +1,110 @@
 """Where each node of a stored tree sits: its path, its depth and the rule that leads to it.
 
 A stored tree is linked: each row has a ``node_id`` that is unique in the table, and inner nodes
-name their children in ``left_id`` and ``right_id``.
+name their children in ``left_id`` and ``right_id``. A damaged tree is read as far as it is sound:
+a node that has lost a link or part of its test acts as a leaf, and what hung below it is ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from coppice.functions.nodes import IS_LEAF, condition
-from coppice.kernels.forest import join_steps
+from coppice.functions.nodes import IS_LEAF, condition, impurity_cost
+from coppice.kernels.stored_trees import join_steps
 from coppice.limits import TREE_NODES
-from coppice.operators.relational import aggregate, extend
+from coppice.operators.relational import aggregate, extend, first_by
 from coppice.sources.scratch import materialize, materialize_measured
 
+PARENT_PATH = "left(node_path, length(node_path) - 1)"
 _AND = " AND "
+_SIDES = ("left", "right")
 
 
-def place_nodes(nodes: DataFrame, tree: str, with_rules: bool = False) -> DataFrame:
-    """Add ``node_path`` (``root`` plus L or R per step), ``depth`` and, if asked, ``rule_text``.
+def without_broken_splits(nodes: DataFrame) -> DataFrame:
+    """Make a leaf of every node that lacks a child or part of its test."""
+    is_whole = """left_id IS NOT NULL AND right_id IS NOT NULL AND feature IS NOT NULL
+                  AND (category IS NOT NULL OR threshold IS NOT NULL)"""
+    parts = ("left_id", "right_id", "feature", "category", "threshold")
+    return extend(nodes, **{name: f"IF({is_whole}, {name}, NULL)" for name in parts})
 
-    Trees of ordinary size are walked inside tasks, many at a time. Any tree too large for that is
-    walked by self-joins instead.
-    """
-    steps = {"steps_left": "'L'", "steps_right": "'R'"}
-    if with_rules:
-        steps |= {f"conditions_{side}": f"concat('{_AND}', {condition(side)})" for side in ("left", "right")}
-    names = ["steps", "conditions"] if with_rules else ["steps"]
-    labelled = extend(nodes, **steps)
-    sizes = aggregate(nodes, [tree], "count(*) AS n_nodes")
-    large = sizes.where(f"n_nodes > {TREE_NODES.get(nodes.sparkSession)}").select(tree)
-    if large.isEmpty():
-        walked = _walk_in_tasks(labelled, tree, names)
-    else:
-        large = materialize(large)
-        walked = _walk_in_tasks(labelled.join(large, tree, "left_anti"), tree, names).unionByName(
-            _walk_by_joins(labelled.join(large, tree, "left_semi"), names)
-        )
-    placed = extend(walked, node_path="concat('root', steps)", depth="length(steps)")
-    if with_rules:
-        placed = extend(placed, rule_text=f"substr(conditions, {len(_AND) + 1})")
-    return placed.drop(*names)
+
+def tree_roots(nodes: DataFrame, tree: str) -> DataFrame:
+    """Each tree's root: the node that is nobody's child or, of several such, the one with most rows."""
+    children = nodes.where(f"NOT {IS_LEAF}").selectExpr("explode(array(left_id, right_id)) AS node_id")
+    return first_by(nodes.join(children, "node_id", "left_anti"), [tree], ["-n_rows", "node_id"])
+
+
+def by_tree_size(
+    nodes: DataFrame, tree: str, ordinary: Callable[[DataFrame], DataFrame], large: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply one method to the trees that fit a task and another to the rest, if there are any."""
+    oversized = nodes.groupBy(tree).count().where(f"count > {TREE_NODES.get(nodes.sparkSession)}")
+    if oversized.isEmpty():
+        return ordinary(nodes)
+    oversized = materialize(oversized)
+    return ordinary(nodes.join(oversized, tree, "left_anti")).unionByName(large(nodes.join(oversized, tree, "left_semi")))
 
 
-def _without_steps(nodes: DataFrame, names: Sequence[str]) -> DataFrame:
-    return nodes.drop(*(f"{name}_{side}" for name in names for side in ("left", "right")))
+def map_trees(nodes: DataFrame, tree: str, kernel: Callable, added: str, consumed: Sequence[str] = ()) -> DataFrame:
+    """Stream whole trees, many at a time, through a kernel that appends the columns ``added``."""
+    schema = StructType([*(field for field in nodes.schema if field.name not in consumed), *StructType.fromDDL(added)])
+    return nodes.repartition(tree).sortWithinPartitions(tree).mapInArrow(kernel, schema)
 
 
-def _walk_in_tasks(nodes: DataFrame, tree: str, names: list[str]) -> DataFrame:
-    schema = StructType([*_without_steps(nodes, names).schema, *(StructField(name, StringType()) for name in names)])
-    return nodes.repartition(tree).sortWithinPartitions(tree).mapInArrow(
-        lambda batches: join_steps(batches, tree, names), schema
+def place_nodes(nodes: DataFrame, tree: str, with_rules: bool = False) -> DataFrame:
+    """Add ``node_path`` (``root`` plus L or R per step), ``depth``, ``parent_rows`` and, if asked, ``rule_text``."""
+    steps = {"steps_left": "'L'", "steps_right": "'R'"}
+    if with_rules:
+        steps |= {f"conditions_{side}": f"concat('{_AND}', {condition(side)})" for side in _SIDES}
+    names = ["steps", "conditions"] if with_rules else ["steps"]
+    added = ", ".join(["parent_rows bigint", *(f"{name} string" for name in names)])
+    walked = by_tree_size(
+        extend(without_broken_splits(nodes), **steps),
+        tree,
+        lambda trees: map_trees(trees, tree, lambda batches: join_steps(batches, tree, names), added, list(steps)),
+        lambda trees: _walk_by_joins(trees, tree, names).drop(*steps),
+    )
+    rule = [f"substr(conditions, {len(_AND) + 1}) AS rule_text"] if with_rules else []
+    return walked.selectExpr(
+        *nodes.columns, "concat('root', steps) AS node_path", "length(steps) AS depth", "parent_rows", *rule
     )
 
 
-def _walk_by_joins(nodes: DataFrame, names: list[str]) -> DataFrame:
+def _walk_by_joins(nodes: DataFrame, tree: str, names: list[str]) -> DataFrame:
     """Pointer doubling: each pass links a node to the ancestor of its ancestor, halving the way to the root."""
-    sides = ", ".join(f"{side}_id, " + ", ".join(f"{name}_{side}" for name in names) for side in ("left", "right"))
+    sides = ", ".join(f"{part}_{side}" if part else f"{side}_id" for side in _SIDES for part in ("", *names))
     links = nodes.where(f"NOT {IS_LEAF}").selectExpr(
-        "node_id AS ancestor", f"stack(2, {sides}) AS (child, {', '.join(names)})"
+        "node_id AS ancestor", "n_rows AS parent_rows", f"stack(2, {sides}) AS (child, {', '.join(names)})"
     )
-    while True:
+    measured = {"moved": True}
+    while measured["moved"]:
         upper = links.selectExpr("child AS ancestor", "ancestor AS next", *(f"{name} AS upper_{name}" for name in names))
-        links, measured = materialize_measured(
-            links.join(upper, "ancestor", "left").selectExpr(
-                "child",
-                "coalesce(next, ancestor) AS ancestor",
-                "next IS NOT NULL AS moved",
-                *(f"concat_ws('', upper_{name}, {name}) AS {name}" for name in names),
-            ),
-            moved="count_if(moved)",
+        doubled = links.join(upper, "ancestor", "left").selectExpr(
+            "child",
+            "parent_rows",
+            "coalesce(next, ancestor) AS ancestor",
+            "next IS NOT NULL AS moved",
+            *(f"concat_ws('', upper_{name}, {name}) AS {name}" for name in names),
         )
-        if not measured["moved"]:
-            from_root = links.selectExpr("child AS node_id", *names)
-            return _without_steps(nodes, names).join(from_root, "node_id", "left").fillna("", names)
+        links, measured = materialize_measured(doubled, moved="bool_or(moved)")
+    linked = nodes.join(links.withColumnRenamed("child", "node_id"), "node_id", "left").fillna("", names)
+    roots = materialize(tree_roots(nodes, tree).selectExpr("node_id AS ancestor"))
+    reached = extend(linked, ancestor="coalesce(ancestor, node_id)").join(roots, "ancestor", "left_semi")
+    return reached.select(*nodes.columns, "parent_rows", *names)
+
+
+def with_gains(placed: DataFrame, tree: str, **kept: str) -> DataFrame:
+    """Per ``node_path``, the ``kept`` expressions and the ``gain``: weight times the impurity that the node removes."""
+    shares = f"stack(2, node_path, 1, IF(depth > 0, {PARENT_PATH}, NULL), -1) AS (owner, sign)"
+    costs = placed.selectExpr(
+        tree, f"{impurity_cost()} AS cost", *(f"{sql} AS {name}" for name, sql in kept.items()), shares
+    )
+    return aggregate(
+        costs.where("owner IS NOT NULL"),
+        [tree, "owner AS node_path"],
+        "IF(count(*) > 1, max(sign * cost) + sum(IF(sign < 0, -cost, 0)), 0D) AS gain",
+        *(f"max(IF(sign > 0, {name}, NULL)) AS {name}" for name in kept),
+    )

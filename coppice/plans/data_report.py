@@ -23,13 +23,16 @@ def _by_first_column(rows: list[Row]) -> dict[str, dict[str, Any]]:
 
 
 def run_data_report(experiment: Experiment) -> DataFrame:
-    """Write ``data_report.json`` with profile, split and encoding sections; returns its headline figures."""
+    """Write ``data_report.json`` with profile, split and encoding sections; returns its headline figures.
+
+    The experiment's quarantine must have been stored.
+    """
     spec, intake, manifest = experiment.design.spec, experiment.intake, experiment.manifest
     nulls = [f"count_if({name} IS NULL) AS {name}" for name in spec.names]
     delivered, rejected_rows, distinct_rows, categories, numbers, balance = concurrently(
         experiment.spark,
         intake.delivered.selectExpr("count(*) AS n_rows", f"struct({', '.join(nulls)}) AS missing").first,
-        intake.refused.count,
+        experiment.results.read_table("quarantine").count,
         intake.valid.select(*spec.names).distinct().count,
         profile_categories(intake.valid, spec).collect,
         lambda: summarise_numbers(intake.valid, spec).collect(),

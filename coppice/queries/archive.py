@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coppice.operators import explain, pruning
+from coppice.operators import drawing, explain, pruning
 from coppice.operators.structure import place_nodes
 from coppice.settings import ALPHAS, SEARCH_SPACE, grid_candidates
 from coppice.sources.tables import read_table
@@ -18,7 +18,7 @@ def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _placed(spark: SparkSession, data_dir: str, with_rules: bool = False) -> DataFrame:
-    return place_nodes(_nodes(spark, data_dir).drop("criterion"), TREE, with_rules)
+    return place_nodes(_nodes(spark, data_dir), TREE, with_rules)
 
 
 def truncated_tree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def tree_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All encoded features of each tree, ranked by their share of its impurity decrease."""
-    return explain.rank_features(_nodes(spark, data_dir), TREE, [feature.name for feature in CALLS.features])
+    return explain.rank_features(_placed(spark, data_dir), TREE, [feature.name for feature in CALLS.features])
 
 
 def early_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,13 @@ def leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def representative_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two well-supported, reasonably short rules per tree and predicted class."""
     return explain.pick_rules(leaf_rules(spark, data_dir), TREE)
+
+
+def tree_graphviz(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each whole tree as the lines of a Graphviz file, for inspection in detail."""
+    return drawing.graphviz_lines(_placed(spark, data_dir), TREE)
+
+
+def tree_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A position for every node, to plot the shape of trees too large to label."""
+    return drawing.layout(_placed(spark, data_dir), TREE)

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators.encoding import Encoder, audit_encoding
-from coppice.operators.identity import fingerprint, split_manifest
+from coppice.operators.identity import fingerprint
 from coppice.operators.profile import class_balance
 from coppice.operators.splitting import audit_split, require_passed, stratify
 from coppice.queries.inputs import listed_contacts, valid_contacts
@@ -16,7 +16,7 @@ from coppice.settings import FOLDS, SEED, TEST_SIZE
 from coppice.sources.results import Results
 from coppice.sources.scratch import materialize
 from coppice.sources.tables import read_table, small_table
-from coppice.spec import CALLS, LABEL, TARGET_MAPPING
+from coppice.spec import LABEL, TARGET_MAPPING
 
 
 def stratified_split(
@@ -46,14 +46,10 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Audit the saved split and its encoding into ``split_audit.json``. With ``strict``, fail if the audit does."""
-    rows = materialize(listed_contacts(spark, data_dir, how="left").select("row_id", *CALLS.names, "side"))
-    audit = audit_split(rows, read_table(spark, data_dir, "saved_split"))
-    of_split, of_encoding = concurrently(
-        spark,
-        audit.first,
-        lambda: audit_encoding(Encoder.fit(rows.where("side = 'train'")), rows.where("side IS NOT NULL")).first(),
-    )
-    record = {**of_split.asDict(), **of_encoding.asDict()}
+    rows = listed_contacts(spark, data_dir)
+    audit = audit_split(valid_contacts(spark, data_dir), read_table(spark, data_dir, "saved_split"))
+    counts, encoder = concurrently(spark, audit.first, lambda: Encoder.fit(rows.where("side = 'train'")))
+    record = {**counts.asDict(), **audit_encoding(encoder, rows)}
     Results(spark, output_dir, "audit").write_json("split_audit", record)
     if strict:
         require_passed(record)
@@ -62,14 +58,14 @@ def leakage_audit(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def experiment_identity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fingerprint the valid contacts and the saved split, and write ``split_manifest.json``."""
-    rows = listed_contacts(spark, data_dir, how="left")
-    prints, encoder = concurrently(spark, fingerprint(rows).first, lambda: Encoder.fit(rows.where("side = 'train'")))
-    manifest = split_manifest(prints.asDict(), encoder, TEST_SIZE, SEED)
+    prints = fingerprint(listed_contacts(spark, data_dir, how="left"))
+    manifest = prints.manifest(TEST_SIZE, SEED)
     Results(spark, output_dir, "identity").write_json("split_manifest", manifest)
     record = {
-        **prints.asDict(),
+        **prints.sizes,
+        **prints.digests,
         **manifest["experiment_identity"],
-        "encoded_features": len(encoder.features),
+        "encoded_features": len(prints.encoder.features),
         "target_mapping": json.dumps(TARGET_MAPPING, separators=(",", ":")),
     }
     return small_table(spark, [record], (

@@ -50,7 +50,8 @@ def best_root_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     candidates = split_candidates(count_root_values(train_contacts(spark, data_dir)))
     root = aggregate(candidates, ["node"], "max(left_no + right_no) AS no_rows", "max(left_yes + right_yes) AS yes_rows")
-    best = with_split_names(best_splits(candidates, with_rules(root, settings).hint("broadcast")))
+    spread = candidates.repartition(spark.sparkContext.defaultParallelism, "predictor", "low")
+    best = with_split_names(best_splits(spread, with_rules(root, settings).hint("broadcast")))
     labels = literal([
         {
             "criterion": setting.criterion,

@@ -59,7 +59,9 @@ def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
     """``materialize``, together with some named aggregates over all the rows."""
     # Not an Observation: in Spark 4.1 a session that has used one can no longer ship Spark ML models.
     stored = materialize(rows)
-    totals, = stored.selectExpr(*(f"{sql} AS {name}" for name, sql in measures.items())).collect()
+    # What one task wrote, one task can measure, and that takes no shuffle.
+    source = stored.coalesce(1) if len(stored.inputFiles()) == 1 else stored
+    totals, = source.selectExpr(*(f"{sql} AS {name}" for name, sql in measures.items())).collect()
     return stored, totals.asDict()
 
 

@@ -56,9 +56,12 @@ class VersionedTable:
         path = self._write(rows, _next_number(self.versions()), whole=True)
         return self._reader().schema(rows.schema).load(path)
 
+    def has_batch(self, batch_id: int) -> bool:
+        return batch_id < _next_number(self.versions())
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add one numbered batch, unless it has been added before."""
-        if batch_id >= _next_number(self.versions()):
+        if not self.has_batch(batch_id):
             self._write(rows, batch_id, whole=False)
 
     def _reader(self):

@@ -25,18 +25,22 @@ class ContactIntake(StreamJob):
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
-        self.clean = VersionedTable(folder / "clean", SCHEMAS["contacts"])
+        self.output = VersionedTable(folder / "clean", SCHEMAS["contacts"])
         self.quarantine = VersionedTable(folder / "quarantine", f"{SCHEMAS['contacts']}, bad_columns array<string>")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return extend(stream.dropDuplicates(["row_id"]), bad_columns=faulty_columns(CALLS))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.clean.append(batch.where("size(bad_columns) = 0").drop("bad_columns"), batch_id)
-        self.quarantine.append(batch.where("size(bad_columns) > 0"), batch_id)
+        batch.persist()
+        try:
+            self.quarantine.append(batch.where("size(bad_columns) > 0"), batch_id)
+            self.output.append(batch.where("size(bad_columns) = 0").drop("bad_columns"), batch_id)
+        finally:
+            batch.unpersist()
 
     def result(self) -> DataFrame:
-        accepted = self.clean.read().selectExpr("row_id", "true AS accepted", "array() AS bad_columns")
+        accepted = self.output.read().selectExpr("row_id", "true AS accepted", "array() AS bad_columns")
         return accepted.unionByName(self.quarantine.read().selectExpr("row_id", "false AS accepted", "bad_columns"))
 
 
@@ -55,7 +59,7 @@ class DailyProfile(StreamJob):
             "call_date date, n_rows bigint, yes_rows bigint, unknown_values bigint, "
             "min_duration bigint, total_duration double, max_duration bigint"
         )
-        self.days = KeyedTable(folder / "days", schema, self._add_up, compact_every=1)
+        self.output = KeyedTable(folder / "days", schema, self._add_up, compact_every=1)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         calls = stream.where(_IS_DATED_AND_VALID).selectExpr(
@@ -71,10 +75,10 @@ class DailyProfile(StreamJob):
         return calls.dropDuplicates(["row_id"]).drop("row_id")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.merge(batch, batch_id)
+        self.output.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.days.read().selectExpr(
+        return self.output.read().selectExpr(
             "call_date", "n_rows", "yes_rows", f"{percent('yes_rows', 'n_rows')} AS yes_percent",
             "unknown_values", "min_duration", "total_duration / n_rows AS mean_duration", "max_duration",
         )
@@ -93,7 +97,7 @@ class ModelMonitor(StreamJob):
         super().__init__(folder)
         self.scorer = Scorer(trees)
         schema = "model_name string, month_start date, tn bigint, fp bigint, fn bigint, tp bigint"
-        self.months = KeyedTable(folder / "months", schema, self._add_up, compact_every=1)
+        self.output = KeyedTable(folder / "months", schema, self._add_up, compact_every=1)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         calls = stream.where(_IS_DATED_AND_VALID).selectExpr(
@@ -105,10 +109,10 @@ class ModelMonitor(StreamJob):
         return calls.dropDuplicates(["row_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.months.merge(confusion_counts(self.scorer.score(batch, ["month_start", "y_true"]), self._KEYS), batch_id)
+        self.output.merge(confusion_counts(self.scorer.score(batch, ["month_start", "y_true"]), self._KEYS), batch_id)
 
     def result(self) -> DataFrame:
-        return with_rates(self.months.read()).drop("error_rate")
+        return with_rates(self.output.read()).drop("error_rate")
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         return aggregate(rows, self._KEYS, *(f"sum({cell}) AS {cell}" for cell in CELLS))

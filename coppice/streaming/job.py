@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coppice.session import session_settings
 from coppice.sources.files import Location
 from coppice.sources.tables import SCHEMAS
+from coppice.sources.versioned import VersionedTable
 
 # A copy may arrive any time after its original, so ids are never forgotten. RocksDB keeps that
 # state on disk rather than on the heap, and each batch uploads only its changes.
@@ -17,6 +18,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -28,6 +30,7 @@ class StreamJob(ABC):
     """
 
     input_table: str
+    output: VersionedTable
 
     def __init__(self, folder: Location) -> None:
         self.spark = folder.spark
@@ -39,11 +42,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch to the outputs; a batch that was applied before must change nothing."""
+        """Apply one batch. A job with several tables writes ``output`` last."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The outputs as stored so far."""
+        return self.output.read()
 
     def start(
         self,
@@ -67,10 +70,8 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting runs the whole batch once, which commits its state even if no output is left to write.
-        batch.persist()
-        try:
+        if self.output.has_batch(batch_id):
+            # The outputs were written just before a stop; the batch must still run to commit its state.
             batch.count()
+        else:
             self.write_batch(batch, batch_id)
-        finally:
-            batch.unpersist()

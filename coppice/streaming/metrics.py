@@ -23,10 +23,7 @@ class MetricStore(StreamJob):
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
-        self.latest = KeyedTable(folder / "latest", _SCHEMA, current_entries)
+        self.output = KeyedTable(folder / "latest", _SCHEMA, current_entries)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.latest.merge(extend(batch, metric_value="double(NULL)"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.latest.read()
+        self.output.merge(extend(batch, metric_value="double(NULL)"), batch_id)

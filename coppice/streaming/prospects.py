@@ -19,13 +19,10 @@ class ProspectScoring(StreamJob):
         super().__init__(folder)
         self.scorer = precall_scorer(tree)
         schema = f"prospect_id bigint, branch_id bigint, leaf_id {dict(tree.dtypes)['node_id']}, score double, y_pred int"
-        self.scores = VersionedTable(folder / "scores", schema)
+        self.output = VersionedTable(folder / "scores", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["prospect_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.scores.append(self.scorer.score(batch, ["prospect_id", "branch_id"]).drop("model_name"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.scores.read()
+        self.output.append(self.scorer.score(batch, ["prospect_id", "branch_id"]).drop("model_name"), batch_id)

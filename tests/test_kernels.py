@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coppice.kernels.blocks import record_type
-from coppice.kernels.forest import Forest, whole_trees
+from coppice.kernels.forest import Forest
+from coppice.kernels.stored_trees import whole_trees
 from coppice.kernels.subtree import finish_subtrees
 from coppice.settings import CRITERIA, TreeSettings
 from coppice.spec import CALLS

@@ -7,10 +7,12 @@ from fractions import Fraction
 
 import pytest
 
+from coppice.operators.pruning import with_prune_alphas
 from coppice.queries import archive
 from coppice.settings import ALPHAS
+from coppice.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, records, stored_records
+from tests.helpers import assert_same_rows, limits, records, stored_records
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +30,13 @@ def test_each_split_disappears_exactly_at_its_alpha(spark, awkward_dir, stored):
     assert not alphas
 
 
+def test_trees_too_large_for_one_task_get_the_same_alphas(spark, awkward_dir):
+    nodes = read_table(spark, awkward_dir, "tree_nodes")
+    with limits(spark, tree_nodes=130):
+        in_bands = records(with_prune_alphas(nodes, "tree_id"))
+    assert_same_rows(in_bands, records(with_prune_alphas(nodes, "tree_id")))
+
+
 def test_sizes_on_the_alpha_grid(spark, awkward_dir, stored):
     expected = []
     for root, tree, _ in stored:

@@ -74,8 +74,8 @@ def test_strict_audit_stops_on_overlap_but_still_writes_its_record(spark, awkwar
 
 def test_digests_change_with_exactly_what_they_cover(spark):
     def digests(*rows) -> list[str]:
-        prints = fingerprint(small_table(spark, rows, SCHEMAS["contacts"] + ", side string")).first()
-        return [prints.dataset_digest, prints.train_digest, prints.test_digest]
+        prints = fingerprint(small_table(spark, rows, SCHEMAS["contacts"] + ", side string"))
+        return list(prints.digests.values())
 
     def changed(*rows) -> list[bool]:
         return [before != after for before, after in zip(original, digests(*rows))]
