@@ -1,8 +1,9 @@
-"""Helpers for runs of equal values in sorted arrays."""
+"""Runs, ranks and counts of integer arrays."""
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -14,3 +15,23 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def run_lengths(starts: np.ndarray, size: int) -> np.ndarray:
     return np.append(starts[1:], size)[:len(starts)] - starts
+
+
+def rank_values(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted values that include all those of an integer column, and each row's place among them."""
+    low, high = int(column.min()), int(column.max())
+    if high - low <= len(column) // 4:
+        return low + np.arange(high - low + 1), np.subtract(column, low, dtype=np.int64)
+    encoded = pa.array(column).dictionary_encode()
+    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct.astype(np.int64), ranks.take(encoded.indices.to_numpy())
+
+
+def count_by_label(column: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values of an integer column, with the rows of label 0 and of label 1 that hold each."""
+    values, ranks = rank_values(column)
+    ranks <<= 1
+    ranks |= labels
+    no, yes = np.bincount(ranks, minlength=2 * len(values)).reshape(-1, 2).T
+    used = np.flatnonzero(no + yes)
+    return values[used], no[used], yes[used]

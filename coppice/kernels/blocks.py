@@ -1,7 +1,8 @@
 """Training rows packed into blocks, and the map side of the split search.
 
-A block is some thousands of fixed-width records in one binary value. The rows are read once
-per tree level and by many trees, so Spark moves and joins blocks rather than single rows.
+A block is some thousands of rows in one binary value: the predictors as integers and then the
+0/1 label, each column as narrow as its values allow. The rows are read once per tree level and by
+many trees, so Spark moves and joins blocks rather than single rows.
 
 Each block belongs to an ``origin`` node and is joined with that node's ``targets``: nodes below
 it, each with the ``route`` of tests that a row must pass to get there.
@@ -15,132 +16,122 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from coppice.kernels.arrays import run_lengths, run_starts
+from coppice.kernels.arrays import count_by_label, run_starts
 
-BLOCK_ROWS = 32_768
-BUFFER_ROWS = 1_000_000
+BLOCK_ROWS = 65_536
+BUFFER_BYTES = 32 * 2**20
 
 PACKED_SCHEMA = "part bigint, no_rows bigint, yes_rows bigint, payload binary"
 COUNT_SCHEMA = "node bigint, predictor bigint, value bigint, no_rows bigint, yes_rows bigint"
 DELIVERY_SCHEMA = "node bigint, held boolean, no_rows bigint, yes_rows bigint, payload binary"
 
 Batches = Iterator[pa.RecordBatch]
+Columns = list[np.ndarray]
 
 
-def record_type(n_categories: int, n_numbers: int) -> np.dtype:
-    """Level codes, then numbers, then the 0/1 label. A predictor is known by its position."""
-    widths = ["u1"] * n_categories + ["<i8"] * n_numbers
-    return np.dtype([*((f"p{place}", width) for place, width in enumerate(widths)), ("target", "u1")])
+def encode(columns: Columns) -> bytes:
+    """The number of columns, the byte width of each, and then their values."""
+    header = bytes([len(columns), *(column.itemsize for column in columns)])
+    return b"".join([header, *(column.tobytes() for column in columns)])
 
 
-def predictors(records: np.ndarray) -> list[np.ndarray]:
-    return [records[name] for name in records.dtype.names[:-1]]
+def decode(payloads: Iterable[pa.BinaryScalar]) -> Columns:
+    """The rows of several blocks together."""
+    return [np.concatenate(parts) for parts in zip(*(_decode_one(payload.as_buffer()) for payload in payloads))]
 
 
-def unpack(payloads: Iterable[pa.BinaryScalar], layout: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(payload.as_buffer() for payload in payloads), layout)
+def _decode_one(block: pa.Buffer) -> Iterator[np.ndarray]:
+    widths = block[1:1 + block[0]].to_pybytes()
+    offset = 1 + len(widths)
+    n_rows = (len(block) - offset) // sum(widths)
+    for width in widths:
+        yield np.frombuffer(block, f"i{width}", n_rows, offset)
+        offset += n_rows * width
 
 
-def pack_rows(batches: Batches, layout: np.dtype) -> Batches:
+def pack_rows(batches: Batches) -> Batches:
     """Pack rows of (part, predictors..., label) into blocks that each hold rows of one part."""
     for table in _buffered(batches):
-        part, *columns = (column.to_numpy() for column in table.columns)
+        part, *columns = (_narrow(column.to_numpy()) for column in table.columns)
         order = np.argsort(part, kind="stable")
-        records = np.rec.fromarrays(columns, dtype=layout).view(np.ndarray).take(order)
-        starts = run_starts(part[order])
-        yield pa.RecordBatch.from_pylist([
-            {"part": value, **block}
-            for value, own in zip(part[order[starts]], np.split(records, starts[1:]))
-            for block in _blocks(own)
-        ])
+        parts = np.split(order, run_starts(part[order])[1:])
+        yield pa.RecordBatch.from_pylist(
+            [{"part": int(part[rows[0]]), **block} for rows in parts for block in _blocks(columns, rows)]
+        )
 
 
-def count_values(batches: Batches, layout: np.dtype) -> Batches:
+def count_values(batches: Batches) -> Batches:
     """Class counts of this task's rows per target node, predictor and value.
 
     A constant is counted as one more predictor, so that every node has a test that splits nothing.
     """
-    for node, _, records in _reach_targets(batches, layout):
-        for label in (0, 1):
-            own = records.compress(records["target"] == label)
-            values = np.array([*predictors(own), np.zeros_like(own["target"])], dtype=np.int64)
-            values.sort(axis=1)
-            starts = run_starts(values)
-            counts = run_lengths(starts, values.size)
-            yield pa.RecordBatch.from_pydict({
-                "node": np.full(len(starts), node),
-                "predictor": starts // max(values.shape[1], 1),
-                "value": values.take(starts),
-                "no_rows": counts * (1 - label),
-                "yes_rows": counts * label,
-            })
-
-
-def deliver_rows(batches: Batches, layout: np.dtype) -> Batches:
+    for node, _, columns, rows in _reach_targets(batches):
+        *predictors, labels = (column.take(rows) for column in columns)
+        counts = [count_by_label(values, labels) for values in (*predictors, np.zeros_like(labels))]
+        value, no_rows, yes_rows = map(np.concatenate, zip(*counts))
+        yield pa.RecordBatch.from_pydict({
+            "node": np.full(len(value), node),
+            "predictor": np.repeat(np.arange(len(counts)), [len(own[0]) for own in counts]),
+            "value": value,
+            "no_rows": no_rows,
+            "yes_rows": yes_rows,
+        })
+
+
+def deliver_rows(batches: Batches) -> Batches:
     """Repack this task's rows into blocks of the target nodes that they reach."""
-    for node, held, records in _reach_targets(batches, layout):
-        yield pa.RecordBatch.from_pylist([{"node": node, "held": held, **block} for block in _blocks(records)])
+    for node, held, columns, rows in _reach_targets(batches):
+        yield pa.RecordBatch.from_pylist([{"node": node, "held": held, **block} for block in _blocks(columns, rows)])
 
 
-def bin_numbers(batches: Batches, layout: np.dtype, bin_ends: dict[int, list[int]]) -> Batches:
+def bin_numbers(batches: Batches, bin_ends: dict[int, list[int]]) -> Batches:
     """Replace the values of some predictors by the number of their bin, given each bin's last value."""
     for batch in batches:
         payloads = []
         for payload in batch["payload"]:
-            records = unpack([payload], layout).copy()
+            columns = decode([payload])
             for predictor, ends in bin_ends.items():
-                values = predictors(records)[predictor]
-                values[:] = np.searchsorted(ends, values)
-            payloads.append(records.tobytes())
+                columns[predictor] = _narrow(np.searchsorted(ends, columns[predictor]))
+            payloads.append(encode(columns))
         yield batch.set_column(batch.schema.get_field_index("payload"), "payload", pa.array(payloads, pa.binary()))
 
 
-def _blocks(records: np.ndarray) -> Iterator[dict]:
-    for start in range(0, len(records), BLOCK_ROWS):
-        block = records[start:start + BLOCK_ROWS]
-        yes_rows = np.count_nonzero(block["target"])
-        yield {"no_rows": len(block) - yes_rows, "yes_rows": yes_rows, "payload": block.tobytes()}
+def _narrow(column: np.ndarray) -> np.ndarray:
+    return column.astype(np.min_scalar_type(min(column.min(), ~column.max(), -1)), copy=False)
+
+
+def _blocks(columns: Columns, rows: np.ndarray) -> Iterator[dict]:
+    for start in range(0, len(rows), BLOCK_ROWS):
+        block = [column.take(rows[start:start + BLOCK_ROWS]) for column in columns]
+        yes_rows = np.count_nonzero(block[-1])
+        yield {"no_rows": len(block[-1]) - yes_rows, "yes_rows": yes_rows, "payload": encode(block)}
 
 
 def _buffered(batches: Batches) -> Iterator[pa.Table]:
-    waiting, n_rows = [], 0
-    for batch in batches:
+    waiting, n_bytes = [], 0
+    for batch in filter(len, batches):
         waiting.append(batch)
-        n_rows += batch.num_rows
-        if n_rows >= 4 * BLOCK_ROWS:
+        n_bytes += batch.nbytes
+        if n_bytes >= BUFFER_BYTES:
             yield pa.Table.from_batches(waiting)
-            waiting, n_rows = [], 0
-    if n_rows:
+            waiting, n_bytes = [], 0
+    if waiting:
         yield pa.Table.from_batches(waiting)
 
 
-def _reach_targets(batches: Batches, layout: np.dtype) -> Iterator[tuple[int, bool, np.ndarray]]:
-    for gathered in _gather(batches, BUFFER_ROWS * layout.itemsize):
-        for (_, held), (targets, payloads) in gathered.items():
-            records = unpack(payloads, layout)
-            for node, rows in _follow(predictors(records), np.arange(len(records)), targets):
-                yield node, held, records.take(rows)
-
-
-def _gather(batches: Batches, most_bytes: int) -> Iterator[dict]:
-    """Bring together the blocks of each origin, a bounded number of bytes at a time."""
-    gathered, n_bytes = {}, 0
-    for batch in batches:
-        keys = zip(batch["origin"].to_pylist(), batch["held"].to_pylist())
-        for key, targets, payload in zip(keys, batch["targets"], batch["payload"]):
-            if key not in gathered:
-                gathered[key] = (targets.as_py(), [])
-            gathered[key][1].append(payload)
-        n_bytes += batch.nbytes
-        if n_bytes >= most_bytes:
-            yield gathered
-            gathered, n_bytes = {}, 0
-    yield gathered
+def _reach_targets(batches: Batches) -> Iterator[tuple[int, bool, Columns, np.ndarray]]:
+    """Per target node: whether the rows are held out, the columns of its origin and the rows that arrive."""
+    for blocks in _buffered(batches):
+        places = defaultdict(list)
+        for place, key in enumerate(zip(blocks["origin"].to_pylist(), blocks["held"].to_pylist())):
+            places[key].append(place)
+        for (_, held), own in places.items():
+            columns = decode(blocks["payload"][place] for place in own)
+            for node, rows in _follow(columns, np.arange(len(columns[0])), blocks["targets"][own[0]].as_py()):
+                yield node, held, columns, rows
 
 
-def _follow(
-    columns: list[np.ndarray], rows: np.ndarray, targets: list[dict], step: int = 0
-) -> Iterator[tuple[int, np.ndarray]]:
+def _follow(columns: Columns, rows: np.ndarray, targets: list[dict], step: int = 0) -> Iterator[tuple[int, np.ndarray]]:
     """The rows that reach each target. A test shared by several routes is applied once."""
     onward = defaultdict(list)
     for target in targets:
@@ -149,7 +140,7 @@ def _follow(
         else:
             onward[tuple(target["route"][step].values())].append(target)
     for (predictor, low, high, inside), ahead in onward.items():
-        values = columns[predictor][rows]
+        values = columns[predictor].take(rows)
         passed = rows.compress(((low <= values) & (values <= high)) == inside)
         if len(passed):
             yield from _follow(columns, passed, ahead, step + 1)

@@ -1,235 +1,97 @@
-"""Finishing a subtree whose rows fit in one task, by the same rules as the distributed search.
-
-All nodes of a level are searched at once on one sorted array of counts. A count's *key* is its
-node's slot followed by a cell, that is a predictor and value. Its *tally* holds the rows in the
-upper half of one integer and the yes rows in the lower, so both are summed in one step.
-"""
+"""Finishing the subtrees below a node whose rows fit in one task, as rows of the node table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
-from coppice.kernels.arrays import run_lengths, run_starts
-from coppice.kernels.blocks import predictors, unpack
+from coppice.kernels.blocks import decode
 from coppice.kernels.forest import Forest
+from coppice.kernels.local_search import Cells, LocalSearch, Rules, Splits, rows_and_yes
 
-# Splits whose impurities are this close are tied; the first feature and lowest threshold wins.
-TIE_TOLERANCE = 1e-12
 LARGEST_NUMBER = 2**63 - 1
 
 NODE_SCHEMA = pa.schema({
-    "sample": pa.int64(), "setting": pa.int32(), "no_weight": pa.float64(), "yes_weight": pa.float64(),
-    "anchor": pa.string(), "node_path": pa.string(), "predictor": pa.int64(), "low": pa.int64(),
-    "threshold": pa.float64(), "no_rows": pa.int64(), "yes_rows": pa.int64(), "held_no": pa.int64(),
-    "held_yes": pa.int64(), "parent_rows": pa.int64(), "prune_alpha": pa.float64(), "parent_alpha": pa.float64(),
+    "sample": pa.int64(),
+    "setting": pa.int32(),
+    "no_weight": pa.float64(),
+    "yes_weight": pa.float64(),
+    "anchor": pa.string(),
+    "node_path": pa.string(),
+    "predictor": pa.int64(),
+    "low": pa.int64(),
+    "threshold": pa.float64(),
+    "no_rows": pa.int64(),
+    "yes_rows": pa.int64(),
+    "held_no": pa.int64(),
+    "held_yes": pa.int64(),
+    "parent_rows": pa.int64(),
+    "prune_alpha": pa.float64(),
+    "parent_alpha": pa.float64(),
     "surplus": pa.list_(pa.float64()),
 })
 
-_HALF = 32
-_LOWER_HALF = 2**_HALF - 1
-
-
-class Cells:
-    """The fitting rows with each value replaced by its cell, numbered by predictor and then value."""
-
-    def __init__(self, records: np.ndarray) -> None:
-        columns = predictors(records)
-        target = records["target"].astype(np.int32)
-        values, labelled, counts = [], [], []
-        for column in columns:
-            distinct, ranks = _rank(column)
-            own = 2 * ranks + target
-            counts.append(np.bincount(own, minlength=2 * len(distinct)))
-            labelled.append(own.astype(np.int32) + 2 * sum(map(len, values)))
-            values.append(distinct)
-        self.labelled = np.ascontiguousarray(np.array(labelled).T)
-        self.value = np.concatenate(values)
-        self.predictor = np.repeat(np.arange(len(columns)), list(map(len, values)))
-        self.n_levels = sum(len(own) for own, column in zip(values, columns) if column.dtype == np.uint8)
-        self.bits = len(self.value).bit_length()
-        self.mask = (1 << self.bits) - 1
-        no, yes = np.concatenate(counts).reshape(-1, 2).T
-        self.tallies = (no + yes) << _HALF | yes
-        self.total = len(records) << _HALF | int(target.sum())
-
-    def count(self, rows: np.ndarray, slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted keys and the tallies of some rows."""
-        width = np.int32 if n_slots << self.bits < 2**30 else np.int64
-        labelled = self.labelled.take(rows, axis=0).astype(width, copy=False)
-        labelled |= (slots << self.bits + 1).astype(width)[:, None]
-        labelled = labelled.ravel()
-        labelled.sort()
-        starts = run_starts(labelled)
-        distinct, lengths = labelled[starts].astype(np.int64), run_lengths(starts, len(labelled))
-        first = run_starts(distinct >> 1)
-        return distinct[first] >> 1, np.add.reduceat(lengths * (1 << _HALF | distinct & 1), first)
-
-
-def _rank(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    column = column.astype(np.int64)
-    low, high = int(column.min()), int(column.max())
-    if high - low < min(len(column), 1024):
-        return low + np.arange(high - low + 1), column - low
-    encoded = pa.array(column).dictionary_encode()
-    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, ranks.take(encoded.indices.to_numpy())
-
-
-def _weights(tree: dict, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    yes_rows = tallies & _LOWER_HALF
-    return ((tallies >> _HALF) - yes_rows) * tree["no_weight"], yes_rows * tree["yes_weight"]
-
-
-def _cost(tree: dict, tallies: np.ndarray) -> np.ndarray:
-    """Impurity times weight."""
-    no, yes = _weights(tree, tallies)
-    total = no + yes
-    if tree["criterion"] == "gini":
-        return 2 * no * yes / total
-    return no * np.log2(total / (no + 1e-200)) + yes * np.log2(total / (yes + 1e-200))
-
-
-def _may_split(tree: dict, depth: int, totals: np.ndarray) -> np.ndarray:
-    n_rows, yes_rows = totals >> _HALF, totals & _LOWER_HALF
-    enough = max(tree["min_samples_split"], 2 * tree["min_samples_leaf"])
-    return (n_rows >= enough) & (0 < yes_rows) & (yes_rows < n_rows) & (depth < (tree["max_depth"] or np.inf))
-
-
-def _best_splits(cells: Cells, tree: dict, keys, tallies, slots, totals) -> tuple[np.ndarray, ...]:
-    """Which nodes can be split, the place of each one's winning key, and the tally that goes right."""
-    starts = np.searchsorted(keys, slots << cells.bits)
-    lengths = run_lengths(starts, len(keys))
-    whole, cell = np.repeat(totals, lengths), keys & cells.mask
-    # Each predictor's tallies add up to their node, which tells where its running sum starts.
-    side = np.cumsum(tallies) - np.repeat((np.cumsum(totals) - totals) * cells.labelled.shape[1], lengths)
-    predictor = cells.predictor[cell]
-    side -= predictor * whole
-    np.copyto(side, tallies, where=cell < cells.n_levels)
-    rest = whole - side
-    with np.errstate(all="ignore"):
-        cost = _cost(tree, side) + _cost(tree, rest)
-    barred = np.minimum(side, rest) < tree["min_samples_leaf"] << _HALF
-    for dropped in tree["dropped"]:
-        barred |= predictor == dropped
-    np.putmask(cost, barred, np.inf)
-    least = np.minimum.reduceat(cost, starts)
-    tied = np.flatnonzero(cost <= np.repeat(least + TIE_TOLERANCE * np.add(*_weights(tree, totals)), lengths))
-    split = np.flatnonzero(least < np.inf)
-    winners = tied[np.searchsorted(tied, starts[split])]
-    return split, winners, np.where(cell[winners] < cells.n_levels, side[winners], rest[winners])
-
-
-def _smaller_sides(cells: Cells, rows, row_splits, cell, right_is_smaller) -> np.ndarray:
-    """Which rows go to the smaller child of their split; split -1 stands for a finished node."""
-    first = 2 * (cell + (cell >= cells.n_levels))
-    beyond = 2 * np.where(cell < cells.n_levels, cell + 1, len(cells.value))
-    # In wrapping arithmetic the outside of a range is a range too.
-    first, beyond = np.where(right_is_smaller, [first, beyond], [beyond, first])
-    first, span = (np.append(bound, 0).astype(np.uint32) for bound in (first, beyond - first))
-    tested = cells.labelled.take(rows * cells.labelled.shape[1] + np.append(cells.predictor[cell], 0)[row_splits])
-    return np.flatnonzero(tested.view(np.uint32) - first[row_splits] < span[row_splits])
-
-
-def _split_levels(cells: Cells, tree: dict) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per level: the nodes split, their winning cell and the next one, and the children's tallies.
-
-    Nodes are numbered in order of creation, so the children of the k-th split are 2k+1 and 2k+2.
-    Only the smaller child is counted and gets a new slot; the larger keeps its parent's slot and
-    what is left of its counts.
-    """
-    rows, row_slots = np.arange(len(cells.labelled)), np.zeros(len(cells.labelled), dtype=np.int64)
-    nodes, slots, totals = np.array([0]), np.array([0]), np.array([cells.total])
-    keys, tallies = np.arange(len(cells.tallies)), cells.tallies
-    depth, n_splits = tree["depth"], 0
-    while (is_open := _may_split(tree, depth, totals)).any():
-        nodes, slots, totals = nodes[is_open], slots[is_open], totals[is_open]
-        in_use = np.zeros(n_splits + 1, dtype=bool)
-        in_use[slots] = True
-        kept = np.flatnonzero(in_use[keys >> cells.bits] & (tallies > 0))
-        keys, tallies = keys[kept], tallies[kept]
-        if totals.sum() >> _HALF < 0.8 * len(rows):
-            kept = np.flatnonzero(in_use[row_slots])
-            rows, row_slots = rows[kept], row_slots[kept]
 
-        split, winners, right = _best_splits(cells, tree, keys, tallies, slots, totals)
-        slots, left, cell = slots[split], totals[split] - right, keys[winners] & cells.mask
-        yield nodes[split], cell, keys.take(winners + 1, mode="clip") & cells.mask, np.ravel([left, right], "F")
-
-        split_of_slot = np.full(n_splits + 1, -1)
-        split_of_slot[slots] = np.arange(len(slots))
-        row_splits = split_of_slot[row_slots]
-        moved = _smaller_sides(cells, rows, row_splits, cell, right < left)
-        row_slots[moved] = n_splits + 1 + row_splits[moved]
-        moved_keys, moved_tallies = cells.count(rows[moved], row_splits[moved], len(slots))
-        parent_keys = slots[moved_keys >> cells.bits] << cells.bits | moved_keys & cells.mask
-        tallies[np.searchsorted(keys, parent_keys)] -= moved_tallies
-        keys = np.append(keys, moved_keys + (n_splits + 1 << cells.bits))
-        tallies = np.append(tallies, moved_tallies)
-
-        numbers = n_splits + np.arange(len(slots))
-        nodes = np.append(2 * numbers + 2 - (right < left), 2 * numbers + 1 + (right < left))
-        slots, totals = np.append(slots, numbers + 1), np.append(np.maximum(left, right), np.minimum(left, right))
-        depth, n_splits = depth + 1, n_splits + len(numbers)
+def finish_subtrees(blocks: pa.Table, trees: pa.Table, n_categories: int) -> pa.Table:
+    """Grow, from one node's blocks, the subtree of every tree in ``trees`` that has this node."""
+    if not trees.num_rows:
+        return NODE_SCHEMA.empty_table()
+    is_held = blocks["held"].to_numpy()
+    fitting, held_out = (decode(blocks["payload"].filter(own)) for own in (~is_held, is_held))
+    cells, held = Cells(fitting, n_categories), np.array(held_out or [[]] * len(fitting), dtype=np.int64)
+    return pa.concat_tables([_grow(cells, held, tree) for tree in trees.to_pylist()])
 
 
 def _grow(cells: Cells, held: np.ndarray, tree: dict) -> pa.Table:
-    nothing = np.empty(0, dtype=np.int64)
-    root = (nothing, nothing, nothing, [cells.total])
-    inner, cell, next_cell, totals = map(np.concatenate, zip(root, *_split_levels(cells, tree)))
-    n_rows, yes_rows = totals >> _HALF, totals & _LOWER_HALF
-
-    def at_inner(values: np.ndarray, at_leaves: float) -> np.ndarray:
-        spread = np.full(len(totals), at_leaves, dtype=values.dtype)
-        spread[inner] = values
-        return spread
-
-    forest = Forest(*(at_inner(2 * np.arange(len(inner)) + side, -1) for side in (1, 2)))
-    is_level, below, above = cell < cells.n_levels, cells.value[cell], cells.value[next_cell]
-    middle = (below & above) + ((below ^ above) >> 1)
-    predictor = at_inner(cells.predictor[cell], -1)
-    low = at_inner(np.where(is_level, below, middle + 1), 0)
-    high = at_inner(np.where(is_level, below, LARGEST_NUMBER), 0)
+    rules = Rules(*(tree[name] for name in Rules._fields))
+    splits = LocalSearch(cells, rules, tree["depth"]).run()
+    totals = np.append(cells.total, np.column_stack([splits.left, splits.right]))
+    n_rows, yes_rows = rows_and_yes(totals)
+    forest = Forest(*(_per_node(splits, 2 * np.arange(len(splits.node)) + side) for side in (1, 2)))
+    predictor, low, high, threshold = (_per_node(splits, values) for values in _tests(cells, splits))
     leaves = forest.descend(held, 0, predictor, low, high)
-    held_counts = forest.roll_up(np.bincount(2 * leaves + held[-1], minlength=2 * len(totals)).reshape(-1, 2))
+    held_no, held_yes = forest.roll_up(np.bincount(2 * leaves + held[-1], minlength=2 * len(totals)).reshape(-1, 2)).T
     columns = {
         **{name: np.full(len(totals), tree[name]) for name in ("sample", "setting", "no_weight", "yes_weight")},
         "anchor": pa.repeat(tree["node_path"], len(totals)),
         "node_path": forest.paths(tree["node_path"]),
         "predictor": pa.array(predictor, mask=predictor < 0),
         "low": low,
-        "threshold": at_inner(middle + 0.5 * ((below ^ above) & 1), 0),
+        "threshold": threshold,
         "no_rows": n_rows - yes_rows,
         "yes_rows": yes_rows,
-        "held_no": held_counts[:, 0],
-        "held_yes": held_counts[:, 1],
-        "parent_rows": np.append(tree["parent_rows"], np.repeat(n_rows[inner], 2)),
-        **_pruning_columns(forest, tree, _cost(tree, totals)),
+        "held_no": held_no,
+        "held_yes": held_yes,
+        "parent_rows": np.append(tree["parent_rows"], np.repeat(n_rows[splits.node], 2)),
+        **_pruning_columns(forest, rules.cost(totals) / tree["root_weight"], np.array(tree["alphas"])),
     }
     return pa.Table.from_pydict(columns, NODE_SCHEMA)
 
 
-def _pruning_columns(forest: Forest, tree: dict, cost: np.ndarray) -> dict:
-    alphas = np.array(tree["alphas"])
-    surplus = forest.surplus((cost - cost[forest.left] - cost[forest.right]) / tree["root_weight"], alphas)
+def _per_node(splits: Splits, per_split: np.ndarray) -> np.ndarray:
+    """Spread values of the splits over all nodes, with -1 at the leaves."""
+    values = np.full(2 * len(splits.node) + 1, -1, dtype=per_split.dtype)
+    values[splits.node] = per_split
+    return values
+
+
+def _tests(cells: Cells, splits: Splits) -> tuple[np.ndarray, ...]:
+    """Each split's predictor, the lowest and highest value that it sends right, and its threshold."""
+    is_level, value, next_value = splits.cell < cells.n_levels, cells.value[splits.cell], cells.value[splits.next_cell]
+    # The mean of two integers, rounded down, without overflow.
+    middle = (value & next_value) + ((value ^ next_value) >> 1)
+    low, high = np.where(is_level, value, middle + 1), np.where(is_level, value, LARGEST_NUMBER)
+    return cells.predictor[splits.cell], low, high, middle + 0.5 * ((value ^ next_value) & 1)
+
+
+def _pruning_columns(forest: Forest, cost: np.ndarray, alphas: np.ndarray) -> dict:
+    """The alphas at which nodes fall within this subtree and, on its root alone, the surplus per alpha."""
+    surplus = forest.surplus(cost - cost[forest.left] - cost[forest.right], alphas)
     own = np.append(alphas, np.inf)[np.count_nonzero(surplus, axis=1)]
     above = forest.least_above(own)
-    only_at_root = np.minimum(np.arange(len(cost) + 1), 1) * len(alphas)
+    offsets = np.minimum(np.arange(len(cost) + 1), 1) * len(alphas)
     return {
         "prune_alpha": np.minimum(own, above),
         "parent_alpha": above,
-        "surplus": pa.ListArray.from_arrays(pa.array(only_at_root, pa.int32()), surplus[0]),
+        "surplus": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), surplus[0]),
     }
-
-
-def finish_subtrees(blocks: pa.Table, trees: pa.Table, layout: np.dtype) -> pa.Table:
-    """Grow, from one node's blocks, the subtree of every tree in ``trees`` that has this node."""
-    if not trees.num_rows:
-        return NODE_SCHEMA.empty_table()
-    is_held = blocks["held"].to_numpy()
-    cells = Cells(unpack(blocks["payload"].filter(~is_held), layout))
-    held_records = unpack(blocks["payload"].filter(is_held), layout)
-    held = np.array([held_records[name] for name in layout.names], dtype=np.int64)
-    return pa.concat_tables([_grow(cells, held, tree) for tree in trees.to_pylist()])

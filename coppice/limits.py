@@ -29,5 +29,8 @@ WINDOW_ROWS = Limit("spark.coppice.windowRows", 1_000_000)
 # Most tree nodes that are broadcast; beyond it rows meet their nodes in shuffle joins.
 BROADCAST_NODES = Limit("spark.coppice.broadcastNodes", 200_000)
 
+# Most growing nodes that rows are routed to in place; beyond it the rows are shuffled to their nodes.
+ROUTED_NODES = Limit("spark.coppice.routedNodes", 4096)
+
 # Most nodes of a stored tree that one task may walk; larger trees are walked by self-joins.
 TREE_NODES = Limit("spark.coppice.treeNodes", 200_000)

@@ -11,7 +11,7 @@ from coppice.kernels.blocks import bin_numbers
 from coppice.operators.crown import count_sample_values
 from coppice.operators.fitting import fit_trees
 from coppice.operators.relational import extend, running_totals
-from coppice.operators.samples import Samples, record_layout
+from coppice.operators.samples import Samples
 from coppice.settings import TreeSettings
 from coppice.sources.scratch import checkpoint
 from coppice.spec import CALLS, DataSpec
@@ -25,9 +25,9 @@ def fit_binned_tree(rows: DataFrame, settings: TreeSettings, bins: int = 128, sp
     """
     if bins < 2:
         raise ValueError("Binning needs at least two bins")
-    samples, layout = Samples.single(rows, spec), record_layout(spec)
+    samples = Samples.single(rows, spec)
     ends = _bin_ends(samples, bins)
-    binned = samples.blocks.mapInArrow(lambda batches: bin_numbers(batches, layout, ends), samples.blocks.schema)
+    binned = samples.blocks.mapInArrow(lambda batches: bin_numbers(batches, ends), samples.blocks.schema)
     nodes = fit_trees(replace(samples, blocks=checkpoint(binned), most_values=bins), [settings])
     edges = " ".join(
         f"WHEN feature = '{spec.model_columns[predictor]}' THEN {literal(own)}[int(threshold)] + 0.5D"

@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 from coppice.functions.nodes import impurity_cost
 from coppice.kernels.blocks import BLOCK_ROWS, COUNT_SCHEMA, DELIVERY_SCHEMA, count_values, deliver_rows
 from coppice.kernels.subtree import NODE_SCHEMA
-from coppice.limits import BROADCAST_NODES, WINDOW_ROWS
+from coppice.limits import BROADCAST_NODES, ROUTED_NODES, WINDOW_ROWS
 from coppice.operators.relational import aggregate, extend, union_all
-from coppice.operators.samples import Samples, record_layout
+from coppice.operators.samples import Samples
 from coppice.operators.split_search import best_splits, split_candidates
 from coppice.sources.scratch import checkpoint, materialize, materialize_measured
 
-# Rows are moved to their current nodes after this many levels, which keeps routes short.
-LONGEST_ROUTE = 12
+# Every block is joined with all routes from its origin, so rows are moved on to their current nodes
+# now and then: after a short route if many nodes have arisen since, and after a long one in any case.
+SHORT_ROUTE = 8
+LONG_ROUTE = 24
 
 _NO_ROUTE = "CAST(array() AS array<struct<predictor: bigint, low: bigint, high: bigint, inside: boolean>>)"
 _TREE_COLUMNS = [
@@ -85,11 +87,9 @@ class _Rows:
         return aggregate(self.deliver(nodes, "held"), ["node"], "sum(no_rows) AS held_no", "sum(yes_rows) AS held_yes")
 
     def _map(self, kernel, schema: str, nodes: _Nodes, only: str) -> DataFrame:
-        layout = record_layout(self.samples.spec)
         table = nodes.table.coalesce(1) if nodes.are_few else nodes.table
         targets = aggregate(table, ["origin"], "collect_set(struct(node, route)) AS targets")
-        bound = self.blocks.where(only).join(nodes.for_join(targets), "origin")
-        return bound.mapInArrow(lambda batches: kernel(batches, layout), schema)
+        return self.blocks.where(only).join(nodes.for_join(targets), "origin").mapInArrow(kernel, schema)
 
 
 def _start(samples: Samples, roots: DataFrame, count: int) -> tuple[_Rows, _Nodes]:
@@ -117,7 +117,7 @@ def grow_crown(samples: Samples, roots: DataFrame, n_trees: int, task_rows: int)
         if frontier.largest <= task_rows:
             break
         frontier = frontier.where(f"size > {task_rows}")
-        if levels and len(levels) % LONGEST_ROUTE == 0:
+        if _routes_are_heavy(tips[rows]):
             rows, frontier = _move_rows(rows, frontier, task_rows)
         level, frontier = _split_level(rows, frontier)
         levels.append(level)
@@ -196,6 +196,11 @@ def _decided_nodes(level: DataFrame) -> DataFrame:
     )
 
 
+def _routes_are_heavy(since_origin: Sequence[_Nodes]) -> bool:
+    are_many = sum(nodes.count for nodes in since_origin) > ROUTED_NODES.get(since_origin[0].table.sparkSession)
+    return len(since_origin) > (SHORT_ROUTE if are_many else LONG_ROUTE)
+
+
 def _move_rows(rows: _Rows, frontier: _Nodes, task_rows: int) -> tuple[_Rows, _Nodes]:
     """Make the frontier the new origins. Each node's rows are salted over as many tasks as they fill."""
     sizes, totals = materialize_measured(frontier.table.select("node", "size").distinct(), n_rows="sum(size)")

@@ -20,7 +20,7 @@ from coppice.limits import TASK_ROWS
 from coppice.operators.crown import Crown, grow_crown
 from coppice.operators.pruning import prune_across_tasks
 from coppice.operators.relational import extend, union_all
-from coppice.operators.samples import Samples, record_layout
+from coppice.operators.samples import Samples
 from coppice.operators.split_search import with_rules, with_split_names
 from coppice.settings import TreeSettings
 from coppice.spec import DataSpec
@@ -78,10 +78,10 @@ def _finish_tips(crown: Crown, samples: Samples, n_settings: int, largest_tip: i
     def by_task(table: DataFrame) -> GroupedData:
         return extend(table, task=task).repartitionById(tasks, "task").groupBy("task", "node", "lane")
 
-    layout = record_layout(samples.spec)
+    n_categories = len(samples.spec.categories)
     blocks = by_task(crown.blocks.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane"))
     return blocks.cogroup(by_task(extend(crown.tips, lane=f"setting % {lanes}"))).applyInArrow(
-        lambda own_blocks, trees: finish_subtrees(own_blocks, trees, layout), from_arrow_schema(NODE_SCHEMA)
+        lambda own_blocks, trees: finish_subtrees(own_blocks, trees, n_categories), from_arrow_schema(NODE_SCHEMA)
     )
 
 

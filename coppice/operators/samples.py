@@ -9,12 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from coppice.functions.literals import literal
 from coppice.functions.validity import coded_predictors
-from coppice.kernels.blocks import PACKED_SCHEMA, pack_rows, record_type
+from coppice.kernels.blocks import PACKED_SCHEMA, pack_rows
 from coppice.operators.relational import aggregate
 from coppice.operators.splitting import TEST_PART
 from coppice.settings import FOLDS
@@ -52,8 +51,10 @@ class Samples:
 
     @classmethod
     def per_group(cls, rows: DataFrame, group: str, spec: DataSpec = CALLS) -> Samples:
-        """One sample for each value of an integer column."""
-        blocks = _pack(rows, group, spec)
+        """One sample for each value of an integer column, from rows that have a ``row_id``."""
+        # Ranges bring the rows of a small group together into full blocks and still spread a large one.
+        clustered = rows.select(group, "row_id", *spec.names).repartitionByRange(group, "row_id")
+        blocks = _pack(clustered, group, spec)
         roots, totals = materialize_measured(
             _part_sizes(blocks).selectExpr(
                 "part AS sample", "monotonically_increasing_id() AS node", "no_rows", "yes_rows",
@@ -112,15 +113,9 @@ class SplitRows:
         )
 
 
-def record_layout(spec: DataSpec) -> np.dtype:
-    return record_type(len(spec.categories), len(spec.numbers))
-
-
 def _pack(rows: DataFrame, part: str, spec: DataSpec) -> DataFrame:
-    layout = record_layout(spec)
-    fields = [*coded_predictors(spec), f"tinyint({LABEL} = 'yes')"]
-    coded = rows.selectExpr(f"bigint({part}) AS part", *(f"{sql} AS {name}" for sql, name in zip(fields, layout.names)))
-    return checkpoint(coded.mapInArrow(lambda batches: pack_rows(batches, layout), PACKED_SCHEMA))
+    coded = rows.selectExpr(part, *coded_predictors(spec), f"tinyint({LABEL} = 'yes')")
+    return checkpoint(coded.toDF("part", *spec.model_columns, LABEL).mapInArrow(pack_rows, PACKED_SCHEMA))
 
 
 def _part_sizes(blocks: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from coppice.functions.literals import array_of, literal
 from coppice.functions.nodes import impurity_cost, row_weights
 from coppice.functions.validity import coded_predictors
-from coppice.kernels.subtree import LARGEST_NUMBER, TIE_TOLERANCE
+from coppice.kernels.local_search import TIE_TOLERANCE
+from coppice.kernels.subtree import LARGEST_NUMBER
 from coppice.operators.relational import aggregate, extend, running_totals
 from coppice.settings import TreeSettings
 from coppice.spec import CALLS, LABEL, DataSpec

@@ -11,20 +11,16 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from coppice.limits import BROADCAST_NODES, TASK_ROWS, TREE_NODES, WINDOW_ROWS
+from coppice import limits as bounds
 from coppice.queries.sql import load_sql
 from coppice.session import session_settings
 from coppice.sources.tables import SCHEMAS, table_path
 
-_LIMITS = {
-    "task_rows": TASK_ROWS, "window_rows": WINDOW_ROWS, "broadcast_nodes": BROADCAST_NODES, "tree_nodes": TREE_NODES,
-}
-
 
 @contextmanager
 def limits(spark, **values: int) -> Iterator[None]:
     """Lower size limits, so that small tables take the plans meant for large ones."""
-    with session_settings(spark, {_LIMITS[name].key: str(value) for name, value in values.items()}):
+    with session_settings(spark, {getattr(bounds, name.upper()).key: str(value) for name, value in values.items()}):
         yield
 
 

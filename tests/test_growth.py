@@ -50,7 +50,11 @@ CANDIDATES = [
 ]
 
 
-@pytest.mark.parametrize("bounds", [{}, {"task_rows": 150}, {"task_rows": 1300, "window_rows": 200, "broadcast_nodes": 0}])
+@pytest.mark.parametrize("bounds", [
+    {},
+    {"task_rows": 150, "routed_nodes": 0},
+    {"task_rows": 1300, "window_rows": 200, "broadcast_nodes": 0},
+])
 def test_shared_growth_with_held_out_rows(spark, awkward_dir, listed_rows, train_rows, bounds):
     test_rows = listed_rows[listed_rows["side"] == "test"].to_dict("records")
     expected = []
@@ -92,8 +96,12 @@ def test_splits_without_gain_and_extreme_numbers(spark, bounds):
 
 
 def test_balanced_root_is_a_tie(spark):
-    rows = pd.DataFrame([{**CALL, "part": size, "y": "yes" if row < 11 else "no"} for size in range(12, 60) for row in range(size)])
-    roots = records(fit_trees(Samples.per_group(spark.createDataFrame(rows), "part"), [TreeSettings(class_weight="balanced")]))
+    rows = spark.createDataFrame(pd.DataFrame([
+        {**CALL, "team": size, "row_id": 100 * size + row, "y": "yes" if row < 11 else "no"}
+        for size in range(12, 60)
+        for row in range(size)
+    ]))
+    roots = records(fit_trees(Samples.per_group(rows, "team"), [TreeSettings(class_weight="balanced")]))
     assert len(roots) == 48
     assert all(root["weight_no"] == root["weight_yes"] == pytest.approx(root["n_rows"] / 2) for root in roots)
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coppice.kernels.blocks import record_type
+from coppice.kernels.blocks import encode
 from coppice.kernels.forest import Forest
 from coppice.kernels.stored_trees import whole_trees
 from coppice.kernels.subtree import finish_subtrees
@@ -48,16 +48,15 @@ shapes = st.recursive(
 @given(st.lists(calls, min_size=1, max_size=60), tree_settings)
 def test_subtree_equals_brute_force(changes, chosen):
     rows = pd.DataFrame([{**CALL, **change} for change in changes])
-    layout = record_type(len(CALLS.categories), len(CALLS.numbers))
     columns = [rows[column.name].map(column.levels.index) + 1 for column in CALLS.categories]
     columns += [rows[column.name] for column in CALLS.numbers] + [rows["y"] == "yes"]
-    blocks = pa.table({"held": [False], "payload": [np.rec.fromarrays(columns, dtype=layout).tobytes()]})
+    blocks = pa.table({"held": [False], "payload": [encode([column.to_numpy() for column in columns])]})
     tree = {
         **chosen.limits, "criterion": chosen.criterion, "dropped": [CALLS.model_columns.index(name) for name in chosen.dropped],
         "no_weight": 1.0, "yes_weight": chosen.fixed_yes_weight, "root_weight": 1.0, "alphas": [],
         "sample": 0, "setting": 0, "node_path": "root", "depth": 0, "parent_rows": 0,
     }
-    grown = finish_subtrees(blocks, pa.Table.from_pylist([tree]), layout).to_pylist()
+    grown = finish_subtrees(blocks, pa.Table.from_pylist([tree]), len(CALLS.categories)).to_pylist()
     for node in grown:
         node["n_rows"] = node["no_rows"] + node["yes_rows"]
         node["feature"] = None if node["predictor"] is None else CALLS.model_columns[node["predictor"]]
