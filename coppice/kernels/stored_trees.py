@@ -100,7 +100,8 @@ def prune_band(piece: pa.Table, tree: str) -> pa.Table:
 def find_leaves(batches: Iterator[pa.StructArray], tests: pa.Table) -> Iterator[pa.Array]:
     """For each row of predictors, the positions in ``tests`` of its leaves, one per tree."""
     forest = Forest.from_links(tests)
-    bounds = [tests[name].fill_null(0).to_numpy() for name in ("predictor", "low", "high")]
+    predictor, above, at_most = (tests[name].fill_null(0).to_numpy() for name in ("predictor", "above", "at_most"))
+    bounds = predictor, np.nextafter(above, np.inf), at_most
     for rows in batches:
         values = np.array([column.fill_null(0).to_numpy() for column in rows.flatten()], dtype=np.float64)
         leaves = np.array([forest.descend(values, root, *bounds) for root in forest.roots], dtype=np.int32)

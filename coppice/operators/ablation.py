@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from coppice.errors import LeakageError
 from coppice.functions.literals import literal
-from coppice.operators.fitting import SIZE_COLUMNS, evaluate_fitted, fit_trees
-from coppice.operators.metrics import TEST_METRICS
+from coppice.operators.fitting import evaluate_fitted, fit_trees
+from coppice.operators.metrics import SIZE_FIGURES, TEST_METRICS
 from coppice.operators.relational import extend
 from coppice.operators.samples import SplitRows
 from coppice.settings import TreeSettings
@@ -33,6 +33,6 @@ def ablate_each_predictor(rows: SplitRows, settings: TreeSettings) -> DataFrame:
         f1=f"max(IF(dropped_column = '{NOTHING_DROPPED}', f1_score, NULL))",
     )
     return scores.selectExpr(
-        "dropped_column", *TEST_METRICS, "train_accuracy", "accuracy_gap", *SIZE_COLUMNS,
+        "dropped_column", *TEST_METRICS, "train_accuracy", "accuracy_gap", *SIZE_FIGURES,
         f"f1_score - {literal(whole['f1'])} AS f1_change",
     )

@@ -10,7 +10,7 @@ to it share the id, so their rows are counted once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -29,6 +29,7 @@ from coppice.sources.scratch import checkpoint, materialize, materialize_measure
 # now and then: after a short route if many nodes have arisen since, and after a long one in any case.
 SHORT_ROUTE = 8
 LONG_ROUTE = 24
+WINDOWS_PER_TASK = 8
 
 _NO_ROUTE = "CAST(array() AS array<struct<predictor: bigint, low: bigint, high: bigint, inside: boolean>>)"
 _TREE_COLUMNS = [
@@ -81,12 +82,13 @@ class _Rows:
 
     def count_fitting_values(self, nodes: _Nodes) -> DataFrame:
         partial = self._map(count_values, COUNT_SCHEMA, nodes, "NOT held")
-        return aggregate(partial, ["node", "predictor", "value"], "sum(no_rows) AS no_rows", "sum(yes_rows) AS yes_rows")
+        cell = ["node", "predictor", "value"]
+        return aggregate(partial, cell, "sum(no_rows) AS no_rows", "sum(yes_rows) AS yes_rows")
 
     def count_held_rows(self, nodes: _Nodes) -> DataFrame:
         return aggregate(self.deliver(nodes, "held"), ["node"], "sum(no_rows) AS held_no", "sum(yes_rows) AS held_yes")
 
-    def _map(self, kernel, schema: str, nodes: _Nodes, only: str) -> DataFrame:
+    def _map(self, kernel: Callable, schema: str, nodes: _Nodes, only: str) -> DataFrame:
         table = nodes.table.coalesce(1) if nodes.are_few else nodes.table
         targets = aggregate(table, ["origin"], "collect_set(struct(node, route)) AS targets")
         return self.blocks.where(only).join(nodes.for_join(targets), "origin").mapInArrow(kernel, schema)
@@ -134,7 +136,8 @@ def _split_level(rows: _Rows, frontier: _Nodes) -> tuple[DataFrame, _Nodes]:
     counts, most_cells = _place_counts(rows.count_fitting_values(frontier), frontier)
     candidates = split_candidates(counts, rows.samples.spec, most_cells, with_leaf_option=True)
     rules = extend(frontier.table, min_samples_leaf=f"IF({_MAY_SPLIT}, min_samples_leaf, NULL)")
-    level = best_splits(candidates, frontier.for_join(rules)).join(frontier.for_join(frontier.table), ["node", "setting"])
+    best = best_splits(candidates, frontier.for_join(rules))
+    level = best.join(frontier.for_join(frontier.table), ["node", "setting"])
     if rows.samples.has_held:
         level = level.join(frontier.for_join(rows.count_held_rows(frontier)), "node", "left")
     held = {name: f"coalesce({name}, 0)" if rows.samples.has_held else "0L" for name in ("held_no", "held_yes")}
@@ -164,8 +167,8 @@ def _place_counts(counts: DataFrame, frontier: _Nodes) -> tuple[DataFrame, int]:
         most_cells = counts.groupBy("node").count().selectExpr("coalesce(max(count), 0)").first()[0]
     if most_cells > limit:
         return counts, most_cells
-    tasks = max(min(frontier.count, 2 * spark.sparkContext.defaultParallelism), frontier.count * most_cells // (8 * limit))
-    return counts.repartition(tasks, "node"), most_cells
+    tasks = max(2 * spark.sparkContext.defaultParallelism, frontier.count * most_cells // (WINDOWS_PER_TASK * limit))
+    return counts.repartition(min(tasks, frontier.count), "node"), most_cells
 
 
 def _children(level: DataFrame) -> DataFrame:

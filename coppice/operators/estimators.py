@@ -9,10 +9,10 @@ from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.literals import array_of, literal, lookup
+from coppice.functions.literals import array_of, lookup
 from coppice.operators.encoding import Encoder
 from coppice.operators.metrics import CELLS, area_under_roc, confusion_cells, with_rates
 from coppice.operators.relational import extend, union_all
@@ -33,11 +33,7 @@ class EncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return Encoder.from_document(json.loads(self.getOrDefault(self.document)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        values = array_of(
-            f"double({feature.column})" if feature.level is None else f"double({feature.column} <=> {literal(feature.level)})"
-            for feature in self.encoder.features
-        )
-        return dataset.withColumn("features", array_to_vector(F.expr(values)))
+        return dataset.withColumn("features", array_to_vector(F.expr(array_of(self.encoder.feature_values()))))
 
 
 class EncoderStage(Estimator):
@@ -79,8 +75,8 @@ def cross_validate_classifier(
     usable = [fold for fold in range(folds) if 0 < sizes[f"fold_{fold}"] < n_rows]
     nothing = small_table(spark, [], "fold int, label int, prediction double, score double")
     predicted = union_all([nothing, *concurrently(spark, *(partial(predict, fold) for fold in usable))])
-    bundles = predicted.selectExpr(
-        "fold", "score", "label AS yes_rows", "1 - label AS no_rows", *confusion_cells("prediction", "1 - label", "label")
+    bundles = extend(predicted, yes_rows="label", no_rows="1 - label").selectExpr(
+        "*", *confusion_cells("prediction", "no_rows", "yes_rows")
     )
     return extend(
         with_rates(area_under_roc(bundles, ["fold"], dict.fromkeys(CELLS, "sum"), max(sizes.values()))),
@@ -89,7 +85,7 @@ def cross_validate_classifier(
     )
 
 
-def _score(predicted: DataFrame):
+def _score(predicted: DataFrame) -> Column:
     """The probability of yes or, for classifiers without one, their margin squeezed between 0 and 1."""
     if "probability" in predicted.columns:
         return vector_to_array(F.col("probability"))[1]

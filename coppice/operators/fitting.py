@@ -26,7 +26,8 @@ from coppice.operators.samples import Samples
 from coppice.settings import TreeSettings
 
 NODE_COLUMNS = ("node_path", "depth", "feature", "category", "threshold", "n_rows", "yes_rows")
-SIZE_COLUMNS = ("depth", "leaves", "nodes")
+# The nodes of a fitted tree get the ids "<model name>:<path>".
+LEAF_PATH = "substring_index(leaf_id, ':', -1)"
 
 
 def share_growth(candidates: Sequence[TreeSettings]) -> dict[TreeSettings, dict[int, TreeSettings]]:
@@ -118,7 +119,7 @@ def evaluate_leaves(leaves: DataFrame, keys: Sequence[str], most_scores: int | N
     )
 
 
-def as_saved_trees(nodes: DataFrame, names: Sequence[str]) -> DataFrame:
+def as_linked_trees(nodes: DataFrame, names: Sequence[str]) -> DataFrame:
     """Fitted trees in the linked form that scoring and explaining read, named by candidate."""
     named = extend(nodes, model_name=f"{literal(list(names))}[candidate_order]")
     node_id = "concat(model_name, ':', node_path)"

@@ -13,6 +13,7 @@ from coppice.operators.relational import aggregate, extend
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 RATES = ("accuracy", "error_rate", "precision_score", "recall_score", "f1_score")
 TEST_METRICS = (*RATES, "roc_auc")
+SIZE_FIGURES = ("depth", "leaves", "nodes")
 HAS_LABELS = "y_true IN (0, 1) AND y_pred IN (0, 1)"
 HAS_SCORE = "score BETWEEN 0 AND 1"
 
@@ -103,15 +104,20 @@ def area_under_roc(
     totals = [f"{function}({name}) AS {name}" for name, function in (carried or {}).items()]
     totals += ["sum(yes_rows) AS yes_rows", "sum(no_rows) AS no_rows"]
     level = extend(aggregate(scored, [*keys, "score"], *totals), pairs="0.5D * yes_rows * no_rows")
-    for bucket in (*tiers, None):
-        group = [*keys, "bucket"] if bucket else list(keys)
-        level = extend(level, bucket=bucket) if bucket else level
-        lower_no = f"sum(no_rows) OVER (PARTITION BY {', '.join(group)} ORDER BY score ROWS UNBOUNDED PRECEDING) - no_rows"
-        ranked = extend(level, pairs=f"pairs + double(yes_rows) * ({lower_no})")
-        level = aggregate(ranked, group, *totals, "sum(pairs) AS pairs").withColumnRenamed("bucket", "score")
+    for bucket in tiers:
+        buckets = _pair_across_scores(extend(level, bucket=bucket), [*keys, "bucket"], totals)
+        level = buckets.withColumnRenamed("bucket", "score")
+    level = _pair_across_scores(level, keys, totals)
     return extend(level, roc_auc="try_divide(pairs, double(yes_rows) * no_rows)").drop("pairs")
 
 
+def _pair_across_scores(level: DataFrame, group: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    """Merge the scores of each group, crediting every yes row with the no rows at its lower scores."""
+    no_so_far = f"sum(no_rows) OVER (PARTITION BY {', '.join(group)} ORDER BY score ROWS UNBOUNDED PRECEDING)"
+    credited = extend(level, pairs=f"pairs + double(yes_rows) * ({no_so_far} - no_rows)")
+    return aggregate(credited, group, *totals, "sum(pairs) AS pairs")
+
+
 def prediction_auc(predictions: DataFrame, keys: Sequence[str], bins: int | None = None) -> DataFrame:
     """ROC-AUC of single predictions. With ``bins``, scores in one equal-width bin count as tied."""
     score = f"floor(score * {bins}) / {bins}" if bins else "score"

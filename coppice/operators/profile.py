@@ -87,7 +87,8 @@ def _hundredfold_percentile(percentile: int) -> str:
     def share(rank: str, weight: str) -> str:
         return f"IF({rank} BETWEEN rank_before AND rank_before + n_rows - 1, {weight}, 0)"
 
-    lower, upper = share(f"{position} div 100", f"100 - {position} % 100"), share(f"{position} div 100 + 1", f"{position} % 100")
+    lower = share(f"{position} div 100", f"100 - {position} % 100")
+    upper = share(f"{position} div 100 + 1", f"{position} % 100")
     return f"sum(CAST(value AS decimal(19, 0)) * int({lower} + {upper}))"
 
 

@@ -1,140 +1,19 @@
-"""Scoring rows with stored trees, which are told apart by ``model_name``.
-
-A row goes left if its number is at most the threshold or its text is not the tested level, so
-null and unseen texts go left. A row that lacks one of the numbers is not scored.
-"""
+"""What stored trees make of labelled rows and of prospects."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from coppice.errors import DataError, LeakageError
-from coppice.functions.literals import array_of, is_in, listed_first, literal
+from coppice.functions.literals import listed_first
 from coppice.functions.nodes import IS_LEAF, PREDICTION, SCORE
-from coppice.functions.validity import coded_predictors, has_all_numbers, level_code
-from coppice.kernels.stored_trees import find_leaves, reachable
-from coppice.limits import BROADCAST_NODES
 from coppice.operators.fitting import evaluate_leaves
 from coppice.operators.metrics import CELLS, area_under_roc, confusion_cells, with_rates
-from coppice.operators.relational import aggregate, extend, running_totals, union_all
-from coppice.operators.structure import place_nodes, tree_roots, without_broken_splits
+from coppice.operators.relational import aggregate, extend, running_totals
+from coppice.operators.routing import Scorer, precall_scorer
+from coppice.operators.structure import place_nodes
 from coppice.settings import OFFICIAL_MODELS
-from coppice.sources.scratch import materialize, materialize_measured
-from coppice.spec import AFTER_CALL, CALLS, LABEL, PRECALL, DataSpec
-
-MOST_MODELS = 10_000
-
-
-def require_unused(nodes: DataFrame, columns: Sequence[str]) -> None:
-    """Fail if any node tests one of these columns."""
-    used = [row.feature for row in nodes.where(is_in("feature", columns)).select("feature").distinct().collect()]
-    if used:
-        raise LeakageError(f"The model must not test {sorted(used)}")
-
-
-class Scorer:
-    """Stored trees made ready to score any number of tables or stream batches.
-
-    Trees within the broadcast limit score in one pass without a shuffle; larger ones by one join per level.
-    """
-
-    def __init__(self, nodes: DataFrame, spec: DataSpec = CALLS) -> None:
-        self.spec = spec
-        tests = _as_range_tests(without_broken_splits(nodes), spec)
-        limit = BROADCAST_NODES.get(nodes.sparkSession)
-        head = tests.limit(limit + 1).toArrow()
-        if head.num_rows <= limit:
-            self._route = _broadcast_router(nodes.sparkSession, head)
-        else:
-            self._route = partial(_route_by_joins, tests=materialize(tests))
-
-    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row per input row and tree: the ``keep`` columns, ``model_name``, ``leaf_id``, ``score``, ``y_pred``."""
-        inputs = [f"input_{place}" for place in range(len(self.spec.predictors))]
-        coded = rows.selectExpr(
-            *keep,
-            f"{has_all_numbers(self.spec)} AS is_scorable",
-            *(f"{sql} AS {name}" for sql, name in zip(coded_predictors(self.spec), inputs)),
-        )
-        outcome = [f"IF(is_scorable, {name}, NULL) AS {name}" for name in ("leaf_id", "score", "y_pred")]
-        return self._route(coded, inputs).selectExpr(*keep, "model_name", *outcome)
-
-
-def score_rows(rows: DataFrame, nodes: DataFrame, keep: Sequence[str], spec: DataSpec = CALLS) -> DataFrame:
-    return Scorer(nodes, spec).score(rows, keep)
-
-
-def precall_scorer(nodes: DataFrame) -> Scorer:
-    """A scorer for people who have not been called yet; it refuses trees that would need the call."""
-    require_unused(nodes, AFTER_CALL)
-    return Scorer(nodes, PRECALL)
-
-
-def _as_range_tests(nodes: DataFrame, spec: DataSpec) -> DataFrame:
-    """Restate each test as: go right if the predictor's number or level code is from ``low`` to ``high``."""
-    codes = " ".join(f"WHEN feature = '{column.name}' THEN {level_code(column, 'category')}" for column in spec.categories)
-    place = f"array_position({literal(spec.model_columns)}, feature) - 1"
-    unknown = "raise_error(concat('A tree tests ', feature, ', which the rows to score do not have'))"
-    return nodes.selectExpr(
-        "model_name",
-        "node_id",
-        "left_id",
-        "right_id",
-        "feature",
-        "n_rows",
-        f"IF({place} < 0, {unknown}, {place}) AS predictor",
-        f"CASE {codes} WHEN true THEN threshold - pmod(threshold, 1D) + 1 END AS low",
-        f"CASE {codes} WHEN true THEN double('inf') END AS high",
-        f"{SCORE} AS score",
-        f"{PREDICTION} AS y_pred",
-    )
-
-
-def _broadcast_router(spark: SparkSession, tests: pa.Table) -> Callable[[DataFrame, list[str]], DataFrame]:
-    tests, forest = reachable(tests, "model_name")
-    shared = spark.sparkContext.broadcast(tests.select(["node_id", "left_id", "right_id", "predictor", "low", "high"]))
-
-    @F.arrow_udf("array<int>")
-    def leaf_places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return find_leaves(batches, shared.value)
-
-    outcomes = tests.select(["model_name", "node_id", "score", "y_pred"]).rename_columns({"node_id": "leaf_id"})
-    outcomes = outcomes.append_column("leaf_place", pa.array(range(len(tests)), pa.int32()))
-    leaves = F.broadcast(spark.createDataFrame(outcomes.filter(forest.left < 0)))
-    return lambda coded, inputs: coded.withColumn("leaf_place", F.explode_outer(leaf_places(F.struct(*inputs)))).join(
-        leaves, "leaf_place"
-    )
-
-
-def _route_by_joins(coded: DataFrame, inputs: list[str], tests: DataFrame) -> DataFrame:
-    """Move all rows down one level per join.
-
-    Each join meets only the nodes of one level. Near the root, where a node holds much of the
-    table, these are few enough to be broadcast; further down the rows are spread over many keys.
-    """
-    level = materialize(tree_roots(tests, "model_name"))
-    roots = [row.node_id for row in level.select("node_id").take(MOST_MODELS + 1)]
-    if len(roots) > MOST_MODELS:
-        raise DataError(f"Score with at most {MOST_MODELS} trees at a time")
-    moving = coded.selectExpr("*", f"explode({literal(roots)}) AS node_id")
-    goes_right = f"{array_of(inputs)}[int(predictor)] BETWEEN low AND high"
-    arrived = []
-    while True:
-        stepped = moving.join(level, "node_id").selectExpr(
-            *coded.columns, "model_name", "node_id AS leaf_id", "score", "y_pred",
-            f"IF({goes_right}, right_id, left_id) AS node_id",
-        )
-        stepped, measured = materialize_measured(stepped, moving="count(node_id)")
-        arrived.append(stepped.where("node_id IS NULL"))
-        if not measured["moving"]:
-            return union_all(arrived)
-        moving = stepped.where("node_id IS NOT NULL").select(*coded.columns, "node_id")
-        level = materialize(tests.join(moving.select("node_id").distinct(), "node_id", "left_semi"))
+from coppice.sources.scratch import materialize
+from coppice.spec import CALLS, LABEL, DataSpec
 
 
 def count_per_leaf(rows: DataFrame, nodes: DataFrame, spec: DataSpec = CALLS) -> DataFrame:
@@ -144,7 +23,7 @@ def count_per_leaf(rows: DataFrame, nodes: DataFrame, spec: DataSpec = CALLS) ->
         for prefix, side in (("train", "train"), ("held", "test"))
         for label in ("no", "yes")
     ]
-    return aggregate(score_rows(rows, nodes, ["side", LABEL], spec), ["leaf_id"], *counts)
+    return aggregate(Scorer(nodes, spec).score(rows, ["side", LABEL]), ["leaf_id"], *counts)
 
 
 def evaluate_stored(rows: DataFrame, nodes: DataFrame, spec: DataSpec = CALLS) -> DataFrame:
@@ -159,7 +38,7 @@ def evaluate_stored(rows: DataFrame, nodes: DataFrame, spec: DataSpec = CALLS) -
 def evaluate_per_group(rows: DataFrame, nodes: DataFrame, group: str, spec: DataSpec = CALLS) -> DataFrame:
     """Metrics of each stored tree within each group; ``is_best`` marks the group's highest F1."""
     keys = [group, "model_name"]
-    scored = score_rows(extend(rows, yes_rows=f"int({LABEL} = 'yes')"), nodes, [group, "yes_rows"], spec)
+    scored = Scorer(nodes, spec).score(extend(rows, yes_rows=f"int({LABEL} = 'yes')"), [group, "yes_rows"])
     bundles = aggregate(scored, [*keys, "score", "y_pred"], "sum(yes_rows) AS yes_rows", "sum(1 - yes_rows) AS no_rows")
     cells = bundles.selectExpr("*", *confusion_cells("y_pred", "no_rows", "yes_rows"))
     order = f"PARTITION BY {group} ORDER BY f1_score DESC, {listed_first('model_name', OFFICIAL_MODELS)}"

@@ -45,7 +45,8 @@ def by_tree_size(
     if oversized.isEmpty():
         return ordinary(nodes)
     oversized = materialize(oversized)
-    return ordinary(nodes.join(oversized, tree, "left_anti")).unionByName(large(nodes.join(oversized, tree, "left_semi")))
+    fitting, others = (nodes.join(oversized, tree, how) for how in ("left_anti", "left_semi"))
+    return ordinary(fitting).unionByName(large(others))
 
 
 def map_trees(nodes: DataFrame, tree: str, kernel: Callable, added: str, consumed: Sequence[str] = ()) -> DataFrame:
@@ -75,13 +76,13 @@ def place_nodes(nodes: DataFrame, tree: str, with_rules: bool = False) -> DataFr
 
 def _walk_by_joins(nodes: DataFrame, tree: str, names: list[str]) -> DataFrame:
     """Pointer doubling: each pass links a node to the ancestor of its ancestor, halving the way to the root."""
-    sides = ", ".join(f"{part}_{side}" if part else f"{side}_id" for side in _SIDES for part in ("", *names))
+    sides = ", ".join(column for side in _SIDES for column in (f"{side}_id", *(f"{name}_{side}" for name in names)))
     links = nodes.where(f"NOT {IS_LEAF}").selectExpr(
         "node_id AS ancestor", "n_rows AS parent_rows", f"stack(2, {sides}) AS (child, {', '.join(names)})"
     )
-    measured = {"moved": True}
+    renamed, measured = [f"{name} AS upper_{name}" for name in names], {"moved": True}
     while measured["moved"]:
-        upper = links.selectExpr("child AS ancestor", "ancestor AS next", *(f"{name} AS upper_{name}" for name in names))
+        upper = links.selectExpr("child AS ancestor", "ancestor AS next", *renamed)
         doubled = links.join(upper, "ancestor", "left").selectExpr(
             "child",
             "parent_rows",

@@ -27,7 +27,8 @@ def run_data_report(experiment: Experiment) -> DataFrame:
 
     The experiment's quarantine must have been stored.
     """
-    spec, intake, manifest = experiment.design.spec, experiment.intake, experiment.manifest
+    design, intake, manifest = experiment.design, experiment.intake, experiment.manifest
+    spec = design.spec
     nulls = [f"count_if({name} IS NULL) AS {name}" for name in spec.names]
     delivered, rejected_rows, distinct_rows, categories, numbers, balance = concurrently(
         experiment.spark,
@@ -55,7 +56,7 @@ def run_data_report(experiment: Experiment) -> DataFrame:
             "categories": _by_first_column(categories),
             "numbers": _by_first_column(numbers),
         },
-        "split": {"test_size": experiment.design.test_size, "seed": experiment.design.seed, **_by_first_column(balance)},
+        "split": {"test_size": design.test_size, "seed": design.seed, **_by_first_column(balance)},
         "encoding": {"fitted_on": "train", "input_features": len(spec.predictors), **encoding},
     })
     return small_table(experiment.spark, [{**manifest, **summary, **encoding}], _SUMMARY_SCHEMA)

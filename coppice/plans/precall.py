@@ -8,9 +8,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from coppice.errors import LeakageError
-from coppice.operators.figures import SIZE_FIGURES
-from coppice.operators.metrics import TEST_METRICS
-from coppice.operators.scoring import require_unused
+from coppice.functions.literals import literal
+from coppice.operators.metrics import SIZE_FIGURES, TEST_METRICS
+from coppice.operators.routing import require_unused
 from coppice.operators.search import Validation, selected_candidate
 from coppice.plans.models import Study
 from coppice.settings import BASELINE, LIMITS, TreeSettings, grid_candidates
@@ -32,17 +32,15 @@ def run_precall(study: Study) -> DataFrame:
     }
     feature_names = _common_features(study, settings.values())
     precall_baseline, precall_tuned, retuned = study.fit(settings)
-    require_unused(study.load_trees(settings), dropped)
+    require_unused(study.load_trees(list(settings)), dropped)
 
     models = [baseline, precall_baseline, tuned, precall_tuned, retuned]
-    comparison = study.table(
-        models,
-        model_name=("string", [model.name.removeprefix("precall_") for model in models]),
-        feature_set=("string", [NAME if model.settings.dropped else "all" for model in models]),
-        predictors=("int", [len(study.design.spec.predictors) - len(model.settings.dropped) for model in models]),
-    ).select(
-        "model_name", "feature_set", "predictors", "test_rows", *LIMITS,
-        *TEST_METRICS, "train_accuracy", "accuracy_gap", *SIZE_FIGURES,
+    predictors = [len(study.design.spec.without(*model.settings.dropped).predictors) for model in models]
+    comparison = study.table(models).selectExpr(
+        "replace(model_name, 'precall_') AS model_name",
+        f"IF(startswith(model_name, 'precall_'), '{NAME}', 'all') AS feature_set",
+        f"{literal(predictors)}[place] AS predictors",
+        "test_rows", *LIMITS, *TEST_METRICS, "train_accuracy", "accuracy_gap", *SIZE_FIGURES,
     )
     study.results.write_report(f"{NAME}/comparison", comparison)
     study.experiment.write_document(NAME, {

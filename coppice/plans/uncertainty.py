@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from coppice.errors import DataError
 from coppice.functions.literals import is_in
 from coppice.operators.bootstrap import draw_replicates, percentile_intervals, vote_patterns
-from coppice.operators.relational import extend
-from coppice.operators.scoring import score_rows
+from coppice.operators.routing import Scorer
 from coppice.plans.experiment import Design
 from coppice.session import concurrently
 from coppice.settings import OFFICIAL_MODELS
@@ -36,7 +35,8 @@ def run_uncertainty(
         n_rows="count(*)",
         has_both="min(y_true) < max(y_true)",
     )
-    predictions = score_rows(test_rows, trees.where(is_in("model_name", models)), ["run_id", "row_id", "y_true"], design.spec)
+    scorer = Scorer(trees.where(is_in("model_name", models)), design.spec)
+    predictions = scorer.score(test_rows, ["run_id", "row_id", "y_true"])
     patterns, covered = materialize_measured(vote_patterns(predictions), predictions="sum(n_rows * size(models))")
     if counted["has_both"] and covered["predictions"] != counted["n_rows"] * len(models):
         raise DataError(f"Each of {list(models)} must predict all {counted['n_rows']} test rows")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators import explain, scoring
-from coppice.operators.fitting import SIZE_COLUMNS
-from coppice.operators.metrics import CELLS, TEST_METRICS
+from coppice.operators.metrics import CELLS, SIZE_FIGURES, TEST_METRICS
+from coppice.operators.routing import Scorer
 from coppice.operators.selection import FOLD_METRICS
 from coppice.operators.structure import place_nodes
 from coppice.queries.inputs import held_out_contacts, listed_contacts, live_trees, precall_tree, valid_contacts
@@ -17,13 +17,13 @@ TREE = "model_name"
 
 def score_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf, score and prediction of every valid contact under every live tree."""
-    return scoring.score_rows(valid_contacts(spark, data_dir), live_trees(spark, data_dir), ["row_id"])
+    return Scorer(live_trees(spark, data_dir)).score(valid_contacts(spark, data_dir), ["row_id"])
 
 
 def evaluate_live_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live tree's metrics on the held-out rows, next to its size and its accuracy on the train side."""
     return scoring.evaluate_stored(listed_contacts(spark, data_dir), live_trees(spark, data_dir)).select(
-        TREE, *CELLS, *TEST_METRICS, "train_accuracy", "accuracy_gap", *SIZE_COLUMNS
+        TREE, *CELLS, *TEST_METRICS, "train_accuracy", "accuracy_gap", *SIZE_FIGURES
     )
 
 

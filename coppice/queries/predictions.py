@@ -82,8 +82,8 @@ def bootstrap_intervals(
     spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, confidence: float = CONFIDENCE
 ) -> DataFrame:
     """Percentile intervals for the accuracy and F1 of each run and model."""
-    intervals = bootstrap.percentile_intervals(_replicates(spark, data_dir, resamples), ["accuracy", "f1_score"], confidence)
-    return intervals.select(
+    replicates = _replicates(spark, data_dir, resamples)
+    return bootstrap.percentile_intervals(replicates, ["accuracy", "f1_score"], confidence).select(
         *MODEL, "metric", "n_rows", "point_estimate", "ci_lower", "ci_upper", "confidence_level", "resamples"
     )
 
@@ -92,7 +92,7 @@ def paired_f1_differences(
     spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, confidence: float = CONFIDENCE
 ) -> DataFrame:
     """Whether each model trails its run's best in F1 by more than sampling noise."""
-    intervals = bootstrap.percentile_intervals(_replicates(spark, data_dir, resamples), ["f1_difference"], confidence)
-    return intervals.selectExpr(
+    replicates = _replicates(spark, data_dir, resamples)
+    return bootstrap.percentile_intervals(replicates, ["f1_difference"], confidence).selectExpr(
         *MODEL, "reference_model", "point_estimate AS point_difference", "ci_lower", "ci_upper", "includes_zero"
     )

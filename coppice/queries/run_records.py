@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coppice.operators import artifacts, figures
 from coppice.settings import OFFICIAL_MODELS
 from coppice.sources.results import Results
-from coppice.sources.scratch import materialize, output_folder
+from coppice.sources.scratch import materialize, output_folder, scratch_folder
 from coppice.sources.tables import SCHEMAS, read_table
 from coppice.sources.versioned import KeyedTable
 from coppice.streaming.replay import cut_deliveries
@@ -44,7 +44,7 @@ def gated_model_comparison(spark: SparkSession, data_dir: str, output_dir: str |
     """The four-model ``comparison`` of each run whose results are comparable; the others go to ``refused``."""
     gated = materialize(artifacts.gate_results(_documents(spark, data_dir, artifacts.MANIFEST, *OFFICIAL_MODELS)))
     results = Results(spark, output_dir, "comparison")
-    results.write_table("refused", gated.where("reason IS NOT NULL").select("run_id", "model_name", "reason", "bad_keys"))
+    results.write_table("refused", gated.select("run_id", "model_name", "reason", "bad_keys").dropna(subset="reason"))
     passed = gated.where("run_passed").select("run_id", "model_name", "model_order", *figures.FIGURE_COLUMNS)
     return results.write_table("comparison", passed)
 
@@ -54,9 +54,9 @@ def artifact_store_merge(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The first batch is merged again at the end, as it would be after a failed run; that changes nothing.
     """
-    schema = SCHEMAS["artifacts"]
-    store = KeyedTable(output_folder(spark, output_dir, "artifact-store") / "current", schema, artifacts.current_artifacts)
-    batches = cut_deliveries(read_table(spark, data_dir, "artifacts"))
+    schema, folder = SCHEMAS["artifacts"], output_folder(spark, output_dir, "artifact-store")
+    store = KeyedTable(folder / "current", schema, artifacts.current_artifacts)
+    batches = cut_deliveries(read_table(spark, data_dir, "artifacts"), scratch_folder(spark))
     for batch in batches + batches[:1]:
         store.merge(spark.read.schema(schema).parquet(str(batch)))
     return store.read().select("run_id", "artifact_name", "artifact_id", "written_at", "payload")
@@ -79,7 +79,8 @@ def best_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_reports(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Published figures that no longer match the stored results. With ``strict``, fail if there are any."""
-    stale = figures.stale_figures(read_table(spark, data_dir, "metric_entries"), read_table(spark, data_dir, "artifacts"))
+    entries = read_table(spark, data_dir, "metric_entries")
+    stale = figures.stale_figures(entries, read_table(spark, data_dir, "artifacts"))
     if strict:
         stale = materialize(stale)
         figures.require_fresh(stale)

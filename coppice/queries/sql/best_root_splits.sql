@@ -1,7 +1,8 @@
 WITH weighted AS (
   SELECT *, left_rows + right_rows AS n, left_yes + right_yes AS yes,
          CASE WHEN weight_order = 1 THEN n / (2 * greatest(n - yes, 1)) ELSE 1 END AS w0,
-         CASE WHEN weight_order = 1 THEN n / (2 * greatest(yes, 1)) ELSE [1, 1, 1.5, 2, 3, 4, 5][weight_order + 1] END AS w1,
+         CASE WHEN weight_order = 1 THEN n / (2 * greatest(yes, 1))
+           ELSE [1, 1, 1.5, 2, 3, 4, 5][weight_order + 1] END AS w1,
          (left_rows - left_yes) * w0 AS a, left_yes * w1 AS b, (right_rows - right_yes) * w0 AS c, right_yes * w1 AS d
   FROM (SELECT *, unnest(range(7))::INT AS weight_order FROM @root_split_candidates)
 ), scored AS (

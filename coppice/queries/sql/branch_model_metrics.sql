@@ -3,7 +3,8 @@ WITH ranked AS (
             + (count(*) OVER (PARTITION BY branch_id, model_name, score) - 1) / 2 AS mid_rank
   FROM @scored_contacts
 )
-SELECT branch_id, model_name, count(*) AS n_rows, sum(y_true)::BIGINT AS yes_rows, avg((y_true = y_pred)::INT) AS accuracy,
+SELECT branch_id, model_name, count(*) AS n_rows, sum(y_true)::BIGINT AS yes_rows,
+       avg((y_true = y_pred)::INT) AS accuracy,
        sum(y_true * y_pred) / greatest(sum(y_pred), 1) AS precision_score,
        sum(y_true * y_pred) / greatest(sum(y_true), 1) AS recall_score,
        2 * sum(y_true * y_pred) / greatest(sum(y_true + y_pred), 1) AS f1_score,

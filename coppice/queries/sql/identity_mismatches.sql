@@ -18,6 +18,7 @@ WITH documents AS @current_documents, keyed AS (
 SELECT run_id, artifact_name, artifact_id,
        CASE WHEN declared_keys < 6 THEN 'no_manifest' WHEN document IS NULL THEN 'unreadable'
             WHEN json_type(document, '$.experiment_identity') IS DISTINCT FROM 'OBJECT' THEN 'no_identity'
-            WHEN absent IS NOT NULL THEN 'missing_keys' WHEN unequal IS NOT NULL THEN 'mismatch' ELSE 'ok' END AS verdict,
+            WHEN absent IS NOT NULL THEN 'missing_keys' WHEN unequal IS NOT NULL THEN 'mismatch'
+              ELSE 'ok' END AS verdict,
        CASE verdict WHEN 'missing_keys' THEN absent WHEN 'mismatch' THEN unequal ELSE [] END AS bad_keys
 FROM compared

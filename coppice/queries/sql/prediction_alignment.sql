@@ -10,5 +10,6 @@ SELECT run_id, model_name, count(*) AS n_rows, max(run_rows) - n_rows AS missing
        n_rows - count(*) FILTER (y_true IN (0, 1) AND y_pred IN (0, 1)) AS bad_label_rows,
        count(*) FILTER (in_conflict) AS conflict_rows,
        n_rows - count(*) FILTER (score BETWEEN 0 AND 1 AND NOT isnan(score)) AS bad_score_rows,
-       greatest(missing_rows, bad_label_rows, conflict_rows, bad_score_rows) = 0 AND count(DISTINCT y_true) = 2 AS is_aligned
+       greatest(missing_rows, bad_label_rows, conflict_rows, bad_score_rows) = 0
+         AND count(DISTINCT y_true) = 2 AS is_aligned
 FROM compared GROUP BY run_id, model_name

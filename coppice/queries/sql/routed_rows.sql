@@ -11,10 +11,12 @@ WITH RECURSIVE people AS (
   WHERE node_id NOT IN (SELECT unnest([left_id, right_id]) FROM live_nodes WHERE feature IS NOT NULL)
   UNION ALL
   SELECT id, is_prospect,
-         CASE WHEN threshold < CASE feature WHEN 'age' THEN age WHEN 'balance' THEN balance WHEN 'call_day' THEN call_day
+         CASE WHEN threshold < CASE feature WHEN 'age' THEN age WHEN 'balance' THEN balance
+           WHEN 'call_day' THEN call_day
                                  WHEN 'duration' THEN duration WHEN 'campaign' THEN campaign WHEN 'pdays' THEN pdays
                                  WHEN 'previous' THEN previous END
-                OR category = CASE feature WHEN 'job' THEN job WHEN 'marital' THEN marital WHEN 'education' THEN education
+                OR category = CASE feature WHEN 'job' THEN job WHEN 'marital' THEN marital
+                  WHEN 'education' THEN education
                                 WHEN 'in_default' THEN in_default WHEN 'housing' THEN housing WHEN 'loan' THEN loan
                                 WHEN 'contact' THEN contact WHEN 'call_month' THEN call_month
                                 WHEN 'poutcome' THEN poutcome END

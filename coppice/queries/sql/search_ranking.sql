@@ -7,7 +7,8 @@ WITH scored AS (
   SELECT *, rank() OVER (PARTITION BY run_id ORDER BY round(mean_f1, 9) DESC)::INT AS f1_rank
   FROM candidates JOIN scored USING (candidate_id) WHERE study = 'grid'
 )
-SELECT candidate_id, run_id, max_depth, min_samples_split, min_samples_leaf, f1_0, f1_1, f1_2, f1_3, f1_4, mean_f1, f1_rank,
+SELECT candidate_id, run_id, max_depth, min_samples_split, min_samples_leaf, f1_0, f1_1, f1_2, f1_3, f1_4, mean_f1,
+       f1_rank,
        row_number() OVER (PARTITION BY run_id ORDER BY f1_rank, max_depth NULLS LAST, min_samples_split,
                                                        min_samples_leaf, candidate_id)::INT AS list_position,
        row_number() OVER (PARTITION BY run_id ORDER BY f1_rank, candidate_order, candidate_id) = 1 AS selected

@@ -9,4 +9,5 @@ SELECT run_id, candidate_id, candidate_order, list_position,
             THEN 'no=1, yes=' || printf('%.15g', (weight ->> '$."1"')::DOUBLE) END AS weight_label,
        mean_f1, mean_recall
 FROM listed JOIN @cv_summary USING (candidate_id, run_id) WHERE cv_folds > 0
-QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY round(mean_f1, 9) DESC, round(mean_recall, 9) DESC, list_position) = 1
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY round(mean_f1, 9) DESC, round(mean_recall, 9) DESC,
+       list_position) = 1

@@ -2,67 +2,49 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.functions.literals import literal
-from coppice.functions.nodes import FEATURE_NAME, FEATURE_THRESHOLD, PREDICTION, SCORE, WEIGHT
-from coppice.functions.nodes import entropy_cost, gini_cost, impurity_cost
+from coppice.functions.nodes import PREDICTION, SCORE, WEIGHT, impurity_cost
 from coppice.operators.binning import fit_binned_tree
-from coppice.operators.fitting import NODE_COLUMNS, as_saved_trees, fit_trees
-from coppice.operators.relational import aggregate
+from coppice.operators.fitting import LEAF_PATH, NODE_COLUMNS, as_linked_trees, fit_trees
+from coppice.operators.root_splits import choose_root_splits, score_root_splits
+from coppice.operators.routing import precall_scorer
 from coppice.operators.samples import Samples
-from coppice.operators.scoring import precall_scorer
-from coppice.operators.split_search import best_splits, count_root_values, split_candidates, with_rules, with_split_names
 from coppice.queries.inputs import train_contacts
-from coppice.settings import BASELINE, CLASS_WEIGHTS, CRITERIA, PRECALL_TUNED, PRUNED, SEARCH_SPACE, TUNED, WEIGHTED
-from coppice.settings import TreeSettings
+from coppice.settings import (
+    BASELINE,
+    CLASS_WEIGHTS,
+    CRITERIA,
+    PRECALL_TUNED,
+    PRUNED,
+    SEARCH_SPACE,
+    TUNED,
+    WEIGHTED,
+    TreeSettings,
+)
 from coppice.sources.results import Results
+from coppice.sources.saved_trees import load_trees, save_tree
 from coppice.sources.tables import read_table
 from coppice.spec import CALLS, PRECALL, DataSpec
 
-_SPLIT_NAME = (f"{FEATURE_NAME} AS feature_name", f"{FEATURE_THRESHOLD} AS threshold")
-
 
 def root_split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every possible first split, with the impurity it leaves under both criteria."""
-    candidates = split_candidates(count_root_values(train_contacts(spark, data_dir)))
-    n_rows = "(left_no + left_yes + right_no + right_yes)"
-    return with_split_names(candidates).selectExpr(
-        *_SPLIT_NAME,
-        "left_no + left_yes AS left_rows",
-        "left_yes",
-        "right_no + right_yes AS right_rows",
-        "right_yes",
-        *(
-            f"({cost('left_no', 'left_yes')} + {cost('right_no', 'right_yes')}) / {n_rows} AS {name}_after"
-            for name, cost in (("gini", gini_cost), ("entropy", entropy_cost))
-        ),
-    )
+    return score_root_splits(train_contacts(spark, data_dir))
 
 
 def best_root_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best first split for each criterion, least leaf size and class weight, from one count of the rows."""
-    settings = [
-        TreeSettings(criterion=criterion, min_samples_leaf=leaf_rows, class_weight=weight)
-        for criterion in CRITERIA
-        for leaf_rows in SEARCH_SPACE["min_samples_leaf"]
-        for weight in CLASS_WEIGHTS
-    ]
-    candidates = split_candidates(count_root_values(train_contacts(spark, data_dir)))
-    root = aggregate(candidates, ["node"], "max(left_no + right_no) AS no_rows", "max(left_yes + right_yes) AS yes_rows")
-    spread = candidates.repartition(spark.sparkContext.defaultParallelism, "predictor", "low")
-    best = with_split_names(best_splits(spread, with_rules(root, settings).hint("broadcast")))
-    labels = literal([
-        {
-            "criterion": setting.criterion,
-            "min_samples_leaf": setting.min_samples_leaf,
-            "weight_order": CLASS_WEIGHTS.index(setting.class_weight),
-        }
-        for setting in settings
-    ])
-    return best.selectExpr("*", f"{labels}[setting] AS label").selectExpr(
-        "label.*", *_SPLIT_NAME, "left_no + left_yes AS left_rows", "right_no + right_yes AS right_rows", "impurity_after"
-    )
+    """The best first split for each criterion, least leaf size and class weight."""
+    settings, labels = [], []
+    for criterion, leaf_rows in itertools.product(CRITERIA, SEARCH_SPACE["min_samples_leaf"]):
+        for order, weight in enumerate(CLASS_WEIGHTS):
+            settings.append(TreeSettings(criterion=criterion, min_samples_leaf=leaf_rows, class_weight=weight))
+            labels.append({"criterion": criterion, "min_samples_leaf": leaf_rows, "weight_order": order})
+    best = choose_root_splits(train_contacts(spark, data_dir), settings)
+    return best.selectExpr(f"inline(array({literal(labels)}[setting]))", "* EXCEPT (setting)")
 
 
 def _grow(spark: SparkSession, data_dir: str, settings: TreeSettings, spec: DataSpec = CALLS) -> DataFrame:
@@ -109,12 +91,12 @@ def grow_branch_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_and_score_prospects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the pre-call tree, save it as ``trees/precall``, and score the prospects with the saved copy."""
     results = Results(spark, output_dir, "precall-model")
-    nodes = as_saved_trees(_grow(spark, data_dir, PRECALL_TUNED, PRECALL), ["precall"])
-    results.write_table("trees/precall", nodes.drop("held_no", "held_yes"))
+    fitted = _grow(spark, data_dir, PRECALL_TUNED, PRECALL)
+    save_tree(results, as_linked_trees(fitted, ["precall"]), "precall")
     results.write_json("precall", {
         "configuration": PRECALL_TUNED.configuration(),
         "feature_names": [feature.name for feature in PRECALL.features],
     })
-    scorer = precall_scorer(results.read_table("trees/precall"))
+    scorer = precall_scorer(load_trees(results, ["precall"]))
     scored = scorer.score(read_table(spark, data_dir, "prospects"), ["prospect_id"])
-    return scored.selectExpr("prospect_id", "substring_index(leaf_id, ':', -1) AS leaf_path", "score", "y_pred").distinct()
+    return scored.selectExpr("prospect_id", f"{LEAF_PATH} AS leaf_path", "score", "y_pred").distinct()

@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators.ablation import ablate_each_predictor
 from coppice.operators.estimators import cross_validate_classifier
-from coppice.operators.fitting import as_saved_trees, fit_trees
+from coppice.operators.fitting import as_linked_trees, fit_trees
 from coppice.operators.samples import SplitRows
 from coppice.operators.search import Validation, class_weights_per_fold, fold_scores, selected_candidate
 from coppice.operators.selection import FOLD_METRICS
 from coppice.queries.inputs import listed_contacts, train_contacts
-from coppice.settings import CURVE_SPACE, TUNED, curve_candidates, grid_candidates, pruning_candidates, weight_candidates
+from coppice.settings import (
+    CURVE_SPACE,
+    TUNED,
+    curve_candidates,
+    grid_candidates,
+    pruning_candidates,
+    weight_candidates,
+)
 from coppice.sources.results import Results
+from coppice.sources.saved_trees import save_tree
 
 
 def _folds(spark: SparkSession, data_dir: str) -> SplitRows:
@@ -29,7 +37,8 @@ def fold_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validation_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned tree's metrics fold by fold."""
     return fold_scores(_folds(spark, data_dir), [TUNED]).selectExpr(
-        "fold", "train_rows AS fitting_rows", "held_rows AS validation_rows", *FOLD_METRICS.values(), "train_f1", "leaves"
+        "fold", "train_rows AS fitting_rows", "held_rows AS validation_rows",
+        *FOLD_METRICS.values(), "train_f1", "leaves"
     )
 
 
@@ -43,7 +52,7 @@ def grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     rows, grid, results = _folds(spark, data_dir), grid_candidates(), Results(spark, output_dir, "grid-search")
     ranked = results.write_report("search", Validation(rows, grid).grid(grid))
     refitted = fit_trees(rows.train_only(), [selected_candidate(ranked, grid)])
-    results.write_table("trees/tuned", as_saved_trees(refitted, ["tuned"]).drop("held_no", "held_yes"))
+    save_tree(results, as_linked_trees(refitted, ["tuned"]), "tuned")
     return ranked
 
 

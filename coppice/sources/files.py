@@ -54,7 +54,7 @@ class Location:
             raise OSError(f"Could not move {self} to {target}")
 
     def write_text(self, text: str) -> None:
-        system, path = self._resolve()
+        system, path = self._resolve_for_text()
         stream = system.create(path, True)
         try:
             stream.write(text.encode("utf-8"))
@@ -62,13 +62,18 @@ class Location:
             stream.close()
 
     def read_text(self) -> str:
-        system, path = self._resolve()
+        system, path = self._resolve_for_text()
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
         finally:
             stream.close()
 
+    def _resolve_for_text(self):
+        """On local disk, bypass Hadoop's checksum files: they would reject a text that was edited by hand."""
+        system, path = self._resolve()
+        return system.getRawFileSystem() if system.getUri().getScheme() == "file" else system, path
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

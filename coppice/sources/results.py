@@ -35,9 +35,10 @@ class Results:
     def read_table(self, name: str) -> DataFrame:
         return VersionedTable(self.folder / name).read()
 
-    def write_report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table whose length does not grow with the data, as one CSV file."""
-        return VersionedTable(self.folder / name, file_format="csv").replace(rows.repartition(1))
+    def write_report(self, name: str, rows: DataFrame, *order: str) -> DataFrame:
+        """Replace a table whose length does not grow with the data, as one CSV file sorted by ``order``."""
+        single = rows.repartition(1).sortWithinPartitions(*(order or rows.columns[:2]))
+        return VersionedTable(self.folder / name, file_format="csv").replace(single)
 
     def read_report(self, name: str, schema: str | None = None) -> DataFrame:
         return VersionedTable(self.folder / name, schema, "csv").read()

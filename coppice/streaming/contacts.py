@@ -8,7 +8,7 @@ from coppice.functions.rates import percent
 from coppice.functions.validity import all_legal, faulty_columns, unknown_cells
 from coppice.operators.metrics import CELLS, confusion_counts, with_rates
 from coppice.operators.relational import aggregate, extend
-from coppice.operators.scoring import Scorer
+from coppice.operators.routing import Scorer
 from coppice.sources.files import Location
 from coppice.sources.tables import SCHEMAS
 from coppice.sources.versioned import KeyedTable, VersionedTable
@@ -84,7 +84,8 @@ class DailyProfile(StreamJob):
         )
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
-        return aggregate(rows, ["call_date"], *(f"{function}({name}) AS {name}" for name, function in self._TOTALS.items()))
+        totals = [f"{function}({name}) AS {name}" for name, function in self._TOTALS.items()]
+        return aggregate(rows, ["call_date"], *totals)
 
 
 class ModelMonitor(StreamJob):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from coppice.operators.scoring import precall_scorer
+from coppice.operators.routing import precall_scorer
 from coppice.sources.files import Location
 from coppice.sources.versioned import VersionedTable
 from coppice.streaming.job import StreamJob
@@ -18,7 +18,8 @@ class ProspectScoring(StreamJob):
     def __init__(self, folder: Location, tree: DataFrame) -> None:
         super().__init__(folder)
         self.scorer = precall_scorer(tree)
-        schema = f"prospect_id bigint, branch_id bigint, leaf_id {dict(tree.dtypes)['node_id']}, score double, y_pred int"
+        id_type = dict(tree.dtypes)["node_id"]
+        schema = f"prospect_id bigint, branch_id bigint, leaf_id {id_type}, score double, y_pred int"
         self.output = VersionedTable(folder / "scores", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from coppice.operators.relational import extend
 from coppice.sources.files import Location
-from coppice.sources.scratch import scratch_folder
 from coppice.streaming.job import StreamJob
 
 DELIVERIES = 3
-ROWS_PER_STATE_PARTITION = 5_000_000
+ROWS_PER_STATE_PARTITION = (25_000, 20_000_000)
 
 
-def cut_deliveries(table: DataFrame, deliveries: int = DELIVERIES) -> list[Location]:
-    """Deal all rows in turn into folders of Parquet files, in one pass."""
-    staging = scratch_folder(table.sparkSession)
+def cut_deliveries(table: DataFrame, staging: Location, deliveries: int = DELIVERIES) -> list[Location]:
+    """Deal all rows in turn into subfolders of a new folder, in one pass."""
     dealt = extend(table, delivery=f"pmod(monotonically_increasing_id(), {deliveries})")
     dealt.write.partitionBy("delivery").parquet(str(staging))
     return staging.glob("delivery=*")
@@ -23,10 +23,16 @@ def cut_deliveries(table: DataFrame, deliveries: int = DELIVERIES) -> list[Locat
 
 def replay(job: StreamJob, table: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Land the table one delivery at a time, resuming the job from its checkpoint for each; returns its result."""
-    landing = job.folder / "landing"
+    landing, backfill = job.folder / "landing", uuid.uuid4().hex
     landing.make_folder()
-    partitions = max(job.spark.sparkContext.defaultParallelism, table.count() // ROWS_PER_STATE_PARTITION)
-    for number, delivery in enumerate(cut_deliveries(table, deliveries)):
-        delivery.move_to(landing / f"{delivery.parent.name}-{number}")
+    partitions = _state_partitions(table)
+    for number, delivery in enumerate(cut_deliveries(table, job.folder / "staging" / backfill, deliveries)):
+        delivery.move_to(landing / f"{backfill}-{number}")
         job.start(str(landing), state_partitions=partitions).awaitTermination()
     return job.result()
+
+
+def _state_partitions(table: DataFrame) -> int:
+    """One per core, unless that would leave them nearly empty or overfull."""
+    n_rows, (fewest, most) = table.count(), ROWS_PER_STATE_PARTITION
+    return max(min(table.sparkSession.sparkContext.defaultParallelism, n_rows // fewest), n_rows // most, 1)

@@ -19,7 +19,8 @@ CALL = {
     "campaign": 1, "pdays": -1, "previous": 0, "poutcome": "unknown", "y": "no",
 }
 HEADER = (
-    "age;job;marital;education;default;balance;housing;loan;contact;day;month;duration;campaign;pdays;previous;poutcome;y"
+    "age;job;marital;education;default;balance;housing;loan;contact;day;month;"
+    "duration;campaign;pdays;previous;poutcome;y"
 )
 IDENTITY = {
     "dataset_sha256": "aa", "train_indices_sha256": "bb", "test_indices_sha256": "cc",
@@ -52,17 +53,25 @@ def _contacts() -> list[dict]:
 
 
 def _saved_split() -> list[dict]:
-    entries = [(-1, "train", 4), (-1, "train", 2), (-2, "train", 0), (-2, "test", None), (-4, "train", 5), (-4, "train", 1)]
-    entries += [(-6, "Train", 0), (-7, "train", 3), (-8, "train", 0), (-19, None, None), (-22, "train", 1), (-999, "test", 1)]
+    entries = [
+        (-1, "train", 4), (-1, "train", 2), (-2, "train", 0), (-2, "test", None), (-4, "train", 5), (-4, "train", 1)
+    ]
+    entries += [
+        (-6, "Train", 0), (-7, "train", 3), (-8, "train", 0), (-19, None, None), (-22, "train", 1), (-999, "test", 1)
+    ]
     entries += [(2**62 + place, "train" if place % 6 else "test", place % 5) for place in range(700)]
     return [dict(zip(("row_id", "side", "fold"), entry)) for entry in entries + entries[:3]]
 
 
 def _prospects() -> list[dict]:
     numbers = ("age", "balance", "call_day", "campaign", "pdays", "previous")
-    changes = [{"age": None}, {"age": -7}, {"job": None}, {"poutcome": "Success"}, {"balance": 2**62}, dict.fromkeys(CALL)]
+    changes = [
+        {"age": None}, {"age": -7}, {"job": None}, {"poutcome": "Success"}, {"balance": 2**62}, dict.fromkeys(CALL)
+    ]
     changes += [{**dict.fromkeys(CALL), **dict.fromkeys(numbers, 0)}] + [{"poutcome": "success", "pdays": 90}] * 150
-    rows = [{**contact(0, **change), "prospect_id": -place, "listed_at": NOON} for place, change in enumerate(changes, 1)]
+    rows = [
+        {**contact(0, **change), "prospect_id": -place, "listed_at": NOON} for place, change in enumerate(changes, 1)
+    ]
     return rows + rows[:9]
 
 
@@ -98,9 +107,12 @@ def tree_rows(tree_id: int, shape, ids, criterion: str = "gini") -> list[dict]:
     """Linked nodes, root first, of a shape: ``(no, yes)`` for a leaf or ``[left, right]`` for a split."""
     node = {"node_id": next(ids), "tree_id": tree_id, "criterion": criterion}
     if isinstance(shape, tuple):
-        return [{**node, "n_rows": max(int(sum(shape)), 1), "weight_no": float(shape[0]), "weight_yes": float(shape[1])}]
+        return [
+            {**node, "n_rows": max(int(sum(shape)), 1), "weight_no": float(shape[0]), "weight_yes": float(shape[1])}
+        ]
     left, right = (tree_rows(tree_id, side, ids, criterion) for side in shape)
-    test = {"feature": "call_day", "threshold": 0.5} if len(right) % 4 == 1 else {"feature": "call_month", "category": "may"}
+    on_number, on_level = {"feature": "call_day", "threshold": 0.5}, {"feature": "call_month", "category": "may"}
+    test = on_number if len(right) % 4 == 1 else on_level
     sums = {name: left[0][name] + right[0][name] for name in ("n_rows", "weight_no", "weight_yes")}
     return [{**node, **test, **sums, "left_id": left[0]["node_id"], "right_id": right[0]["node_id"]}, *left, *right]
 
@@ -116,34 +128,51 @@ def _tree_nodes() -> list[dict]:
 
 
 def _predictions() -> list[dict]:
-    rows = [(-1, "only", 1, "test", 1, 1, 0.5), (-2, "b", 1, "holdout", 0, 1, 1.0), (-3, "b", 1, "test", None, None, None)]
+    rows = [
+        (-1, "only", 1, "test", 1, 1, 0.5), (-2, "b", 1, "holdout", 0, 1, 1.0), (-3, "b", 1, "test", None, None, None)
+    ]
     scores = [0.0, -0.0, 5e-324, 1e-300, 0.5, 0.5 + 2**-53, 0.5 + 2**-31, 1.0, 1.5, -0.1, float("nan"), None]
     for model in ("zeta", "alpha", "weighted"):
         rows += [(-4, model, row, "test", row % 2, int(row % 3 == 0), scores[row * 7 % 24 // 2]) for row in range(90)]
-    rows += [(-4, "alpha", 90, "test", None, 1, 0.1), (-4, "zeta", 90, "test", None, 0, 0.1), (-4, "zeta", 91, "test", 2, 0, 0.1)]
+    rows += [
+        (-4, "alpha", 90, "test", None, 1, 0.1),
+        (-4, "zeta", 90, "test", None, 0, 0.1),
+        (-4, "zeta", 91, "test", 2, 0, 0.1),
+    ]
     rows += [(-4, model, 92, "test", int(model == "zeta"), 1, 0.1) for model in ("zeta", "alpha", "weighted")]
     names = ("run_id", "model_name", "row_id", "side", "y_true", "y_pred", "score")
     return [dict(zip(names, row)) for row in rows + rows[:20]]
 
 
 def _searches() -> tuple[list[dict], list[dict]]:
-    weights = [" null ", '"balanced"', '"Balanced"', '{"1": 10}', '{"1": 2.50}', '{"1": 1e2}', '{"1": "3"}', "[1, 2]", "{"]
+    weights = [
+        " null ", '"balanced"', '"Balanced"', '{"1": 10}', '{"1": 2.50}', '{"1": 1e2}', '{"1": "3"}', "[1, 2]", "{"
+    ]
     changes = [{"run_id": -place, "study": "weight", "class_weight": text} for place, text in enumerate(weights, 1)]
     for criterion in ("log_loss", "entropy", "gini"):
-        changes += [{"study": "pruning", "criterion": criterion, "ccp_alpha": alpha} for alpha in (float("nan"), float("inf"), 0.1)]
-    changes += [{"study": "grid", "max_depth": depth, "candidate_order": 5 - place} for place, depth in enumerate((3, 9, None))]
+        changes += [
+            {"study": "pruning", "criterion": criterion, "ccp_alpha": alpha}
+            for alpha in (float("nan"), float("inf"), 0.1)
+        ]
+    changes += [
+        {"study": "grid", "max_depth": depth, "candidate_order": 5 - place} for place, depth in enumerate((3, 9, None))
+    ]
     base = {"run_id": -1, "candidate_order": 0, "criterion": "gini", "min_samples_split": 2, "min_samples_leaf": 1}
     candidates = [
         {**base, "ccp_alpha": 0.0, "class_weight": "null", "candidate_id": -place, **change}
         for place, change in enumerate(changes, 1)
     ]
     scores = dict.fromkeys(("accuracy", "precision_score", "recall_score", "f1_score", "roc_auc", "train_f1"), 0.1)
-    return candidates, [{"candidate_id": row["candidate_id"], "fold": fold, **scores} for row in candidates for fold in (0, 0, 3, 7)]
+    return candidates, [
+        {"candidate_id": row["candidate_id"], "fold": fold, **scores} for row in candidates for fold in (0, 0, 3, 7)
+    ]
 
 
 def _artifacts() -> list[dict]:
     def text(identity=IDENTITY, **more) -> str:
-        return json.dumps({"experiment_identity": identity, **RESULT, "configuration": dict(FROZEN_CONFIGURATION), **more})
+        return json.dumps(
+            {"experiment_identity": identity, **RESULT, "configuration": dict(FROZEN_CONFIGURATION), **more}
+        )
 
     pruned = text(selected_model="b", comparison=[3, {"model": "a"}, {"model": "b", **RESULT}, {"model": "b"}])
     baselines = [
@@ -159,10 +188,16 @@ def _artifacts() -> list[dict]:
     ]
     rows = []
     for run, baseline in enumerate(baselines, 1):
-        payloads = {"split_manifest": text(), "baseline": baseline, "tuned": text(), "pruned": pruned, "weighted": text()}
+        payloads = {
+            "split_manifest": text(), "baseline": baseline, "tuned": text(), "pruned": pruned, "weighted": text()
+        }
         rows += [(-run, name, NOON, payload) for name, payload in {**payloads, "report": None}.items()]
     rows += [(-1, "tuned", NOON - timedelta(1), "old"), (-1, "weighted", NOON, "lower id")]
-    rows += [(-100, "split_manifest", NOON, text({"test_size": 0.2})), (-100, "tuned", NOON, text()), (-101, "pruned", NOON, text())]
+    rows += [
+        (-100, "split_manifest", NOON, text({"test_size": 0.2})),
+        (-100, "tuned", NOON, text()),
+        (-101, "pruned", NOON, text()),
+    ]
     names = ("run_id", "artifact_name", "written_at", "payload")
     return [{"artifact_id": -place, **dict(zip(names, row))} for place, row in enumerate(rows, 1)]
 
@@ -173,7 +208,9 @@ def _metric_entries() -> list[dict]:
     for run, text in enumerate(texts, 1):
         for model in ("baseline", "tuned", "extra"):
             rows += [(-run, model, metric, NOON, "0.5") for metric in ("accuracy", "f1_score", "depth", "Accuracy")]
-        rows += [(-run, "tuned", metric, NOON + timedelta(microseconds=1), text) for metric in ("accuracy", "tree_depth")]
+        rows += [
+            (-run, "tuned", metric, NOON + timedelta(microseconds=1), text) for metric in ("accuracy", "tree_depth")
+        ]
     names = ("run_id", "model_name", "metric", "written_at", "metric_text")
     return [{"entry_id": -place, **dict(zip(names, row))} for place, row in enumerate(rows, 1)]
 
@@ -183,7 +220,8 @@ def write_all(small_dir: str, folder: Path) -> str:
     added = {
         "contacts": _contacts(), "saved_split": _saved_split(), "prospects": _prospects(),
         "contact_lines": _contact_lines(), "tree_nodes": _tree_nodes(), "predictions": _predictions(),
-        "candidates": candidates, "fold_scores": fold_scores, "artifacts": _artifacts(), "metric_entries": _metric_entries(),
+        "candidates": candidates, "fold_scores": fold_scores,
+        "artifacts": _artifacts(), "metric_entries": _metric_entries(),
     }
     for name in SCHEMAS:
         rows = stored_records(small_dir, name) + added.get(name, [])

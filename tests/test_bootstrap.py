@@ -52,7 +52,9 @@ def common_rows(awkward_dir) -> dict:
         shared = sorted(set.intersection(*map(set, models.values())))
         truth = np.array([label == 1 for _, label in shared])
         if 0 < truth.sum() < len(truth):
-            common[run_id] = truth, {name: np.array([said[key] == 1 for key in shared]) for name, said in models.items()}
+            common[run_id] = truth, {
+                name: np.array([said[key] == 1 for key in shared]) for name, said in models.items()
+            }
     return common
 
 
@@ -78,7 +80,9 @@ def test_intervals_and_paired_differences(spark, awkward_dir, common_rows):
     differences = records(predictions.paired_f1_differences(spark, awkward_dir))
     assert len(intervals) == 2 * len(differences) == 2 * sum(len(votes) for _, votes in common_rows.values())
     for row in intervals:
-        assert (row["n_rows"], row["confidence_level"], row["resamples"]) == (len(common_rows[row["run_id"]][0]), 0.95, 2000)
+        assert (row["n_rows"], row["confidence_level"], row["resamples"]) == (
+            len(common_rows[row["run_id"]][0]), 0.95, 2000
+        )
         assert_plausible_interval(row, row["point_estimate"], ideal[row["run_id"]][1][row["model_name"], row["metric"]])
     for row in differences:
         best, values = ideal[row["run_id"]]
@@ -115,8 +119,13 @@ def test_row_resamples_cover_the_test_rows_and_need_both_labels(spark, awkward_d
 
 
 def test_uncertainty_of_the_live_trees(spark, awkward_dir, tmp_path):
-    scored = sorted((row for row in sql_records(awkward_dir, "scored_contacts") if row["side"] == "test"), key=lambda row: row["row_id"])
-    votes = {name: np.array([row["y_pred"] == 1 for row in scored if row["model_name"] == name]) for name in OFFICIAL_MODELS}
+    scored = sorted(
+        (row for row in sql_records(awkward_dir, "scored_contacts") if row["side"] == "test"),
+        key=lambda row: row["row_id"],
+    )
+    votes = {
+        name: np.array([row["y_pred"] == 1 for row in scored if row["model_name"] == name]) for name in OFFICIAL_MODELS
+    }
     truth = np.array([row["y"] == "yes" for row in scored if row["model_name"] == "tuned"])
     best, values = ideal_metrics(truth, votes)
     rows = records(studies.uncertainty_study(spark, awkward_dir, str(tmp_path)))

@@ -12,8 +12,16 @@ from coppice.operators.samples import Samples, SplitRows
 from coppice.queries import trees
 from coppice.queries.inputs import listed_contacts
 from coppice.session import session_settings
-from coppice.settings import BASELINE, PRECALL_TUNED, PRUNED, TUNED, WEIGHTED, TreeSettings
-from coppice.settings import grid_candidates, pruning_candidates
+from coppice.settings import (
+    BASELINE,
+    PRECALL_TUNED,
+    PRUNED,
+    TUNED,
+    WEIGHTED,
+    TreeSettings,
+    grid_candidates,
+    pruning_candidates,
+)
 from coppice.sources.results import Results
 from coppice.spec import AFTER_CALL, PRECALL
 from tests import brute_force
@@ -63,7 +71,9 @@ def test_shared_growth_with_held_out_rows(spark, awkward_dir, listed_rows, train
         ends = [(tree.leaf_for(row).path, row["y"]) for row in test_rows]
         for node in tree.records():
             labels = [label for path, label in ends if path.startswith(node["node_path"])]
-            expected.append({"candidate_order": order, **node, "held_no": labels.count("no"), "held_yes": labels.count("yes")})
+            expected.append(
+                {"candidate_order": order, **node, "held_no": labels.count("no"), "held_yes": labels.count("yes")}
+            )
     no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"} if "broadcast_nodes" in bounds else {}
     with limits(spark, **bounds), session_settings(spark, no_broadcast):
         samples = SplitRows(listed_contacts(spark, awkward_dir).repartition(3)).train_and_test()
@@ -134,7 +144,9 @@ def test_saved_precall_tree_scores_prospects(spark, awkward_dir, train_rows, tmp
         if all(row[column.name] is not None for column in PRECALL.numbers):
             leaf = tree.leaf_for(row)
             outcome = (leaf.path, leaf.yes_rows / leaf.n_rows, int(2 * leaf.yes_rows > leaf.n_rows))
-        expected[row["prospect_id"]] = dict(zip(("prospect_id", "leaf_path", "score", "y_pred"), (row["prospect_id"], *outcome)))
+        expected[row["prospect_id"]] = dict(
+            zip(("prospect_id", "leaf_path", "score", "y_pred"), (row["prospect_id"], *outcome))
+        )
     assert_same_rows(records(trees.fit_and_score_prospects(spark, awkward_dir, str(tmp_path))), expected.values())
     assert "duration" not in Results(spark, str(tmp_path)).read_json("precall")["feature_names"]
 

@@ -37,8 +37,11 @@ def write_text_files(data_dir: str, folder: Path) -> str:
 
 def test_files_on_disk_load_like_their_lines_even_when_read_in_many_splits(spark, awkward_dir, tmp_path):
     folder, output = write_text_files(awkward_dir, tmp_path / "in"), str(tmp_path / "out")
-    expected = [{**row, "file_id": file_name(row["file_id"])} for row in sql_records(awkward_dir, "ingest_contact_files")]
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "30000", "spark.sql.files.openCostInBytes": "100"}):
+    expected = [
+        {**row, "file_id": file_name(row["file_id"])} for row in sql_records(awkward_dir, "ingest_contact_files")
+    ]
+    short_splits = {"spark.sql.files.maxPartitionBytes": "30000", "spark.sql.files.openCostInBytes": "100"}
+    with session_settings(spark, short_splits):
         assert_same_rows(records(files.ingest_contact_files(spark, folder, output)), expected)
     files.ingest_contact_files(spark, folder, output)
     results = Results(spark, output)
@@ -80,7 +83,8 @@ def test_wrong_names_order_or_types_are_refused(spark, small_dir):
 def test_unrecognised_labels_are_reported(spark, awkward_dir, tmp_path):
     quality.label_encoded_rows(spark, awkward_dir, str(tmp_path))
     labels = {row["y"] for row in stored_records(awkward_dir, "contacts")} - {"no", "yes", None}
-    assert [row.y for row in Results(spark, str(tmp_path)).read_table("unrecognised_labels").collect()] == sorted(labels)
+    reported = Results(spark, str(tmp_path)).read_table("unrecognised_labels").collect()
+    assert [row.y for row in reported] == sorted(labels)
 
 
 def test_strict_report_check(spark, awkward_dir, empty_dir):

@@ -52,7 +52,8 @@ def test_subtree_equals_brute_force(changes, chosen):
     columns += [rows[column.name] for column in CALLS.numbers] + [rows["y"] == "yes"]
     blocks = pa.table({"held": [False], "payload": [encode([column.to_numpy() for column in columns])]})
     tree = {
-        **chosen.limits, "criterion": chosen.criterion, "dropped": [CALLS.model_columns.index(name) for name in chosen.dropped],
+        **chosen.limits, "criterion": chosen.criterion,
+        "dropped": [CALLS.model_columns.index(name) for name in chosen.dropped],
         "no_weight": 1.0, "yes_weight": chosen.fixed_yes_weight, "root_weight": 1.0, "alphas": [],
         "sample": 0, "setting": 0, "node_path": "root", "depth": 0, "parent_rows": 0,
     }
@@ -61,7 +62,9 @@ def test_subtree_equals_brute_force(changes, chosen):
         node["n_rows"] = node["no_rows"] + node["yes_rows"]
         node["feature"] = None if node["predictor"] is None else CALLS.model_columns[node["predictor"]]
     expected = brute_force.grow(rows, chosen).records()
-    assert_same_rows(grown, [{name: node[name] for name in ("node_path", "feature", "n_rows", "yes_rows")} for node in expected])
+    assert_same_rows(
+        grown, [{name: node[name] for name in ("node_path", "feature", "n_rows", "yes_rows")} for node in expected]
+    )
 
 
 @many_examples

@@ -44,12 +44,20 @@ def test_sizes_on_the_alpha_grid(spark, awkward_dir, stored):
             sizes = brute_force.prune(tree, root["criterion"], alpha).sizes()
             reduction = 1 - sizes["leaves"] / tree.sizes()["leaves"]
             expected.append(
-                {"tree_id": root["tree_id"], "candidate_order": order, "ccp_alpha": alpha, **sizes, "leaf_reduction": reduction}
+                {
+                    "tree_id": root["tree_id"],
+                    "candidate_order": order,
+                    "ccp_alpha": alpha,
+                    **sizes,
+                    "leaf_reduction": reduction,
+                }
             )
     assert_same_rows(records(archive.pruned_tree_sizes(spark, awkward_dir)), expected)
 
 
-@pytest.mark.parametrize("tables, most", [("medium_dir", 40), ("awkward_dir", 40), ("awkward_dir", 6), ("awkward_dir", 2)])
+@pytest.mark.parametrize(
+    "tables, most", [("medium_dir", 40), ("awkward_dir", 40), ("awkward_dir", 6), ("awkward_dir", 2)]
+)
 def test_alpha_path_sample(spark, request, tables, most):
     data_dir = request.getfixturevalue(tables)
     positive = defaultdict(list)
@@ -62,7 +70,10 @@ def test_alpha_path_sample(spark, request, tables, most):
         path = path[:-1] if len(path) > 1 else path
         if len(path) >= most:
             path = [path[round(Fraction(pick * (len(path) - 1), max(most - 2, 1)))] for pick in range(most - 1)]
-        expected += [{"tree_id": tree_id, "candidate_order": order, "ccp_alpha": alpha} for order, alpha in enumerate([0.0, *path])]
+        expected += [
+            {"tree_id": tree_id, "candidate_order": order, "ccp_alpha": alpha}
+            for order, alpha in enumerate([0.0, *path])
+        ]
     assert_same_rows(records(archive.alpha_path_sample(spark, data_dir, most)), expected)
 
 

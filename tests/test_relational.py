@@ -33,10 +33,16 @@ def test_auc_tells_apart_scores_at_every_scale(spark):
     scores = np.concatenate([0.5 + random.integers(0, 40, 300) * step for step in (2.0**-53, 2.0**-33, 2.0**-14, 0.01)])
     scores = np.concatenate([scores, 10.0 ** -random.integers(0, 320, 300), np.zeros(20)])
     truth = random.random(len(scores)) < 0.3
-    rows = spark.createDataFrame([(1, float(score), int(label)) for score, label in zip(scores, truth)], "run int, score double, y_true int")
-    assert prediction_auc(rows, ["run"]).first().roc_auc == pytest.approx(brute_force.pair_credit(scores, truth), abs=1e-14)
+    rows = spark.createDataFrame(
+        [(1, float(score), int(label)) for score, label in zip(scores, truth)], "run int, score double, y_true int"
+    )
+    assert prediction_auc(rows, ["run"]).first().roc_auc == pytest.approx(
+        brute_force.pair_credit(scores, truth), abs=1e-14
+    )
 
 
 def test_table_drift_counts_copies_and_nulls(spark):
-    stored, fresh = (spark.createDataFrame(rows, "name string") for rows in ([("a",), ("a",), (None,)], [("a",), (None,), ("b",)]))
+    stored, fresh = (
+        spark.createDataFrame(rows, "name string") for rows in ([("a",), ("a",), (None,)], [("a",), (None,), ("b",)])
+    )
     assert sorted(table_drift(stored, fresh).collect()) == [("a", 1), ("b", -1)]

@@ -35,7 +35,9 @@ def test_quotas_are_exact_and_folds_even(no, yes, folds):
 
 def test_split_and_folds_meet_their_quotas(spark, medium_dir, tmp_path):
     dealt = records(splits.stratified_folds(spark, medium_dir, str(tmp_path)))
-    assert_same_rows(dealt, [{"row_id": row["row_id"], "y": row["y"]} for row in sql_records(medium_dir, "valid_contacts")])
+    assert_same_rows(
+        dealt, [{"row_id": row["row_id"], "y": row["y"]} for row in sql_records(medium_dir, "valid_contacts")]
+    )
     assert_same_rows(dealt, records(splits.stratified_split(spark, medium_dir)))
     assert_same_rows(records(Results(spark, str(tmp_path)).read_table("membership")), dealt)
     found = Counter((row["y"], row["side"], row["fold"]) for row in dealt)

@@ -38,7 +38,8 @@ def make_job(name: str, folder: Location, data_dir: str):
 ])
 def test_a_crash_in_the_second_batch_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_path, name, after_writing):
     job = make_job(name, Location(spark, tmp_path), awkward_dir)
-    landing = str(cut_deliveries(read_table(spark, awkward_dir, job.input_table))[0].parent)
+    landing = str(job.folder / "landing")
+    cut_deliveries(read_table(spark, awkward_dir, job.input_table), job.folder / "landing")
     write_batch = job.write_batch
 
     def crash(batch, batch_id):
@@ -63,7 +64,9 @@ def test_prospects_are_never_scored_by_a_tree_that_needs_the_call(spark, small_d
 
 def test_keyed_table_gives_the_same_rows_before_and_after_compaction(spark, tmp_path):
     schema = "key bigint, version bigint"
-    table = KeyedTable(Location(spark, tmp_path), schema, lambda rows: last_by(rows, ["key"], ["version"]), compact_every=2)
+    table = KeyedTable(
+        Location(spark, tmp_path), schema, lambda rows: last_by(rows, ["key"], ["version"]), compact_every=2
+    )
     latest = {}
     for first_key, version in ((0, 5), (1, 3), (2, 9), (1, 3), (4, 1)):
         table.merge(spark.range(first_key, first_key + 3).selectExpr("id AS key", f"{version}L AS version"))

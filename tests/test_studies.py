@@ -18,12 +18,13 @@ from coppice.plans.experiment import Design
 from coppice.plans.ingest import take_records
 from coppice.plans.report import refresh_report, require_current_report
 from coppice.plans.uncertainty import run_uncertainty
-from coppice.queries import studies
+from coppice.queries import splits, studies
 from coppice.queries.inputs import held_out_contacts, live_trees
 from coppice.settings import BASELINE, LIMITS, OFFICIAL_MODELS, TUNED, TreeSettings
 from coppice.sources.results import Results
+from coppice.sources.saved_trees import load_trees
 from coppice.sources.tables import read_table
-from coppice.spec import AFTER_CALL, CALLS
+from coppice.spec import AFTER_CALL, CALLS, Category, DataSpec, Number
 from tests import brute_force
 from tests.awkward_tables import contact
 from tests.helpers import assert_same_rows, records, sql_records, stored_records, write_like
@@ -53,9 +54,12 @@ def contents(folder: Path) -> dict[Path, bytes]:
 
 def test_data_report(spark, awkward_dir, tmp_path):
     report = records(studies.data_report(spark, awkward_dir, str(tmp_path)))
-    rows, delivered = split_rows(spark, awkward_dir, tmp_path), stored_records(awkward_dir, "contacts")
+    splits.stratified_split(spark, awkward_dir, str(tmp_path / "split"))
+    rows, delivered = split_rows(spark, awkward_dir, tmp_path / "split"), stored_records(awkward_dir, "contacts")
     train, yes_rows = rows[rows["side"] == "train"], int((rows["y"] == "yes").sum())
-    names = [feature.name for feature in CALLS.features if not feature.level or feature.level in set(train[feature.column])]
+    names = [
+        feature.name for feature in CALLS.features if not feature.level or feature.level in set(train[feature.column])
+    ]
     assert_same_rows(report, [{
         "delivered_rows": len(delivered),
         "valid_rows": len(rows),
@@ -81,13 +85,15 @@ def test_baseline_study(spark, awkward_dir, tmp_path):
     tree = brute_force.grow(rows[rows["side"] == "train"], BASELINE)
     assert_same_rows(records(results.read_table("trees/baseline")), tree.records())
     assert found[0]["root_feature"] == "_".join(filter(None, [tree.feature, tree.category]))
-    assert sum(float(row.importance) for row in results.read_report("baseline/feature_importance").collect()) == pytest.approx(1)
+    importances = results.read_report("baseline/feature_importance").collect()
+    assert sum(float(row.importance) for row in importances) == pytest.approx(1)
     ends = [tree.leaf_for(row).path for row in rows[rows["side"] == "test"].to_dict("records")]
     rules = results.read_report("baseline/representative_rules").collect()
     assert [int(rule.test_rows) for rule in rules] == [ends.count(rule.leaf_id.split(":")[1]) for rule in rules] != []
     for name in ("classification_report", "early_splits", "tree_text", "metrics"):
         assert results.read_report(f"baseline/{name}").count() >= 5
-    assert results.read_json("run_manifest")["experiment_identity"] == results.read_json("split_manifest")["experiment_identity"]
+    declared = results.read_json("split_manifest")["experiment_identity"]
+    assert results.read_json("run_manifest")["experiment_identity"] == declared
 
 
 def test_tuning_study(spark, small_dir, tmp_path):
@@ -95,12 +101,18 @@ def test_tuning_study(spark, small_dir, tmp_path):
     rows, results = split_rows(spark, small_dir, tmp_path), Results(spark, str(tmp_path))
     models = {"baseline": BASELINE, "tuned": stored_settings(tmp_path, "tuned")}
     assert_same_rows(found, [
-        {"model_name": name, **settings.limits, "mean_cv_f1": mean_cv_f1(rows, settings), **brute_force.fit_and_test(rows, settings)}
+        {
+            "model_name": name,
+            **settings.limits,
+            "mean_cv_f1": mean_cv_f1(rows, settings),
+            **brute_force.fit_and_test(rows, settings),
+        }
         for name, settings in models.items()
     ])
     searched = [float(row.mean_f1) for row in results.read_report("tuned/search").collect()]
     assert len(searched) == 216 and max(row["mean_cv_f1"] for row in found) == pytest.approx(max(searched))
-    assert [results.read_report(f"tuned/{name}").count() for name in ("validation_curves", "baseline_vs_tuned")] == [19, 8]
+    assert results.read_report("tuned/validation_curves").count() == 19
+    assert results.read_report("tuned/baseline_vs_tuned").count() == 8
 
 
 def test_precall_study(spark, small_dir, tmp_path):
@@ -116,13 +128,16 @@ def test_precall_study(spark, small_dir, tmp_path):
         }
         for name, feature_set, settings in models
     ])
-    assert json.loads((tmp_path / "precall.json").read_text())["mean_cv_f1"] == pytest.approx(mean_cv_f1(rows, models[-1][2]))
+    stored = json.loads((tmp_path / "precall.json").read_text())
+    assert stored["mean_cv_f1"] == pytest.approx(mean_cv_f1(rows, models[-1][2]))
 
 
 def test_pruning_study(spark, small_dir, tmp_path):
     found = records(studies.pruning_study(spark, small_dir, str(tmp_path)))
     rows = split_rows(spark, small_dir, tmp_path)
-    assert {(row["criterion"], row["pruned"]) for row in found} == {(name, cut) for name in ("gini", "entropy") for cut in (False, True)}
+    assert {(row["criterion"], row["pruned"]) for row in found} == {
+        (name, cut) for name in ("gini", "entropy") for cut in (False, True)
+    }
     whole_leaves = brute_force.fit_and_test(rows, BASELINE)["leaves"]
     for row in found:
         expected = brute_force.fit_and_test(rows, TreeSettings(criterion=row["criterion"], ccp_alpha=row["ccp_alpha"]))
@@ -136,7 +151,9 @@ def test_pruning_study(spark, small_dir, tmp_path):
         ),
     )
     assert len(validated) == 80
-    assert [(row["criterion"], row["ccp_alpha"]) for row in found if row["selected"]] == [(best.criterion, float(best.ccp_alpha))]
+    assert [(row["criterion"], row["ccp_alpha"]) for row in found if row["selected"]] == [
+        (best.criterion, float(best.ccp_alpha))
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -148,7 +165,7 @@ def finished(spark, small_dir, tmp_path_factory) -> tuple[Path, list[dict]]:
 @pytest.fixture
 def stopped(finished, tmp_path) -> Path:
     """The finished study's folder as it stood before the class-weight stage."""
-    return shutil.copytree(finished[0], tmp_path / "stopped", ignore=shutil.ignore_patterns("weighted*", "comparison", "*.crc"))
+    return shutil.copytree(finished[0], tmp_path / "stopped", ignore=shutil.ignore_patterns("weighted*", "comparison"))
 
 
 def test_class_weight_study(spark, small_dir, finished):
@@ -196,7 +213,9 @@ def test_foreign_or_broken_results_are_refused(spark, small_dir, stopped, change
 def test_full_study_from_lines_to_report(spark, awkward_dir, tmp_path):
     found = records(studies.full_study(spark, awkward_dir, str(tmp_path)))
     results = Results(spark, str(tmp_path))
-    accepted = pd.DataFrame([row for row in sql_records(awkward_dir, "ingest_contact_files") if row["status"] == "accepted"])
+    accepted = pd.DataFrame(
+        [row for row in sql_records(awkward_dir, "ingest_contact_files") if row["status"] == "accepted"]
+    )
     accepted["row_id"] = accepted["file_id"].astype(str) + ":" + accepted["line_no"].astype(str)
     rows = accepted.merge(results.read_table("membership").drop("y").toPandas(), on="row_id")
     assert len(rows) == len(accepted)
@@ -207,10 +226,12 @@ def test_full_study_from_lines_to_report(spark, awkward_dir, tmp_path):
     assert all(row["f1_lower"] <= row["f1_score"] <= row["f1_upper"] for row in found)
     summary = results.read_json("summary")
     assert [row["model_name"] for row in found if row["is_reference"]] == [summary["uncertainty"]["reference_model"]]
-    assert all(summary[name]["experiment_identity"] == summary["experiment_identity"] for name in workflow.SUMMARY_SECTIONS)
+    assert all(
+        summary[name]["experiment_identity"] == summary["experiment_identity"] for name in workflow.SUMMARY_SECTIONS
+    )
 
     require_current_report(results)
-    report = results.folder / "report.md"
+    report = tmp_path / "report.md"
     fresh = "A note by the author.\n" + report.read_text()
     report.write_text(fresh.replace("| baseline |", "| basline |"))
     with pytest.raises(StaleError):
@@ -233,3 +254,28 @@ def test_uncertainty_needs_every_model(spark, small_dir):
     trees = live_trees(spark, small_dir).where("model_name != 'pruned'")
     with pytest.raises(DataError, match="must predict all"):
         run_uncertainty(held_out_contacts(spark, small_dir), trees, Results(spark))
+
+
+def test_saved_trees_of_another_experiment_are_refused(spark, finished):
+    with pytest.raises(IdentityError, match="tuned belongs to another experiment"):
+        load_trees(Results(spark, str(finished[0])), ["tuned"], "another digest")
+
+
+def test_a_study_of_another_table_under_another_design(spark, tmp_path):
+    spec = DataSpec((Category("plan", ("pro", "free")), Number("visits", 0), Number("minutes", 0)))
+    table = spark.range(900).selectExpr(
+        "id AS row_id",
+        "IF(id % 4 = 0, 'pro', 'free') AS plan",
+        "id % 13 AS visits",
+        "id % 31 AS minutes",
+        "IF(id % 4 = 0 AND id % 31 > 9, 'yes', 'no') AS y",
+    )
+    space = {"max_depth": (1, 2), "min_samples_split": (2,), "min_samples_leaf": (1,)}
+    design = Design(
+        spec, ("minutes",), test_size=0.1, folds=3, search_space=space, curve_space=space,
+        alphas=(0.0, 0.01), class_weights=(None, 2.0), resamples=50,
+    )
+    results = Results(spark, str(tmp_path))
+    found = records(workflow.run_every_stage(workflow.start_study(take_records(table, spec), results, design)))
+    assert [(row["test_rows"], row["f1_score"], row["leaves"]) for row in found] == [(90, 1.0, 3)] * 4
+    assert results.read_json("precall")["metrics"]["f1_score"] < 0.95

@@ -36,7 +36,9 @@ def assert_validated_like_brute_force(row: dict, train_rows, settings: TreeSetti
 
 
 def test_fold_by_fold(spark, awkward_dir, train_rows):
-    assert_same_rows(records(validation.cross_validation_folds(spark, awkward_dir)), brute_force.cross_validate(train_rows, TUNED))
+    assert_same_rows(
+        records(validation.cross_validation_folds(spark, awkward_dir)), brute_force.cross_validate(train_rows, TUNED)
+    )
 
 
 def test_only_folds_with_rows_on_both_sides_are_scored(spark, small_dir, tmp_path):
@@ -50,11 +52,15 @@ def test_only_folds_with_rows_on_both_sides_are_scored(spark, small_dir, tmp_pat
 
 
 def test_grid_search(spark, awkward_dir, train_rows, tmp_path):
-    grid = sorted(records(validation.grid_search(spark, awkward_dir, str(tmp_path))), key=lambda row: row["candidate_order"])
+    grid = sorted(
+        records(validation.grid_search(spark, awkward_dir, str(tmp_path))), key=lambda row: row["candidate_order"]
+    )
     settings = [TreeSettings(**{name: row[name] for name in LIMITS}) for row in grid]
     assert len(set(settings)) == 216
     assert [settings[order] for order in (1, 6, 36)] == [
-        TreeSettings(max_depth=5, min_samples_split=5), TreeSettings(max_depth=5, min_samples_leaf=2), TreeSettings(max_depth=7)
+        TreeSettings(max_depth=5, min_samples_split=5),
+        TreeSettings(max_depth=5, min_samples_leaf=2),
+        TreeSettings(max_depth=7),
     ]
     means = [round(row["mean_f1"], 9) for row in grid]
     assert [row["f1_rank"] for row in grid] == [1 + sum(other > mean for other in means) for mean in means]
@@ -77,7 +83,10 @@ def test_validation_curves(spark, awkward_dir, train_rows):
 
 
 def test_pruning_validation(spark, awkward_dir, train_rows):
-    rows = {(row["criterion"], row["candidate_order"]): row for row in records(validation.pruning_validation(spark, awkward_dir))}
+    rows = {
+        (row["criterion"], row["candidate_order"]): row
+        for row in records(validation.pruning_validation(spark, awkward_dir))
+    }
     assert len(rows) == 80
     for criterion, order in (("gini", 0), ("gini", 31), ("gini", 39), ("entropy", 33), ("entropy", 38)):
         row = rows[criterion, order]
@@ -85,11 +94,15 @@ def test_pruning_validation(spark, awkward_dir, train_rows):
         settings = TreeSettings(criterion=criterion, ccp_alpha=row["ccp_alpha"])
         assert_validated_like_brute_force(row, train_rows, settings)
         whole = brute_force.grow(train_rows, settings)
-        assert_same_rows([row], [{**whole.sizes(), "full_train_f1": brute_force.measure(whole, train_rows)["f1_score"]}])
+        assert_same_rows(
+            [row], [{**whole.sizes(), "full_train_f1": brute_force.measure(whole, train_rows)["f1_score"]}]
+        )
 
 
 def test_class_weight_validation(spark, awkward_dir, train_rows):
-    rows = sorted(records(validation.class_weight_validation(spark, awkward_dir)), key=lambda row: row["candidate_order"])
+    rows = sorted(
+        records(validation.class_weight_validation(spark, awkward_dir)), key=lambda row: row["candidate_order"]
+    )
     assert [row["weight_label"] for row in rows[:4]] == ["None", "balanced", "no=1, yes=1.5", "no=1, yes=2"]
     for row, settings in zip(rows, weight_candidates(), strict=True):
         assert_validated_like_brute_force(row, train_rows, settings)
@@ -100,7 +113,9 @@ def test_class_weight_validation(spark, awkward_dir, train_rows):
 def test_feature_ablation(spark, awkward_dir, listed_rows):
     expected = [{"dropped_column": "none", **brute_force.fit_and_test(listed_rows, TUNED)}]
     for name in CALLS.predictor_names:
-        expected.append({"dropped_column": name, **brute_force.fit_and_test(listed_rows, replace(TUNED, dropped=(name,)))})
+        expected.append(
+            {"dropped_column": name, **brute_force.fit_and_test(listed_rows, replace(TUNED, dropped=(name,)))}
+        )
     for row in expected:
         row["f1_change"] = row["f1_score"] - expected[0]["f1_score"]
     assert_same_rows(records(validation.feature_ablation(spark, awkward_dir)), expected)
