@@ -74,15 +74,16 @@ class Cells:
 
     def __init__(self, columns: list[np.ndarray], n_categories: int) -> None:
         *predictors, labels = columns
-        values, labelled, counts = [], [], []
-        for column in predictors:
+        self.n_rows, self.n_predictors = len(labels), len(predictors)
+        labelled = np.empty((self.n_predictors, self.n_rows), dtype=np.int32)
+        values, counts = [], []
+        for column, own in zip(predictors, labelled):
             distinct, ranks = rank_values(column)
-            own = 2 * ranks + labels
+            own[:] = 2 * ranks + labels
             counts.append(np.bincount(own, minlength=2 * len(distinct)))
-            labelled.append(own.astype(np.int32) + 2 * sum(map(len, values)))
+            own += 2 * sum(map(len, values))
             values.append(distinct)
-        self.n_rows, self.n_predictors = len(labels), len(predictors)
-        self.labelled = np.ascontiguousarray(np.array(labelled).T)
+        self.labelled = np.ascontiguousarray(labelled.T)
         self.value = np.concatenate(values)
         self.predictor = np.repeat(np.arange(self.n_predictors), list(map(len, values)))
         self.n_levels = sum(map(len, values[:n_categories]))

@@ -34,8 +34,6 @@ NODE_SCHEMA = pa.schema({
 
 def finish_subtrees(blocks: pa.Table, trees: pa.Table, n_categories: int) -> pa.Table:
     """Grow, from one node's blocks, the subtree of every tree in ``trees`` that has this node."""
-    if not trees.num_rows:
-        return NODE_SCHEMA.empty_table()
     is_held = blocks["held"].to_numpy()
     fitting, held_out = (decode(blocks["payload"].filter(own)) for own in (~is_held, is_held))
     cells, held = Cells(fitting, n_categories), np.array(held_out or [[]] * len(fitting), dtype=np.int64)

@@ -6,6 +6,7 @@ Both plans always give the same result. Each bound can be set per session, for e
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -21,7 +22,7 @@ class Limit:
 
 
 # Most rows of a tree node that one task may hold; larger nodes are split by aggregation.
-TASK_ROWS = Limit("spark.coppice.taskRows", 500_000)
+TASK_ROWS = Limit("spark.coppice.taskRows", 1_500_000)
 
 # Most rows in one window partition; larger groups are cut into ranges.
 WINDOW_ROWS = Limit("spark.coppice.windowRows", 1_000_000)
@@ -34,3 +35,11 @@ ROUTED_NODES = Limit("spark.coppice.routedNodes", 4096)
 
 # Most nodes of a stored tree that one task may walk; larger trees are walked by self-joins.
 TREE_NODES = Limit("spark.coppice.treeNodes", 200_000)
+
+MOST_TASKS_PER_CORE = 100
+
+
+def task_count(spark: SparkSession, work: int, per_task: int) -> int:
+    """How many tasks to cut some work into: whole waves over the cores, and not more than Spark schedules well."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * min(max(math.ceil(work / (cores * per_task)), 1), MOST_TASKS_PER_CORE)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from coppice.functions import rates
 from coppice.functions.literals import array_of, listed_first, literal, lookup
 from coppice.kernels.resampling import DRAW_COLUMNS, REPLICATE_COLUMNS, resample_block, resample_patterns
+from coppice.limits import task_count
 from coppice.operators.metrics import HAS_LABELS
 from coppice.operators.quality import with_target
 from coppice.operators.relational import aggregate, extend, running_totals
@@ -23,6 +24,7 @@ from coppice.spec import LABEL, TARGET_MAPPING
 
 METRICS = ("accuracy", "f1_score", "f1_difference")
 DRAWS_PER_BLOCK = 400_000
+BLOCKS_PER_TASK = 64
 
 
 def _require_resamples(resamples: int) -> None:
@@ -123,8 +125,7 @@ def resample_rows(rows: DataFrame, resamples: int, seed: int = SEED) -> DataFram
         "row_id", "target", f"rank_before div {block_rows} AS block_no", "rank_total AS class_rows"
     )
     # The draws far outnumber the rows, so the tasks are sized by draws rather than by shuffle bytes.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, sum(classes.values()) // (64 * block_rows))
+    tasks = task_count(rows.sparkSession, sum(classes.values()), BLOCKS_PER_TASK * block_rows)
     drawn = blocks.repartition(tasks, "target", "block_no").groupBy("target", "block_no").applyInArrow(
         lambda block: resample_block(block, block_rows, resamples, seed),
         f"row_id {dict(rows.dtypes)['row_id']}, target int, {DRAW_COLUMNS}",

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.nodes import impurity_cost
-from coppice.kernels.blocks import BLOCK_ROWS, COUNT_SCHEMA, DELIVERY_SCHEMA, count_values, deliver_rows
+from coppice.kernels.blocks import COUNT_SCHEMA, DELIVERY_SCHEMA, count_values, deliver_rows
 from coppice.kernels.subtree import NODE_SCHEMA
-from coppice.limits import BROADCAST_NODES, ROUTED_NODES, WINDOW_ROWS
+from coppice.limits import BROADCAST_NODES, ROUTED_NODES, TASK_ROWS, WINDOW_ROWS, task_count
 from coppice.operators.relational import aggregate, extend, union_all
 from coppice.operators.samples import Samples
 from coppice.operators.split_search import best_splits, split_candidates
@@ -29,7 +29,6 @@ from coppice.sources.scratch import checkpoint, materialize, materialize_measure
 # now and then: after a short route if many nodes have arisen since, and after a long one in any case.
 SHORT_ROUTE = 8
 LONG_ROUTE = 24
-WINDOWS_PER_TASK = 8
 
 _NO_ROUTE = "CAST(array() AS array<struct<predictor: bigint, low: bigint, high: bigint, inside: boolean>>)"
 _TREE_COLUMNS = [
@@ -47,6 +46,11 @@ class Crown:
     levels: Sequence[DataFrame]
     tips: DataFrame
     blocks: DataFrame
+    most_tips: int
+
+
+def broadcast_if_few(per_node: DataFrame, most_rows: int) -> DataFrame:
+    return F.broadcast(per_node) if most_rows <= BROADCAST_NODES.get(per_node.sparkSession) else per_node
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,10 @@ class _Nodes:
     most_cells: int = 0
     next_id: int = 0
 
+    @classmethod
+    def union(cls, parts: Sequence[_Nodes]) -> _Nodes:
+        return cls(union_all(part.table for part in parts), sum(part.count for part in parts))
+
     def where(self, condition: str) -> _Nodes:
         return replace(self, table=self.table.where(condition))
 
@@ -67,7 +75,7 @@ class _Nodes:
         return self.count <= BROADCAST_NODES.get(self.table.sparkSession)
 
     def for_join(self, per_node: DataFrame) -> DataFrame:
-        return F.broadcast(per_node) if self.are_few else per_node
+        return broadcast_if_few(per_node, self.count)
 
 
 class _Rows:
@@ -110,7 +118,7 @@ def count_sample_values(samples: Samples) -> DataFrame:
 def grow_crown(samples: Samples, roots: DataFrame, n_trees: int, task_rows: int) -> Crown:
     """Split the ``roots`` (one row per tree) until no node has more than ``task_rows`` rows."""
     if samples.largest <= task_rows:
-        return Crown([], extend(roots, node="sample"), samples.blocks.withColumnRenamed("sample", "node"))
+        return Crown([], extend(roots, node="sample"), samples.blocks.withColumnRenamed("sample", "node"), n_trees)
     rows, frontier = _start(samples, roots, n_trees)
     levels: list[DataFrame] = []
     tips: dict[_Rows, list[_Nodes]] = {}
@@ -120,15 +128,13 @@ def grow_crown(samples: Samples, roots: DataFrame, n_trees: int, task_rows: int)
             break
         frontier = frontier.where(f"size > {task_rows}")
         if _routes_are_heavy(tips[rows]):
-            rows, frontier = _move_rows(rows, frontier, task_rows)
+            rows, frontier = _move_rows(rows, frontier)
         level, frontier = _split_level(rows, frontier)
         levels.append(level)
-    reached = {
-        source: _Nodes(union_all(nodes.table for nodes in own), sum(nodes.count for nodes in own))
-        for source, own in tips.items()
-    }
-    blocks = union_all(source.deliver(nodes) for source, nodes in reached.items())
-    return Crown(levels, union_all(nodes.table for nodes in reached.values()), blocks.select("node", "held", "payload"))
+    reached = {source: _Nodes.union(own) for source, own in tips.items()}
+    blocks = union_all(source.deliver(nodes) for source, nodes in reached.items()).select("node", "held", "payload")
+    all_tips = _Nodes.union(list(reached.values()))
+    return Crown(levels, all_tips.table, blocks, all_tips.count)
 
 
 def _split_level(rows: _Rows, frontier: _Nodes) -> tuple[DataFrame, _Nodes]:
@@ -138,15 +144,8 @@ def _split_level(rows: _Rows, frontier: _Nodes) -> tuple[DataFrame, _Nodes]:
     rules = extend(frontier.table, min_samples_leaf=f"IF({_MAY_SPLIT}, min_samples_leaf, NULL)")
     best = best_splits(candidates, frontier.for_join(rules))
     level = best.join(frontier.for_join(frontier.table), ["node", "setting"])
-    if rows.samples.has_held:
-        level = level.join(frontier.for_join(rows.count_held_rows(frontier)), "node", "left")
-    held = {name: f"coalesce({name}, 0)" if rows.samples.has_held else "0L" for name in ("held_no", "held_yes")}
-    level = extend(
-        extend(level, serial="monotonically_increasing_id()", **held),
-        left_node=f"{frontier.next_id} + 2 * min(serial) OVER (PARTITION BY node, predictor, low)",
-    )
     level, totals = materialize_measured(
-        level,
+        _with_child_ids(_with_held_rows(level, rows, frontier), frontier.next_id),
         count="2 * count(predictor)",
         largest="""coalesce(max(greatest(left_no + left_yes, right_no + right_yes) + held_no + held_yes)
                             FILTER (WHERE predictor IS NOT NULL), 0)""",
@@ -155,6 +154,23 @@ def _split_level(rows: _Rows, frontier: _Nodes) -> tuple[DataFrame, _Nodes]:
     return _decided_nodes(level), _Nodes(_children(level), most_cells=most_cells, **totals)
 
 
+def _with_held_rows(level: DataFrame, rows: _Rows, frontier: _Nodes) -> DataFrame:
+    if not rows.samples.has_held:
+        return extend(level, held_no="0L", held_yes="0L")
+    held = frontier.for_join(rows.count_held_rows(frontier))
+    return level.join(held, "node", "left").fillna(0, ["held_no", "held_yes"])
+
+
+def _with_child_ids(level: DataFrame, first_id: int) -> DataFrame:
+    """Add ``left_node``, a new id that is shared by the trees that split a node alike; the right child gets the next.
+
+    No shuffle follows the numbering, so a task that has to run again cannot repeat another's ids.
+    """
+    by_split = "OVER (PARTITION BY node ORDER BY predictor, low)"
+    counted = extend(level, earlier_alike=f"row_number() {by_split} - rank() {by_split}")
+    return extend(counted, left_node=f"{first_id} + 2 * (monotonically_increasing_id() - earlier_alike)")
+
+
 def _place_counts(counts: DataFrame, frontier: _Nodes) -> tuple[DataFrame, int]:
     """Bring each node's counts together if they fit a window, so that the search needs no further shuffle.
 
@@ -167,7 +183,7 @@ def _place_counts(counts: DataFrame, frontier: _Nodes) -> tuple[DataFrame, int]:
         most_cells = counts.groupBy("node").count().selectExpr("coalesce(max(count), 0)").first()[0]
     if most_cells > limit:
         return counts, most_cells
-    tasks = max(2 * spark.sparkContext.defaultParallelism, frontier.count * most_cells // (WINDOWS_PER_TASK * limit))
+    tasks = task_count(spark, frontier.count * most_cells, limit)
     return counts.repartition(min(tasks, frontier.count), "node"), most_cells
 
 
@@ -204,10 +220,10 @@ def _routes_are_heavy(since_origin: Sequence[_Nodes]) -> bool:
     return len(since_origin) > (SHORT_ROUTE if are_many else LONG_ROUTE)
 
 
-def _move_rows(rows: _Rows, frontier: _Nodes, task_rows: int) -> tuple[_Rows, _Nodes]:
+def _move_rows(rows: _Rows, frontier: _Nodes) -> tuple[_Rows, _Nodes]:
     """Make the frontier the new origins. Each node's rows are salted over as many tasks as they fill."""
     sizes, totals = materialize_measured(frontier.table.select("node", "size").distinct(), n_rows="sum(size)")
-    tasks = max(sizes.sparkSession.sparkContext.defaultParallelism, totals["n_rows"] // max(task_rows, BLOCK_ROWS))
+    tasks = task_count(sizes.sparkSession, totals["n_rows"], TASK_ROWS.default)
     pieces = rows.deliver(frontier).join(frontier.for_join(sizes), "node")
     salt = f"pmod(xxhash64(payload), ceil(4D * {tasks} * size / {totals['n_rows']}))"
     gathered = pieces.repartition(tasks, "node", F.expr(salt)).sortWithinPartitions("node")

@@ -16,8 +16,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from coppice.functions.literals import literal
 from coppice.kernels.subtree import LARGEST_NUMBER, NODE_SCHEMA, finish_subtrees
-from coppice.limits import TASK_ROWS
-from coppice.operators.crown import Crown, grow_crown
+from coppice.limits import TASK_ROWS, task_count
+from coppice.operators.crown import Crown, broadcast_if_few, grow_crown
 from coppice.operators.pruning import prune_across_tasks
 from coppice.operators.relational import extend, union_all
 from coppice.operators.samples import Samples
@@ -28,8 +28,9 @@ from coppice.spec import DataSpec
 # No tip holds more than this share of a job's rows, unless they are too few to be worth a level.
 TIP_SHARE = 0.5
 FEW_ROWS = 100_000
-# Rows, counted once per tree, that are worth a task at least and that a task gets on average at most.
-TASK_WORK = (25_000, 1_000_000)
+# The work of finishing tips, in rows counted once per tree.
+LEAST_TASK_WORK = 25_000
+USUAL_TASK_WORK = 1_000_000
 
 
 def grow_trees(samples: Samples, settings: Sequence[TreeSettings], alphas: Sequence[float] = ()) -> DataFrame:
@@ -67,20 +68,24 @@ def _finish_tips(crown: Crown, samples: Samples, n_settings: int, largest_tip: i
     The trees that share a tip are dealt over several lanes, each with a copy of the rows, only
     as far as is needed to keep one tip from outlasting the other tasks.
     """
-    cores = crown.tips.sparkSession.sparkContext.defaultParallelism
-    work, (least, most) = max(samples.total_size * n_settings, 1), TASK_WORK
-    tasks = min(math.ceil(work / least), cores * math.ceil(work / (cores * most)))
-    trees_per_lane = max(work // (tasks * max(largest_tip, 1) * 2), 1)
+    spark, work = crown.tips.sparkSession, max(samples.total_size * n_settings, 1)
+    tasks = min(math.ceil(work / LEAST_TASK_WORK), task_count(spark, work, USUAL_TASK_WORK))
+    trees_per_lane = max(work // (2 * spark.sparkContext.defaultParallelism * max(largest_tip, 1)), 1)
     lanes = math.ceil(n_settings / trees_per_lane)
+    tips, blocks = extend(crown.tips, lane=f"setting % {lanes}"), extend(crown.blocks, lane="0")
+    if lanes > 1:
+        in_use = crown.tips.selectExpr("node", f"setting % {lanes} AS lane").distinct()
+        blocks = crown.blocks.join(broadcast_if_few(in_use, crown.most_tips), "node")
     # Neighbouring ids get neighbouring tasks, so that a handful of large tips never collide.
     task = f"int(pmod(node % 16 * {lanes} + lane + hash(node div 16), {tasks}))"
 
     def by_task(table: DataFrame) -> GroupedData:
-        return extend(table, task=task).repartitionById(tasks, "task").groupBy("task", "node", "lane")
+        # Fresh column aliases keep the cogroup from being taken for an ambiguous self-join.
+        assigned = extend(table.toDF(*table.columns), task=task)
+        return assigned.repartitionById(tasks, "task").groupBy("task", "node", "lane")
 
     n_categories = len(samples.spec.categories)
-    blocks = by_task(crown.blocks.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane"))
-    return blocks.cogroup(by_task(extend(crown.tips, lane=f"setting % {lanes}"))).applyInArrow(
+    return by_task(blocks).cogroup(by_task(tips)).applyInArrow(
         lambda own_blocks, trees: finish_subtrees(own_blocks, trees, n_categories), from_arrow_schema(NODE_SCHEMA)
     )
 

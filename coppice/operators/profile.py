@@ -13,9 +13,9 @@ from coppice.operators.relational import aggregate, extend, running_totals
 from coppice.sources.tables import small_table
 from coppice.spec import CALLS, LABEL, TARGET_MAPPING, DataSpec
 
-# Sketch sizes: about 0.8% standard error in distinct counts, and 0.01% rank error in quantiles.
+# Sketch sizes: about 0.8% standard error in distinct counts, and under 0.04% rank error in 99% of quantiles.
 SKETCH_LOG_SIZE = 14
-QUANTILE_ACCURACY = 10_000
+QUANTILE_SKETCH_SIZE = 8192
 
 
 def _names(columns) -> list[str]:
@@ -147,7 +147,8 @@ def estimate_quantiles(
     """Percentiles of each number per group, from sketches that are merged across tasks."""
     fractions = literal([percentile / 100 for percentile in percentiles])
     sketches = array_of(
-        f"struct('{name}' AS column_name, percentile_approx({name}, {fractions}, {QUANTILE_ACCURACY}) AS estimates)"
+        f"""struct('{name}' AS column_name, kll_sketch_get_quantile_bigint(
+                   kll_sketch_agg_bigint({name}, {QUANTILE_SKETCH_SIZE}), {fractions}) AS estimates)"""
         for name in _names(spec.numbers)
     )
     per_group = aggregate(rows, [group], "count(*) AS n_rows", f"{sketches} AS sketches")

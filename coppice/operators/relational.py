@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.limits import WINDOW_ROWS
+from coppice.limits import WINDOW_ROWS, task_count
 from coppice.sources.scratch import materialize, materialize_measured
 
 
@@ -73,7 +72,8 @@ def running_totals(
     if at_most is None or at_most > limit:
         rows, measured = materialize_measured(rows, n_rows="count(*)")
         if measured["n_rows"] > limit and not rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty():
-            return _totals_by_range(rows, keys, order, amounts, math.ceil(2 * measured["n_rows"] / limit))
+            ranges = task_count(rows.sparkSession, measured["n_rows"], limit)
+            return _totals_by_range(rows, keys, order, amounts, ranges)
     return rows.selectExpr("*", *_window_totals(keys, order, amounts, order[0]))
 
 
@@ -94,7 +94,6 @@ def _window_totals(
 def _totals_by_range(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, str], ranges: int
 ) -> DataFrame:
-    ranges = max(ranges, rows.sparkSession.sparkContext.defaultParallelism)
     # Range bounds come from a sample, so they are fixed on disk before two plans rely on them.
     ranged = materialize(extend(rows.repartitionByRange(ranges, *keys, *order), range_no="spark_partition_id()"))
     range_keys = [*keys, "range_no"]

@@ -24,8 +24,8 @@ TEST_PART = -1
 def part_sizes(class_sizes: Mapping[str, int], test_size: float, folds: int) -> dict[str, list[int]]:
     """Rows of each class on the test side and then in each fold.
 
-    The test side is rounded up and shared in proportion. Left-over training rows are dealt round
-    the folds, one class after the other, so fold sizes differ by at most one per class and in total.
+    The test side is rounded up and shared in proportion. Left-over training rows are dealt to the
+    folds in turn, one class after the other, so fold sizes differ by at most one per class and in total.
     """
     n_rows = sum(class_sizes.values())
     test_rows = math.ceil(n_rows * Fraction(str(test_size)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -22,19 +24,15 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
-    @property
-    def parent(self) -> Location:
-        return Location(self.spark, self.path.rpartition("/")[0])
-
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
 
-    def glob(self, pattern: str) -> list[Location]:
-        """What matches a pattern below this folder, sorted by path."""
+    def glob(self, pattern: str) -> Iterator[Location]:
+        """What matches a pattern in this folder, from the last name to the first."""
         system, path = (self / pattern)._resolve()
-        found = sorted(status.getPath().toString() for status in system.globStatus(path) or [])
-        return [Location(self.spark, name) for name in found]
+        for status in reversed(system.globStatus(path) or []):
+            yield Location(self.spark, status.getPath().toString())
 
     def make_folder(self) -> None:
         system, path = self._resolve()

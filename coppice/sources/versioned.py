@@ -8,10 +8,10 @@ nothing is ever deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 
 from coppice.sources.files import Location
 from coppice.sources.tables import small_table
@@ -24,7 +24,6 @@ _OPTIONS = {
 
 class Version(NamedTuple):
     number: int
-    is_whole: bool
     path: str
 
 
@@ -37,15 +36,8 @@ class VersionedTable:
         self.file_format = file_format
 
     def versions(self) -> list[Version]:
-        """The complete writes that make up the table now, oldest first."""
-        current: list[Version] = []
-        for marker in self.folder.glob("v*/_SUCCESS"):
-            number, kind, _ = marker.parent.name.split("-")
-            version = Version(int(number[1:]), kind == "whole", str(marker.parent))
-            if version.is_whole:
-                current.clear()
-            current.append(version)
-        return current
+        """The complete writes that make up the table now, newest first."""
+        return list(self._newest_first())
 
     def read(self) -> DataFrame:
         """The table's rows. A table that was never written is empty if its schema is declared."""
@@ -53,18 +45,29 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        path = self._write(rows, _next_number(self.versions()), whole=True)
+        path = self._write(rows, self._next_number(), whole=True)
         return self._reader().schema(rows.schema).load(path)
 
     def has_batch(self, batch_id: int) -> bool:
-        return batch_id < _next_number(self.versions())
+        return batch_id < self._next_number()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add one numbered batch, unless it has been added before."""
         if not self.has_batch(batch_id):
             self._write(rows, batch_id, whole=False)
 
-    def _reader(self):
+    def _newest_first(self) -> Iterator[Version]:
+        for folder in self.folder.glob("v[0-9]*-*-*"):
+            if (folder / "_SUCCESS").exists():
+                number, kind, _ = folder.name.split("-")
+                yield Version(int(number[1:]), str(folder))
+                if kind == "whole":
+                    return
+
+    def _next_number(self) -> int:
+        return next((version.number + 1 for version in self._newest_first()), 0)
+
+    def _reader(self) -> DataFrameReader:
         reader = self.folder.spark.read.format(self.file_format).options(**_OPTIONS[self.file_format])
         return reader.schema(self.schema) if self.schema else reader
 
@@ -103,15 +106,10 @@ class KeyedTable(VersionedTable):
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or update the keys in ``rows``. A numbered batch is applied at most once."""
-        versions = self.versions()
-        number = _next_number(versions) if batch_id is None else batch_id
-        if number < _next_number(versions):
+        if batch_id is not None and self.has_batch(batch_id):
             return
+        versions = self.versions()
         whole = len(versions) >= self.compact_every
         if whole:
             rows = rows.unionByName(self._read(versions))
-        self._write(self.combine(rows), number, whole)
-
-
-def _next_number(versions: list[Version]) -> int:
-    return versions[-1].number + 1 if versions else 0
+        self._write(self.combine(rows), self._next_number() if batch_id is None else batch_id, whole)

@@ -18,7 +18,7 @@ def cut_deliveries(table: DataFrame, staging: Location, deliveries: int = DELIVE
     """Deal all rows in turn into subfolders of a new folder, in one pass."""
     dealt = extend(table, delivery=f"pmod(monotonically_increasing_id(), {deliveries})")
     dealt.write.partitionBy("delivery").parquet(str(staging))
-    return staging.glob("delivery=*")
+    return list(staging.glob("delivery=*"))
 
 
 def replay(job: StreamJob, table: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:

@@ -8,8 +8,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from coppice.operators.profile import estimate_cardinality
+from coppice.operators.profile import estimate_cardinality, estimate_quantiles
 from coppice.queries import predictions, profile
+from coppice.spec import DataSpec, Number
 from tests.helpers import records, sql_records, stored_records
 
 
@@ -31,6 +32,14 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
         assert bisect_right(exact, row["estimate"]) >= (share - 0.001) * len(exact) - 1
 
 
+def test_quantiles_of_many_huge_values_occur_and_stay_in_rank(spark):
+    first, n_rows = 2**62 + 1, 2_000_000
+    rows = spark.range(n_rows).selectExpr("0 AS team", f"{first} + 2 * id AS balance")
+    for row in records(estimate_quantiles(rows, "team", DataSpec((Number("balance"),)))):
+        rank, remainder = divmod(row["estimate"] - first, 2)
+        assert remainder == 0 and rank / n_rows == pytest.approx(row["percentile_no"] / 100, abs=0.001)
+
+
 def test_cardinality_is_within_five_percent(spark, data_dir):
     contacts = stored_records(data_dir, "contacts")
     estimates = records(profile.approx_cardinality(spark, data_dir))
