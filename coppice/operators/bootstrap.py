@@ -36,7 +36,8 @@ def vote_patterns(predictions: DataFrame) -> DataFrame:
     """Count each run's common rows by true class and by the ``votes`` of its sorted ``models``.
 
     A row is common if every model of the run predicts it and all agree on its true class. Runs
-    whose common rows lack a class are left out. Repeated predictions count once.
+    whose common rows lack a class are left out. Repeated predictions count once. The number of a
+    run's patterns is bounded by its models, not by its rows, so a run's patterns fit one task.
     """
     per_row = aggregate(
         predictions.where(HAS_LABELS),

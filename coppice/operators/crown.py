@@ -1,36 +1,30 @@
 """Splitting the nodes that are too large for one task, a level of all trees at a time.
 
 Tasks count their rows per node, predictor and value; Spark adds the counts up and picks each
-node's split. The rows stay where they are: blocks rest at an ``origin`` node, and every node
-below it carries the ``route`` of tests from there. Only counts and nodes are shuffled per level.
-
-A ``node`` id stands for a set of rows. All trees of a sample that made the same splits on the way
-to it share the id, so their rows are counted once.
+node's split. Every level is written to the shared folder, so lineage never grows with depth.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coppice.functions.nodes import impurity_cost
-from coppice.kernels.blocks import COUNT_SCHEMA, DELIVERY_SCHEMA, count_values, deliver_rows
 from coppice.kernels.subtree import NODE_SCHEMA
-from coppice.limits import BROADCAST_NODES, ROUTED_NODES, TASK_ROWS, WINDOW_ROWS, task_count
-from coppice.operators.relational import aggregate, extend, union_all
+from coppice.limits import ROUTED_NODES, WINDOW_ROWS, task_count
+from coppice.operators.frontier import Frontier, RestingRows
+from coppice.operators.relational import extend, union_all
 from coppice.operators.samples import Samples
 from coppice.operators.split_search import best_splits, split_candidates
-from coppice.sources.scratch import checkpoint, materialize, materialize_measured
+from coppice.sources.scratch import materialize, materialize_measured
 
 # Every block is joined with all routes from its origin, so rows are moved on to their current nodes
 # now and then: after a short route if many nodes have arisen since, and after a long one in any case.
 SHORT_ROUTE = 8
 LONG_ROUTE = 24
 
-_NO_ROUTE = "CAST(array() AS array<struct<predictor: bigint, low: bigint, high: bigint, inside: boolean>>)"
 _TREE_COLUMNS = [
     "sample", "setting", "criterion", "max_depth", "min_samples_split", "min_samples_leaf",
     "dropped", "no_weight", "yes_weight", "root_weight", "alphas",
@@ -44,121 +38,50 @@ class Crown:
     """The large nodes by ``levels``, and the ``tips`` that fit a task together with their ``blocks``."""
 
     levels: Sequence[DataFrame]
-    tips: DataFrame
+    tips: Frontier
     blocks: DataFrame
-    most_tips: int
-
-
-def broadcast_if_few(per_node: DataFrame, most_rows: int) -> DataFrame:
-    return F.broadcast(per_node) if most_rows <= BROADCAST_NODES.get(per_node.sparkSession) else per_node
-
-
-@dataclass(frozen=True)
-class _Nodes:
-    """Undecided nodes, one row per node and tree, with upper bounds that are known without a job."""
-
-    table: DataFrame
-    count: int
-    largest: int = 0
-    most_cells: int = 0
-    next_id: int = 0
-
-    @classmethod
-    def union(cls, parts: Sequence[_Nodes]) -> _Nodes:
-        return cls(union_all(part.table for part in parts), sum(part.count for part in parts))
-
-    def where(self, condition: str) -> _Nodes:
-        return replace(self, table=self.table.where(condition))
-
-    @property
-    def are_few(self) -> bool:
-        return self.count <= BROADCAST_NODES.get(self.table.sparkSession)
-
-    def for_join(self, per_node: DataFrame) -> DataFrame:
-        return broadcast_if_few(per_node, self.count)
-
-
-class _Rows:
-    """Blocks at their origins, and the passes that bring them to nodes further down."""
 
-    def __init__(self, blocks: DataFrame, origin: str, samples: Samples) -> None:
-        self.blocks = blocks.selectExpr(f"{origin} AS origin", "held", "payload")
-        self.samples = samples
 
-    def deliver(self, nodes: _Nodes, only: str = "true") -> DataFrame:
-        return self._map(deliver_rows, DELIVERY_SCHEMA, nodes, only)
-
-    def count_fitting_values(self, nodes: _Nodes) -> DataFrame:
-        partial = self._map(count_values, COUNT_SCHEMA, nodes, "NOT held")
-        cell = ["node", "predictor", "value"]
-        return aggregate(partial, cell, "sum(no_rows) AS no_rows", "sum(yes_rows) AS yes_rows")
-
-    def count_held_rows(self, nodes: _Nodes) -> DataFrame:
-        return aggregate(self.deliver(nodes, "held"), ["node"], "sum(no_rows) AS held_no", "sum(yes_rows) AS held_yes")
-
-    def _map(self, kernel: Callable, schema: str, nodes: _Nodes, only: str) -> DataFrame:
-        table = nodes.table.coalesce(1) if nodes.are_few else nodes.table
-        targets = aggregate(table, ["origin"], "collect_set(struct(node, route)) AS targets")
-        return self.blocks.where(only).join(nodes.for_join(targets), "origin").mapInArrow(kernel, schema)
-
-
-def _start(samples: Samples, roots: DataFrame, count: int) -> tuple[_Rows, _Nodes]:
-    spec = samples.spec
-    most_cells = (samples.most_values or samples.largest) * len(spec.numbers) + len(spec.features) + 1
-    nodes = _Nodes(extend(roots, origin="sample", route=_NO_ROUTE), count, samples.largest, most_cells, samples.next_id)
-    return _Rows(samples.blocks, "sample", samples), nodes
-
-
-def count_sample_values(samples: Samples) -> DataFrame:
-    """Class counts of the fitting rows per root ``node``, ``predictor`` and ``value``."""
-    rows, roots = _start(samples, samples.roots, samples.count)
-    return rows.count_fitting_values(roots).where(f"predictor < {len(samples.spec.predictors)}")
-
-
-def grow_crown(samples: Samples, roots: DataFrame, n_trees: int, task_rows: int) -> Crown:
-    """Split the ``roots`` (one row per tree) until no node has more than ``task_rows`` rows."""
-    if samples.largest <= task_rows:
-        return Crown([], extend(roots, node="sample"), samples.blocks.withColumnRenamed("sample", "node"), n_trees)
-    rows, frontier = _start(samples, roots, n_trees)
+def grow_crown(samples: Samples, frontier: Frontier, tip_rows: int) -> Crown:
+    """Split the roots in ``frontier``, and their descendants, until no node has more than ``tip_rows`` rows."""
+    if frontier.largest <= tip_rows:
+        roots = replace(frontier, table=extend(frontier.table, node="sample"))
+        return Crown([], roots, samples.blocks.withColumnRenamed("sample", "node"))
+    rows = RestingRows(samples.blocks, "sample")
     levels: list[DataFrame] = []
-    tips: dict[_Rows, list[_Nodes]] = {}
-    while True:
-        tips.setdefault(rows, []).append(frontier.where(f"size <= {task_rows}"))
-        if frontier.largest <= task_rows:
-            break
-        frontier = frontier.where(f"size > {task_rows}")
-        if _routes_are_heavy(tips[rows]):
-            rows, frontier = _move_rows(rows, frontier)
-        level, frontier = _split_level(rows, frontier)
+    tips_below = {rows: [frontier.where(f"size <= {tip_rows}")]}
+    while frontier.largest > tip_rows:
+        frontier = frontier.where(f"size > {tip_rows}")
+        if _routes_are_heavy(tips_below[rows]):
+            rows, frontier = rows.move_to(frontier)
+        level, frontier = _split_level(samples, rows, frontier)
         levels.append(level)
-    reached = {source: _Nodes.union(own) for source, own in tips.items()}
-    blocks = union_all(source.deliver(nodes) for source, nodes in reached.items()).select("node", "held", "payload")
-    all_tips = _Nodes.union(list(reached.values()))
-    return Crown(levels, all_tips.table, blocks, all_tips.count)
+        tips_below.setdefault(rows, []).append(frontier.where(f"size <= {tip_rows}"))
+    tips = [Frontier.union(own) for own in tips_below.values()]
+    blocks = union_all(source.deliver(own) for source, own in zip(tips_below, tips))
+    return Crown(levels, Frontier.union(tips), blocks.select("node", "held", "payload"))
 
 
-def _split_level(rows: _Rows, frontier: _Nodes) -> tuple[DataFrame, _Nodes]:
+def _split_level(samples: Samples, rows: RestingRows, frontier: Frontier) -> tuple[DataFrame, Frontier]:
     """Decide every node of the frontier; returns them, and their children as the next frontier."""
     counts, most_cells = _place_counts(rows.count_fitting_values(frontier), frontier)
-    candidates = split_candidates(counts, rows.samples.spec, most_cells, with_leaf_option=True)
+    candidates = split_candidates(counts, samples.spec, most_cells, with_leaf_option=True)
     rules = extend(frontier.table, min_samples_leaf=f"IF({_MAY_SPLIT}, min_samples_leaf, NULL)")
     best = best_splits(candidates, frontier.for_join(rules))
     level = best.join(frontier.for_join(frontier.table), ["node", "setting"])
+    if samples.has_held:
+        held = frontier.for_join(rows.count_held_rows(frontier))
+        level = level.join(held, "node", "left").fillna(0, ["held_no", "held_yes"])
+    else:
+        level = extend(level, held_no="0L", held_yes="0L")
     level, totals = materialize_measured(
-        _with_child_ids(_with_held_rows(level, rows, frontier), frontier.next_id),
+        _with_child_ids(level, frontier.next_id),
         count="2 * count(predictor)",
         largest="""coalesce(max(greatest(left_no + left_yes, right_no + right_yes) + held_no + held_yes)
                             FILTER (WHERE predictor IS NOT NULL), 0)""",
         next_id="max(left_node) + 2",
     )
-    return _decided_nodes(level), _Nodes(_children(level), most_cells=most_cells, **totals)
-
-
-def _with_held_rows(level: DataFrame, rows: _Rows, frontier: _Nodes) -> DataFrame:
-    if not rows.samples.has_held:
-        return extend(level, held_no="0L", held_yes="0L")
-    held = frontier.for_join(rows.count_held_rows(frontier))
-    return level.join(held, "node", "left").fillna(0, ["held_no", "held_yes"])
+    return _decided_nodes(level), Frontier(_children(level), most_cells=most_cells, **totals)
 
 
 def _with_child_ids(level: DataFrame, first_id: int) -> DataFrame:
@@ -171,7 +94,7 @@ def _with_child_ids(level: DataFrame, first_id: int) -> DataFrame:
     return extend(counted, left_node=f"{first_id} + 2 * (monotonically_increasing_id() - earlier_alike)")
 
 
-def _place_counts(counts: DataFrame, frontier: _Nodes) -> tuple[DataFrame, int]:
+def _place_counts(counts: DataFrame, frontier: Frontier) -> tuple[DataFrame, int]:
     """Bring each node's counts together if they fit a window, so that the search needs no further shuffle.
 
     A node never has more distinct values than its parent, so a bound once measured holds below.
@@ -215,19 +138,6 @@ def _decided_nodes(level: DataFrame) -> DataFrame:
     )
 
 
-def _routes_are_heavy(since_origin: Sequence[_Nodes]) -> bool:
+def _routes_are_heavy(since_origin: Sequence[Frontier]) -> bool:
     are_many = sum(nodes.count for nodes in since_origin) > ROUTED_NODES.get(since_origin[0].table.sparkSession)
     return len(since_origin) > (SHORT_ROUTE if are_many else LONG_ROUTE)
-
-
-def _move_rows(rows: _Rows, frontier: _Nodes) -> tuple[_Rows, _Nodes]:
-    """Make the frontier the new origins. Each node's rows are salted over as many tasks as they fill."""
-    sizes, totals = materialize_measured(frontier.table.select("node", "size").distinct(), n_rows="sum(size)")
-    tasks = task_count(sizes.sparkSession, totals["n_rows"], TASK_ROWS.default)
-    pieces = rows.deliver(frontier).join(frontier.for_join(sizes), "node")
-    salt = f"pmod(xxhash64(payload), ceil(4D * {tasks} * size / {totals['n_rows']}))"
-    gathered = pieces.repartition(tasks, "node", F.expr(salt)).sortWithinPartitions("node")
-    arrived = replace(frontier, table=extend(frontier.table, origin="node", route=_NO_ROUTE))
-    # Delivering once more, along empty routes, merges the many small pieces into full blocks.
-    merged = _Rows(gathered, "node", rows.samples).deliver(arrived)
-    return _Rows(checkpoint(merged), "node", rows.samples), arrived

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from coppice.functions import rates
 from coppice.functions.literals import array_of, literal
 from coppice.functions.nodes import IS_LEAF, PREDICTION
+from coppice.operators.cuts import ENDED_BY_ALPHA, ENDED_BY_LIMITS, KEPT_BY_ALPHA, KEPT_BY_LIMITS, cut_list
 from coppice.operators.growth import grow_trees
 from coppice.operators.metrics import CELLS, area_under_roc, confusion_cells, with_rates
-from coppice.operators.pruning import ENDED_BY_ALPHA, ENDED_BY_LIMITS, KEPT_BY_ALPHA, KEPT_BY_LIMITS, cut_list
 from coppice.operators.relational import extend
 from coppice.operators.samples import Samples
 from coppice.settings import TreeSettings

@@ -17,7 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from coppice.functions.literals import literal
 from coppice.kernels.subtree import LARGEST_NUMBER, NODE_SCHEMA, finish_subtrees
 from coppice.limits import TASK_ROWS, task_count
-from coppice.operators.crown import Crown, broadcast_if_few, grow_crown
+from coppice.operators.crown import Crown, grow_crown
+from coppice.operators.frontier import Frontier
 from coppice.operators.pruning import prune_across_tasks
 from coppice.operators.relational import extend, union_all
 from coppice.operators.samples import Samples
@@ -53,7 +54,7 @@ def grow_trees(samples: Samples, settings: Sequence[TreeSettings], alphas: Seque
     )
     fair_share = int(samples.total_size * len(settings) * TIP_SHARE)
     tip_rows = min(TASK_ROWS.get(roots.sparkSession), max(FEW_ROWS, fair_share))
-    crown = grow_crown(samples, roots, samples.count * len(settings), tip_rows)
+    crown = grow_crown(samples, Frontier.at_roots(samples, roots, samples.count * len(settings)), tip_rows)
     nodes = _finish_tips(crown, samples, len(settings), min(tip_rows, samples.largest))
     if crown.levels and alphas:
         nodes = prune_across_tasks(crown.levels, nodes, alphas)
@@ -68,14 +69,14 @@ def _finish_tips(crown: Crown, samples: Samples, n_settings: int, largest_tip: i
     The trees that share a tip are dealt over several lanes, each with a copy of the rows, only
     as far as is needed to keep one tip from outlasting the other tasks.
     """
-    spark, work = crown.tips.sparkSession, max(samples.total_size * n_settings, 1)
+    spark, work = crown.blocks.sparkSession, max(samples.total_size * n_settings, 1)
     tasks = min(math.ceil(work / LEAST_TASK_WORK), task_count(spark, work, USUAL_TASK_WORK))
     trees_per_lane = max(work // (2 * spark.sparkContext.defaultParallelism * max(largest_tip, 1)), 1)
     lanes = math.ceil(n_settings / trees_per_lane)
-    tips, blocks = extend(crown.tips, lane=f"setting % {lanes}"), extend(crown.blocks, lane="0")
+    tips, blocks = extend(crown.tips.table, lane=f"setting % {lanes}"), extend(crown.blocks, lane="0")
     if lanes > 1:
-        in_use = crown.tips.selectExpr("node", f"setting % {lanes} AS lane").distinct()
-        blocks = crown.blocks.join(broadcast_if_few(in_use, crown.most_tips), "node")
+        in_use = crown.tips.table.selectExpr("node", f"setting % {lanes} AS lane").distinct()
+        blocks = crown.blocks.join(crown.tips.for_join(in_use), "node")
     # Neighbouring ids get neighbouring tasks, so that a handful of large tips never collide.
     task = f"int(pmod(node % 16 * {lanes} + lane + hash(node div 16), {tasks}))"
 

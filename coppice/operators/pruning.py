@@ -1,9 +1,8 @@
-"""Cutting trees back by depth, by node size and by minimal cost-complexity pruning.
+"""Minimal cost-complexity pruning.
 
 The cost of a subtree is the weighted impurity of its leaves, as a share of the root's weight,
 plus ``alpha`` per leaf. The pruned tree is the smallest subtree of least cost. Every node gets
-the alpha from which it is no longer split, so the trees of any number of settings are plain
-filters on one node table.
+``prune_alpha``, from which it is no longer split, and ``parent_alpha``, from which it is gone.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from coppice.functions.nodes import IS_LEAF, WEIGHT, impurity_cost
 from coppice.kernels.forest import PRICE_MARGIN
 from coppice.kernels.stored_trees import BAND_COLUMNS, add_prune_alphas, prune_band
 from coppice.limits import TREE_NODES
+from coppice.operators.cuts import ENDED_BY_ALPHA, KEPT_BY_ALPHA, SIZES, cut_list
 from coppice.operators.relational import aggregate, extend, union_all
 from coppice.operators.structure import (
     PARENT_PATH,
@@ -29,41 +29,8 @@ from coppice.operators.structure import (
 from coppice.settings import TreeSettings
 from coppice.sources.scratch import materialize, materialize_measured
 
-# These read a node next to a cut. Nodes shrink and alphas fall along a path, so the parent
-# speaks for all ancestors. Alpha 0 prunes nothing, not even splits without any gain.
-KEPT_BY_LIMITS = "(depth <= coalesce(max_depth, depth) AND coalesce(parent_rows >= min_samples_split, true))"
-ENDED_BY_LIMITS = f"({IS_LEAF} OR depth <=> max_depth OR n_rows < min_samples_split)"
-KEPT_BY_ALPHA = f"(ccp_alpha = 0 OR parent_alpha > ccp_alpha * {literal(PRICE_MARGIN)})"
-ENDED_BY_ALPHA = f"({IS_LEAF} OR ccp_alpha > 0 AND prune_alpha <= ccp_alpha * {literal(PRICE_MARGIN)})"
-
-SIZES = ("max(depth) AS depth", "count(*) AS leaves", "2 * count(*) - 1 AS nodes")
-NEGLIGIBLE_ALPHA = 1e-12
-
-
-def cut_list(cuts: dict[int, TreeSettings]) -> str:
-    """Numbered settings as an array to ``inline`` next to nodes."""
-    records = [
-        {
-            "candidate_order": order,
-            "max_depth": cut.max_depth,
-            "min_samples_split": cut.min_samples_split,
-            "ccp_alpha": float(cut.ccp_alpha),
-        }
-        for order, cut in cuts.items()
-    ]
-    fields = "candidate_order: int, max_depth: int, min_samples_split: int, ccp_alpha: double"
-    return f"CAST({literal(records)} AS array<struct<{fields}>>)"
-
-
-def truncated_sizes(placed: DataFrame, tree: str, cuts: Sequence[TreeSettings]) -> DataFrame:
-    """Size and accuracy on the fitting rows of each stored tree under each depth and split limit."""
-    nodes = placed.selectExpr("*", f"inline({cut_list(dict(enumerate(cuts)))})")
-    return aggregate(
-        nodes.where(f"{KEPT_BY_LIMITS} AND {ENDED_BY_LIMITS}"),
-        [tree, "candidate_order", "max_depth", "min_samples_split"],
-        *SIZES,
-        f"sum(greatest(weight_no, weight_yes)) / sum({WEIGHT}) AS fit_accuracy",
-    )
+# Alphas below this are the float noise of splits without any gain.
+_REPORTED_ALPHA = "IF(prune_alpha < 1e-12, 0D, prune_alpha)"
 
 
 def with_prune_alphas(nodes: DataFrame, tree: str) -> DataFrame:
@@ -128,9 +95,8 @@ def _cap_by_ancestors(nodes: DataFrame, falls: DataFrame, tree: Sequence[str]) -
 
 def split_alphas(nodes: DataFrame, tree: str) -> DataFrame:
     """For each split of stored trees, the least alpha at which it disappears."""
-    return with_prune_alphas(nodes, tree).where(f"NOT {IS_LEAF}").selectExpr(
-        "node_id", tree, f"IF(prune_alpha < {literal(NEGLIGIBLE_ALPHA)}, 0D, prune_alpha) AS prune_alpha"
-    )
+    splits = with_prune_alphas(nodes, tree).where(f"NOT {IS_LEAF}")
+    return splits.selectExpr("node_id", tree, f"{_REPORTED_ALPHA} AS prune_alpha")
 
 
 def pruned_sizes(nodes: DataFrame, tree: str, alphas: Sequence[float]) -> DataFrame:
@@ -151,17 +117,18 @@ def sample_alpha_paths(nodes: DataFrame, tree: str, most: int = 40) -> DataFrame
     if most < 2:
         raise ValueError("An alpha sample needs at least two candidates")
     # Leaves stand in for the zero that opens every path.
-    alpha = f"IF(prune_alpha < {literal(NEGLIGIBLE_ALPHA)}, 0D, prune_alpha) AS ccp_alpha"
-    path = with_prune_alphas(nodes, tree).selectExpr(tree, alpha).distinct()
+    path = with_prune_alphas(nodes, tree).selectExpr(tree, f"{_REPORTED_ALPHA} AS ccp_alpha").distinct()
     ascending = f"OVER (PARTITION BY {tree} ORDER BY ccp_alpha)"
-    steps = extend(path, step=f"ccp_alpha - lag(ccp_alpha) {ascending}").where(
-        "step IS NULL OR step > 1e-9 * ccp_alpha"
-    )
+    stepped = extend(path, step=f"ccp_alpha - lag(ccp_alpha) {ascending}")
+    # Positive alphas take the places from 0 on; ``last`` is that of the largest one that may be picked.
     placed = extend(
-        steps, place=f"row_number() {ascending} - 2L", last=f"greatest(count(*) OVER (PARTITION BY {tree}) - 3, 0)"
+        stepped.where("step IS NULL OR step > 1e-9 * ccp_alpha"),
+        place=f"count_if(ccp_alpha > 0) {ascending} - 1",
+        last=f"greatest(count_if(ccp_alpha > 0) OVER (PARTITION BY {tree}) - 2, 0)",
     )
-    is_spread = f"exists(sequence(0, {most - 2}), pick -> rint(pick * last / {max(most - 2, 1)}) = place)"
-    kept = placed.where(f"place < 0 OR place <= last AND (last <= {most - 2} OR {is_spread})")
+    gaps = most - 2
+    is_picked = f"last <= {gaps} OR exists(sequence(0, {gaps}), pick -> rint(pick * last / {max(gaps, 1)}) = place)"
+    kept = placed.where(f"ccp_alpha = 0 OR place <= last AND ({is_picked})")
     return kept.selectExpr(tree, f"row_number() {ascending} - 1 AS candidate_order", "ccp_alpha")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coppice.operators import drawing, explain, pruning
+from coppice.operators import cuts, drawing, explain, pruning
 from coppice.operators.structure import place_nodes
 from coppice.settings import ALPHAS, SEARCH_SPACE, grid_candidates
 from coppice.sources.tables import read_table
@@ -23,8 +23,8 @@ def _placed(spark: SparkSession, data_dir: str, with_rules: bool = False) -> Dat
 
 def truncated_tree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each tree becomes under every depth and split limit of the search grid."""
-    cuts = grid_candidates({**SEARCH_SPACE, "min_samples_leaf": (1,)})
-    return pruning.truncated_sizes(_placed(spark, data_dir), TREE, cuts)
+    settings = grid_candidates({**SEARCH_SPACE, "min_samples_leaf": (1,)})
+    return cuts.truncated_sizes(_placed(spark, data_dir), TREE, settings)
 
 
 def prune_alphas(spark: SparkSession, data_dir: str) -> DataFrame:

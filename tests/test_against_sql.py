@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from coppice.queries.catalog import JOBS
@@ -17,10 +19,19 @@ def check(spark, data_dir: str, name: str) -> None:
     assert_same_rows(records(actual), expected.to_pylist())
 
 
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The selected comparisons on one set of tables, running a few at a time in sessions of their own."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(check, spark.newSession(), data_dir, name) for name in WITH_SQL if name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, tables, name):
-    check(spark, request.getfixturevalue(tables), name)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
