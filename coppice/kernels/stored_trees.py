@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -73,28 +75,29 @@ def add_prune_alphas(batches: Batches, tree: str) -> Batches:
         yield from _with_columns(nodes, depth=depth, prune_alpha=np.minimum(own, above), parent_alpha=above)
 
 
-def prune_band(piece: pa.Table, tree: str) -> pa.Table:
-    """Alphas within a few levels of a large tree, given the groups of ``splits`` left over further down.
+def prune_band(pieces: pa.Table, tree: str) -> pa.Table:
+    """Alphas within pieces of one large tree, given the groups of ``splits`` left over further down.
 
-    Returns the piece's nodes with their alphas, followed by the groups that it leaves over itself.
+    A piece is a few levels below its ``anchor``. Returns the nodes with their alphas, followed by
+    the groups that each piece leaves over itself.
     """
-    nodes, groups = (piece.filter(test(piece["splits"])) for test in (pc.is_null, pc.is_valid))
+    nodes, groups = (pieces.filter(test(pieces["splits"])) for test in (pc.is_null, pc.is_valid))
     paths = nodes["node_path"].to_pylist() + groups["node_path"].unique().to_pylist()
     places = {path: place for place, path in enumerate(paths)}
     forest = Forest(*(np.array([places.get(path + step, -1) for path in paths]) for step in "LR"))
     heaps = defaultdict(list)
     for path, gain, splits in zip(*(groups[name].to_pylist() for name in ("node_path", "gain", "splits"))):
-        heaps[places[path]] += [(-gain / splits, gain, splits)] if splits else []
-    heaps = {place: sorted(heap) for place, heap in heaps.items()}
+        if splits:
+            heapq.heappush(heaps[places[path]], (-gain / splits, gain, splits))
     own = forest.collapse_alphas(np.pad(nodes["gain"].to_numpy(), (0, len(paths) - len(nodes))), heaps)
     above = forest.least_above(own)
-    shared = {name: piece[name][0].as_py() for name in (tree, "anchor")}
-    # The empty group tells the band above that this child exists, even if it is a leaf.
-    left_over = [(0, 0.0, 0), *heaps.get(places[shared["anchor"]], [])]
-    rows = [(path, min(alpha, cap), cap, None, None) for path, alpha, cap in zip(paths[:len(nodes)], own, above)]
-    rows += [(shared["anchor"], None, None, gain, splits) for _, gain, splits in left_over]
-    names = ("node_path", "prune_alpha", "parent_alpha", "gain", "splits")
-    return pa.table({**{name: pa.repeat(piece[name][0], len(rows)) for name in shared}, **dict(zip(names, zip(*rows)))})
+    rows = list(zip(nodes["anchor"].to_pylist(), paths, np.minimum(own, above), above, repeat(None), repeat(None)))
+    for root in forest.roots.tolist():
+        # The empty group tells the band above that this child exists, even if it is a leaf.
+        left_over = [(0.0, 0.0, 0), *heaps[root]]
+        rows += [(paths[root], paths[root], None, None, gain, splits) for _, gain, splits in left_over]
+    names = ("anchor", "node_path", "prune_alpha", "parent_alpha", "gain", "splits")
+    return pa.table({tree: pa.repeat(pieces[tree][0], len(rows)), **dict(zip(names, zip(*rows)))})
 
 
 def find_leaves(batches: Iterator[pa.StructArray], tests: pa.Table) -> Iterator[pa.Array]:

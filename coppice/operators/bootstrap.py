@@ -120,7 +120,7 @@ def resample_rows(rows: DataFrame, resamples: int, seed: int = SEED) -> DataFram
         with_target(rows.select("row_id", LABEL)), no="count_if(target = 0)", yes="count_if(target = 1)"
     )
     if not min(classes.values()):
-        labelled = labelled.limit(0)
+        labelled = labelled.where("false")
     block_rows = max(DRAWS_PER_BLOCK // resamples, 1)
     blocks = running_totals(labelled, ["target"], ["row_id"], {"rank": "1"}, max(classes.values())).selectExpr(
         "row_id", "target", f"rank_before div {block_rows} AS block_no", "rank_total AS class_rows"

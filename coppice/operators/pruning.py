@@ -57,16 +57,18 @@ def _alphas_in_bands(nodes: DataFrame, tree: str) -> DataFrame:
 
     A piece passes on only the groups of splits that fall before its own top does.
     """
-    levels = max(TREE_NODES.get(nodes.sparkSession).bit_length() - 1, 1)
-    placed, measured = materialize_measured(place_nodes(nodes, tree), deepest="max(depth)")
+    limit = TREE_NODES.get(nodes.sparkSession)
+    levels = max(limit.bit_length() - 1, 1)
+    placed, measured = materialize_measured(place_nodes(nodes, tree), deepest="max(depth)", n_nodes="count(*)")
+    bundle = f"pmod(hash(anchor), {4 * measured['n_nodes'] // limit + 1})"
     gains = materialize(extend(with_gains(placed, tree, band=f"depth div {levels}"), splits="bigint(NULL)"))
     bands: list[DataFrame] = []
     for band in reversed(range(measured["deepest"] // levels + 1)):
         parts = [gains.where(f"band = {band}"), *(below.where("splits IS NOT NULL") for below in bands[-1:])]
         anchor = f"left(node_path, length('root') + {band * levels}) AS anchor"
         pieces = union_all(part.selectExpr(tree, anchor, "node_path", "gain", "splits") for part in parts)
-        bands.append(materialize(pieces.groupBy(tree, "anchor").applyInArrow(
-            lambda piece: prune_band(piece, tree), f"{tree} {dict(nodes.dtypes)[tree]}, {BAND_COLUMNS}"
+        bands.append(materialize(extend(pieces, bundle=bundle).groupBy(tree, "bundle").applyInArrow(
+            lambda own: prune_band(own, tree), f"{tree} {dict(nodes.dtypes)[tree]}, {BAND_COLUMNS}"
         )))
     local = union_all(bands).where("splits IS NULL")
     capped = _cap_by_ancestors(local, local.selectExpr(tree, "node_path", "prune_alpha AS fall_alpha"), [tree])

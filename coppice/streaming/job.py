@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -66,7 +68,7 @@ class StreamJob(ABC):
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         # A stream copies the session's settings when it starts, so they can be put back right after.
-        with session_settings(self.spark, {**STATE_SETTINGS, **partitions}):
+        with _STARTING, session_settings(self.spark, {**STATE_SETTINGS, **partitions}):
             return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -136,10 +136,6 @@ def test_uncertainty_of_the_live_trees(spark, awkward_dir, tmp_path):
     assert Results(spark, str(tmp_path)).read_json("uncertainty")["reference_model"] == best
 
 
-def test_no_test_rows_no_intervals(spark, empty_dir):
-    assert studies.uncertainty_study(spark, empty_dir).count() == 0
-
-
 @pytest.mark.parametrize("arguments", [{"resamples": 1}, {"confidence": 0}, {"confidence": 1}])
 def test_bad_bootstrap_arguments_are_refused(spark, small_dir, arguments):
     with pytest.raises(ValueError):

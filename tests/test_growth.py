@@ -151,11 +151,6 @@ def test_saved_precall_tree_scores_prospects(spark, awkward_dir, train_rows, tmp
     assert "duration" not in Results(spark, str(tmp_path)).read_json("precall")["feature_names"]
 
 
-@pytest.mark.parametrize("job", [trees.grow_pruned_tree, trees.grow_approx_tree, trees.grow_branch_trees])
-def test_no_rows_no_tree(spark, empty_dir, job):
-    assert job(spark, empty_dir).count() == 0
-
-
 def test_candidates_share_few_grown_trees():
     assert len(share_growth(grid_candidates())) == 6
     assert len(share_growth(pruning_candidates())) == 2

@@ -216,8 +216,9 @@ def test_full_study_from_lines_to_report(spark, awkward_dir, tmp_path):
     accepted = pd.DataFrame(
         [row for row in sql_records(awkward_dir, "ingest_contact_files") if row["status"] == "accepted"]
     )
-    accepted["row_id"] = accepted["file_id"].astype(str) + ":" + accepted["line_no"].astype(str)
-    rows = accepted.merge(results.read_table("membership").drop("y").toPandas(), on="row_id")
+    ids = results.read_table("accepted").select("file_id", "line_no", "row_id")
+    sides = ids.join(results.read_table("membership").drop("y"), "row_id").toPandas()
+    rows = accepted.merge(sides, on=["file_id", "line_no"])
     assert len(rows) == len(accepted)
     assert_same_rows(found, [
         {"model_name": name, "test_rows": -(-len(rows) // 5), **nine_figures(rows, stored_settings(tmp_path, name))}
