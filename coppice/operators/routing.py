@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 
 from coppice.errors import LeakageError
 from coppice.functions.literals import array_of, is_in, literal
-from coppice.functions.nodes import PREDICTION, SCORE
+from coppice.functions.nodes import IS_LEAF, PREDICTION, SCORE
 from coppice.functions.validity import coded_predictors, has_all_numbers, level_code
 from coppice.kernels.stored_trees import find_leaves, reachable
 from coppice.limits import BROADCAST_NODES
 from coppice.operators.relational import union_all
-from coppice.operators.structure import tree_roots, without_broken_splits
-from coppice.sources.scratch import materialize, materialize_measured
+from coppice.operators.structure import place_nodes, without_broken_splits
+from coppice.sources.scratch import materialize
 from coppice.spec import AFTER_CALL, CALLS, PRECALL, DataSpec
 
 # Every row is scored by every tree, so far more trees than this can only be a mistake.
 MOST_TREES = 10_000
+LEVELS_PER_PASS = 5
 
 
 class Scorer:
@@ -38,7 +39,7 @@ class Scorer:
         spark, tests = nodes.sparkSession, _as_range_tests(without_broken_splits(nodes), spec)
         limit = BROADCAST_NODES.get(spark)
         head = tests.limit(limit + 1).toArrow()
-        self._router = _BroadcastRouter(spark, head) if head.num_rows <= limit else _JoinRouter(tests)
+        self._router = _BroadcastRouter(spark, head) if head.num_rows <= limit else _JoinRouter(nodes, spec)
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and tree: the ``keep`` columns, ``model_name``, ``leaf_id``, ``score``, ``y_pred``."""
@@ -65,14 +66,14 @@ def require_unused(nodes: DataFrame, columns: Sequence[str]) -> None:
         raise LeakageError(f"The model must not test {used.feature}")
 
 
-def _as_range_tests(nodes: DataFrame, spec: DataSpec) -> DataFrame:
+def _as_range_tests(nodes: DataFrame, spec: DataSpec, *keep: str) -> DataFrame:
     """Restate each test as: go right if the predictor's number or level code is ``above`` and ``at_most``."""
     code = " ".join(f"WHEN feature = '{own.name}' THEN {level_code(own, 'category')}" for own in spec.categories)
     at_most = f"CASE {code} WHEN true THEN double('inf') END"
     place = f"array_position({literal(spec.model_columns)}, feature) - 1"
     unknown = "raise_error(concat('A tree tests ', feature, ', which the rows to score do not have'))"
     return nodes.selectExpr(
-        "model_name", "node_id", "left_id", "right_id", "feature", "n_rows",
+        "model_name", "node_id", "left_id", "right_id", "feature", "n_rows", *keep,
         f"IF({place} < 0, {unknown}, {place}) AS predictor",
         f"IF(category IS NULL, threshold, {at_most} - 1) AS above",
         f"{at_most} AS at_most",
@@ -110,25 +111,26 @@ class _JoinRouter:
     table, these are few enough to be broadcast; further down the rows are spread over many keys.
     """
 
-    def __init__(self, tests: DataFrame) -> None:
-        self._tests = materialize(tests)
-        self._roots = materialize(tree_roots(self._tests, "model_name"))
-        self._root_ids = [row.node_id for row in self._roots.select("node_id").take(MOST_TREES + 1)]
-        if len(self._root_ids) > MOST_TREES:
+    def __init__(self, nodes: DataFrame, spec: DataSpec) -> None:
+        self._tests = materialize(_as_range_tests(place_nodes(nodes, "model_name"), spec, "depth"))
+        self._widths = [width for _, width in sorted(self._tests.groupBy("depth").count().collect())]
+        if self._widths[0] > MOST_TREES:
             raise ValueError(f"Score with at most {MOST_TREES} trees at a time")
+        self._roots = [row.node_id for row in self._tests.where("depth = 0").select("node_id").collect()]
 
     def route(self, coded: DataFrame, inputs: list[str]) -> DataFrame:
-        moving, level = coded.selectExpr("*", f"explode({literal(self._root_ids)}) AS node_id"), self._roots
+        limit = BROADCAST_NODES.get(coded.sparkSession)
         value = f"get({array_of(inputs)}, int(predictor))"
         child = f"IF({value} > above AND {value} <= at_most, right_id, left_id)"
-        arrived = []
-        while True:
-            stepped = moving.join(level, "node_id").selectExpr(
-                *coded.columns, "model_name", "node_id AS leaf_id", "score", "y_pred", f"{child} AS node_id"
+        moving, arrived = coded.selectExpr("*", f"explode({literal(self._roots)}) AS node_id"), []
+        for depth, width in enumerate(self._widths[:-1]):
+            level = self._tests.where(f"depth = {depth} AND NOT {IS_LEAF}")
+            moving = moving.join(F.broadcast(level) if width <= limit else level, "node_id", "left").selectExpr(
+                *coded.columns, f"coalesce({child}, node_id) AS node_id", "left_id IS NULL AS has_stayed"
             )
-            stepped, measured = materialize_measured(stepped, moving="count(node_id)")
-            arrived.append(stepped.where("node_id IS NULL"))
-            if not measured["moving"]:
-                return union_all(arrived)
-            moving = stepped.where("node_id IS NOT NULL").select(*coded.columns, "node_id")
-            level = materialize(self._tests.join(moving.select("node_id").distinct(), "node_id", "left_semi"))
+            if (depth + 1) % LEVELS_PER_PASS == 0:
+                stored = materialize(moving)
+                arrived.append(stored.where("has_stayed"))
+                moving = stored.where("NOT has_stayed")
+        at_leaves = union_all([*arrived, moving]).join(self._tests.where(IS_LEAF), "node_id")
+        return at_leaves.withColumnRenamed("node_id", "leaf_id")

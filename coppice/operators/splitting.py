@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from coppice.errors import DataError, LeakageError
 from coppice.functions.literals import is_in, literal, lookup
@@ -65,33 +65,39 @@ def stratify(rows: DataFrame, test_size: float = TEST_SIZE, folds: int = FOLDS,
 def _find_cuts(drawn: DataFrame, test_size: float, folds: int) -> dict[str, list[str]]:
     """Per class and part, the condition that a row comes before the end of that part."""
     drawn = extend(drawn, bucket=f"int(shiftright(draw, {64 - BUCKET_BITS})) + {2**(BUCKET_BITS - 1)}")
-    histogram = {label: [0] * 2**BUCKET_BITS for label in TARGET_MAPPING}
-    counted = aggregate(drawn, [f"IF({is_in(LABEL, TARGET_MAPPING)}, {LABEL}, NULL)", "bucket"], "count(*)").collect()
+    histogram = _histogram(drawn)
+    sizes = part_sizes({label: sum(counts) for label, counts in histogram.items()}, test_size, folds)
+    ends = {label: list(accumulate(own)) for label, own in sizes.items()}
+    first_ranks = {}
+    for label, counts in histogram.items():
+        starts = [0, *accumulate(counts)]
+        cut_buckets = {bisect_right(starts, end) - 1 for end in ends[label]}
+        first_ranks[label] = lookup("bucket", {bucket: starts[bucket] for bucket in cut_buckets})
+    near = extend(drawn, first_rank=f"IF({LABEL} = 'yes', {first_ranks['yes']}, {first_ranks['no']})").dropna()
+    fullest = max(map(max, histogram.values()))
+    ranked = running_totals(near, [LABEL, "bucket"], ["draw", "row_id"], {"rank": "1"}, at_most=fullest)
+    at_cuts = extend(ranked, rank="first_rank + rank_before").where(is_in("rank", ends["no"] + ends["yes"]))
+    before = {(row[LABEL], row.rank): _comes_before(row) for row in at_cuts.collect()}
+    return {label: [before.get((label, end), "true") for end in own] for label, own in ends.items()}
+
+
+def _histogram(drawn: DataFrame) -> dict[str, list[int]]:
+    """Rows per class and bucket."""
+    known_label = f"IF({is_in(LABEL, TARGET_MAPPING)}, {LABEL}, NULL)"
+    counted = aggregate(drawn, [known_label, "bucket"], "count(*)").collect()
     if {label for label, _, _ in counted} != set(TARGET_MAPPING):
         raise DataError("A stratified split needs both labels, no and yes, and no others")
+    histogram = {label: [0] * 2**BUCKET_BITS for label in TARGET_MAPPING}
     for label, bucket, n_rows in counted:
         histogram[label][bucket] = n_rows
+    return histogram
 
-    starts = {label: [0, *accumulate(counts)] for label, counts in histogram.items()}
-    sizes = part_sizes({label: starts[label][-1] for label in starts}, test_size, folds)
-    ends = {label: list(accumulate(sizes[label])) for label in sizes}
-    offsets = {}
-    for label in TARGET_MAPPING:
-        buckets = {bisect_right(starts[label], end) - 1 for end in ends[label]}
-        offsets[label] = lookup("bucket", {bucket: starts[label][bucket] for bucket in buckets})
-    near = extend(drawn, first_rank=f"IF({LABEL} = 'yes', {offsets['yes']}, {offsets['no']})")
-    ranked = running_totals(
-        near.where("first_rank IS NOT NULL"), [LABEL, "bucket"], ["draw", "row_id"], {"rank": "1"},
-        at_most=max(n_rows for _, _, n_rows in counted),
-    )
-    at_cuts = ranked.selectExpr(LABEL, "first_rank + rank_before AS rank", "draw", "row_id", "preceding").where(
-        is_in("rank", ends["no"] + ends["yes"])
-    )
-    before = {
-        (label, rank): f"(draw < {draw} OR {draw == preceding} AND draw = {draw} AND row_id < {literal(row_id)})"
-        for label, rank, draw, row_id, preceding in at_cuts.collect()
-    }
-    return {label: [before.get((label, end), "true") for end in ends[label]] for label in ends}
+
+def _comes_before(cut: Row) -> str:
+    """Ids need comparing only if the row before the cut has the very same hash."""
+    if cut.preceding != cut.draw:
+        return f"draw < {cut.draw}"
+    return f"(draw < {cut.draw} OR draw = {cut.draw} AND row_id < {literal(cut.row_id)})"
 
 
 def _is_usable_train_entry(folds: int) -> str:

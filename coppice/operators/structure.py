@@ -19,7 +19,7 @@ from coppice.operators.relational import aggregate, extend, first_by
 from coppice.sources.scratch import materialize, materialize_measured
 
 PARENT_PATH = "left(node_path, length(node_path) - 1)"
-_AND = " AND "
+RULE_JOINER = " AND "
 _SIDES = ("left", "right")
 
 
@@ -31,7 +31,7 @@ def without_broken_splits(nodes: DataFrame) -> DataFrame:
     return extend(nodes, **{name: f"IF({is_whole}, {name}, NULL)" for name in parts})
 
 
-def tree_roots(nodes: DataFrame, tree: str) -> DataFrame:
+def _tree_roots(nodes: DataFrame, tree: str) -> DataFrame:
     """Each tree's root: the node that is nobody's child or, of several such, the one with most rows."""
     children = nodes.where(f"NOT {IS_LEAF}").selectExpr("explode(array(left_id, right_id)) AS node_id")
     return first_by(nodes.join(children, "node_id", "left_anti"), [tree], ["-n_rows", "node_id"])
@@ -57,9 +57,10 @@ def map_trees(nodes: DataFrame, tree: str, kernel: Callable, added: str, consume
 
 def place_nodes(nodes: DataFrame, tree: str, with_rules: bool = False) -> DataFrame:
     """Add ``node_path`` (``root`` plus L or R per step), ``depth``, ``parent_rows`` and, if asked, ``rule_text``."""
+    nodes = nodes.drop("node_path", "depth", "parent_rows", "rule_text")
     steps = {"steps_left": "'L'", "steps_right": "'R'"}
     if with_rules:
-        steps |= {f"conditions_{side}": f"concat('{_AND}', {condition(side)})" for side in _SIDES}
+        steps |= {f"conditions_{side}": f"concat('{RULE_JOINER}', {condition(side)})" for side in _SIDES}
     names = ["steps", "conditions"] if with_rules else ["steps"]
     added = ", ".join(["parent_rows bigint", *(f"{name} string" for name in names)])
     walked = by_tree_size(
@@ -68,7 +69,7 @@ def place_nodes(nodes: DataFrame, tree: str, with_rules: bool = False) -> DataFr
         lambda trees: map_trees(trees, tree, lambda batches: join_steps(batches, tree, names), added, list(steps)),
         lambda trees: _walk_by_joins(trees, tree, names).drop(*steps),
     )
-    rule = [f"substr(conditions, {len(_AND) + 1}) AS rule_text"] if with_rules else []
+    rule = [f"substr(conditions, {len(RULE_JOINER) + 1}) AS rule_text"] if with_rules else []
     return walked.selectExpr(
         *nodes.columns, "concat('root', steps) AS node_path", "length(steps) AS depth", "parent_rows", *rule
     )
@@ -92,7 +93,7 @@ def _walk_by_joins(nodes: DataFrame, tree: str, names: list[str]) -> DataFrame:
         )
         links, measured = materialize_measured(doubled, moved="bool_or(moved)")
     linked = nodes.join(links.withColumnRenamed("child", "node_id"), "node_id", "left").fillna("", names)
-    roots = materialize(tree_roots(nodes, tree).selectExpr("node_id AS ancestor"))
+    roots = materialize(_tree_roots(nodes, tree).selectExpr("node_id AS ancestor"))
     reached = extend(linked, ancestor="coalesce(ancestor, node_id)").join(roots, "ancestor", "left_semi")
     return reached.select(*nodes.columns, "parent_rows", *names)
 

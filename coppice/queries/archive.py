@@ -69,7 +69,7 @@ def leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def representative_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two well-supported, reasonably short rules per tree and predicted class."""
-    return explain.pick_rules(leaf_rules(spark, data_dir), TREE)
+    return explain.pick_rules(leaf_rules(spark, data_dir), TREE).select(TREE, *explain.RULE_COLUMNS)
 
 
 def tree_graphviz(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the representative rules of the live trees hold up on held-out rows."""
     trees = live_trees(spark, data_dir)
     rules = explain.pick_rules(explain.rules_of_leaves(place_nodes(trees, TREE, with_rules=True), TREE), TREE)
-    return explain.audit_rules(rules.drop("depth"), scoring.count_per_leaf(held_out_contacts(spark, data_dir), trees))
+    held_out = scoring.count_per_leaf(held_out_contacts(spark, data_dir), trees)
+    return explain.audit_rules(rules.select(TREE, *explain.RULE_COLUMNS).drop("depth"), held_out)
 
 
 def precall_target_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,9 @@ class StreamJob(ABC):
 
         ``state_partitions`` defaults to the session's shuffle partitions and is fixed by the first start.
         """
+        progress = self.folder / "checkpoint"
+        if self.output.has_batch(0) and not progress.exists():
+            raise FileNotFoundError(f"{progress} is gone, so new batches would be taken for ones already written")
         reader = self.spark.readStream.schema(SCHEMAS[self.input_table]).option("recursiveFileLookup", "true")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -69,7 +72,7 @@ class StreamJob(ABC):
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         # A stream copies the session's settings when it starts, so they can be put back right after.
         with _STARTING, session_settings(self.spark, {**STATE_SETTINGS, **partitions}):
-            return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
+            return writer.option("checkpointLocation", str(progress)).start()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.output.has_batch(batch_id):

@@ -6,9 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from coppice.operators.explain import pick_rules, rules_of_leaves, with_rule_text
+from coppice.operators.structure import place_nodes
 from coppice.queries.catalog import JOBS
 from coppice.queries.sql import has_sql, load_sql
-from tests.helpers import assert_same_rows, limits, records, run_sql
+from coppice.sources.tables import read_table
+from tests.helpers import assert_same_rows, limits, records, run_sql, sql_records
 
 WITH_SQL = [name for name in JOBS if has_sql(name)]
 
@@ -51,3 +54,9 @@ def test_trees_too_large_for_one_task(spark, awkward_dir, name):
 def test_trees_too_large_to_broadcast(spark, awkward_dir):
     with limits(spark, broadcast_nodes=100):
         check(spark, awkward_dir, "score_contacts")
+
+
+def test_rules_spelt_out_after_choosing_read_the_same(spark, awkward_dir):
+    placed = place_nodes(read_table(spark, awkward_dir, "tree_nodes"), "tree_id")
+    rules = with_rule_text(pick_rules(rules_of_leaves(placed, "tree_id"), "tree_id"), placed, "tree_id")
+    assert_same_rows(records(rules), sql_records(awkward_dir, "representative_rules"))

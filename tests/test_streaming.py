@@ -57,6 +57,13 @@ def test_a_crash_in_the_second_batch_neither_loses_nor_doubles_rows(spark, awkwa
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_outputs_without_their_checkpoint_are_not_resumed(spark, small_dir, tmp_path):
+    job = MetricStore(Location(spark, tmp_path))
+    job.write_batch(read_table(spark, small_dir, job.input_table), 0)
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        job.start(small_dir)
+
+
 def test_prospects_are_never_scored_by_a_tree_that_needs_the_call(spark, small_dir, tmp_path):
     with pytest.raises(LeakageError, match="duration"):
         ProspectScoring(Location(spark, tmp_path), live_trees(spark, small_dir).where("model_name = 'tuned'"))
