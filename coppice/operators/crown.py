@@ -69,7 +69,7 @@ def _split_level(samples: Samples, rows: RestingRows, frontier: Frontier) -> tup
     rules = extend(frontier.table, min_samples_leaf=f"IF({_MAY_SPLIT}, min_samples_leaf, NULL)")
     best = best_splits(candidates, frontier.for_join(rules))
     level = best.join(frontier.for_join(frontier.table), ["node", "setting"])
-    if samples.has_held:
+    if samples.most_held:
         held = frontier.for_join(rows.count_held_rows(frontier))
         level = level.join(held, "node", "left").fillna(0, ["held_no", "held_yes"])
     else:

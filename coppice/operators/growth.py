@@ -26,7 +26,7 @@ from coppice.operators.split_search import with_rules, with_split_names
 from coppice.settings import TreeSettings
 from coppice.spec import DataSpec
 
-# No tip holds more than this share of a job's rows, unless they are too few to be worth a level.
+# No tip holds more than this share of a job's fitting rows, unless they are too few to be worth a level.
 TIP_SHARE = 0.5
 FEW_ROWS = 100_000
 # The work of finishing tips, in rows counted once per tree.
@@ -52,8 +52,7 @@ def grow_trees(samples: Samples, settings: Sequence[TreeSettings], alphas: Seque
         depth="0",
         parent_rows=str(LARGEST_NUMBER),
     )
-    fair_share = int(samples.total_size * len(settings) * TIP_SHARE)
-    tip_rows = min(TASK_ROWS.get(roots.sparkSession), max(FEW_ROWS, fair_share))
+    tip_rows = _tip_rows(samples, len(settings))
     crown = grow_crown(samples, Frontier.at_roots(samples, roots, samples.count * len(settings)), tip_rows)
     nodes = _finish_tips(crown, samples, len(settings), min(tip_rows, samples.largest))
     if crown.levels and alphas:
@@ -63,6 +62,13 @@ def grow_trees(samples: Samples, settings: Sequence[TreeSettings], alphas: Seque
     return _describe(nodes, samples.spec)
 
 
+def _tip_rows(samples: Samples, n_settings: int) -> int:
+    """The most rows that a tip may have. Held-out rows take memory but next to no time."""
+    fitting_rows = (samples.total_size - samples.count * samples.most_held) * n_settings
+    fair_share = max(FEW_ROWS, int(fitting_rows * TIP_SHARE))
+    return min(TASK_ROWS.get(samples.blocks.sparkSession), fair_share + samples.most_held)
+
+
 def _finish_tips(crown: Crown, samples: Samples, n_settings: int, largest_tip: int) -> DataFrame:
     """Shuffle each tip's rows to a task that grows its subtrees.
 

@@ -29,9 +29,10 @@ FULL_TRAIN = TEST_PART
 class Samples:
     """Blocks of rows, each marked with its ``sample`` and whether it is ``held`` out of it.
 
-    ``roots`` has one row per sample with fitting rows: a ``node`` id below ``next_id``, its fitting
-    ``no_rows`` and ``yes_rows``, and its ``size`` including the held-out rows. ``most_values`` is
-    set where no number can have more distinct values than that.
+    ``roots`` has one row for each of the ``count`` samples with fitting rows: a ``node`` id below
+    ``next_id``, its fitting ``no_rows`` and ``yes_rows``, and its ``size`` including held-out rows.
+    ``largest`` and ``total_size`` summarise those sizes, and no sample holds out more than ``most_held``
+    rows. ``most_values`` is set where no number can have more distinct values than that.
     """
 
     spec: DataSpec
@@ -41,7 +42,7 @@ class Samples:
     next_id: int
     largest: int
     total_size: int
-    has_held: bool = False
+    most_held: int = 0
     most_values: int | None = None
 
     @classmethod
@@ -109,7 +110,7 @@ class SplitRows:
             next_id=len(roots),
             largest=size,
             total_size=size * len(roots),
-            has_held=any(part.part in samples for part in parts),
+            most_held=max((size - root["no_rows"] - root["yes_rows"] for root in roots), default=0),
         )
 
 
