@@ -10,7 +10,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coppice.kernels.blocks import encode
+from coppice.kernels.blocks import decode, encode, pack_rows
 from coppice.kernels.forest import Forest
 from coppice.kernels.stored_trees import whole_trees
 from coppice.kernels.subtree import finish_subtrees
@@ -39,6 +39,9 @@ tree_settings = st.builds(
     class_weight=st.sampled_from([None, 1.5, 4.0]),
     dropped=st.sampled_from([(), ("balance",), ("balance", "pdays", "marital")]),
 )
+edge_values = st.sampled_from(
+    [0, -2**63, 2**63 - 1, *(sign * 2**bits - less for bits in (7, 15, 31) for sign in (1, -1) for less in (0, 1))]
+)
 shapes = st.recursive(
     st.tuples(st.integers(0, 9), st.integers(0, 9)).filter(any), lambda side: st.lists(side, min_size=2, max_size=2)
 )
@@ -88,3 +91,13 @@ def test_regrouped_batches_never_cut_a_tree(ids, batch_rows):
     groups = [group["tree"].to_pylist() for group in whole_trees(iter(table.to_batches(batch_rows)), "tree")]
     assert sum(groups, []) == sorted(ids)
     assert sum(len(set(group)) for group in groups) == len(set(ids))
+
+
+@many_examples
+@given(st.lists(st.tuples(st.integers(-2, 2), edge_values, st.integers(0, 1)), min_size=2, max_size=12))
+def test_blocks_of_different_widths_keep_their_values(rows):
+    halves = [pa.record_batch(list(map(list, zip(*half))), names=["part", "x", "y"]) for half in (rows[:1], rows[1:])]
+    blocks = pa.Table.from_batches([batch for half in halves for batch in pack_rows(iter([half]))])
+    for part in {row[0] for row in rows}:
+        columns = decode(blocks["payload"].filter(blocks["part"].to_numpy() == part))
+        assert list(zip(*(column.tolist() for column in columns))) == [row[1:] for row in rows if row[0] == part]
