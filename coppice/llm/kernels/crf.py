@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from coppice.llm.kernels.words import Characters, Words, is_letter
 UNDETERMINED = "und"
 N_FEATURES = 1 << 18
 NGRAMS, AFFIXES = (1, 2, 3), (2, 3, 4)
+LANE_WORDS = 64
 
 # Training chains are spliced from this many runs of words; a run ends after a word with this probability.
 RUNS_PER_CHAIN, RUN_END = 3, 0.06
@@ -26,29 +26,43 @@ def split_words(texts: Sequence[str]) -> Words:
     return Words(characters, characters.map(is_letter, bool))
 
 
-def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's label probabilities, and the expected number of each transition, for chains laid end to end.
+def forward_backward(scores: np.ndarray, chain: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's label probabilities, and the expected number of each transition.
 
-    The words are rearranged by their place in their chain, so one step advances all chains at once.
+    ``scores`` and the probabilities have a row per label and a column per word. ``chain`` says which
+    of the chains, laid end to end, a word belongs to.
     """
-    place_in_chain = ranges(np.zeros_like(lengths), lengths)
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(place_in_chain))])
-    slot = bounds[place_in_chain] + np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
-    moves, emitted = np.exp(transitions - transitions.max()), np.empty(scores.shape)
-    emitted[slot] = np.exp(scores - scores.max(axis=1, keepdims=True))
-    steps = [(slice(a, a + c - b), slice(b, c)) for (a, b), (_, c) in pairwise(pairwise(bounds.tolist()))]
-    forward, backward, total = emitted.copy(), np.ones_like(emitted), np.ones((len(moves), 1))
-    for before, now in steps:
-        reached = forward[before].dot(moves) * emitted[now]
-        forward[now] = reached / reached.dot(total)
-    for before, now in reversed(steps):
-        reached = (emitted[now] * backward[now]).dot(moves.T)
-        backward[before] = reached / reached.dot(total)
-    later = np.flatnonzero(place_in_chain)
-    leaving, entering = forward[slot[later - 1]], (emitted * backward)[slot[later]]
-    expected = moves * (leaving.T @ (entering / ((leaving @ moves * entering) @ total)))
-    marginals = (forward * backward)[slot]
-    return marginals / (marginals @ total), expected
+    moves, emitted = np.exp(transitions - transitions.max()), np.exp(scores - scores.max(axis=0), dtype=float)
+    linked = np.diff(chain, prepend=-1, append=-1) == 0
+    forward = _incoming(emitted, linked[:-1], moves.T) * emitted
+    backward = _incoming(emitted[:, ::-1], linked[:0:-1], moves)[:, ::-1]
+    leaving, entering = forward[:, :-1], (emitted * backward)[:, 1:]
+    expected = moves * (leaving * (linked[1:-1] / (moves.T @ leaving * entering).sum(axis=0)) @ entering.T)
+    marginals = forward * backward
+    return marginals / marginals.sum(axis=0), expected
+
+
+def _incoming(emitted: np.ndarray, linked: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """What all earlier words of its chain say about each word's label.
+
+    The words are cut into lanes that advance side by side. Each lane then starts again from where
+    the one before it ended, until nothing changes; as chains forget quickly, that takes two sweeps or so.
+    """
+    n_labels, n_words = emitted.shape
+    padding = -n_words % LANE_WORDS
+    emitted = np.pad(emitted, ((0, 0), (0, padding)), constant_values=1)
+    emitted = emitted.reshape(n_labels, -1, LANE_WORDS).transpose(2, 0, 1).copy()
+    linked = np.pad(linked, (0, padding)).reshape(-1, LANE_WORDS).T
+    incoming, starts = np.empty_like(emitted), np.ones_like(emitted[0])
+    while True:
+        message = starts
+        for step in range(LANE_WORDS):
+            incoming[step] = np.where(linked[step], message, 1)
+            message = moves @ (incoming[step] * emitted[step])
+            message /= message.sum(axis=0)
+        before, starts = starts, np.roll(message, 1, axis=1)
+        if np.allclose(before, starts, rtol=1e-12, atol=0):
+            return incoming.transpose(1, 2, 0).reshape(n_labels, -1)[:, :n_words]
 
 
 @dataclass(frozen=True)
@@ -68,11 +82,12 @@ class LanguageModel:
     def label(self, texts: Sequence[str]) -> pa.StructArray:
         words = split_words(texts)
         example, place = words.vocabulary
-        marginals, _ = forward_backward(self._scores(*self._features(words, example))[place], words.per_text, self.transitions)
-        shares = np.array([np.bincount(words.text, column, len(texts)) for column in marginals.T])
+        scores = self._scores(*self._features(words, example)).take(place, axis=1)
+        marginals, _ = forward_backward(scores, words.text, self.transitions)
+        shares = np.array([np.bincount(words.text, own, len(texts)) for own in marginals])
         names = pa.array([*self.languages, UNDETERMINED])
         lettered = np.array([any(map(str.isalpha, text)) for text in texts], bool) & (self.languages != (UNDETERMINED,))
-        language = marginals.argmax(axis=1)
+        language = marginals.argmax(axis=0)
         run = np.where(lettered[words.text], words.text * len(names) + language, -1)
         first, last = (np.flatnonzero((np.diff(run, **{edge: -1}) != 0) & (run >= 0)) for edge in ("prepend", "append"))
         segments = records(
@@ -106,7 +121,7 @@ class LanguageModel:
 
     def _scores(self, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
         firsts = np.cumsum(counts) - counts
-        return np.stack([np.add.reduceat(weights.take(features), firsts) for weights in self.weights], axis=1)
+        return np.array([np.add.reduceat(weights.take(features), firsts) for weights in self.weights])
 
     def train(self, texts: Sequence[str], labels: np.ndarray, epochs: int) -> None:
         """Raise the conditional likelihood, by AdaGrad, of code-switched chains spliced from one-language texts."""
@@ -123,21 +138,21 @@ class LanguageModel:
         for _ in range(max(epochs, LEAST_STEPS // n_steps)):
             for runs in np.array_split(random.permutation(len(run_starts)), n_steps):
                 chosen = ranges(run_starts[runs], run_lengths[runs])
-                lengths = np.add.reduceat(run_lengths[runs], np.arange(0, len(runs), RUNS_PER_CHAIN))
-                own = counts[place[chosen]]
-                self._step(features[ranges(firsts[place[chosen]], own)], own, lengths, labels[words.text[chosen]], squares)
+                chain = np.repeat(np.arange(len(runs)) // RUNS_PER_CHAIN, run_lengths[runs])
+                own, truth = counts[place[chosen]], labels[words.text[chosen]]
+                self._step(features[ranges(firsts[place[chosen]], own)], own, chain, truth, squares)
 
     def _step(
-        self, features: np.ndarray, counts: np.ndarray, lengths: np.ndarray, truth: np.ndarray,
+        self, features: np.ndarray, counts: np.ndarray, chain: np.ndarray, truth: np.ndarray,
         squares: tuple[np.ndarray, np.ndarray],
     ) -> None:
-        marginals, expected = forward_backward(self._scores(features, counts), lengths, self.transitions)
+        marginals, expected = forward_backward(self._scores(features, counts), chain, self.transitions)
         wanted = np.eye(len(self.languages))[truth]
         used = np.flatnonzero(np.bincount(features))
-        gradient = np.array([np.bincount(features, np.repeat(error, counts))[used] for error in (wanted - marginals).T])
+        gradient = np.array([np.bincount(features, np.repeat(error, counts))[used] for error in wanted.T - marginals])
         squares[0][:, used] += gradient**2
         self.weights[:, used] += LEARNING_RATE * gradient / np.sqrt(squares[0][:, used])
-        later = np.flatnonzero(ranges(np.zeros_like(lengths), lengths))
+        later = np.flatnonzero(np.diff(chain, prepend=-1) == 0)
         gradient = wanted[later - 1].T @ wanted[later] - expected
         squares[1][:] += gradient**2
         self.transitions[:] += 4 * LEARNING_RATE * gradient / np.sqrt(squares[1])
