@@ -8,109 +8,89 @@ share 2k - s - 1 code points share an anchor.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coppice.llm.frames import let
+from coppice.llm.frames import free_name
 
-KMER, SMER = 20, 5
+KMER, SMER = 24, 4
 
-# K-mers examined at once. This bounds the working memory for a long text and does not affect the result.
+# K-mers of a text that are examined at once. This bounds the working memory and does not affect the result.
 BLOCK = 4096
 
 # In UTF-32 a substring is found in constant time.
 _WIDTH = 4
 
 
-def anchors(text: Column, k: int = KMER, s: int = SMER) -> Column:
-    """A text's closed syncmers as an array of (position, hash), by position in code points from 0.
+def anchors(docs: DataFrame, keys: Sequence[str] = ("doc_id",), k: int = KMER, s: int = SMER) -> DataFrame:
+    """One row per closed syncmer of each text: the ``keys``, its ``position`` in code points from 0 and its ``hash``.
 
-    A k-mer counts if an edge s-mer ties for least. A null or empty text has no anchors. Any other
-    text too short to hold a syncmer has one, for the whole of it.
+    A k-mer counts if an edge s-mer ties for least. A text too short to be sure of a syncmer is also
+    anchored at its first k-mer, or as much of one as it has; so every row has an anchor, a null or
+    empty text included. Repeated rows repeat their anchors. Nothing is shuffled.
     """
     if not 0 < s < k:
         raise ValueError("Syncmers need 0 < s < k")
-
-    def of_characters(characters: Column) -> Column:
-        n_kmers = (F.length(characters) / _WIDTH).cast("int") - (k - 1)
-
-        def of_block(first: Column) -> Column:
-            block = F.substring(characters, first * _WIDTH + 1, (BLOCK + k - 1) * _WIDTH)
-            return let(block, lambda own: _block_anchors(own, first, k, s))
-
-        found = F.when(n_kmers > 0, F.flatten(F.transform(F.sequence(F.lit(0), n_kmers - 1, F.lit(BLOCK)), of_block)))
-        whole = F.array_repeat(_anchor(F.lit(0), characters), F.least(F.length(characters), F.lit(1)))
-        return let(found, lambda chosen: F.when(F.array_size(chosen) > 0, chosen).otherwise(whole))
-
-    return let(F.encode(F.coalesce(text, F.lit("")), "UTF-32"), of_characters)
-
-
-def _anchor(position: Column, characters: Column) -> Column:
-    return F.struct(position.alias("position"), F.xxhash64(characters).alias("hash"))
-
-
-def _block_anchors(block: Column, first: Column, k: int, s: int) -> Column:
-    def chosen(smers: Column) -> Column:
-        def if_at_edge(least: Column, at: Column) -> Column:
-            kmer = F.substring(block, at * _WIDTH + 1, k * _WIDTH)
-            return F.when((least == smers[at]) | (least == smers[at + (k - s)]), _anchor(first + at, kmer))
-
-        return F.filter(F.transform(_sliding_minimum(smers, k - s + 1), if_at_edge), lambda one: one.isNotNull())
-
-    starts = F.sequence(F.lit(1), F.length(block) - s * _WIDTH + 1, F.lit(_WIDTH))
-    return let(F.transform(starts, lambda start: F.xxhash64(F.substring(block, start, s * _WIDTH))), chosen)
-
-
-def _sliding_minimum(values: Column, width: int) -> Column:
-    """The least of every ``width`` neighbouring values, from two overlapping windows of half the width."""
-    if width == 1:
-        return values
-    shift = width // 2
-
-    def widen(halves: Column) -> Column:
-        count = F.size(halves) - shift
-        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, shift + 1, count), lambda a, b: F.least(a, b))
-
-    return let(_sliding_minimum(values, width - shift), widen)
-
-
-def digest(fingerprint: Column) -> Column:
-    """An array of anchors as 32 lower-case hex digits; equal texts have equal digests."""
-    return F.format_string("%016x%016x", F.xxhash64(fingerprint), F.xxhash64(F.lit(1), fingerprint))
+    rows = docs.select(*keys, "text")
+    first, at, edge = (free_name(rows, name) for name in ("first", "at", "edge"))
+    n_chars = F.shiftright(F.length("text"), 2)
+    last_kmer = F.greatest(n_chars - k, F.lit(0))
+
+    def piece(start: Column, length: int) -> Column:
+        return F.substring("text", start * _WIDTH + 1, length * _WIDTH)
+
+    def smer(offset: int) -> Column:
+        return F.xxhash64(piece(F.col(at) + offset, s))
+
+    rows = rows.withColumn("text", F.encode(F.coalesce("text", F.lit("")), "UTF-32"))
+    rows = rows.withColumn(first, F.explode(F.sequence(F.lit(0), last_kmer, F.lit(BLOCK))))
+    rows = rows.withColumn("text", piece(F.col(first), BLOCK + k - 1))
+    rows = rows.withColumn(at, F.explode(F.sequence(F.lit(0), last_kmer)))
+    # As a generated column the edge is hashed once; most k-mers then fail after one or two inner s-mers.
+    rows = rows.withColumn(edge, F.explode(F.array(F.least(smer(0), smer(k - s)))))
+    closed = F.lit(True)
+    for offset in range(k - s - 1, 0, -1):
+        closed = (F.col(edge) <= smer(offset)) & closed
+    opens_short_text = (F.col(first) + F.col(at) == 0) & (n_chars < 2 * k - s - 1)
+    return rows.where(closed | opens_short_text).select(
+        *keys, (F.col(first) + F.col(at)).alias("position"), F.xxhash64(piece(F.col(at), k)).alias("hash")
+    )
+
+
+def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), k: int = KMER, s: int = SMER) -> DataFrame:
+    """One row per value of the ``keys``: ``hashes``, the set of its anchors, and their ``digest`` in 32 hex digits.
+
+    Equal texts have equal fingerprints. Rows with the same keys, null ones too, are one document,
+    so repeating a row changes nothing. Input that is partitioned by some of the keys is not shuffled.
+    """
+    gathered = anchors(docs, keys, k, s).groupBy(*keys).agg(F.collect_list("hash").alias("hashes"))
+    digest = F.format_string("%016x%016x", F.xxhash64("hashes"), F.xxhash64(F.lit(1), "hashes"))
+    return gathered.withColumn("hashes", F.sort_array(F.array_distinct("hashes"))).withColumn("digest", digest)
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The Jaccard similarity of two fingerprints' k-mers, from 0 to 1; two empty fingerprints are alike."""
-
-    def of_sets(sets: Column) -> Column:
-        n_either = F.size(F.array_union(sets[0], sets[1]))
-        return F.coalesce(F.try_divide(F.size(sets[0]) + F.size(sets[1]), n_either) - 1, F.lit(1.0))
-
-    return let(F.array(F.array_distinct(left["hash"]), F.array_distinct(right["hash"])), of_sets)
-
-
-def with_anchors(docs: DataFrame, k: int = KMER, s: int = SMER) -> DataFrame:
-    """The documents with their fingerprint in the column ``anchors``; row by row, without a shuffle."""
-    return docs.withColumn("anchors", anchors(F.col("text"), k, s))
+    """The Jaccard similarity, from 0 to 1, of the ``hashes`` of two fingerprints."""
+    n_either = F.size(F.array_union(left, right))
+    return (F.size(left) + F.size(right) - n_either) / n_either
 
 
-def shared_passages(pairs: DataFrame, fingerprints: DataFrame, k: int = KMER) -> DataFrame:
+def shared_passages(pairs: DataFrame, docs: DataFrame, k: int = KMER, s: int = SMER) -> DataFrame:
     """Where the documents of given pairs agree: ``left_id``, ``right_id``, ``left_start``, ``right_start``, ``length``.
 
-    ``fingerprints`` comes from ``with_anchors`` with the same ``k``. A passage is a chain of touching
-    anchors that have the same displacement in both texts; it falls short of the true match by less
-    than k - s code points at either end. The n-th occurrence of a k-mer is matched with the n-th in
-    the other text, so repetitive texts cost no more than others. Equal texts shorter than k are
-    reported with length k. Pairs with a null or unknown id have no passages.
+    A passage is a chain of touching anchors that have the same displacement in both texts; it falls
+    short of the true match by less than k - s code points at either end. The n-th occurrence of a
+    k-mer is matched with the n-th in the other text, so repetitive texts cost no more than others.
+    Texts shorter than k, and pairs with a null or unknown id, have no passages.
     """
     pair = ["left_id", "right_id"]
-    pairs = pairs.select(*pair).distinct()
+    pairs, texts = pairs.select(*pair).distinct(), docs.select("doc_id", "text").where(F.length("text") >= k)
 
     def occurrences(side: str) -> DataFrame:
-        own = pairs.join(fingerprints.select(F.col("doc_id").alias(f"{side}_id"), "anchors"), f"{side}_id")
-        turn = F.row_number().over(Window.partitionBy(*pair, "hash").orderBy("position")).alias("turn")
-        spread = own.select(*pair, F.inline("anchors")).distinct()
-        return spread.select(*pair, "hash", turn, F.col("position").alias(side))
+        own = anchors(pairs.join(texts.withColumnRenamed("doc_id", f"{side}_id"), f"{side}_id"), pair, k, s)
+        turn = F.dense_rank().over(Window.partitionBy(*pair, "hash").orderBy("position")).alias("turn")
+        return own.distinct().select(*pair, "hash", turn, F.col("position").alias(side))
 
     matches = occurrences("left").join(occurrences("right"), [*pair, "hash", "turn"])
     matches = matches.withColumn("shift", F.col("right") - F.col("left"))
