@@ -22,6 +22,7 @@ _VERSION = re.compile(rb"WARC/\d\.\d\d?\r\n")
 _RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION.pattern)
 _LONGEST_START = 11
 _FOLD = re.compile(r"\r\n[ \t]+")
+_HTTP_HEADER_END = re.compile(rb"\r?\n\r?\n")
 _INTEGER = re.compile(r"-?[0-9]{1,19}")
 
 ENTRY = pa.schema({
@@ -161,13 +162,14 @@ def _read_record(source: _Window, at: int, limit: int) -> tuple[dict, int]:
 def _describe(fields: Mapping[str, str], block: bytes) -> dict:
     http, payload = b"", block
     if fields.get("content-type", "").startswith("application/http"):
-        http, _, payload = block.partition(BLANK_LINE)
+        http, payload, *_ = *_HTTP_HEADER_END.split(block, maxsplit=1), b""
     if fields["warc-type"] == "revisit":
         payload, n_bytes = None, _integer(_fields(http), "content-length")
         digest = fields.get("warc-payload-digest", "").partition(":")[2] or None
     else:
         n_bytes, digest = len(payload), _digest(payload)
-        if "warc-block-digest" not in fields and "warc-truncated" not in fields and b"chunked" not in http:
+        # The stated digest of a cut, segmented or chunked payload is not that of the stored bytes.
+        if fields.keys().isdisjoint(("warc-truncated", "warc-segment-number")) and b"chunked" not in http.lower():
             _verify(fields, "payload", payload)
     return {
         "record_type": fields["warc-type"], "record_id": fields["warc-record-id"],

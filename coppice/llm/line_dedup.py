@@ -33,9 +33,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
     A-Z lower-cased. A key of at least ``min_chars`` code points that ``min_docs`` documents hold
     loses all its lines; with ``keep_first``, all but its first line in the document of least id.
 
-    A null or empty text is one empty line, and a text that loses nothing is returned as it is, null
-    included. A text that loses everything becomes empty; no row is dropped. Repeated rows count as
-    one document and are treated alike.
+    A null or empty text is one empty line, and null stays null. A text that loses every line becomes
+    empty; no row is dropped. Repeated rows count as one document and are treated alike.
     """
     dropped = free_name(docs, "dropped")
     marked = lookup(docs, document_key(), _lines_to_drop(docs, min_docs, min_chars, keep_first), dropped)
@@ -44,8 +43,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(dropped))
         return F.array_join(F.transform(staying, lambda no: lines[no]), "\n")
 
+    unchanged = F.isnull(dropped) | F.isnull("text")
     return marked.withColumns({
-        "text": F.when(F.col(dropped).isNull(), F.col("text")).otherwise(let(_lines(), without_dropped)),
+        "text": F.when(unchanged, F.col("text")).otherwise(let(_lines(), without_dropped)),
         "n_lines": F.size(_lines()).cast("bigint"),
         "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
     }).drop(dropped)

@@ -57,8 +57,8 @@ def learn_lexicon(examples: DataFrame, max_terms: int = 10_000) -> dict[str, flo
         "term string, rank bigint, leader bigint, n_docs bigint",
     )
     support = beside.where(F.length("term") <= LONGEST_TERM).groupBy("rank", "term").agg(
-        F.expr("sum(if(leader = rank, n_docs, 0)) + count(DISTINCT nullif(leader, rank))")
-    )
+        F.expr("sum(if(leader = rank, n_docs, 0)) + count(DISTINCT nullif(leader, rank)) AS n_independent")
+    ).where("n_independent > 1")
     clean, toxic, lexicon = candidates["clean"].to_pylist(), candidates["toxic"].to_pylist(), {}
     for rank, term, n_independent in sorted(support.collect()):
         evidence = n_independent * for_toxic + clean[rank] * for_clean + prior
