@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,12 @@ class Location:
         for status in reversed(system.globStatus(path) or []):
             yield Location(self.spark, status.getPath().toString())
 
+    def files(self) -> dict[str, str]:
+        """The name and full address of every file in this folder, whatever it is called."""
+        system, path = self._resolve()
+        addresses = (status.getPath().toString() for status in system.listStatus(path) if status.isFile())
+        return {address.rpartition("/")[2]: address for address in addresses}
+
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)
@@ -46,29 +53,43 @@ class Location:
         system.mkdirs(path)
         system.deleteOnExit(path)
 
-    def move_to(self, target: Location) -> None:
+    def remove_own_folder(self) -> None:
+        """Delete a folder with all it holds; only for one that this run has named and made itself."""
         system, path = self._resolve()
-        if not system.rename(path, target._resolve()[1]):
+        system.delete(path, True)
+
+    def move_to(self, target: Location) -> None:
+        """Rename in one step; a file that has the target's name is replaced."""
+        (system, path), destination = self._resolve_unchecked(), target._resolve()[1]
+        if system.getUri().getScheme() != "file" and system.exists(destination):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(path, destination, options)
+        elif not system.rename(path, destination):
             raise OSError(f"Could not move {self} to {target}")
 
     def write_text(self, text: str) -> None:
-        system, path = self._resolve_for_text()
-        stream = system.create(path, True)
+        """Write under another name and then rename, so that a stop never leaves half a file."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        system, path = draft._resolve_unchecked()
+        stream = system.create(path, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
+        draft.move_to(self)
 
     def read_text(self) -> str:
-        system, path = self._resolve_for_text()
+        system, path = self._resolve_unchecked()
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
         finally:
             stream.close()
 
-    def _resolve_for_text(self):
-        """On local disk, bypass Hadoop's checksum files: they would reject a text that was edited by hand."""
+    def _resolve_unchecked(self):
+        """On local disk, bypass Hadoop's checksum files: they would reject a file that was changed by hand."""
         system, path = self._resolve()
         return system.getRawFileSystem() if system.getUri().getScheme() == "file" else system, path
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 from typing import Any
 
@@ -13,15 +16,18 @@ from coppice.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without one gets its own until it ends."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="coppice-")
+        folder = f"{tempfile.gettempdir()}/coppice-{uuid.uuid4().hex}"
+        Location(spark, folder).make_temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return Location(spark, folder)
@@ -33,8 +39,20 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> Loca
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new path for files that are needed only until the application ends."""
-    return _scratch_root(spark, str(shared_folder(spark))) / uuid.uuid4().hex
+    """A new path for files that are needed only until the current scope, or else the application, ends."""
+    return (_SCOPE.get() or _scratch_root(spark, str(shared_folder(spark)))) / uuid.uuid4().hex
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release, at the end of a block, the intermediate tables made in it. Its result must be stored by then."""
+    folder = scratch_folder(spark)
+    outer = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        folder.remove_own_folder()
 
 
 @lru_cache(maxsize=8)
@@ -55,6 +73,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and release the intermediate tables that it made."""
+    path = str(scratch_folder(spark))
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, together with some named aggregates over all the rows."""
     # Not an Observation: in Spark 4.1 a session that has used one can no longer ship Spark ML models.

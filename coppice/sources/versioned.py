@@ -1,14 +1,16 @@
 """Stored tables that are safe to write again after a failure.
 
-Every write goes to a new numbered subfolder and counts only once Spark has marked it complete.
-Readers therefore never see half a write, a rerun replaces rows instead of doubling them, and
-nothing is ever deleted. A table has one writer at a time.
+Every write goes to a new subfolder and counts only once the small file ``_current.json`` names it.
+Readers therefore never see half a write, a rerun replaces rows instead of doubling them, and no
+folder is ever listed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader
@@ -22,9 +24,16 @@ _OPTIONS = {
 }
 
 
+# So many additions of one size are rewritten as one, until that would hold more batches than the second number.
+COMPACT_EVERY, MOST_BATCHES = 16, 4096
+
+# A writer removes a folder that it wrote itself so many writes after it was superseded, which leaves readers time.
+GRACE_WRITES = 64
+
+
 class Version(NamedTuple):
-    number: int
-    path: str
+    name: str
+    n_batches: int
 
 
 class VersionedTable:
@@ -34,10 +43,13 @@ class VersionedTable:
         self.folder = folder
         self.schema = schema
         self.file_format = file_format
+        self._pointer = folder / "_current.json"
+        self._written: set[Version] = set()
+        self._superseded: deque[set[Version]] = deque()
 
     def versions(self) -> list[Version]:
-        """The complete writes that make up the table now, newest first."""
-        return list(self._newest_first())
+        """The writes that make up the table now, oldest first."""
+        return [Version(*version) for version in self._current()["versions"]]
 
     def read(self) -> DataFrame:
         """The table's rows. A table that was never written is empty if its schema is declared."""
@@ -45,27 +57,23 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        path = self._write(rows, self._next_number(), whole=True)
-        return self._reader().schema(rows.schema).load(path)
+        return self._reader().schema(rows.schema).load(self._write(rows, kept=[]))
 
     def has_batch(self, batch_id: int) -> bool:
-        return batch_id < self._next_number()
+        return batch_id < self._current()["next_batch"]
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add one numbered batch, unless it has been added before."""
-        if not self.has_batch(batch_id):
-            self._write(rows, batch_id, whole=False)
-
-    def _newest_first(self) -> Iterator[Version]:
-        for folder in self.folder.glob("v[0-9]*-*-*"):
-            if (folder / "_SUCCESS").exists():
-                number, kind, _ = folder.name.split("-")
-                yield Version(int(number[1:]), str(folder))
-                if kind == "whole":
-                    return
+        if self.has_batch(batch_id):
+            return
+        kept, n_batches, others = self.versions(), 1, COMPACT_EVERY - 1
+        while n_batches < MOST_BATCHES and [version.n_batches for version in kept[-others:]] == [n_batches] * others:
+            rows, kept = rows.unionByName(self._read(kept[-others:])), kept[:-others]
+            n_batches *= COMPACT_EVERY
+        self._write(rows, kept, batch_id, n_batches)
 
-    def _next_number(self) -> int:
-        return next((version.number + 1 for version in self._newest_first()), 0)
+    def _current(self) -> dict:
+        return json.loads(self._pointer.read_text()) if self._pointer.exists() else {"next_batch": 0, "versions": []}
 
     def _reader(self) -> DataFrameReader:
         reader = self.folder.spark.read.format(self.file_format).options(**_OPTIONS[self.file_format])
@@ -73,15 +81,22 @@ class VersionedTable:
 
     def _read(self, versions: list[Version]) -> DataFrame:
         if versions:
-            return self._reader().load([version.path for version in versions])
+            return self._reader().load([str(self.folder / version.name) for version in versions])
         if self.schema:
             return small_table(self.folder.spark, [], self.schema)
         raise FileNotFoundError(f"No table has been written to {self.folder}")
 
-    def _write(self, rows: DataFrame, number: int, whole: bool) -> str:
-        path = str(self.folder / f"v{number:010d}-{'whole' if whole else 'added'}-{uuid.uuid4().hex[:8]}")
-        writer = rows.write.format(self.file_format).options(**_OPTIONS[self.file_format])
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+    def _write(self, rows: DataFrame, kept: list[Version], batch_id: int | None = None, n_batches: int = 1) -> str:
+        number = self._current()["next_batch"] if batch_id is None else batch_id
+        version = Version(f"v{number:010d}-{uuid.uuid4().hex[:8]}", n_batches)
+        path = str(self.folder / version.name)
+        rows.write.format(self.file_format).options(**_OPTIONS[self.file_format]).save(path)
+        self._pointer.write_text(json.dumps({"next_batch": number + 1, "versions": [*kept, version]}))
+        self._superseded.append(self._written.difference(kept))
+        self._written = self._written.intersection(kept) | {version}
+        if len(self._superseded) > GRACE_WRITES:
+            for old in self._superseded.popleft():
+                (self.folder / old.name).remove_own_folder()
         return path
 
 
@@ -93,7 +108,11 @@ class KeyedTable(VersionedTable):
     """
 
     def __init__(
-        self, folder: Location, schema: str, combine: Callable[[DataFrame], DataFrame], compact_every: int = 16
+        self,
+        folder: Location,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
         super().__init__(folder, schema)
         self.combine = combine
@@ -108,8 +127,7 @@ class KeyedTable(VersionedTable):
         """Insert or update the keys in ``rows``. A numbered batch is applied at most once."""
         if batch_id is not None and self.has_batch(batch_id):
             return
-        versions = self.versions()
-        whole = len(versions) >= self.compact_every
-        if whole:
-            rows = rows.unionByName(self._read(versions))
-        self._write(self.combine(rows), self._next_number() if batch_id is None else batch_id, whole)
+        kept = self.versions()
+        if len(kept) >= self.compact_every:
+            rows, kept = rows.unionByName(self._read(kept)), []
+        self._write(self.combine(rows), kept, batch_id)

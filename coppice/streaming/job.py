@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coppice.session import session_settings
 from coppice.sources.files import Location
+from coppice.sources.scratch import scratch_scope
 from coppice.sources.tables import SCHEMAS
 from coppice.sources.versioned import VersionedTable
 
@@ -79,4 +80,5 @@ class StreamJob(ABC):
             # The outputs were written just before a stop; the batch must still run to commit its state.
             batch.count()
         else:
-            self.write_batch(batch, batch_id)
+            with scratch_scope(self.spark):
+                self.write_batch(batch, batch_id)

@@ -8,8 +8,9 @@ from types import SimpleNamespace
 import pytest
 
 from coppice.queries.catalog import JOBS
-from coppice.session import session_settings
-from coppice.sources.scratch import materialize, shared_folder
+from coppice.session import concurrently, session_settings
+from coppice.sources.files import Location
+from coppice.sources.scratch import materialize, materialize_result, shared_folder
 
 
 def plan_of(frame, capsys) -> str:
@@ -62,6 +63,18 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark, tmp_path)
     assert files and all(str(tmp_path) in name for name in files)
 
 
+def test_intermediate_tables_are_released_once_their_result_is_stored(spark):
+    before, files = materialize(spark.range(2)), []
+
+    def build():
+        steps = concurrently(spark, lambda: materialize(spark.range(3)), lambda: materialize(before))
+        files.extend(name for step in steps for name in step.inputFiles())
+        return steps[0].union(steps[1])
+
+    assert materialize_result(spark, build).count() == 5 and before.count() == 2
+    assert files and not any(Location(spark, name).exists() for name in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

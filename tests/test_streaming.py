@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from coppice.errors import LeakageError
 from coppice.operators.relational import last_by
 from coppice.queries.inputs import live_trees, precall_tree
+from coppice.sources import versioned
 from coppice.sources.files import Location
 from coppice.sources.tables import read_table
 from coppice.sources.versioned import KeyedTable, VersionedTable
@@ -91,3 +92,27 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
         table.replace(spark.range(100).selectExpr("IF(id < 99, id, raise_error('disk full')) AS id"))
     assert table.read().count() == 3
     assert table.replace(spark.range(5)).count() == table.read().count() == 5
+
+
+def test_additions_are_compacted_and_a_writer_retires_only_its_own_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(versioned, "GRACE_WRITES", 1)
+    monkeypatch.delattr(Location, "glob")
+    earlier, table = (VersionedTable(Location(spark, tmp_path), "id bigint") for _ in range(2))
+    earlier.append(spark.range(1), 0)
+    foreign, = earlier.versions()
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert sorted(row.id for row in table.read().collect()) == list(range(7))
+    assert [version.n_batches for version in table.versions()] == [4, 2, 1]
+    assert {path.name for path in tmp_path.glob("v*")} == {version.name for version in (foreign, *table.versions())}
+
+
+def test_a_stop_while_writing_a_text_leaves_the_old_one(spark, tmp_path):
+    note = Location(spark, tmp_path / "note.json")
+    for before in (None, "old"):
+        # A lone surrogate cannot be encoded, which stands in for a stop after the file was opened.
+        with pytest.raises(UnicodeEncodeError):
+            note.write_text("\ud800")
+        assert (note.read_text() if note.exists() else None) == before
+        note.write_text("old")
