@@ -41,7 +41,8 @@ def unknown_cells(spec: DataSpec) -> str:
 def level_code(column: Category, value: str | None = None) -> str:
     """The place of a text among the legal levels, from 1; 0 for null and for any other text."""
     codes = {level: code for code, level in enumerate(column.levels, 1)}
-    return f"tinyint({lookup(value or column.name, codes, '0')})"
+    width = "tinyint" if len(codes) < 2**7 else "smallint" if len(codes) < 2**15 else "int"
+    return f"{width}({lookup(value or column.name, codes, '0')})"
 
 
 def level_text(column: Category, code: str | None = None) -> str:

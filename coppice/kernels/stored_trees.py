@@ -16,6 +16,8 @@ from coppice.kernels.forest import Forest
 
 Batches = Iterator[pa.RecordBatch]
 
+# What a node loses when it is made a leaf.
+SPLIT_COLUMNS = ("left_id", "right_id", "feature", "category", "threshold")
 BAND_COLUMNS = "anchor string, node_path string, prune_alpha double, parent_alpha double, gain double, splits bigint"
 
 
@@ -33,8 +35,16 @@ def whole_trees(batches: Batches, tree: str) -> Iterator[pa.Table]:
 
 
 def reachable(nodes: pa.Table, tree: str) -> tuple[pa.Table, Forest]:
-    """The nodes below each tree's root: of several nodes without a parent, the one with most rows."""
-    forest = Forest.from_links(nodes)
+    """The nodes below each tree's root: of several nodes without a parent, the one with most rows.
+
+    A node that does not find both its children in its tree is made a leaf.
+    """
+    forest, trees = Forest.from_links(nodes), nodes[tree].to_numpy()
+    is_split = (forest.left >= 0) & (trees[forest.left] == trees) & (trees[forest.right] == trees)
+    if is_split.sum() < len(nodes) - nodes["left_id"].null_count:
+        for name in set(SPLIT_COLUMNS).intersection(nodes.column_names):
+            nodes = nodes.set_column(nodes.column_names.index(name), name, pc.if_else(is_split, nodes[name], None))
+        forest = Forest.from_links(nodes)
     tops = nodes.select([tree, "n_rows", "node_id"]).take(forest.roots)
     order = pc.sort_indices(tops, [(tree, "ascending"), ("n_rows", "descending"), ("node_id", "ascending")])
     roots = forest.roots[order.to_numpy()][run_starts(tops[tree].take(order).to_numpy())]

@@ -36,10 +36,18 @@ ROUTED_NODES = Limit("spark.coppice.routedNodes", 4096)
 # Most nodes of a stored tree that one task may walk; larger trees are walked by self-joins.
 TREE_NODES = Limit("spark.coppice.treeNodes", 200_000)
 
-MOST_TASKS_PER_CORE = 100
+# Most rows of finished nodes that a level of growing trees may scan in vain, if they are also the majority.
+IDLE_ROWS = Limit("spark.coppice.idleRows", 5_000_000)
+
+MOST_WAVES = 100
 
 
 def task_count(spark: SparkSession, work: int, per_task: int) -> int:
-    """How many tasks to cut some work into: whole waves over the cores, and not more than Spark schedules well."""
+    """How many tasks keep each within ``per_task`` of some work, rounded up to whole waves over the cores."""
     cores = spark.sparkContext.defaultParallelism
-    return cores * min(max(math.ceil(work / (cores * per_task)), 1), MOST_TASKS_PER_CORE)
+    return cores * max(math.ceil(work / (cores * per_task)), 1)
+
+
+def streaming_task_count(spark: SparkSession, work: int, per_task: int) -> int:
+    """``task_count`` for tasks that take one bounded group at a time, and so may be longer if they get too many."""
+    return min(task_count(spark, work, per_task), MOST_WAVES * spark.sparkContext.defaultParallelism)

@@ -44,10 +44,15 @@ def _extreme_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fun
     return chosen.select(*(name if name in keys else f"chosen.{name}" for name in rows.columns))
 
 
-def table_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The rows by which two tables differ; ``surplus`` is positive where the stored one has more copies."""
-    signed = extend(stored, surplus="1").unionByName(extend(fresh, surplus="-1"))
-    return aggregate(signed, stored.columns, "sum(surplus) AS surplus").where("surplus != 0")
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
+    """Join stored ``rows``, of which many may share a key, to a ``table`` with one row per key.
+
+    The rows of a key are dealt out by the expression ``spread``, and its row in ``table`` is copied only
+    to where some of them are.
+    """
+    salts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    salted = extend(rows, salt=f"pmod(xxhash64({spread}), {salts})")
+    return salted.join(salted.select(key, "salt").distinct().join(table, key), [key, "salt"], how).drop("salt")
 
 
 def running_totals(

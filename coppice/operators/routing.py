@@ -18,13 +18,13 @@ from coppice.functions.nodes import IS_LEAF, PREDICTION, SCORE
 from coppice.functions.validity import coded_predictors, has_all_numbers, level_code
 from coppice.kernels.stored_trees import find_leaves, reachable
 from coppice.limits import BROADCAST_NODES
-from coppice.operators.relational import union_all
+from coppice.operators.relational import aggregate, extend, union_all
 from coppice.operators.structure import place_nodes, without_broken_splits
 from coppice.sources.scratch import materialize
 from coppice.spec import AFTER_CALL, CALLS, PRECALL, DataSpec
 
-# Every row is scored by every tree, so far more trees than this can only be a mistake.
-MOST_TREES = 10_000
+# A task holds a leaf for every tree and every row of a batch, so more trees than this are scored by joins.
+TREES_PER_TASK = 1000
 LEVELS_PER_PASS = 5
 
 
@@ -39,7 +39,8 @@ class Scorer:
         spark, tests = nodes.sparkSession, _as_range_tests(without_broken_splits(nodes), spec)
         limit = BROADCAST_NODES.get(spark)
         head = tests.limit(limit + 1).toArrow()
-        self._router = _BroadcastRouter(spark, head) if head.num_rows <= limit else _JoinRouter(nodes, spec)
+        is_small = head.num_rows <= limit and len(head["model_name"].unique()) <= TREES_PER_TASK
+        self._router = _BroadcastRouter(spark, head) if is_small else _JoinRouter(nodes, spec)
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and tree: the ``keep`` columns, ``model_name``, ``leaf_id``, ``score``, ``y_pred``."""
@@ -53,10 +54,10 @@ class Scorer:
         return self._router.route(coded, inputs).selectExpr(*keep, "model_name", *outcome)
 
 
-def precall_scorer(nodes: DataFrame) -> Scorer:
+def precall_scorer(nodes: DataFrame, spec: DataSpec = PRECALL) -> Scorer:
     """A scorer for people who have not been called yet; it refuses trees that would need the call."""
     require_unused(nodes, AFTER_CALL)
-    return Scorer(nodes, PRECALL)
+    return Scorer(nodes, spec)
 
 
 def require_unused(nodes: DataFrame, columns: Sequence[str]) -> None:
@@ -107,30 +108,38 @@ class _BroadcastRouter:
 class _JoinRouter:
     """Moves all rows down one level per join.
 
-    Each join meets only the nodes of one level. Near the root, where a node holds much of the
-    table, these are few enough to be broadcast; further down the rows are spread over many keys.
+    Each join meets only the nodes of one level. Near the root these are few enough to be broadcast.
+    Further down, a node is salted in proportion to the fitting rows that reached its parent.
     """
 
     def __init__(self, nodes: DataFrame, spec: DataSpec) -> None:
-        self._tests = materialize(_as_range_tests(place_nodes(nodes, "model_name"), spec, "depth"))
-        self._widths = [width for _, width in sorted(self._tests.groupBy("depth").count().collect())]
-        if self._widths[0] > MOST_TREES:
-            raise ValueError(f"Score with at most {MOST_TREES} trees at a time")
-        self._roots = [row.node_id for row in self._tests.where("depth = 0").select("node_id").collect()]
+        self._tests = materialize(_as_range_tests(place_nodes(nodes, "model_name"), spec, "depth", "parent_rows"))
+        levels = sorted(aggregate(self._tests, ["depth"], "count(*) AS width", "max(n_rows) AS n_rows").collect())
+        self._widths, self._most_rows = [level.width for level in levels], max(levels[0].n_rows or 0, 1)
 
     def route(self, coded: DataFrame, inputs: list[str]) -> DataFrame:
-        limit = BROADCAST_NODES.get(coded.sparkSession)
+        spark = coded.sparkSession
+        limit, partitions = BROADCAST_NODES.get(spark), spark.conf.get("spark.sql.shuffle.partitions")
+        salts = f"greatest(int(ceil({partitions}D * least({{}} / {self._most_rows}, 1))), 1)"
         value = f"get({array_of(inputs)}, int(predictor))"
-        child = f"IF({value} > above AND {value} <= at_most, right_id, left_id)"
-        moving, arrived = coded.selectExpr("*", f"explode({literal(self._roots)}) AS node_id"), []
-        for depth, width in enumerate(self._widths[:-1]):
-            level = self._tests.where(f"depth = {depth} AND NOT {IS_LEAF}")
-            moving = moving.join(F.broadcast(level) if width <= limit else level, "node_id", "left").selectExpr(
-                *coded.columns, f"coalesce({child}, node_id) AS node_id", "left_id IS NULL AS has_stayed"
-            )
+        onward = [
+            f"IF(left_id IS NULL, node_id, IF({value} > above AND {value} <= at_most, right_id, left_id)) AS node_id",
+            f"pmod(hash({', '.join(coded.columns)}), {salts.format('IF(left_id IS NULL, NULL, n_rows)')}) AS salt",
+            f"coalesce(outcome, IF({IS_LEAF}, struct(model_name, score, y_pred), NULL)) AS outcome",
+        ]
+        roots = self._tests.where("depth = 0").selectExpr("node_id", "NULL AS outcome")
+        moving, arrived = coded.crossJoin(F.broadcast(roots) if self._widths[0] <= limit else roots), []
+        moving = extend(moving, salt="0")
+        for depth, width in enumerate(self._widths):
+            level = self._tests.where(f"depth = {depth}")
+            if width <= limit:
+                moving = moving.join(F.broadcast(level), "node_id", "left")
+            else:
+                copies = f"explode(sequence(0, {salts.format('coalesce(parent_rows, 0)')} - 1))"
+                moving = moving.join(extend(level, salt=copies), ["node_id", "salt"], "left")
+            moving = moving.selectExpr(*coded.columns, *onward)
             if (depth + 1) % LEVELS_PER_PASS == 0:
                 stored = materialize(moving)
-                arrived.append(stored.where("has_stayed"))
-                moving = stored.where("NOT has_stayed")
-        at_leaves = union_all([*arrived, moving]).join(self._tests.where(IS_LEAF), "node_id")
-        return at_leaves.withColumnRenamed("node_id", "leaf_id")
+                arrived.append(stored.where("outcome IS NOT NULL"))
+                moving = stored.where("outcome IS NULL")
+        return union_all([*arrived, moving]).selectExpr(*coded.columns, "node_id AS leaf_id", "outcome.*")

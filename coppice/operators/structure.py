@@ -2,7 +2,7 @@
 
 A stored tree is linked: each row has a ``node_id`` that is unique in the table, and inner nodes
 name their children in ``left_id`` and ``right_id``. A damaged tree is read as far as it is sound:
-a node that has lost a link or part of its test acts as a leaf, and what hung below it is ignored.
+a node that has lost a child or part of its test acts as a leaf, and what hung below it is ignored.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from coppice.functions.nodes import IS_LEAF, condition, impurity_cost
-from coppice.kernels.stored_trees import join_steps
+from coppice.kernels.stored_trees import SPLIT_COLUMNS, join_steps
 from coppice.limits import TREE_NODES
-from coppice.operators.relational import aggregate, extend, first_by
+from coppice.operators.relational import aggregate, extend, first_by, salted_join, union_all
 from coppice.sources.scratch import materialize, materialize_measured
 
 PARENT_PATH = "left(node_path, length(node_path) - 1)"
@@ -24,11 +24,24 @@ _SIDES = ("left", "right")
 
 
 def without_broken_splits(nodes: DataFrame) -> DataFrame:
-    """Make a leaf of every node that lacks a child or part of its test."""
+    """Make a leaf of every node that lacks a link or part of its test."""
     is_whole = """left_id IS NOT NULL AND right_id IS NOT NULL AND feature IS NOT NULL
                   AND (category IS NOT NULL OR threshold IS NOT NULL)"""
-    parts = ("left_id", "right_id", "feature", "category", "threshold")
-    return extend(nodes, **{name: f"IF({is_whole}, {name}, NULL)" for name in parts})
+    return _split_only_if(nodes, is_whole)
+
+
+def _split_only_if(nodes: DataFrame, condition: str) -> DataFrame:
+    return extend(nodes, **{name: f"IF({condition}, {name}, NULL)" for name in SPLIT_COLUMNS})
+
+
+def _without_lost_children(parents: DataFrame, children: DataFrame, tree: str) -> DataFrame:
+    """Make a leaf of every parent that does not find both its children in its tree."""
+    named = parents.where(f"NOT {IS_LEAF}").selectExpr(
+        tree, "node_id AS parent", "explode(array(left_id, right_id)) AS node_id"
+    )
+    bereft = named.join(children, [tree, "node_id"], "left_anti").selectExpr("parent AS node_id", "true AS is_bereft")
+    marked = parents.join(materialize(bereft.distinct()), "node_id", "left")
+    return _split_only_if(marked, "is_bereft IS NULL").select(*parents.columns)
 
 
 def _tree_roots(nodes: DataFrame, tree: str) -> DataFrame:
@@ -75,8 +88,25 @@ def place_nodes(nodes: DataFrame, tree: str, with_rules: bool = False) -> DataFr
     )
 
 
+def place_top_nodes(nodes: DataFrame, tree: str, max_depth: int) -> DataFrame:
+    """The nodes down to ``max_depth`` with ``node_path`` and ``depth``, found by stepping down from the roots."""
+    nodes = without_broken_splits(nodes.drop("node_path", "depth"))
+    roots = _tree_roots(nodes.select(tree, "node_id", "left_id", "right_id", "feature", "n_rows"), tree)
+    wanted, levels = materialize(roots.selectExpr(tree, "node_id", "'root' AS node_path")), []
+    has_sibling = f"node_path = 'root' OR count(*) OVER (PARTITION BY {tree}, {PARENT_PATH}) = 2"
+    for _ in range(max_depth + 2):
+        found = extend(nodes.join(wanted, [tree, "node_id"]), has_sibling=has_sibling)
+        levels.append(materialize(found.where("has_sibling").drop("has_sibling")))
+        wanted = levels[-1].where(f"NOT {IS_LEAF}").selectExpr(
+            tree, "stack(2, left_id, node_path || 'L', right_id, node_path || 'R') AS (node_id, node_path)"
+        )
+    top = _without_lost_children(union_all(levels[:-1]), union_all(levels[1:]), tree)
+    return extend(top, depth="length(node_path) - length('root')")
+
+
 def _walk_by_joins(nodes: DataFrame, tree: str, names: list[str]) -> DataFrame:
     """Pointer doubling: each pass links a node to the ancestor of its ancestor, halving the way to the root."""
+    nodes = _without_lost_children(nodes, nodes, tree)
     sides = ", ".join(column for side in _SIDES for column in (f"{side}_id", *(f"{name}_{side}" for name in names)))
     links = nodes.where(f"NOT {IS_LEAF}").selectExpr(
         "node_id AS ancestor", "n_rows AS parent_rows", f"stack(2, {sides}) AS (child, {', '.join(names)})"
@@ -84,7 +114,7 @@ def _walk_by_joins(nodes: DataFrame, tree: str, names: list[str]) -> DataFrame:
     renamed, measured = [f"{name} AS upper_{name}" for name in names], {"moved": True}
     while measured["moved"]:
         upper = links.selectExpr("child AS ancestor", "ancestor AS next", *renamed)
-        doubled = links.join(upper, "ancestor", "left").selectExpr(
+        doubled = salted_join(links, upper, "ancestor", "child", "left").selectExpr(
             "child",
             "parent_rows",
             "coalesce(next, ancestor) AS ancestor",

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators import cuts, drawing, explain, pruning
-from coppice.operators.structure import place_nodes
+from coppice.operators.structure import place_nodes, place_top_nodes
 from coppice.settings import ALPHAS, SEARCH_SPACE, grid_candidates
+from coppice.sources.scratch import materialize
 from coppice.sources.tables import read_table
 from coppice.spec import CALLS
 
@@ -54,7 +55,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three levels of splits of each tree in readable form."""
-    return explain.top_splits(_placed(spark, data_dir), TREE)
+    return explain.top_splits(place_top_nodes(_nodes(spark, data_dir), TREE, max_depth=2), TREE)
 
 
 def tree_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,9 @@ def leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def representative_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two well-supported, reasonably short rules per tree and predicted class."""
-    return explain.pick_rules(leaf_rules(spark, data_dir), TREE).select(TREE, *explain.RULE_COLUMNS)
+    placed = materialize(_placed(spark, data_dir))
+    chosen = explain.pick_rules(explain.rules_of_leaves(placed, TREE), TREE)
+    return explain.with_rule_text(chosen, placed, TREE).select(TREE, *explain.RULE_COLUMNS)
 
 
 def tree_graphviz(spark: SparkSession, data_dir: str) -> DataFrame:

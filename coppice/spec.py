@@ -7,8 +7,6 @@ from dataclasses import dataclass
 
 LABEL = "y"
 TARGET_MAPPING = {"no": 0, "yes": 1}
-# Levels travel as one-byte codes.
-MOST_LEVELS = 127
 
 
 @dataclass(frozen=True)
@@ -32,8 +30,8 @@ class Category:
     sql_type = "string"
 
     def __post_init__(self) -> None:
-        if not 0 < len(self.levels) <= MOST_LEVELS:
-            raise ValueError(f"{self.name} must have from 1 to {MOST_LEVELS} levels")
+        if not self.levels:
+            raise ValueError(f"{self.name} must have at least one level")
         object.__setattr__(self, "levels", tuple(sorted(self.levels)))
 
 

@@ -1,4 +1,4 @@
-"""A stored tree with lost links or tests reads like the same tree cut at the damaged nodes."""
+"""A stored tree with lost rows, links or tests reads like the same tree cut at the damaged nodes."""
 
 from __future__ import annotations
 
@@ -6,10 +6,14 @@ from itertools import cycle
 
 import pytest
 
+from coppice.operators.routing import Scorer
+from coppice.operators.structure import place_nodes, place_top_nodes
 from coppice.queries.catalog import JOBS
+from coppice.sources.tables import read_table
+from coppice.spec import DataSpec, Number
 from tests.helpers import assert_same_rows, limits, records, sql_records, stored_records, write_like
 
-LOSSES = [("left_id",), ("right_id",), ("feature",), ("category", "threshold")]
+LOSSES = [("left_id",), ("right_id",), ("feature",), ("category", "threshold"), (), ()]
 AS_LEAF = dict.fromkeys(name for names in LOSSES for name in names)
 
 
@@ -18,6 +22,9 @@ def folders(small_dir, tmp_path_factory) -> tuple[str, str]:
     """The small tables with every split at depth 3 damaged, and with the trees cut there instead."""
     placed, losses = sql_records(small_dir, "placed_nodes"), cycle(LOSSES)
     damaged = [{**node, **dict.fromkeys(next(losses))} if node["depth"] == 3 else node for node in placed]
+    whole = (node for node in damaged if node["depth"] == 3 and node in placed and node["feature"])
+    lost = {(node["is_live"], node[side]) for node, side in zip(whole, cycle(("left_id", "right_id")))}
+    damaged = [node for node in damaged if (node["is_live"], node["node_id"]) not in lost]
     cut = [{**node, **AS_LEAF} if node["depth"] == 3 else node for node in placed if node["depth"] <= 3]
 
     def write(nodes: list[dict]) -> str:
@@ -36,3 +43,24 @@ def test_damaged_splits_act_as_leaves(spark, folders, name, bounds):
     with limits(spark, **bounds):
         found = records(JOBS[name](spark, damaged))
     assert_same_rows(found, records(JOBS[name](spark, cut)))
+
+
+def test_stepping_down_from_the_roots_finds_the_same_top(spark, folders):
+    damaged, cut = (read_table(spark, folder, "tree_nodes") for folder in folders)
+    assert_same_rows(records(place_nodes(cut, "tree_id")), records(place_top_nodes(damaged, "tree_id", 4)))
+
+
+@pytest.mark.parametrize("bounds", [{}, {"broadcast_nodes": 4}])
+def test_any_number_of_trees_can_score(spark, bounds):
+    is_root = "id % 3 = 0"
+    stumps = spark.range(3 * 10_001).selectExpr(
+        "id AS node_id", "string(id div 3) AS model_name", "string(NULL) AS category", "2L AS n_rows",
+        f"IF({is_root}, id + 1, NULL) AS left_id", f"IF({is_root}, id + 2, NULL) AS right_id",
+        f"IF({is_root}, 'age', NULL) AS feature", f"IF({is_root}, id div 3 + 0.5D, NULL) AS threshold",
+        "1D AS weight_no", "double(id % 3) AS weight_yes",
+    )
+    people = spark.createDataFrame([(0,), (70,), (20_000,)], "age bigint")
+    with limits(spark, **bounds):
+        scored = Scorer(stumps, DataSpec((Number("age"),))).score(people, ["age"])
+        found = scored.groupBy("age", "y_pred").count().collect()
+    assert sorted(found) == [(0, 0, 10_001), (70, 0, 9931), (70, 1, 70), (20_000, 1, 10_001)]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from coppice.limits import task_count
 from coppice.operators.metrics import prediction_auc
-from coppice.operators.relational import running_totals, table_drift
+from coppice.operators.relational import running_totals, salted_join
 from tests import brute_force
 from tests.helpers import assert_same_rows, limits, records
 
@@ -41,8 +42,12 @@ def test_auc_tells_apart_scores_at_every_scale(spark):
     )
 
 
-def test_table_drift_counts_copies_and_nulls(spark):
-    stored, fresh = (
-        spark.createDataFrame(rows, "name string") for rows in ([("a",), ("a",), (None,)], [("a",), (None,), ("b",)])
-    )
-    assert sorted(table_drift(stored, fresh).collect()) == [("a", 1), ("b", -1)]
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_equals_a_plain_one(spark, how):
+    rows = spark.range(300).selectExpr("IF(id % 2 = 0, 0, nullif(id, 7)) AS team", "id")
+    table = spark.range(100).selectExpr("id AS team", "id * id AS points")
+    assert_same_rows(records(salted_join(rows, table, "team", "id", how)), records(rows.join(table, "team", how)))
+
+
+def test_the_bound_on_a_task_holds_however_few_the_cores(spark):
+    assert task_count(spark, 10**12, 10**6) >= 10**6
