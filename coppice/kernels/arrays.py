@@ -27,11 +27,11 @@ def rank_values(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct.astype(np.int64), ranks.take(encoded.indices.to_numpy())
 
 
-def count_by_label(column: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct values of an integer column, with the rows of label 0 and of label 1 that hold each."""
+def count_by_group(column: np.ndarray, group: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of an integer column, and how many rows of each group hold each."""
     values, ranks = rank_values(column)
-    ranks <<= 1
-    ranks |= labels
-    no, yes = np.bincount(ranks, minlength=2 * len(values)).reshape(-1, 2).T
-    used = np.flatnonzero(no + yes)
-    return values[used], no[used], yes[used]
+    ranks *= n_groups
+    ranks += group
+    counts = np.bincount(ranks, minlength=n_groups * len(values)).reshape(-1, n_groups)
+    used = np.flatnonzero(counts.any(axis=1))
+    return values[used], counts[used]

@@ -4,8 +4,9 @@ A block is some thousands of rows in one binary value: the predictors as integer
 0/1 label, each column as narrow as its values allow. The rows are read once per tree level and by
 many trees, so Spark moves and joins blocks rather than single rows.
 
-Each block belongs to an ``origin`` node and is joined with that node's ``targets``: nodes below
-it, each with the ``route`` of tests that a row must pass to get there.
+Each block rests at an ``origin``, which has ``targets``: nodes below it, each with its ``sample`` and
+the ``route`` of tests that a row must pass to get there. One block serves all samples. It is held out
+of the sample ``held_for``, and fitted by the others from ``fitted_from`` on.
 """
 
 from __future__ import annotations
@@ -16,22 +17,28 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from coppice.kernels.arrays import count_by_label, run_starts
+from coppice.kernels.arrays import count_by_group, run_starts
 
 BLOCK_ROWS = 65_536
 BUFFER_BYTES = 32 * 2**20
 
 PACKED_SCHEMA = "part bigint, no_rows bigint, yes_rows bigint, payload binary"
 COUNT_SCHEMA = "node bigint, predictor bigint, value bigint, no_rows bigint, yes_rows bigint"
-DELIVERY_SCHEMA = "node bigint, held boolean, no_rows bigint, yes_rows bigint, payload binary"
+DELIVERY_SCHEMA = pa.schema(
+    {"origin": pa.int64(), "held_for": pa.int64(), "fitted_from": pa.int64(), "payload": pa.binary()}
+)
+
+# The stand-in predictor under which a node's held-out rows are counted.
+HELD_OUT = -1
 
 Batches = Iterator[pa.RecordBatch]
 Columns = list[np.ndarray]
+Targets = dict[int, list[dict]]
 
 
 def encode(columns: Columns) -> bytes:
     """The number of columns, the byte width of each, and then their values."""
-    header = bytes([len(columns), *(column.itemsize for column in columns)])
+    header = len(columns).to_bytes(4) + bytes(column.itemsize for column in columns)
     return b"".join([header, *(column.tobytes() for column in columns)])
 
 
@@ -41,8 +48,8 @@ def decode(payloads: Iterable[pa.BinaryScalar]) -> Columns:
 
 
 def _decode_one(block: pa.Buffer) -> Iterator[np.ndarray]:
-    widths = block[1:1 + block[0]].to_pybytes()
-    offset = 1 + len(widths)
+    offset = 4 + int.from_bytes(block[:4].to_pybytes())
+    widths = block[4:offset].to_pybytes()
     n_rows = (len(block) - offset) // sum(widths)
     for width in widths:
         yield np.frombuffer(block, f"i{width}", n_rows, offset)
@@ -60,28 +67,39 @@ def pack_rows(batches: Batches) -> Batches:
         )
 
 
-def count_values(batches: Batches) -> Batches:
-    """Class counts of this task's rows per target node, predictor and value.
+def count_values(batches: Batches, shipped: Targets | None = None) -> Batches:
+    """Class counts of this task's fitting rows per target node, predictor and value, and of its held-out rows.
 
     A constant is counted as one more predictor, so that every node has a test that splits nothing.
+    Rows that reach several samples' nodes by the same route, as at the roots, are counted once.
     """
-    for node, _, columns, rows in _reach_targets(batches):
-        *predictors, labels = (column.take(rows) for column in columns)
-        counts = [count_by_label(values, labels) for values in (*predictors, np.zeros_like(labels))]
-        value, no_rows, yes_rows = map(np.concatenate, zip(*counts))
-        yield pa.RecordBatch.from_pydict({
-            "node": np.full(len(value), node),
-            "predictor": np.repeat(np.arange(len(counts)), [len(own[0]) for own in counts]),
-            "value": value,
-            "no_rows": no_rows,
-            "yes_rows": yes_rows,
-        })
-
-
-def deliver_rows(batches: Batches) -> Batches:
-    """Repack this task's rows into blocks of the target nodes that they reach."""
-    for node, held, columns, rows in _reach_targets(batches):
-        yield pa.RecordBatch.from_pylist([{"node": node, "held": held, **block} for block in _blocks(columns, rows)])
+    for targets, columns, rows, group, held, fitted in _reach_targets(batches, shipped):
+        cell = 2 * group + columns[-1].take(rows)
+        predictors = (*(column.take(rows) for column in columns[:-1]), np.zeros(len(rows), np.int8))
+        values, counts = zip(*(count_by_group(column, cell, 2 * held.shape[1]) for column in predictors))
+        predictor = np.append(np.repeat(np.arange(len(values)), list(map(len, values))), HELD_OUT)
+        value, counts = np.append(np.concatenate(values), 0), np.concatenate(counts).reshape(-1, held.shape[1], 2)
+        for target, own_held, own_fitted in zip(targets, held, fitted):
+            no_rows, yes_rows = np.vstack([counts[:, own_fitted].sum(axis=1), counts[-1, own_held].sum(axis=0)]).T
+            used = np.flatnonzero(no_rows + yes_rows)
+            yield pa.RecordBatch.from_pydict({
+                "node": np.full(len(used), target["node"]),
+                "predictor": predictor[used],
+                "value": value[used],
+                "no_rows": no_rows[used],
+                "yes_rows": yes_rows[used],
+            })
+
+
+def deliver_rows(batches: Batches, shipped: Targets | None = None) -> Batches:
+    """Repack this task's rows into blocks whose origins are the target nodes that they reach."""
+    for targets, columns, rows, group, held, fitted in _reach_targets(batches, shipped):
+        for target, *roles in zip(targets, held, fitted):
+            yield pa.RecordBatch.from_pylist([
+                {"origin": target["node"], role: target["sample"], **block}
+                for role, has_role in zip(("held_for", "fitted_from"), roles)
+                for block in _blocks(columns, rows.compress(has_role.take(group)))
+            ], DELIVERY_SCHEMA)
 
 
 def bin_numbers(batches: Batches, bin_ends: dict[int, list[int]]) -> Batches:
@@ -119,26 +137,40 @@ def _buffered(batches: Batches) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _reach_targets(batches: Batches) -> Iterator[tuple[int, bool, Columns, np.ndarray]]:
-    """Per target node: whether the rows are held out, the columns of its origin and the rows that arrive."""
+def _reach_targets(batches: Batches, shipped: Targets | None) -> Iterator[tuple]:
+    """Per route: its targets, the columns of its origin, the rows that arrive and the group of each.
+
+    The last two items say, per target and group, whether the rows are held out and whether they are
+    fitted. Targets are ``shipped`` by origin or else stand beside each block.
+    """
     for blocks in _buffered(batches):
         places = defaultdict(list)
-        for place, key in enumerate(zip(blocks["origin"].to_pylist(), blocks["held"].to_pylist())):
-            places[key].append(place)
-        for (_, held), own in places.items():
-            columns = decode(blocks["payload"][place] for place in own)
-            for node, rows in _follow(columns, np.arange(len(columns[0])), blocks["targets"][own[0]].as_py()):
-                yield node, held, columns, rows
-
-
-def _follow(columns: Columns, rows: np.ndarray, targets: list[dict], step: int = 0) -> Iterator[tuple[int, np.ndarray]]:
-    """The rows that reach each target. A test shared by several routes is applied once."""
+        for place, origin in enumerate(blocks["origin"].to_pylist()):
+            places[origin].append(place)
+        roles = list(zip(blocks["held_for"].to_pylist(), blocks["fitted_from"].to_pylist()))
+        for origin, own in places.items():
+            parts = [list(_decode_one(blocks["payload"][place].as_buffer())) for place in own]
+            columns, kinds = list(map(np.concatenate, zip(*parts))), list({roles[place] for place in own})
+            kind = np.repeat([kinds.index(roles[place]) for place in own], [len(part[0]) for part in parts])
+            targets = blocks["targets"][own[0]].as_py() if shipped is None else shipped.get(origin, [])
+            for arrived, rows in _follow(columns, np.arange(len(kind)), targets):
+                uses = np.array([[_use(target["sample"], *role) for role in kinds] for target in arrived])
+                uses, group = np.unique(uses, axis=1, return_inverse=True)
+                yield arrived, columns, rows, group.ravel().take(kind.take(rows)), uses < 0, uses > 0
+
+
+def _use(sample: int, held_for: int | None, fitted_from: int | None) -> int:
+    """-1 if the sample holds a block out, 1 if it fits on it, else 0."""
+    return -1 if sample == held_for else int(fitted_from is not None and sample >= fitted_from)
+
+
+def _follow(columns: Columns, rows: np.ndarray, targets: list[dict], step: int = 0) -> Iterator[tuple]:
+    """The targets at the end of each route, and the rows that reach them. A shared test is applied once."""
     onward = defaultdict(list)
     for target in targets:
-        if step == len(target["route"]):
-            yield target["node"], rows
-        else:
-            onward[tuple(target["route"][step].values())].append(target)
+        onward[tuple(target["route"][step].values()) if step < len(target["route"]) else None].append(target)
+    if None in onward:
+        yield onward.pop(None), rows
     for (predictor, low, high, inside), ahead in onward.items():
         values = columns[predictor].take(rows)
         passed = rows.compress(((low <= values) & (values <= high)) == inside)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from coppice.functions.literals import literal
 from coppice.kernels.blocks import bin_numbers
 from coppice.operators.fitting import fit_trees
-from coppice.operators.frontier import Frontier, RestingRows
+from coppice.operators.frontier import Frontier, RestingRows, add_up
 from coppice.operators.relational import extend, running_totals
 from coppice.operators.samples import Samples
 from coppice.settings import TreeSettings
@@ -40,7 +40,7 @@ def _bin_ends(samples: Samples, bins: int) -> dict[int, list[int]]:
     """Per number, the last value of each bin. Exact ranks are used rather than a sketch, so reruns agree."""
     root = Frontier.at_roots(samples, samples.roots, samples.count)
     is_number = f"predictor >= {len(samples.spec.categories)} AND predictor < {len(samples.spec.predictors)}"
-    counts = RestingRows(samples.blocks, "sample").count_fitting_values(root).where(is_number)
+    counts = add_up(RestingRows(samples.blocks, samples.n_rows).count_values(root)).where(is_number)
     amounts = {"rank": "no_rows + yes_rows", "values": "1"}
     ranked = running_totals(counts, ["predictor"], ["value"], amounts, samples.largest)
     fills_a_bin = f"rank_before * {bins} div rank_total < (rank_before + no_rows + yes_rows) * {bins} div rank_total"

@@ -12,15 +12,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from coppice.functions.nodes import impurity_cost
+from coppice.kernels.blocks import HELD_OUT
 from coppice.kernels.subtree import NODE_SCHEMA
-from coppice.limits import ROUTED_NODES, WINDOW_ROWS, task_count
-from coppice.operators.frontier import Frontier, RestingRows
+from coppice.limits import IDLE_ROWS, ROUTED_NODES, WINDOW_ROWS, task_count
+from coppice.operators.frontier import Frontier, RestingRows, add_up
 from coppice.operators.relational import extend, union_all
 from coppice.operators.samples import Samples
 from coppice.operators.split_search import best_splits, split_candidates
 from coppice.sources.scratch import materialize, materialize_measured
 
-# Every block is joined with all routes from its origin, so rows are moved on to their current nodes
+# Every block is sent along all routes from its origin, so rows are moved on to their current nodes
 # now and then: after a short route if many nodes have arisen since, and after a long one in any case.
 SHORT_ROUTE = 8
 LONG_ROUTE = 24
@@ -45,40 +46,38 @@ class Crown:
 def grow_crown(samples: Samples, frontier: Frontier, tip_rows: int) -> Crown:
     """Split the roots in ``frontier``, and their descendants, until no node has more than ``tip_rows`` rows."""
     if frontier.largest <= tip_rows:
-        roots = replace(frontier, table=extend(frontier.table, node="sample"))
-        return Crown([], roots, samples.blocks.withColumnRenamed("sample", "node"))
-    rows = RestingRows(samples.blocks, "sample")
+        return Crown([], replace(frontier, table=extend(frontier.table, node="sample")), samples.blocks_per_sample())
+    rows = RestingRows(samples.blocks, samples.n_rows)
     levels: list[DataFrame] = []
     tips_below = {rows: [frontier.where(f"size <= {tip_rows}")]}
     while frontier.largest > tip_rows:
         frontier = frontier.where(f"size > {tip_rows}")
-        if _routes_are_heavy(tips_below[rows]):
+        if _routes_are_heavy(tips_below[rows]) or _most_rows_are_idle(rows, frontier):
             rows, frontier = rows.move_to(frontier)
-        level, frontier = _split_level(samples, rows, frontier)
+        level, frontier = _split_level(samples, rows, frontier, tip_rows)
         levels.append(level)
         tips_below.setdefault(rows, []).append(frontier.where(f"size <= {tip_rows}"))
     tips = [Frontier.union(own) for own in tips_below.values()]
     blocks = union_all(source.deliver(own) for source, own in zip(tips_below, tips))
-    return Crown(levels, Frontier.union(tips), blocks.select("node", "held", "payload"))
+    blocks = blocks.selectExpr("origin AS node", "held_for IS NOT NULL AS held", "payload")
+    return Crown(levels, Frontier.union(tips), blocks)
 
 
-def _split_level(samples: Samples, rows: RestingRows, frontier: Frontier) -> tuple[DataFrame, Frontier]:
+def _split_level(samples: Samples, rows: RestingRows, frontier: Frontier, tip_rows: int) -> tuple[DataFrame, Frontier]:
     """Decide every node of the frontier; returns them, and their children as the next frontier."""
-    counts, most_cells = _place_counts(rows.count_fitting_values(frontier), frontier)
+    counts, most_cells = _place_counts(rows.count_values(frontier), frontier)
     candidates = split_candidates(counts, samples.spec, most_cells, with_leaf_option=True)
-    rules = extend(frontier.table, min_samples_leaf=f"IF({_MAY_SPLIT}, min_samples_leaf, NULL)")
-    best = best_splits(candidates, frontier.for_join(rules))
-    level = best.join(frontier.for_join(frontier.table), ["node", "setting"])
-    if samples.most_held:
-        held = frontier.for_join(rows.count_held_rows(frontier))
-        level = level.join(held, "node", "left").fillna(0, ["held_no", "held_yes"])
-    else:
-        level = extend(level, held_no="0L", held_yes="0L")
+    rules = extend(
+        frontier.table, leaf_limit="min_samples_leaf", min_samples_leaf=f"IF({_MAY_SPLIT}, min_samples_leaf, NULL)"
+    )
+    level = extend(best_splits(candidates, frontier.for_join(rules)), min_samples_leaf="leaf_limit")
+    sizes = [f"IF(predictor IS NULL, 0, {side}_no + {side}_yes + held_no + held_yes)" for side in ("left", "right")]
+    live = " + ".join(f"IF({size} > {tip_rows}, {size}, 0)" for size in sizes)
     level, totals = materialize_measured(
         _with_child_ids(level, frontier.next_id),
         count="2 * count(predictor)",
-        largest="""coalesce(max(greatest(left_no + left_yes, right_no + right_yes) + held_no + held_yes)
-                            FILTER (WHERE predictor IS NOT NULL), 0)""",
+        largest=f"coalesce(max(greatest({', '.join(sizes)})), 0)",
+        live_rows=f"coalesce(sum(IF(earlier_alike = 0, {live}, 0)), 0)",
         next_id="max(left_node) + 2",
     )
     return _decided_nodes(level), Frontier(_children(level), most_cells=most_cells, **totals)
@@ -94,20 +93,28 @@ def _with_child_ids(level: DataFrame, first_id: int) -> DataFrame:
     return extend(counted, left_node=f"{first_id} + 2 * (monotonically_increasing_id() - earlier_alike)")
 
 
-def _place_counts(counts: DataFrame, frontier: Frontier) -> tuple[DataFrame, int]:
-    """Bring each node's counts together if they fit a window, so that the search needs no further shuffle.
+def _place_counts(partial: DataFrame, frontier: Frontier) -> tuple[DataFrame, int]:
+    """The counts of fitting values, each with its node's held-out rows, and a bound on how many a node has.
 
-    A node never has more distinct values than its parent, so a bound once measured holds below.
+    A node's counts are brought together if they fit a window, so that the search needs no further
+    shuffle. A node never has more distinct values than its parent, so a bound once measured holds below.
     """
-    spark, most_cells = counts.sparkSession, frontier.most_cells
-    limit = WINDOW_ROWS.get(spark)
+    spark, counts, most_cells = partial.sparkSession, add_up(partial), frontier.most_cells
+    limit, is_held = WINDOW_ROWS.get(spark), f"predictor = {HELD_OUT}"
     if most_cells > limit:
         counts = materialize(counts)
         most_cells = counts.groupBy("node").count().selectExpr("coalesce(max(count), 0)").first()[0]
     if most_cells > limit:
-        return counts, most_cells
-    tasks = task_count(spark, frontier.count * most_cells, limit)
-    return counts.repartition(min(tasks, frontier.count), "node"), most_cells
+        held = counts.where(is_held).selectExpr("node", "no_rows AS held_no", "yes_rows AS held_yes")
+        counts = counts.join(frontier.for_join(held), "node", "left").fillna(0, ["held_no", "held_yes"])
+    else:
+        tasks = min(task_count(spark, frontier.count * most_cells, limit), frontier.count)
+        counts = extend(counts.repartition(tasks, "node"), **{
+            f"held_{label}": f"sum(IF({is_held}, {label}_rows, 0)) OVER (PARTITION BY node ORDER BY predictor, value"
+                             " ROWS UNBOUNDED PRECEDING)"
+            for label in ("no", "yes")
+        })
+    return counts.where(f"NOT {is_held}"), most_cells
 
 
 def _children(level: DataFrame) -> DataFrame:
@@ -141,3 +148,8 @@ def _decided_nodes(level: DataFrame) -> DataFrame:
 def _routes_are_heavy(since_origin: Sequence[Frontier]) -> bool:
     are_many = sum(nodes.count for nodes in since_origin) > ROUTED_NODES.get(since_origin[0].table.sparkSession)
     return len(since_origin) > (SHORT_ROUTE if are_many else LONG_ROUTE)
+
+
+def _most_rows_are_idle(rows: RestingRows, frontier: Frontier) -> bool:
+    """Whether a level would mostly scan rows whose nodes are finished."""
+    return rows.n_rows - frontier.live_rows > max(frontier.live_rows, IDLE_ROWS.get(frontier.table.sparkSession))

@@ -1,7 +1,8 @@
 """The undecided nodes of growing trees, and the passes that bring training rows to them.
 
-Rows are not shuffled at every level. Their blocks rest at an ``origin`` node, and each node below
-it carries the ``route`` of tests from there, which tasks apply on the fly.
+Rows are not shuffled at every level. Their blocks rest at an ``origin``, and each node below it
+carries the ``route`` of tests from there, which tasks apply on the fly. Samples that overlap, such
+as folds, start from one origin, so a level reads each block once for all of them.
 
 A ``node`` id stands for a set of rows. All trees of a sample that made the same splits on the way
 to it share the id, so their rows are read once.
@@ -9,20 +10,24 @@ to it share the id, so their rows are read once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from coppice.functions.literals import is_in
 from coppice.kernels.blocks import COUNT_SCHEMA, DELIVERY_SCHEMA, count_values, deliver_rows
-from coppice.limits import BROADCAST_NODES, task_count
+from coppice.limits import BROADCAST_NODES, ROUTED_NODES, streaming_task_count
 from coppice.operators.relational import aggregate, extend, union_all
 from coppice.operators.samples import Samples
-from coppice.sources.scratch import checkpoint, materialize, materialize_measured
+from coppice.sources.scratch import checkpoint, materialize
 
 ROWS_PER_PARTITION = 4_000_000
+_BLOCKS = from_arrow_schema(DELIVERY_SCHEMA)
 _NO_ROUTE = "CAST(array() AS array<struct<predictor: bigint, low: bigint, high: bigint, inside: boolean>>)"
 
 
@@ -31,7 +36,8 @@ class Frontier:
     """One row per undecided node and tree, with upper bounds that are known without running a job.
 
     ``count`` bounds the table's rows, ``largest`` the training rows of a node, and ``most_cells``
-    the distinct pairs of predictor and value in a node. All node ids are below ``next_id``.
+    the distinct pairs of predictor and value in a node. All node ids are below ``next_id``, and the nodes
+    that are too large for a task hold at most ``live_rows`` together.
     """
 
     table: DataFrame
@@ -39,12 +45,14 @@ class Frontier:
     largest: int = 0
     most_cells: int = 0
     next_id: int = 0
+    live_rows: int = 0
 
     @classmethod
     def at_roots(cls, samples: Samples, roots: DataFrame, count: int) -> Frontier:
         spec = samples.spec
         most_cells = (samples.most_values or samples.largest) * len(spec.numbers) + len(spec.features) + 1
-        return cls(extend(roots, origin="sample", route=_NO_ROUTE), count, samples.largest, most_cells, samples.next_id)
+        table = extend(roots, route=_NO_ROUTE)
+        return cls(table, count, samples.largest, most_cells, samples.next_id, samples.total_size)
 
     @classmethod
     def union(cls, parts: Sequence[Frontier]) -> Frontier:
@@ -63,43 +71,46 @@ class Frontier:
 
 
 class RestingRows:
-    """Checkpointed blocks, each at the node that its column ``origin`` names."""
+    """Checkpointed blocks of at most ``n_rows`` rows, each at the place that its column ``origin`` names."""
 
-    def __init__(self, blocks: DataFrame, origin: str) -> None:
-        self._blocks = blocks.selectExpr(f"{origin} AS origin", "held", "payload")
+    def __init__(self, blocks: DataFrame, n_rows: int) -> None:
+        self._blocks, self.n_rows = blocks, n_rows
 
-    def deliver(self, nodes: Frontier, only: str = "true") -> DataFrame:
-        """Blocks of the rows that reach each ``node``."""
-        return self._with_targets(nodes, only).mapInArrow(deliver_rows, DELIVERY_SCHEMA)
+    def deliver(self, nodes: Frontier) -> DataFrame:
+        """Blocks of the rows that reach each node, which is their ``origin``."""
+        return self._visit(nodes, deliver_rows, _BLOCKS)
 
-    def count_fitting_values(self, nodes: Frontier) -> DataFrame:
-        """Class counts of the fitting rows per ``node``, ``predictor`` and ``value``."""
-        partial = self._with_targets(nodes, "NOT held").mapInArrow(count_values, COUNT_SCHEMA)
-        cell = ["node", "predictor", "value"]
-        return aggregate(partial, cell, "sum(no_rows) AS no_rows", "sum(yes_rows) AS yes_rows")
-
-    def count_held_rows(self, nodes: Frontier) -> DataFrame:
-        return aggregate(self.deliver(nodes, "held"), ["node"], "sum(no_rows) AS held_no", "sum(yes_rows) AS held_yes")
+    def count_values(self, nodes: Frontier) -> DataFrame:
+        """Each task's class counts per ``node``, ``predictor`` and ``value``; see ``add_up``."""
+        return self._visit(nodes, count_values, COUNT_SCHEMA)
 
     def move_to(self, nodes: Frontier) -> tuple[RestingRows, Frontier]:
         """Make these nodes the new origins. Each node's rows are salted over as many partitions as they fill."""
-        sizes, totals = materialize_measured(nodes.table.select("node", "size").distinct(), n_rows="sum(size)")
-        tasks = task_count(sizes.sparkSession, totals["n_rows"], ROWS_PER_PARTITION)
-        pieces = self.deliver(nodes).join(nodes.for_join(sizes), "node")
-        salt = f"pmod(xxhash64(payload), ceil(4D * {tasks} * size / {totals['n_rows']}))"
-        gathered = pieces.repartition(tasks, "node", F.expr(salt)).sortWithinPartitions("node")
+        sizes = nodes.table.selectExpr("node AS origin", "sample", "size").distinct()
+        tasks = streaming_task_count(sizes.sparkSession, nodes.live_rows, ROWS_PER_PARTITION)
+        pieces = self.deliver(nodes).join(nodes.for_join(sizes), "origin")
+        salt = f"pmod(xxhash64(payload), ceil(4D * {tasks} * size / {nodes.live_rows}))"
+        gathered = pieces.repartition(tasks, "origin", F.expr(salt)).sortWithinPartitions("origin")
         # Delivering each node's rows to itself merges the many small pieces into full blocks.
-        to_itself = extend(gathered, origin="node", targets=f"array(struct(node, {_NO_ROUTE} AS route))")
-        moved = RestingRows(checkpoint(to_itself.mapInArrow(deliver_rows, DELIVERY_SCHEMA)), "node")
+        to_itself = extend(gathered, targets=f"array(struct(origin AS node, sample, {_NO_ROUTE} AS route))")
+        moved = RestingRows(checkpoint(to_itself.mapInArrow(deliver_rows, _BLOCKS)), nodes.live_rows)
         return moved, replace(nodes, table=extend(nodes.table, origin="node", route=_NO_ROUTE))
 
-    def _with_targets(self, nodes: Frontier, only: str) -> DataFrame:
-        table = nodes.table.coalesce(1) if nodes.is_small else nodes.table
-        targets = aggregate(table, ["origin"], "collect_set(struct(node, route)) AS targets")
+    def _visit(self, nodes: Frontier, kernel: Callable, schema: StructType | str) -> DataFrame:
+        """Run a kernel on the blocks of the nodes' origins. A few targets go to each task once, more by a join."""
+        spark = self._blocks.sparkSession
+        if nodes.count <= ROUTED_NODES.get(spark) and nodes.is_small:
+            by_node = {row.node: row for row in nodes.table.select("origin", "node", "sample", "route").collect()}
+            shipped: dict[int, list[dict]] = {}
+            for row in by_node.values():
+                shipped.setdefault(row.origin, []).append(row.asDict(recursive=True))
+            blocks = self._blocks.where(is_in("origin", shipped or [None]))
+            return blocks.mapInArrow(lambda batches: kernel(batches, shipped), schema)
+        targets = aggregate(nodes.table, ["origin"], "collect_set(struct(node, sample, route)) AS targets")
         if nodes.is_small:
-            return self._blocks.where(only).join(F.broadcast(targets), "origin")
+            return self._blocks.join(F.broadcast(targets), "origin").mapInArrow(kernel, schema)
         # One origin may hold much of the data, so each of its partitions is joined under a key of its own.
-        return self._sharded.where(only).join(self._shards.join(targets, "origin"), ["origin", "shard"])
+        return self._sharded.join(self._shards.join(targets, "origin"), ["origin", "shard"]).mapInArrow(kernel, schema)
 
     @property
     def _sharded(self) -> DataFrame:
@@ -108,3 +119,8 @@ class RestingRows:
     @cached_property
     def _shards(self) -> DataFrame:
         return materialize(self._sharded.select("origin", "shard").distinct())
+
+
+def add_up(counts: DataFrame) -> DataFrame:
+    """The tasks' counts summed per node, predictor and value."""
+    return aggregate(counts, ["node", "predictor", "value"], "sum(no_rows) AS no_rows", "sum(yes_rows) AS yes_rows")

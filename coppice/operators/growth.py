@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from coppice.functions.literals import literal
 from coppice.kernels.subtree import LARGEST_NUMBER, NODE_SCHEMA, finish_subtrees
-from coppice.limits import TASK_ROWS, task_count
+from coppice.limits import TASK_ROWS, streaming_task_count
 from coppice.operators.crown import Crown, grow_crown
 from coppice.operators.frontier import Frontier
 from coppice.operators.pruning import prune_across_tasks
@@ -76,7 +76,7 @@ def _finish_tips(crown: Crown, samples: Samples, n_settings: int, largest_tip: i
     as far as is needed to keep one tip from outlasting the other tasks.
     """
     spark, work = crown.blocks.sparkSession, max(samples.total_size * n_settings, 1)
-    tasks = min(math.ceil(work / LEAST_TASK_WORK), task_count(spark, work, USUAL_TASK_WORK))
+    tasks = min(math.ceil(work / LEAST_TASK_WORK), streaming_task_count(spark, work, USUAL_TASK_WORK))
     trees_per_lane = max(work // (2 * spark.sparkContext.defaultParallelism * max(largest_tip, 1)), 1)
     lanes = math.ceil(n_settings / trees_per_lane)
     tips, blocks = extend(crown.tips.table, lane=f"setting % {lanes}"), extend(crown.blocks, lane="0")

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from coppice.functions.literals import literal
 from coppice.functions.validity import coded_predictors
 from coppice.kernels.blocks import PACKED_SCHEMA, pack_rows
-from coppice.operators.relational import aggregate
+from coppice.operators.relational import aggregate, extend
 from coppice.operators.splitting import TEST_PART
 from coppice.settings import FOLDS
 from coppice.sources.scratch import checkpoint, materialize_measured
@@ -23,12 +24,21 @@ from coppice.spec import CALLS, LABEL, DataSpec
 
 # A sample goes by the part that it holds out: a fold, or the test side when all train rows are fitted.
 FULL_TRAIN = TEST_PART
+PERIODS = 2**31
+
+
+class _Part(NamedTuple):
+    held_for: int
+    fitted_from: int
+    no_rows: int
+    yes_rows: int
 
 
 @dataclass(frozen=True)
 class Samples:
-    """Blocks of rows, each marked with its ``sample`` and whether it is ``held`` out of it.
+    """``n_rows`` rows in blocks. A block serves the samples of its ``origin``, as ``held_for`` and ``fitted_from`` say.
 
+    The ``overlapping`` samples share one origin; without such, each sample is its own origin.
     ``roots`` has one row for each of the ``count`` samples with fitting rows: a ``node`` id below
     ``next_id``, its fitting ``no_rows`` and ``yes_rows``, and its ``size`` including held-out rows.
     ``largest`` and ``total_size`` summarise those sizes, and no sample holds out more than ``most_held``
@@ -42,8 +52,18 @@ class Samples:
     next_id: int
     largest: int
     total_size: int
+    n_rows: int
     most_held: int = 0
     most_values: int | None = None
+    overlapping: tuple[int, ...] | None = None
+
+    def blocks_per_sample(self) -> DataFrame:
+        """A copy of each block for every sample that uses it, as ``node``, ``held`` and ``payload``."""
+        users = "array(origin)" if self.overlapping is None else f"CAST({literal(self.overlapping)} AS array<bigint>)"
+        copies = self.blocks.selectExpr("*", f"explode({users}) AS node")
+        return copies.where("node = held_for OR node >= fitted_from").selectExpr(
+            "node", "node <=> held_for AS held", "payload"
+        )
 
     @classmethod
     def single(cls, rows: DataFrame, spec: DataSpec = CALLS) -> Samples:
@@ -58,7 +78,7 @@ class Samples:
         blocks = _pack(clustered, group, spec)
         roots, totals = materialize_measured(
             _part_sizes(blocks).selectExpr(
-                "part AS sample", "monotonically_increasing_id() AS node", "no_rows", "yes_rows",
+                "part AS sample", "part AS origin", "monotonically_increasing_id() AS node", "no_rows", "yes_rows",
                 "no_rows + yes_rows AS size",
             ),
             count="count(*)",
@@ -66,7 +86,21 @@ class Samples:
             largest="coalesce(max(size), 0)",
             total_size="coalesce(sum(size), 0)",
         )
-        return cls(spec, blocks.selectExpr("part AS sample", "false AS held", "payload"), roots, **totals)
+        blocks = blocks.selectExpr("part AS origin", "bigint(NULL) AS held_for", "part AS fitted_from", "payload")
+        return cls(spec, blocks, roots, n_rows=totals["total_size"], **totals)
+
+    @classmethod
+    def per_period(cls, rows: DataFrame, happened: str, known: str, spec: DataSpec = CALLS) -> Samples:
+        """One sample per period: it fits on the rows known before the period and holds out those that happened in it.
+
+        Both arguments give a period's number, from 0 to below ``PERIODS``; a row is not known before it
+        happened. Periods that lack either kind of row get no sample.
+        """
+        blocks = _pack(rows, f"bigint({happened}) * {PERIODS} + greatest({happened}, {known})", spec)
+        parts = [(*divmod(part.part, PERIODS), part) for part in _part_sizes(blocks).collect()]
+        parts = [_Part(period, last + 1, part.no_rows, part.yes_rows) for period, last, part in parts]
+        blocks = extend(blocks, held_for=f"part div {PERIODS}", fitted_from=f"part % {PERIODS} + 1")
+        return _overlapping(blocks, parts, sorted({part.held_for for part in parts}), spec)
 
 
 class SplitRows:
@@ -93,25 +127,32 @@ class SplitRows:
         return self._samples([*range(self.folds), FULL_TRAIN] if with_full_train else range(self.folds))
 
     def _samples(self, samples: Sequence[int], with_test: bool = False) -> Samples:
-        parts = [part for part in self._parts if with_test or part.part != TEST_PART]
-        size = sum(part.no_rows + part.yes_rows for part in parts)
-        roots = []
-        for sample in samples:
-            if fitted := [part for part in parts if part.part != sample]:
-                classes = {name: sum(part[name] for part in fitted) for name in ("no_rows", "yes_rows")}
-                roots.append({"sample": sample, "node": len(roots), "size": size, **classes})
+        parts = [_Part(number, FULL_TRAIN, *sizes) for number, *sizes in self._parts if with_test or number != TEST_PART]
         blocks = self._blocks if with_test else self._blocks.where(f"part != {TEST_PART}")
-        copies = blocks.selectExpr("*", f"explode(CAST({literal(samples)} AS array<bigint>)) AS sample")
-        return Samples(
-            self.spec,
-            copies.selectExpr("sample", "part = sample AS held", "payload"),
-            small_table(self.spark, roots, "sample bigint, node bigint, no_rows bigint, yes_rows bigint, size bigint"),
-            count=len(roots),
-            next_id=len(roots),
-            largest=size,
-            total_size=size * len(roots),
-            most_held=max((size - root["no_rows"] - root["yes_rows"] for root in roots), default=0),
-        )
+        return _overlapping(extend(blocks, held_for="part", fitted_from=f"{FULL_TRAIN}L"), parts, samples, self.spec)
+
+
+def _overlapping(blocks: DataFrame, parts: Sequence[_Part], samples: Sequence[int], spec: DataSpec) -> Samples:
+    """Those of some samples that have fitting rows, all on one copy of the blocks."""
+    roots = []
+    for sample in samples:
+        if fitted := [part for part in parts if part.held_for != sample >= part.fitted_from]:
+            no_rows, yes_rows = sum(part.no_rows for part in fitted), sum(part.yes_rows for part in fitted)
+            size = no_rows + yes_rows + sum(part.no_rows + part.yes_rows for part in parts if part.held_for == sample)
+            roots.append({"sample": sample, "node": len(roots), "no_rows": no_rows, "yes_rows": yes_rows, "size": size})
+    schema = "sample bigint, node bigint, no_rows bigint, yes_rows bigint, size bigint"
+    return Samples(
+        spec,
+        blocks.selectExpr("0L AS origin", "held_for", "fitted_from", "payload"),
+        extend(small_table(blocks.sparkSession, roots, schema), origin="0L"),
+        count=len(roots),
+        next_id=len(roots),
+        largest=max((root["size"] for root in roots), default=0),
+        total_size=sum(root["size"] for root in roots),
+        n_rows=sum(part.no_rows + part.yes_rows for part in parts),
+        most_held=max((root["size"] - root["no_rows"] - root["yes_rows"] for root in roots), default=0),
+        overlapping=tuple(root["sample"] for root in roots),
+    )
 
 
 def _pack(rows: DataFrame, part: str, spec: DataSpec) -> DataFrame:

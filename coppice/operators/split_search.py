@@ -42,8 +42,7 @@ def split_candidates(
     middle = "((preceding & value) + shiftright(preceding ^ value, 1))"
     right = {label: f"IF({is_level}, {label}_rows, {label}_total - {label}_before)" for label in amounts}
     candidates = ranked.selectExpr(
-        "node",
-        "predictor",
+        *(name for name in counts.columns if name not in ("value", *amounts.values())),
         f"IF({is_level}, value, {middle} + 1) AS low",
         f"IF({is_level}, value, {LARGEST_NUMBER}) AS high",
         f"IF({is_level}, 0.5D, {middle} + 0.5D * ((preceding ^ value) & 1)) AS threshold",
@@ -71,7 +70,7 @@ def with_rules(roots: DataFrame, settings: Sequence[TreeSettings], spec: DataSpe
 
 
 def best_splits(candidates: DataFrame, trees: DataFrame) -> DataFrame:
-    """For each node and setting in ``trees``, the allowed candidate of least ``impurity_after``.
+    """Each node and setting in ``trees`` with its allowed candidate of least ``impurity_after``.
 
     Among candidates within the tie tolerance, the first feature and then the lowest threshold wins.
     A null ``min_samples_leaf`` allows no split. Where the leaf option wins, ``predictor`` is null.
@@ -82,7 +81,7 @@ def best_splits(candidates: DataFrame, trees: DataFrame) -> DataFrame:
     weight = "((left_no + right_no) * no_weight + (left_yes + right_yes) * yes_weight)"
     scored = candidates.join(trees, "node").where(f"NOT {_IS_SPLIT} OR {is_allowed}").selectExpr(
         *(name for name in candidates.columns if name != "predictor"),
-        "setting",
+        *(name for name in trees.columns if name != "node"),
         f"IF({_IS_SPLIT}, predictor, NULL) AS predictor",
         f"IF({_IS_SPLIT}, ({left} + {right}) / {weight}, {literal(_LEAF_SCORE)}) AS impurity_after",
     )

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 from coppice.settings import TreeSettings
-from coppice.spec import CALLS
+from coppice.spec import CALLS, DataSpec
 
 
 @dataclass(frozen=True)
@@ -58,10 +58,10 @@ def impurity(criterion: str, no, yes):
     return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=0)
 
 
-def _candidates(columns: dict[str, np.ndarray], dropped) -> tuple[list[tuple], np.ndarray]:
+def _candidates(columns: dict[str, np.ndarray], dropped, spec: DataSpec) -> tuple[list[tuple], np.ndarray]:
     """All tests in feature order, and for each the rows that it sends right."""
     tests, masks = [], []
-    for name in CALLS.model_columns:
+    for name in spec.model_columns:
         values = columns[name]
         distinct = [] if name in dropped else sorted(set(values.tolist()))
         if values.dtype == object:
@@ -73,7 +73,7 @@ def _candidates(columns: dict[str, np.ndarray], dropped) -> tuple[list[tuple], n
     return tests, np.array(masks)
 
 
-def grow(rows: pd.DataFrame, settings: TreeSettings) -> Node:
+def grow(rows: pd.DataFrame, settings: TreeSettings, spec: DataSpec = CALLS) -> Node:
     is_yes = (rows["y"] == "yes").to_numpy()
     if settings.class_weight == "balanced":
         no_weight, yes_weight = (len(rows) / (2 * max(size, 1)) for size in ((~is_yes).sum(), is_yes.sum()))
@@ -89,7 +89,7 @@ def grow(rows: pd.DataFrame, settings: TreeSettings) -> Node:
         leaf = Node(path, n_rows, yes_rows, (n_rows - yes_rows) * no_weight, yes_rows * yes_weight)
         if yes_rows in (0, n_rows) or n_rows < settings.min_samples_split or len(path) - 4 == settings.max_depth:
             return leaf
-        tests, masks = _candidates(columns, settings.dropped)
+        tests, masks = _candidates(columns, settings.dropped, spec)
         right_rows, right_yes = masks.sum(axis=1), masks[:, columns["y"]].sum(axis=1)
         allowed = np.flatnonzero(np.minimum(right_rows, n_rows - right_rows) >= settings.min_samples_leaf)
         if not len(allowed):
@@ -104,7 +104,7 @@ def grow(rows: pd.DataFrame, settings: TreeSettings) -> Node:
         )
         return replace(leaf, **dict(zip(("feature", "category", "threshold"), tests[best])), children=children)
 
-    tree = build({**{name: rows[name].to_numpy() for name in CALLS.predictor_names}, "y": is_yes}, "root")
+    tree = build({**{name: rows[name].to_numpy() for name in spec.predictor_names}, "y": is_yes}, "root")
     return prune(tree, settings.criterion, settings.ccp_alpha)
 
 
