@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from pathlib import Path
 
@@ -64,6 +65,35 @@ def test_strict_file_check_names_file_check_and_column(spark, tmp_path):
         files.validate_contact_files(spark, str(tmp_path), strict=True)
 
 
+def test_every_delivered_file_is_accounted_for(spark, tmp_path):
+    good = "\n".join([HEADER, line(), line(y="yes")]).encode()
+    one_label = "\r\n".join([HEADER, line(age=77), ""]).encode()
+    contents = {
+        "good.csv": good + b"\n", "again [1] 50%+é.csv": good + b"\n", ".unended.csv": good, "empty.csv": b"",
+        "marked.csv": b"\xef\xbb\xbf" + good, "_marked.csv": b"\xef\xbb\xbf" + good, "_late.csv": one_label,
+    }
+    folder = tmp_path / "in"
+    (folder / "older").mkdir(parents=True)
+    for name, content in {**contents, "_SUCCESS": b""}.items():
+        (folder / name).write_bytes(content)
+    verdicts = {"empty.csv": (0, "schema"), "_late.csv": (1, "labels")}
+    assert sorted(files.delivery_audit(spark, str(folder)).collect()) == sorted(
+        (name, len(own), hashlib.sha256(own).hexdigest(), [*contents.values()].count(own), *verdicts.get(name, (2, "ok")), None)
+        for name, own in contents.items()
+    )
+    assert sorted(files.file_digests(spark, str(folder)).select("file_id", "n_lines", "sha256").collect()) == sorted(
+        (name, len(own.splitlines()), hashlib.sha256(own).hexdigest()) for name, own in contents.items()
+    )
+    ingested = records(files.ingest_contact_files(spark, str(folder)))
+    assert len(ingested) == 11 and [row["file_id"] for row in ingested if row["age"] == 77] == ["_late.csv"]
+    for job in (files.validate_contact_files, files.delivery_audit):
+        with pytest.raises(DataError, match="_late.csv fails the labels check"):
+            job(spark, str(folder), strict=True)
+        assert job(spark, str(folder / "older"), strict=True).count() == 0
+        with pytest.raises(FileNotFoundError):
+            job(spark, str(folder / "absent"))
+
+
 def test_strict_quality_check(spark, small_dir, empty_dir, tmp_path):
     clean = write_like(small_dir, tmp_path, "contacts", [contact(1), contact(2, y="yes")])
     assert quality.quality_violations(spark, clean, strict=True).count() == 36
