@@ -16,24 +16,43 @@ def _generator(*key: int) -> np.random.Generator:
     return np.random.default_rng(np.array(key, dtype=np.int64).view(np.uint32))
 
 
+def _draws_below(edge: int, class_rows: int, resamples: int, *key: int) -> np.ndarray:
+    """How many draws of each resample fall on a class's first ``edge`` rows.
+
+    The class is halved again and again by seeded binomials, so tasks that never meet agree on it.
+    """
+    below, draws, start, end = np.zeros(resamples, np.int64), np.full(resamples, class_rows), 0, class_rows
+    while start < edge < end:
+        middle = (start + end) // 2
+        lower = _generator(*key, start, end).binomial(draws, (middle - start) / (end - start))
+        if edge < middle:
+            draws, end = lower, middle
+        else:
+            below, draws, start = below + lower, draws - lower, middle
+    return below + draws * (edge == end)
+
+
 def resample_patterns(patterns: pa.Table, resamples: int, seed: int) -> pa.Table:
-    """Resample one run, given as counts of rows per true class and pattern of model votes."""
-    run_id = patterns["run_id"][0].as_py()
-    models = patterns["models"][0].as_py()
-    cells = sorted(zip(*(patterns[name].to_pylist() for name in ("y_true", "votes", "n_rows"))))
+    """What one block of a run's vote patterns adds to each resample; the block is a range of each class's rows."""
+    run_id, models = patterns["run_id"][0].as_py(), patterns["models"][0].as_py()
     columns = {
         "run_id": np.full(len(models) * resamples, run_id),
         "model_name": pa.array(models).take(np.repeat(np.arange(len(models)), resamples)),
         "resample_no": np.tile(np.arange(resamples, dtype=np.int32), len(models)),
     }
-    sizes, drawn, observed = {}, {}, {}
-    for label, size_name, count_name in ((1, "yes_rows", "tp"), (0, "no_rows", "fp")):
-        votes, n_rows = map(np.array, zip(*(cell[1:] for cell in cells if cell[0] == label)))
-        draws = _generator(seed, run_id, label).multinomial(n_rows.sum(), n_rows / n_rows.sum(), size=resamples)
-        sizes[size_name] = np.full(len(models) * resamples, n_rows.sum())
-        drawn[count_name] = (draws @ votes).T.ravel()
-        observed[f"observed_{count_name}"] = np.repeat(n_rows @ votes, resamples)
-    return pa.table({**columns, **sizes, **drawn, **observed})
+    counts = np.zeros((3, 2, len(models), resamples), np.int64)
+    for label, (size, drawn, observed) in zip((1, 0), counts.swapaxes(0, 1)):
+        own = patterns.filter(patterns["y_true"].to_numpy() == label).sort_by("rows_before")
+        if len(own):
+            votes, n_rows = np.array(own["votes"].to_pylist()), own["n_rows"].to_numpy()
+            first, size[:] = own["rows_before"][0].as_py(), own["rows_total"][0].as_py()
+            before, after = (
+                _draws_below(edge, size[0, 0], resamples, seed, run_id, label) for edge in (first, first + n_rows.sum())
+            )
+            draws = _generator(seed, run_id, label, first, -1).multinomial(after - before, n_rows / n_rows.sum())
+            drawn[:], observed[:] = (draws @ votes).T, (n_rows @ votes)[:, None]
+    names = ("yes_rows", "no_rows", "tp", "fp", "observed_tp", "observed_fp")
+    return pa.table({**columns, **dict(zip(names, counts.reshape(len(names), -1)))})
 
 
 def resample_block(block: pa.Table, block_rows: int, resamples: int, seed: int) -> pa.Table:

@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame
 from coppice.functions import rates
 from coppice.functions.literals import array_of, listed_first, literal, lookup
 from coppice.kernels.resampling import DRAW_COLUMNS, REPLICATE_COLUMNS, resample_block, resample_patterns
-from coppice.limits import task_count
+from coppice.limits import streaming_task_count
 from coppice.operators.metrics import HAS_LABELS
 from coppice.operators.quality import with_target
 from coppice.operators.relational import aggregate, extend, running_totals
 from coppice.settings import CONFIDENCE, OFFICIAL_MODELS, RESAMPLES, SEED
-from coppice.sources.scratch import materialize_measured
+from coppice.sources.scratch import materialize, materialize_measured
 from coppice.spec import LABEL, TARGET_MAPPING
 
 METRICS = ("accuracy", "f1_score", "f1_difference")
 DRAWS_PER_BLOCK = 400_000
 BLOCKS_PER_TASK = 64
+# A task draws this many counts at once: its vote patterns times the resamples.
+CELLS_PER_BLOCK = 4_000_000
 
 
 def _require_resamples(resamples: int) -> None:
@@ -36,8 +38,7 @@ def vote_patterns(predictions: DataFrame) -> DataFrame:
     """Count each run's common rows by true class and by the ``votes`` of its sorted ``models``.
 
     A row is common if every model of the run predicts it and all agree on its true class. Runs
-    whose common rows lack a class are left out. Repeated predictions count once. The number of a
-    run's patterns is bounded by its models, not by its rows, so a run's patterns fit one task.
+    whose common rows lack a class are left out. Repeated predictions count once.
     """
     per_row = aggregate(
         predictions.where(HAS_LABELS),
@@ -45,22 +46,34 @@ def vote_patterns(predictions: DataFrame) -> DataFrame:
         "sort_array(collect_set(struct(model_name, y_pred))) AS ballot",
         "IF(min(y_true) = max(y_true), min(y_true), NULL) AS y_true",
     )
-    patterns = aggregate(
+    patterns = materialize(aggregate(
         per_row, ["run_id", "y_true", "ballot.model_name AS models", "ballot.y_pred AS votes"], "count(*) AS n_rows"
-    )
-    per_run = "OVER (PARTITION BY run_id)"
-    common = extend(patterns, n_models=f"size(array_distinct(flatten(collect_set(models) {per_run})))").where(
-        "size(models) = n_models AND y_true IS NOT NULL"
-    )
-    both = extend(common, has_both=f"min(y_true) {per_run} < max(y_true) {per_run}").where("has_both")
-    return both.select(*patterns.columns)
+    ))
+    runs = aggregate(
+        patterns.selectExpr("run_id", "y_true", "size(models) AS n_voting", "explode(models) AS model_name"),
+        ["run_id"],
+        "size(collect_set(model_name)) AS n_models",
+        *(f"max(IF(y_true = {code}, n_voting, 0)) AS voting_on_{label}" for label, code in TARGET_MAPPING.items()),
+    ).where("least(voting_on_no, voting_on_yes) = n_models")
+    return patterns.join(runs, "run_id").where("size(models) = n_models AND y_true IS NOT NULL").select(*patterns.columns)
 
 
 def draw_replicates(patterns: DataFrame, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
-    """Accuracy and F1 per run, model and resample, next to their ``observed_`` values on the rows themselves."""
+    """Accuracy and F1 per run, model and resample, next to their ``observed_`` values on the rows themselves.
+
+    With many models nearly every row has a pattern of its own, so the patterns are drawn from in blocks.
+    """
     _require_resamples(resamples)
-    drawn = patterns.groupBy("run_id").applyInArrow(
-        lambda run: resample_patterns(run, resamples, seed), f"run_id bigint, {REPLICATE_COLUMNS}"
+    placed = running_totals(patterns, ["run_id", "y_true"], ["votes"], {"rows": "n_rows", "patterns": "1"})
+    blocks = extend(placed, block_no=f"patterns_before div {max(CELLS_PER_BLOCK // resamples, 1)}")
+    shares = blocks.drop("preceding").groupBy("run_id", "block_no").applyInArrow(
+        lambda block: resample_patterns(block, resamples, seed), f"run_id bigint, {REPLICATE_COLUMNS}"
+    )
+    drawn = aggregate(
+        shares,
+        ["run_id", "model_name", "resample_no"],
+        *(f"max({name}) AS {name}" for name in ("yes_rows", "no_rows")),
+        *(f"sum({name}) AS {name}" for name in ("tp", "fp", "observed_tp", "observed_fp")),
     )
     measures = {}
     for prefix in ("", "observed_"):
@@ -126,7 +139,7 @@ def resample_rows(rows: DataFrame, resamples: int, seed: int = SEED) -> DataFram
         "row_id", "target", f"rank_before div {block_rows} AS block_no", "rank_total AS class_rows"
     )
     # The draws far outnumber the rows, so the tasks are sized by draws rather than by shuffle bytes.
-    tasks = task_count(rows.sparkSession, sum(classes.values()), BLOCKS_PER_TASK * block_rows)
+    tasks = streaming_task_count(rows.sparkSession, sum(classes.values()), BLOCKS_PER_TASK * block_rows)
     drawn = blocks.repartition(tasks, "target", "block_no").groupBy("target", "block_no").applyInArrow(
         lambda block: resample_block(block, block_rows, resamples, seed),
         f"row_id {dict(rows.dtypes)['row_id']}, target int, {DRAW_COLUMNS}",

@@ -17,7 +17,7 @@ from coppice.kernels.forest import PRICE_MARGIN
 from coppice.kernels.stored_trees import BAND_COLUMNS, add_prune_alphas, prune_band
 from coppice.limits import TREE_NODES
 from coppice.operators.cuts import ENDED_BY_ALPHA, KEPT_BY_ALPHA, SIZES, cut_list
-from coppice.operators.relational import aggregate, extend, union_all
+from coppice.operators.relational import aggregate, extend, running_totals, union_all
 from coppice.operators.structure import (
     PARENT_PATH,
     by_tree_size,
@@ -55,18 +55,24 @@ def _alphas_in_tasks(nodes: DataFrame, tree: str) -> DataFrame:
 def _alphas_in_bands(nodes: DataFrame, tree: str) -> DataFrame:
     """Cut large trees into bands of so few levels that each piece fits a task, and work upwards.
 
-    A piece passes on only the groups of splits that fall before its own top does.
+    A piece passes on only the groups of splits that fall before its own top does. If one piece would
+    receive more of those than a task may hold, its band is worked through by running sums instead.
     """
     limit = TREE_NODES.get(nodes.sparkSession)
     levels = max(limit.bit_length() - 1, 1)
     placed, measured = materialize_measured(place_nodes(nodes, tree), deepest="max(depth)", n_nodes="count(*)")
     bundle = f"pmod(hash(anchor), {4 * measured['n_nodes'] // limit + 1})"
-    gains = materialize(extend(with_gains(placed, tree, band=f"depth div {levels}"), splits="bigint(NULL)"))
+    gains = with_gains(placed, tree, depth="depth", is_split=f"NOT {IS_LEAF}")
+    gains = materialize(extend(gains, band=f"depth div {levels}", splits="bigint(NULL)"))
     bands: list[DataFrame] = []
     for band in reversed(range(measured["deepest"] // levels + 1)):
         parts = [gains.where(f"band = {band}"), *(below.where("splits IS NOT NULL") for below in bands[-1:])]
         anchor = f"left(node_path, length('root') + {band * levels}) AS anchor"
         pieces = union_all(part.selectExpr(tree, anchor, "node_path", "gain", "splits") for part in parts)
+        if not pieces.where("splits > 0").groupBy(tree, "anchor").count().where(f"count > {limit}").isEmpty():
+            for depth in reversed(range(band * levels, (band + 1) * levels)):
+                bands.append(_alphas_of_level(gains.where(f"depth = {depth}"), bands[-1].where("splits > 0"), tree))
+            continue
         bands.append(materialize(extend(pieces, bundle=bundle).groupBy(tree, "bundle").applyInArrow(
             lambda own: prune_band(own, tree), f"{tree} {dict(nodes.dtypes)[tree]}, {BAND_COLUMNS}"
         )))
@@ -77,6 +83,23 @@ def _alphas_in_bands(nodes: DataFrame, tree: str) -> DataFrame:
     return extend(joined, prune_alpha="prune_alpha / root_weight", parent_alpha="parent_alpha / root_weight")
 
 
+def _alphas_of_level(nodes: DataFrame, groups: DataFrame, tree: str) -> DataFrame:
+    """What ``prune_band`` returns, for one level: a node absorbs its children's groups while they raise its mean gain."""
+    node, first = [tree, "node_path"], "double('-inf')"
+    entries = union_all([
+        nodes.selectExpr(*node, "gain", "bigint(is_split) AS splits", f"{first} AS turn"),
+        groups.selectExpr(tree, f"{PARENT_PATH} AS node_path", "gain", "splits", "-gain / splits AS turn"),
+    ])
+    sums = ("sum(gain) AS gain", "sum(splits) AS splits")
+    queued = running_totals(aggregate(entries, [*node, "turn"], *sums), node, ["turn"], {"gain": "gain", "splits": "splits"})
+    absorbed = f"IF(-turn >= try_divide(gain_before, splits_before), {first}, turn) AS turn"
+    left_over = extend(materialize(aggregate(queued, [*node, absorbed], *sums)), anchor="node_path")
+    alphas = left_over.where(f"turn = {first}").selectExpr(
+        *node, "anchor", "coalesce(try_divide(gain, splits), 0D) AS prune_alpha", "double('inf') AS parent_alpha"
+    )
+    return alphas.unionByName(left_over.drop("turn"), allowMissingColumns=True)
+
+
 def _cap_by_ancestors(nodes: DataFrame, falls: DataFrame, tree: Sequence[str]) -> DataFrame:
     """Lower alphas found within the piece below each ``anchor`` to the least ``fall_alpha`` on the way to it."""
     lineage = nodes.where("node_path = anchor").selectExpr(
@@ -120,14 +143,13 @@ def sample_alpha_paths(nodes: DataFrame, tree: str, most: int = 40) -> DataFrame
         raise ValueError("An alpha sample needs at least two candidates")
     # Leaves stand in for the zero that opens every path.
     path = with_prune_alphas(nodes, tree).selectExpr(tree, f"{_REPORTED_ALPHA} AS ccp_alpha").distinct()
-    ascending = f"OVER (PARTITION BY {tree} ORDER BY ccp_alpha)"
-    stepped = extend(path, step=f"ccp_alpha - lag(ccp_alpha) {ascending}")
+    path, measured = materialize_measured(path, n_alphas="count(*)")
+    stepped = running_totals(path, [tree], ["ccp_alpha"], {}, measured["n_alphas"])
+    apart = stepped.where("preceding IS NULL OR ccp_alpha - preceding > 1e-9 * ccp_alpha").drop("preceding")
+    counted = running_totals(apart, [tree], ["ccp_alpha"], {"alphas": "1"}, measured["n_alphas"])
     # Positive alphas take the places from 0 on; ``last`` is that of the largest one that may be picked.
-    placed = extend(
-        stepped.where("step IS NULL OR step > 1e-9 * ccp_alpha"),
-        place=f"count_if(ccp_alpha > 0) {ascending} - 1",
-        last=f"greatest(count_if(ccp_alpha > 0) OVER (PARTITION BY {tree}) - 2, 0)",
-    )
+    placed = extend(counted, place="alphas_before - 1", last="greatest(alphas_total - 3, 0)")
+    ascending = f"OVER (PARTITION BY {tree} ORDER BY ccp_alpha)"
     gaps = most - 2
     is_picked = f"last <= {gaps} OR exists(sequence(0, {gaps}), pick -> rint(pick * last / {max(gaps, 1)}) = place)"
     kept = placed.where(f"ccp_alpha = 0 OR place <= last AND ({is_picked})")

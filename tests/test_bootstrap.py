@@ -7,7 +7,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from coppice.operators.bootstrap import resample_rows
+from coppice.operators import bootstrap
+from coppice.operators.bootstrap import draw_replicates, resample_rows, vote_patterns
 from coppice.queries import predictions, studies
 from coppice.session import session_settings
 from coppice.settings import OFFICIAL_MODELS
@@ -140,3 +141,24 @@ def test_uncertainty_of_the_live_trees(spark, awkward_dir, tmp_path):
 def test_bad_bootstrap_arguments_are_refused(spark, small_dir, arguments):
     with pytest.raises(ValueError):
         predictions.bootstrap_intervals(spark, small_dir, **arguments)
+
+
+def test_a_run_of_thirty_models_is_drawn_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(bootstrap, "CELLS_PER_BLOCK", 100 * 2000)
+    votes = spark.range(1500 * 30).selectExpr("id div 30 AS row_id", "id % 30 AS model").selectExpr(
+        "1L AS run_id", "string(model) AS model_name", "row_id", "int(row_id % 5 = 0) AS y_true",
+        "IF(model = 0, 1, int(hash(row_id, greatest(model, 2)) % 3 = 0)) AS y_pred",
+    )
+    with limits(spark, window_rows=200):
+        drawn = draw_replicates(vote_patterns(votes)).toPandas().sort_values(["model_name", "resample_no"])
+    again = draw_replicates(vote_patterns(votes)).toPandas().sort_values(["model_name", "resample_no"])
+    assert drawn.to_numpy().tolist() == again.to_numpy().tolist()
+    models = dict(list(drawn.groupby("model_name")))
+    assert set(zip(models["0"]["tp"], models["0"]["fp"])) == {(300, 1200)}
+    assert models["1"]["fp"].tolist() == models["2"]["fp"].tolist()
+    for own in models.values():
+        for count, size in (("tp", 300), ("fp", 1200)):
+            observed = own[f"observed_{count}"].iloc[0]
+            variance = observed * (1 - observed / size)
+            assert own[count].mean() == pytest.approx(observed, abs=6 * (variance / 2000) ** 0.5)
+            assert own[count].var() == pytest.approx(variance, rel=0.3)

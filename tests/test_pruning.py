@@ -7,9 +7,12 @@ from fractions import Fraction
 
 import pytest
 
+from coppice.operators import pruning
 from coppice.operators.pruning import with_prune_alphas
+from coppice.operators.structure import place_nodes
 from coppice.queries import archive
 from coppice.settings import ALPHAS
+from coppice.sources.scratch import materialize
 from coppice.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, limits, records, stored_records
@@ -37,6 +40,16 @@ def test_trees_too_large_for_one_task_get_the_same_alphas(spark, awkward_dir):
     assert_same_rows(in_bands, records(with_prune_alphas(nodes, "tree_id")))
 
 
+def test_a_band_that_would_receive_too_many_groups_gets_the_same_alphas(spark, small_dir, monkeypatch):
+    placed = place_nodes(read_table(spark, small_dir, "live_nodes"), "model_name")
+    nodes, levels, by_level = materialize(placed.where("depth <= 8")), [], pruning._alphas_of_level
+    monkeypatch.setattr(pruning, "_alphas_of_level", lambda *arguments: levels.append(1) or by_level(*arguments))
+    with limits(spark, tree_nodes=15):
+        in_bands = records(with_prune_alphas(nodes, "model_name"))
+    assert levels
+    assert_same_rows(in_bands, records(with_prune_alphas(nodes, "model_name")))
+
+
 def test_sizes_on_the_alpha_grid(spark, awkward_dir, stored):
     expected = []
     for root, tree, _ in stored:
