@@ -17,7 +17,7 @@ from coppice.functions.literals import array_of, literal, lookup
 from coppice.operators.relational import aggregate, extend
 from coppice.settings import FOLDS
 from coppice.sources.tables import small_table
-from coppice.spec import CALLS, LABEL, DataSpec, Feature
+from coppice.spec import CALLS, LABEL, Category, DataSpec, Feature, Number
 
 
 def level_counts(spec: DataSpec, among: str = "true") -> str:
@@ -65,16 +65,10 @@ class Encoder:
         if leaked:
             raise LeakageError(f"These columns must not be features: {leaked}")
 
-    def feature_values(self) -> list[str]:
-        """Each feature as a double: 0 or 1 for an indicator, the unscaled value for a number."""
-        return [
-            f"double({feature.column}{'' if feature.level is None else ' <=> ' + literal(feature.level)})"
-            for feature in self.features
-        ]
-
-    def as_columns(self, rows: DataFrame, *keep: str) -> DataFrame:
-        """The ``keep`` columns and one named column per feature."""
-        return rows.selectExpr(*keep, *self.feature_values()).toDF(*keep, *self.feature_names)
+    def as_spec(self) -> DataSpec:
+        """The predictors with just the levels that were learned."""
+        categories = (Category(name, tuple(levels)) for name, levels in self.levels.items() if levels)
+        return DataSpec((*categories, *map(Number, self.numbers)))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add a sparse vector: ``n_features``, ascending ``indices`` and their non-zero ``amounts``.
@@ -127,15 +121,20 @@ class Encoder:
         return cls(levels, tuple(document["numbers"]), document["train_rows"])
 
 
-def audit_encoding(encoder: Encoder, rows: DataFrame) -> dict[str, bool]:
-    """Flags that the label is no model input and that both sides encode to the same, distinctly named columns."""
-    names = encoder.feature_names
-    train, test = (encoder.as_columns(rows.where(f"side = '{side}'")).columns for side in ("train", "test"))
+def audit_encoding(encoder: Encoder, rows: DataFrame, names: Sequence[str]) -> dict[str, bool]:
+    """Flags that the label is no model input, and that both sides encode to the columns of a stored feature list."""
+    measured = aggregate(
+        encoder.transform(rows.where("side IN ('train', 'test')")),
+        ["side"],
+        "max(n_features) AS width",
+        "coalesce(max(array_max(indices)), -1) AS last_index",
+    ).collect()
+    fits_list = all(side.last_index < side.width == len(names) for side in measured)
     return {
         "label_not_in_raw_features": LABEL not in (*encoder.levels, *encoder.numbers),
         "label_not_in_encoded_features": LABEL not in names,
         "feature_names_unique": len(set(names)) == len(names),
-        "sides_share_columns": train == test == names,
+        "sides_share_columns": fits_list and encoder.feature_names == list(names),
     }
 
 

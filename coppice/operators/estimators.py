@@ -6,13 +6,15 @@ import json
 from functools import partial
 
 from pyspark.ml import Estimator, Model, Pipeline
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from coppice.functions.literals import array_of, lookup
+from coppice.functions.literals import lookup
 from coppice.operators.encoding import Encoder
 from coppice.operators.metrics import CELLS, area_under_roc, confusion_cells, with_rates
 from coppice.operators.relational import extend, union_all
@@ -24,7 +26,7 @@ from coppice.spec import CALLS, LABEL, TARGET_MAPPING, DataSpec
 
 
 class EncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """A fitted ``Encoder`` that adds the ``features`` vector and is saved with its pipeline."""
+    """A fitted ``Encoder`` that adds the sparse vector ``features`` and is saved with its pipeline."""
 
     document = Param(Params._dummy(), "document", "the fitted encoder as JSON")
 
@@ -33,7 +35,10 @@ class EncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return Encoder.from_document(json.loads(self.getOrDefault(self.document)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("features", array_to_vector(F.expr(array_of(self.encoder.feature_values()))))
+        # Parsing its stored form is the one built-in way to make a sparse vector from columns.
+        stored = "to_json(struct(struct(0 AS type, n_features AS size, indices, amounts AS `values`) AS vector))"
+        vector = F.from_json(F.expr(stored), StructType().add("vector", VectorUDT()))["vector"]
+        return self.encoder.transform(dataset).select(*dataset.columns, vector.alias("features"))
 
 
 class EncoderStage(Estimator):

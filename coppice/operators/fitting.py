@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,7 @@ from coppice.operators.metrics import CELLS, area_under_roc, confusion_cells, wi
 from coppice.operators.relational import extend
 from coppice.operators.samples import Samples
 from coppice.settings import TreeSettings
+from coppice.sources.scratch import materialize_result
 
 NODE_COLUMNS = ("node_path", "depth", "feature", "category", "threshold", "n_rows", "yes_rows")
 # The nodes of a fitted tree get the ids "<model name>:<path>".
@@ -54,12 +56,35 @@ def fit_trees(samples: Samples, candidates: Sequence[TreeSettings]) -> DataFrame
     Besides ``NODE_COLUMNS`` each node has its ``criterion``, its class weights (``weight_no``,
     ``weight_yes``) and the held-out rows that reach it (``held_no``, ``held_yes``).
     """
-    if not candidates:
-        raise ValueError("Give at least one candidate")
-    plan = share_growth(candidates)
-    alphas = sorted({candidate.ccp_alpha for candidate in candidates} - {0})
-    grown = grow_trees(samples, list(plan), alphas)
-    cut = grown.selectExpr("*", f"inline({array_of(map(cut_list, plan.values()))}[setting])")
+    return GrownTrees.grow(samples, candidates).cut(candidates)
+
+
+@dataclass(frozen=True)
+class GrownTrees:
+    """The uncut trees that some candidates need, from which the tree of any of them can be taken."""
+
+    nodes: DataFrame
+    plan: Mapping[TreeSettings, Mapping[int, TreeSettings]]
+
+    @classmethod
+    def grow(cls, samples: Samples, candidates: Sequence[TreeSettings], stored: bool = False) -> GrownTrees:
+        """Trees that will be cut more than once should be ``stored``."""
+        if not candidates:
+            raise ValueError("Give at least one candidate")
+        plan = share_growth(candidates)
+        grow = partial(grow_trees, samples, list(plan), sorted({candidate.ccp_alpha for candidate in candidates} - {0}))
+        return cls(materialize_result(samples.blocks.sparkSession, grow) if stored else grow(), plan)
+
+    def cut(self, candidates: Sequence[TreeSettings]) -> DataFrame:
+        """What ``fit_trees`` returns for some of the candidates that the trees were grown for."""
+        cuts = (
+            cut_list({order: own for order, own in enumerate(candidates) if own in members.values()})
+            for members in self.plan.values()
+        )
+        return _apply_cuts(self.nodes.selectExpr("*", f"inline({array_of(cuts)}[setting])"), list(self.plan))
+
+
+def _apply_cuts(cut: DataFrame, plan: Sequence[TreeSettings]) -> DataFrame:
     is_leaf = f"{ENDED_BY_LIMITS} OR {ENDED_BY_ALPHA}"
     nodes = extend(
         cut.where(f"{KEPT_BY_LIMITS} AND {KEPT_BY_ALPHA}"),

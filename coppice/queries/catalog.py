@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from coppice.queries import (
     archive,
+    deployment,
     encoding,
     files,
     live_models,
@@ -25,7 +26,7 @@ from coppice.queries import (
 )
 
 MODULES = (
-    files, quality, profile, splits, encoding, trees, validation, studies,
+    files, quality, profile, splits, encoding, trees, validation, studies, deployment,
     live_models, archive, predictions, searches, run_records, streams,
 )
 

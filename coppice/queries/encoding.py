@@ -9,24 +9,26 @@ from coppice.operators.encoding import Encoder, vocabulary_per_fold
 from coppice.operators.quality import with_target
 from coppice.queries.inputs import listed_contacts, train_contacts
 from coppice.sources.results import Results
+from coppice.sources.scratch import materialize
 from coppice.sources.tables import read_table
-from coppice.spec import AFTER_CALL, PRECALL
+from coppice.spec import AFTER_CALL, CALLS, PRECALL
 
 
-def _fit_and_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> Encoder:
-    encoder = Encoder.fit(train_contacts(spark, data_dir))
-    Results(spark, output_dir, "encoder").write_json("features", encoder.to_document())
+def _fit_and_store(train: DataFrame, output_dir: str | None) -> Encoder:
+    encoder = Encoder.fit(train)
+    Results(train.sparkSession, output_dir, "encoder").write_json("features", encoder.to_document())
     return encoder
 
 
 def onehot_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The encoded features in order. The encoder is stored as ``features.json``."""
-    return _fit_and_store(spark, data_dir, output_dir).vocabulary(spark)
+    return _fit_and_store(train_contacts(spark, data_dir), output_dir).vocabulary(spark)
 
 
 def onehot_transform(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and test rows as sparse vectors. The encoder is stored as ``features.json``."""
-    encoded = _fit_and_store(spark, data_dir, output_dir).transform(with_target(listed_contacts(spark, data_dir)))
+    rows = materialize(listed_contacts(spark, data_dir).select("row_id", "side", *CALLS.names))
+    encoded = _fit_and_store(rows.where("side = 'train'"), output_dir).transform(with_target(rows))
     return encoded.select("row_id", "side", "target", "n_features", "indices", "amounts")
 
 

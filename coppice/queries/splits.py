@@ -46,11 +46,13 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Audit the saved split and its encoding into ``split_audit.json``. With ``strict``, fail if the audit does."""
-    rows = listed_contacts(spark, data_dir)
-    audit = audit_split(valid_contacts(spark, data_dir), read_table(spark, data_dir, "saved_split"))
+    rows, results = materialize(listed_contacts(spark, data_dir, how="left")), Results(spark, output_dir, "audit")
+    audit = audit_split(rows, read_table(spark, data_dir, "saved_split"))
     counts, encoder = concurrently(spark, audit.first, lambda: Encoder.fit(rows.where("side = 'train'")))
-    record = {**counts.asDict(), **audit_encoding(encoder, rows)}
-    Results(spark, output_dir, "audit").write_json("split_audit", record)
+    results.write_json("features", encoder.to_document())
+    stored = results.read_json("features")
+    record = {**counts.asDict(), **audit_encoding(Encoder.from_document(stored), rows, stored["feature_names"])}
+    results.write_json("split_audit", record)
     if strict:
         require_passed(record)
     return small_table(spark, [record], audit.schema.toDDL())

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import itertools
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.functions.literals import literal
 from coppice.functions.nodes import PREDICTION, SCORE, WEIGHT, impurity_cost
 from coppice.operators.binning import fit_binned_tree
+from coppice.operators.encoding import Encoder
 from coppice.operators.fitting import LEAF_PATH, NODE_COLUMNS, as_linked_trees, fit_trees
+from coppice.operators.relational import union_all
 from coppice.operators.root_splits import choose_root_splits, score_root_splits
 from coppice.operators.routing import precall_scorer
 from coppice.operators.samples import Samples
+from coppice.plans.export import export_tree
 from coppice.queries.inputs import train_contacts
+from coppice.session import concurrently
 from coppice.settings import (
     BASELINE,
     CLASS_WEIGHTS,
@@ -27,8 +32,9 @@ from coppice.settings import (
 )
 from coppice.sources.results import Results
 from coppice.sources.saved_trees import load_trees, save_tree
+from coppice.sources.scratch import materialize, materialize_result
 from coppice.sources.tables import read_table
-from coppice.spec import CALLS, PRECALL, DataSpec
+from coppice.spec import AFTER_CALL, PRECALL
 
 
 def root_split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +53,8 @@ def best_root_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.selectExpr(f"inline(array({literal(labels)}[setting]))", "* EXCEPT (setting)")
 
 
-def _grow(spark: SparkSession, data_dir: str, settings: TreeSettings, spec: DataSpec = CALLS) -> DataFrame:
-    return fit_trees(Samples.single(train_contacts(spark, data_dir), spec), [settings])
+def _grow(spark: SparkSession, data_dir: str, *settings: TreeSettings) -> DataFrame:
+    return fit_trees(Samples.single(train_contacts(spark, data_dir)), settings)
 
 
 def grow_gini_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +97,21 @@ def grow_branch_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_and_score_prospects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the pre-call tree, save it as ``trees/precall``, and score the prospects with the saved copy."""
     results = Results(spark, output_dir, "precall-model")
-    fitted = _grow(spark, data_dir, PRECALL_TUNED, PRECALL)
+    train = materialize(train_contacts(spark, data_dir).select(*PRECALL.names))
+    fitted = fit_trees(Samples.single(train, PRECALL), [PRECALL_TUNED])
     save_tree(results, as_linked_trees(fitted, ["precall"]), "precall")
-    results.write_json("precall", {
-        "configuration": PRECALL_TUNED.configuration(),
-        "feature_names": [feature.name for feature in PRECALL.features],
-    })
-    scorer = precall_scorer(load_trees(results, ["precall"]))
+    features = Encoder.fit(train, PRECALL).to_document()
+    results.write_json("precall", {"configuration": PRECALL_TUNED.configuration(), **features})
+    saved = Encoder.from_document(results.read_json("precall"))
+    saved.require_without(*AFTER_CALL)
+    scorer = precall_scorer(load_trees(results, ["precall"]), saved.as_spec())
     scored = scorer.score(read_table(spark, data_dir, "prospects"), ["prospect_id"])
     return scored.selectExpr("prospect_id", f"{LEAF_PATH} AS leaf_path", "score", "y_pred").distinct()
+
+
+def study_tree_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit the baseline and the pruned tree and store each with its Graphviz file and its layout; returns the layouts."""
+    results, names = Results(spark, output_dir, "tree-export"), ["baseline", "pruned"]
+    nodes = materialize_result(spark, lambda: as_linked_trees(_grow(spark, data_dir, BASELINE, PRUNED), names))
+    steps = [partial(step, results, nodes, name) for step in (export_tree, save_tree) for name in names]
+    return union_all(concurrently(spark, *steps)[:len(names)]).drop("fill")

@@ -75,7 +75,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_estimator_validation(spark: SparkSession, data_dir: str, classifier: Estimator | None = None) -> DataFrame:
     """Fold-by-fold metrics of any Spark ML classifier behind the encoder; by default a logistic regression."""
-    classifier = classifier or LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4)
+    classifier = classifier or LogisticRegression()
     return cross_validate_classifier(train_contacts(spark, data_dir), classifier).selectExpr(
         f"'{type(classifier).__name__}' AS estimator", "fold", "fitting_rows", "validation_rows", *FOLD_METRICS.values()
     )

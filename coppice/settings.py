@@ -14,6 +14,8 @@ TEST_SIZE = 0.2
 FOLDS = 5
 RESAMPLES = 2000
 CONFIDENCE = 0.95
+# What missing a subscriber may cost, counted in fruitless calls.
+MISS_COSTS = (1, 2, 3, 4, 5)
 
 CRITERIA = ("gini", "entropy")
 LIMITS = ("max_depth", "min_samples_split", "min_samples_leaf")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -43,6 +44,14 @@ class Results:
     def read_report(self, name: str, schema: str | None = None) -> DataFrame:
         return VersionedTable(self.folder / name, schema, "csv").read()
 
+    def write_lines(self, file_name: str, lines: DataFrame) -> None:
+        """Replace one text file by a table of (place, line); a task sorts and streams it, spilling if need be."""
+        place, line = lines.columns
+        draft = self.folder / f"{file_name}.{uuid.uuid4().hex}.draft"
+        lines.repartition(1).sortWithinPartitions(place).select(line).write.text(str(draft), compression="none")
+        next(draft.glob("part-*")).move_to(self.folder / file_name)
+        draft.remove_own_folder()
+
     def write_json(self, name: str, document: Mapping[str, Any]) -> None:
         (self.folder / f"{name}.json").write_text(to_json_text(document))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
+from configparser import ConfigParser
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -52,6 +53,14 @@ def records(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def result_of(job, *arguments) -> list[dict]:
+    """A job's rows, after checking that it returns the promised columns and types."""
+    promised, frame = ConfigParser(), job(*arguments)
+    promised.read(Path(__file__).with_name("result_columns.ini"))
+    assert ", ".join(map(" ".join, frame.dtypes)).split() == promised["columns"][job.__name__].split()
+    return records(frame)
+
+
 def _sort_key(record: Mapping) -> tuple:
     exact = [repr(value) for value in record.values() if not isinstance(value, float) and value is not None]
     return exact, [round(value, 7) for value in record.values() if isinstance(value, float)]

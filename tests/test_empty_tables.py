@@ -6,7 +6,7 @@ import pytest
 
 from coppice.errors import DataError
 from coppice.queries.catalog import JOBS
-from tests.helpers import records
+from tests.helpers import result_of
 
 EXPECTED_ROWS = {
     "approx_numeric_quantiles": 0,
@@ -29,13 +29,19 @@ EXPECTED_ROWS = {
     "alpha_path_sample": 0,
     "stratified_resamples": 0,
     "bootstrap_intervals": 0,
+    "bootstrap_replicates": 0,
+    "paired_f1_differences": 0,
     "uncertainty_study": 0,
+    "study_tree_export": 0,
+    "calibration_study": 0,
+    "call_threshold_study": 0,
+    "campaign_backtest": 0,
 }
 
 
 @pytest.mark.parametrize("name, n_rows", EXPECTED_ROWS.items())
 def test_row_count(spark, empty_dir, name, n_rows):
-    assert len(records(JOBS[name](spark, empty_dir))) == n_rows
+    assert len(result_of(JOBS[name], spark, empty_dir)) == n_rows
 
 
 @pytest.mark.parametrize("name", ["stratified_split", "baseline_study", "full_study"])

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
 import pandas as pd
 import pytest
 
-from coppice.operators.fitting import fit_trees, share_growth
+from coppice.operators.encoding import Encoder
+from coppice.operators.fitting import as_linked_trees, fit_trees, share_growth
+from coppice.operators.frontier import RestingRows
+from coppice.operators.quality import valid_records
+from coppice.operators.routing import Scorer
 from coppice.operators.samples import Samples, SplitRows
 from coppice.queries import trees
 from coppice.queries.inputs import listed_contacts
@@ -23,10 +28,10 @@ from coppice.settings import (
     pruning_candidates,
 )
 from coppice.sources.results import Results
-from coppice.spec import AFTER_CALL, PRECALL
+from coppice.spec import AFTER_CALL, PRECALL, Category, DataSpec, Number
 from tests import brute_force
 from tests.awkward_tables import CALL
-from tests.helpers import assert_same_rows, limits, records, stored_records
+from tests.helpers import assert_same_rows, limits, records, result_of, stored_records
 
 
 @pytest.mark.parametrize("job, settings", [
@@ -37,7 +42,7 @@ from tests.helpers import assert_same_rows, limits, records, stored_records
     (trees.grow_pruned_tree, PRUNED),
 ])
 def test_single_trees(spark, awkward_dir, train_rows, job, settings):
-    nodes = records(job(spark, awkward_dir))
+    nodes = result_of(job, spark, awkward_dir)
     assert_same_rows(nodes, brute_force.grow(train_rows, settings).records())
     for node in nodes:
         no, yes = node["n_rows"] - node["yes_rows"], node["yes_rows"]
@@ -61,6 +66,7 @@ CANDIDATES = [
 @pytest.mark.parametrize("bounds", [
     {},
     {"task_rows": 150, "routed_nodes": 0},
+    {"task_rows": 700, "idle_rows": 0},
     {"task_rows": 1300, "window_rows": 200, "broadcast_nodes": 0},
 ])
 def test_shared_growth_with_held_out_rows(spark, awkward_dir, listed_rows, train_rows, bounds):
@@ -88,7 +94,7 @@ def test_branch_trees(spark, awkward_dir, train_rows, bounds):
         for node in brute_force.grow(rows, TUNED).records()
     ]
     with limits(spark, **bounds):
-        assert_same_rows(records(trees.grow_branch_trees(spark, awkward_dir)), expected)
+        assert_same_rows(result_of(trees.grow_branch_trees, spark, awkward_dir), expected)
 
 
 @pytest.mark.parametrize("bounds", [{}, {"task_rows": 1}])
@@ -105,6 +111,34 @@ def test_splits_without_gain_and_extreme_numbers(spark, bounds):
     assert_same_rows(nodes, brute_force.grow(rows, BASELINE).records())
 
 
+@pytest.mark.parametrize("n_levels, n_numbers, bounds", [(1000, 1, {}), (1000, 1, {"task_rows": 1000}), (2, 299, {})])
+def test_many_levels_and_many_predictors(spark, n_levels, n_numbers, bounds):
+    random, levels = np.random.default_rng(0), tuple(f"town {number:04}" for number in range(n_levels))
+    spec = DataSpec((Category("town", levels), *(Number(f"x{number}") for number in range(n_numbers))))
+    towns = [*levels, *random.choice(levels[-5:], 300).tolist()]
+    rows = pd.DataFrame({"town": towns, **{column.name: random.integers(0, 3, len(towns)) for column in spec.numbers}})
+    signal = rows["town"].isin(levels[-3::2]) ^ (rows[spec.numbers[-1].name] == 0)
+    rows = rows.assign(y=np.where(signal, "yes", "no"), row_id=range(len(rows)))
+    settings, valid = TreeSettings(max_depth=3), valid_records(spark.createDataFrame(rows), spec)
+    tree = brute_force.grow(rows, settings, spec)
+    with limits(spark, **bounds):
+        nodes = fit_trees(Samples.single(valid, spec), [settings])
+        assert_same_rows(records(nodes), tree.records())
+    scored = Scorer(as_linked_trees(nodes, ["m"]), spec).score(valid, ["row_id"]).select("row_id", "leaf_id")
+    assert dict(scored.collect()) == {row["row_id"]: f"m:{tree.leaf_for(row).path}" for row in rows.to_dict("records")}
+    encoded = records(Encoder.fit(valid, spec).transform(valid).select("town", "n_features", "indices"))
+    assert all((row["n_features"], levels[row["indices"][0]]) == (n_levels + n_numbers, row["town"]) for row in encoded)
+
+
+def test_folds_share_their_blocks_and_finished_rows_are_left_behind(spark, awkward_dir, train_rows, monkeypatch):
+    rows, scanned, count_values = SplitRows(listed_contacts(spark, awkward_dir)), [], RestingRows.count_values
+    assert rows.by_fold().blocks.count() == rows.train_only().blocks.count()
+    monkeypatch.setattr(RestingRows, "count_values", lambda own, nodes: scanned.append(own.n_rows) or count_values(own, nodes))
+    with limits(spark, task_rows=len(train_rows) // 3, idle_rows=0):
+        assert_same_rows(records(fit_trees(rows.train_only(), [TUNED])), brute_force.grow(train_rows, TUNED).records())
+    assert scanned[0] == len(train_rows) > 2 * scanned[-1]
+
+
 def test_balanced_root_is_a_tie(spark):
     rows = spark.createDataFrame(pd.DataFrame([
         {**CALL, "team": size, "row_id": 100 * size + row, "y": "yes" if row < 11 else "no"}
@@ -117,7 +151,7 @@ def test_balanced_root_is_a_tie(spark):
 
 
 def test_binned_tree_keeps_limits_counts_and_quality(spark, awkward_dir, train_rows):
-    nodes = {node["node_path"]: node for node in records(trees.grow_approx_tree(spark, awkward_dir))}
+    nodes = {node["node_path"]: node for node in result_of(trees.grow_approx_tree, spark, awkward_dir)}
     reached = {"root": train_rows}
     for path, node in sorted(nodes.items()):
         rows = reached[path]
@@ -147,7 +181,7 @@ def test_saved_precall_tree_scores_prospects(spark, awkward_dir, train_rows, tmp
         expected[row["prospect_id"]] = dict(
             zip(("prospect_id", "leaf_path", "score", "y_pred"), (row["prospect_id"], *outcome))
         )
-    assert_same_rows(records(trees.fit_and_score_prospects(spark, awkward_dir, str(tmp_path))), expected.values())
+    assert_same_rows(result_of(trees.fit_and_score_prospects, spark, awkward_dir, str(tmp_path)), expected.values())
     assert "duration" not in Results(spark, str(tmp_path)).read_json("precall")["feature_names"]
 
 

@@ -11,6 +11,7 @@ from coppice.queries.catalog import JOBS
 from coppice.session import concurrently, session_settings
 from coppice.sources.files import Location
 from coppice.sources.scratch import materialize, materialize_result, shared_folder
+from tests.helpers import stored_records, write_like
 
 
 def plan_of(frame, capsys) -> str:
@@ -28,7 +29,6 @@ def shuffles(plan: str) -> int:
     ("leaf_rules", 1),
     ("prune_alphas", 1),
     ("quality_violations", 2),
-    ("onehot_transform", 2),
     ("binary_metrics", 2),
     ("validate_contact_files", 2),
     ("bootstrap_replicates", 3),
@@ -40,6 +40,26 @@ def test_jobs_shuffle_little_and_never_pair_all_rows(spark, small_dir, capsys, n
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize("name", ["onehot_transform", "leakage_audit"])
+def test_contacts_are_read_and_deduplicated_once(spark, small_dir, tmp_path, capsys, name):
+    for table in ("contacts", "saved_split"):
+        folder = write_like(small_dir, tmp_path, table, stored_records(small_dir, table))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        result = JOBS[name](spark, folder)
+        result.collect()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    recent = store.executionsList(max(store.executionsCount() - 20, 0), 20)
+    plans = [recent.apply(place).physicalPlanDescription() for place in range(recent.size())]
+    assert sum(f"{folder}/contacts.parquet" in plan for plan in plans) == 1
+    assert shuffles(plan_of(result, capsys)) == 0
+
+
+def test_early_splits_send_no_node_through_python(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", None)
+    assert JOBS["early_splits"](spark, small_dir).count()
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, small_dir, capsys):
     plan = plan_of(JOBS["confusion_matrix"](spark, small_dir), capsys)
     assert "EqualTo(side,test)" in re.search("PushedFilters: .*", plan)[0]

@@ -18,7 +18,7 @@ from coppice.session import session_settings
 from coppice.sources.results import Results
 from coppice.sources.tables import SCHEMAS, small_table
 from tests.awkward_tables import contact
-from tests.helpers import assert_same_rows, limits, records, sql_records, stored_records, write_like
+from tests.helpers import assert_same_rows, limits, records, result_of, sql_records, stored_records, write_like
 
 
 @settings(database=None, deadline=None)
@@ -34,11 +34,11 @@ def test_quotas_are_exact_and_folds_even(no, yes, folds):
 
 
 def test_split_and_folds_meet_their_quotas(spark, medium_dir, tmp_path):
-    dealt = records(splits.stratified_folds(spark, medium_dir, str(tmp_path)))
+    dealt = result_of(splits.stratified_folds, spark, medium_dir, str(tmp_path))
     assert_same_rows(
         dealt, [{"row_id": row["row_id"], "y": row["y"]} for row in sql_records(medium_dir, "valid_contacts")]
     )
-    assert_same_rows(dealt, records(splits.stratified_split(spark, medium_dir)))
+    assert_same_rows(dealt, result_of(splits.stratified_split, spark, medium_dir))
     assert_same_rows(records(Results(spark, str(tmp_path)).read_table("membership")), dealt)
     found = Counter((row["y"], row["side"], row["fold"]) for row in dealt)
     for label, sizes in part_sizes(Counter(row["y"] for row in dealt), 0.2, 5).items():
@@ -48,10 +48,10 @@ def test_split_and_folds_meet_their_quotas(spark, medium_dir, tmp_path):
 
 
 def test_split_depends_only_on_the_valid_contacts_and_the_seed(spark, awkward_dir, tmp_path):
-    dealt = records(splits.stratified_folds(spark, awkward_dir))
+    dealt = result_of(splits.stratified_folds, spark, awkward_dir)
     tidy = write_like(awkward_dir, tmp_path, "contacts", sql_records(awkward_dir, "valid_contacts"))
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}), limits(spark, window_rows=2):
-        assert_same_rows(records(splits.stratified_folds(spark, tidy)), dealt)
+        assert_same_rows(result_of(splits.stratified_folds, spark, tidy), dealt)
     reseeded = records(splits.stratified_folds(spark, awkward_dir, seed=7))
     assert Counter((row["y"], row["fold"]) for row in reseeded) == Counter((row["y"], row["fold"]) for row in dealt)
     assert {(row["row_id"], row["side"]) for row in reseeded} != {(row["row_id"], row["side"]) for row in dealt}

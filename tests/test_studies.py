@@ -10,11 +10,11 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from coppice.errors import DataError, IdentityError, StaleError
+from coppice.errors import DataError, IdentityError, LeakageError, StaleError
 from coppice.operators.figures import FIGURE_COLUMNS
 from coppice.plans import workflow
 from coppice.plans.baseline import run_baseline
-from coppice.plans.experiment import Design
+from coppice.plans.experiment import Design, Experiment
 from coppice.plans.ingest import take_records
 from coppice.plans.report import refresh_report, require_current_report
 from coppice.plans.uncertainty import run_uncertainty
@@ -27,7 +27,7 @@ from coppice.sources.tables import read_table
 from coppice.spec import AFTER_CALL, CALLS, Category, DataSpec, Number
 from tests import brute_force
 from tests.awkward_tables import contact
-from tests.helpers import assert_same_rows, records, sql_records, stored_records, write_like
+from tests.helpers import assert_same_rows, records, result_of, sql_records, stored_records, write_like
 
 
 def split_rows(spark, data_dir: str, folder: Path) -> pd.DataFrame:
@@ -53,7 +53,7 @@ def contents(folder: Path) -> dict[Path, bytes]:
 
 
 def test_data_report(spark, awkward_dir, tmp_path):
-    report = records(studies.data_report(spark, awkward_dir, str(tmp_path)))
+    report = result_of(studies.data_report, spark, awkward_dir, str(tmp_path))
     splits.stratified_split(spark, awkward_dir, str(tmp_path / "split"))
     rows, delivered = split_rows(spark, awkward_dir, tmp_path / "split"), stored_records(awkward_dir, "contacts")
     train, yes_rows = rows[rows["side"] == "train"], int((rows["y"] == "yes").sum())
@@ -79,7 +79,7 @@ def test_data_report(spark, awkward_dir, tmp_path):
 
 
 def test_baseline_study(spark, awkward_dir, tmp_path):
-    found = records(studies.baseline_study(spark, awkward_dir, str(tmp_path)))
+    found = result_of(studies.baseline_study, spark, awkward_dir, str(tmp_path))
     rows, results = split_rows(spark, awkward_dir, tmp_path), Results(spark, str(tmp_path))
     assert_same_rows(found, [brute_force.fit_and_test(rows, BASELINE)])
     tree = brute_force.grow(rows[rows["side"] == "train"], BASELINE)
@@ -97,7 +97,7 @@ def test_baseline_study(spark, awkward_dir, tmp_path):
 
 
 def test_tuning_study(spark, small_dir, tmp_path):
-    found = records(studies.tuning_study(spark, small_dir, str(tmp_path)))
+    found = result_of(studies.tuning_study, spark, small_dir, str(tmp_path))
     rows, results = split_rows(spark, small_dir, tmp_path), Results(spark, str(tmp_path))
     models = {"baseline": BASELINE, "tuned": stored_settings(tmp_path, "tuned")}
     assert_same_rows(found, [
@@ -116,7 +116,7 @@ def test_tuning_study(spark, small_dir, tmp_path):
 
 
 def test_precall_study(spark, small_dir, tmp_path):
-    found = records(studies.precall_study(spark, small_dir, str(tmp_path)))
+    found = result_of(studies.precall_study, spark, small_dir, str(tmp_path))
     rows, tuned = split_rows(spark, small_dir, tmp_path), stored_settings(tmp_path, "tuned")
     models = [("baseline", "all", BASELINE), ("tuned", "all", tuned)]
     for name, settings in (("baseline", BASELINE), ("tuned", tuned), ("retuned", stored_settings(tmp_path, "precall"))):
@@ -133,7 +133,7 @@ def test_precall_study(spark, small_dir, tmp_path):
 
 
 def test_pruning_study(spark, small_dir, tmp_path):
-    found = records(studies.pruning_study(spark, small_dir, str(tmp_path)))
+    found = result_of(studies.pruning_study, spark, small_dir, str(tmp_path))
     rows = split_rows(spark, small_dir, tmp_path)
     assert {(row["criterion"], row["pruned"]) for row in found} == {
         (name, cut) for name in ("gini", "entropy") for cut in (False, True)
@@ -159,7 +159,7 @@ def test_pruning_study(spark, small_dir, tmp_path):
 @pytest.fixture(scope="module")
 def finished(spark, small_dir, tmp_path_factory) -> tuple[Path, list[dict]]:
     folder = tmp_path_factory.mktemp("finished")
-    return folder, records(studies.class_weight_study(spark, small_dir, str(folder)))
+    return folder, result_of(studies.class_weight_study, spark, small_dir, str(folder))
 
 
 @pytest.fixture
@@ -179,8 +179,17 @@ def test_class_weight_study(spark, small_dir, finished):
     ])
 
 
+@pytest.mark.parametrize("name", ["baseline", "pruned"])
+def test_a_study_exports_every_node_of_its_trees(spark, finished, name):
+    results = Results(spark, str(finished[0]))
+    numbers = list(range(results.read_table(f"trees/{name}").count()))
+    placed = results.read_table(f"trees/{name}_layout").dropna(subset="x_position").collect()
+    statements = (finished[0] / f"trees/{name}.dot").read_text().splitlines()[1:-1]
+    assert sorted(row.node_no for row in placed) == [int(line.split()[0]) for line in statements] == numbers
+
+
 def test_stopping_changes_nothing(spark, small_dir, finished):
-    resumed = records(studies.resume_study(spark, small_dir))
+    resumed = result_of(studies.resume_study, spark, small_dir)
     assert_same_rows(resumed, [{name: row[name] for name in ("model_name", *FIGURE_COLUMNS)} for row in finished[1]])
     assert {row["model_name"] for row in resumed if row["origin"] == "computed"} == {"weighted"}
     assert len({row["identity_digest"] for row in resumed}) == 1
@@ -211,7 +220,7 @@ def test_foreign_or_broken_results_are_refused(spark, small_dir, stopped, change
 
 
 def test_full_study_from_lines_to_report(spark, awkward_dir, tmp_path):
-    found = records(studies.full_study(spark, awkward_dir, str(tmp_path)))
+    found = result_of(studies.full_study, spark, awkward_dir, str(tmp_path))
     results = Results(spark, str(tmp_path))
     accepted = pd.DataFrame(
         [row for row in sql_records(awkward_dir, "ingest_contact_files") if row["status"] == "accepted"]
@@ -241,6 +250,23 @@ def test_full_study_from_lines_to_report(spark, awkward_dir, tmp_path):
     assert report.read_text() == fresh
 
 
+def test_the_models_of_a_study_are_useful(spark, medium_dir, tmp_path):
+    study = workflow.start_study(take_records(read_table(spark, medium_dir, "contacts")), Results(spark, str(tmp_path)))
+    models = {row.model_name: row for row in workflow.run_every_stage(study).collect()}
+    assert 0.6 < models["baseline"].roc_auc < 0.8
+    assert models["tuned"].f1_score > 0.33 and models["weighted"].f1_score > 0.33
+    assert models["pruned"].roc_auc >= 0.68 and models["pruned"].leaves < models["baseline"].leaves
+    assert min(float(row.f1_score) for row in study.results.read_report("precall/comparison").collect()) > 0.15
+
+
+@pytest.mark.parametrize("misalign", [lambda names: names[:-1], lambda names: names[::-1]])
+def test_a_misaligned_feature_list_stops_a_study(spark, small_dir, tmp_path, misalign):
+    experiment = Experiment(take_records(read_table(spark, small_dir, "contacts")), Results(spark, str(tmp_path)))
+    experiment.manifest["feature_names"] = misalign(experiment.manifest["feature_names"])
+    with pytest.raises(LeakageError, match=r"failed on \['sides_share_columns'\]"):
+        experiment.declare()
+
+
 def test_a_study_needs_both_labels(spark, small_dir, tmp_path):
     with pytest.raises(DataError, match="both labels"):
         studies.data_report(spark, write_like(small_dir, tmp_path, "contacts", [contact(1), contact(2, y="Yes")]))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
+from pyspark.ml.linalg import SparseVector
 
 from coppice.operators.estimators import behind_encoder
 from coppice.operators.selection import FOLD_METRICS
@@ -130,10 +131,27 @@ def test_plugged_in_classifier_beats_chance_on_held_out_folds(spark, small_dir,
     assert all(row["fitting_rows"] + row["validation_rows"] == n_rows and row["roc_auc"] > 0.7 for row in folds)
 
 
+def test_a_plugged_in_stump_gets_exactly_the_metrics_worked_out_by_hand(spark, small_dir, tmp_path):
+    # In each fold, 3 of the 4 people with a loan subscribe, and 2 of the 12 without.
+    kinds = [("yes", "yes")] * 3 + [("yes", "no")] + [("no", "yes")] * 2 + [("no", "no")] * 10
+    calls = [contact(row_id, loan=loan, y=label) for row_id, (loan, label) in enumerate(kinds * 5)]
+    write_like(small_dir, tmp_path, "contacts", calls)
+    entries = [{"row_id": row_id, "side": "train", "fold": row_id // 16} for row_id in range(80)]
+    folder = write_like(small_dir, tmp_path, "saved_split", entries)
+    expected = {"accuracy": 13 / 16, "precision_score": 3 / 4, "recall_score": 3 / 5, "f1_score": 2 / 3}
+    assert_same_rows(
+        records(validation.custom_estimator_validation(spark, folder, DecisionTreeClassifier(maxDepth=1))),
+        [{"fold": fold, **expected, "roc_auc": (3 / 5 + 10 / 11) / 2} for fold in range(5)],
+    )
+
+
 def test_encoder_stage_learns_from_its_fitting_rows_and_survives_saving(spark, small_dir, tmp_path):
     rows = train_contacts(spark, small_dir).selectExpr("*", "double(y = 'yes') AS label")
     model = behind_encoder(DecisionTreeClassifier(maxDepth=2)).fit(rows.where("job != 'retired'"))
     assert "job_retired" not in model.stages[0].encoder.feature_names
+    encoded = model.stages[0].encoder.transform(model.transform(rows)).first()
+    assert isinstance(encoded.features, SparseVector)
+    assert encoded.features == SparseVector(encoded.n_features, encoded.indices, encoded.amounts)
     model.save(str(tmp_path / "model"))
     reloaded = PipelineModel.load(str(tmp_path / "model"))
     assert_same_rows(*(records(fitted.transform(rows).select("row_id", "prediction")) for fitted in (reloaded, model)))
