@@ -45,10 +45,11 @@ class Scorer:
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and tree: the ``keep`` columns, ``model_name``, ``leaf_id``, ``score``, ``y_pred``."""
         inputs = [f"input_{place}" for place in range(len(self.spec.predictors))]
+        # The flag comes last: for each alias after it, the optimizer would double its constraints.
         coded = rows.selectExpr(
             *keep,
-            f"{has_all_numbers(self.spec)} AS is_scorable",
             *(f"{sql} AS {name}" for sql, name in zip(coded_predictors(self.spec), inputs)),
+            f"{has_all_numbers(self.spec)} AS is_scorable",
         )
         outcome = [f"IF(is_scorable, {name}, NULL) AS {name}" for name in ("leaf_id", "score", "y_pred")]
         return self._router.route(coded, inputs).selectExpr(*keep, "model_name", *outcome)
