@@ -3,18 +3,20 @@
 Texts become templates in which numbers, names and units are typed placeholders. Windows of the
 templates are hash-joined. The matches of an item at one place in a document then have to fill the
 item's slots consistently: a value that the item repeats is replaced by the same value each time,
-and different names stay different. Only matching windows are ever shuffled, unless the benchmark
-is too large to broadcast.
+and different names stay different. Of the documents, only windows that match are ever shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.frames import Sized, document_key, free_name, lookup
+from coppice.llm.frames import BROADCAST_BYTES, Sized, document_key, free_name, lookup
+from coppice.operators.relational import salted_join, union_all
+from coppice.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = SLOTS = ("<number>", "<name>", "<unit>")
 
@@ -95,7 +97,8 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, criteria: Criteria
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with their columns unchanged."""
     name = free_name(docs, "finding")
-    return lookup(docs, document_key(), _best_findings(docs, benchmark, criteria), name).where(F.isnull(name)).drop(name)
+    judged = lookup(docs, document_key(), _best_findings(docs, benchmark, criteria), name)
+    return judged.where(F.isnull(name)).drop(name)
 
 
 def templates(texts: DataFrame) -> DataFrame:
@@ -141,7 +144,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> Data
     sizes = items.rows.select(F.collect_set("size")).first()[0] or [criteria.window]
     texts = templates(docs.select(document_key().alias("document"), "text"))
     windows = _windows(texts.withColumn("size", F.explode(F.lit(sizes))), "document").drop("template")
-    matches = windows.join(items.for_join(), "window").where("telling OR words = item_words")
+    matches = _join_windows(windows, items).where("telling OR words = item_words")
     found = _alignments(matches).groupBy("document", "item", "n_tokens").agg(
         F.size(_union("covered")).alias("n_covered"),
         F.min("first_token").alias("first_token"),
@@ -155,13 +158,25 @@ def _findings(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> Data
     )
 
 
+def _join_windows(windows: DataFrame, items: Sized) -> DataFrame:
+    """Broadcast a small benchmark. Of a larger one broadcast the hashes, a block per pass, and join only their hits."""
+    if items.is_small:
+        return windows.join(items.for_join(), "window")
+    known = Sized.store(items.rows.select("window").distinct(), 16)
+    n_blocks = math.ceil(known.n_bytes / max(BROADCAST_BYTES.get(windows.sparkSession), 1024))
+    blocks = (known.rows.where(F.pmod("window", F.lit(n_blocks)) == block) for block in range(n_blocks))
+    hits = union_all(materialize(windows.join(F.broadcast(block), "window", "left_semi")) for block in blocks)
+    return salted_join(hits, items.rows, "window", "document")
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """Per place where an item lines up with a document, the item's tokens that are ``covered``.
 
     Windows with changed values count only if all the slots at that place are filled consistently.
     A group holds no more than the item has windows.
     """
-    fillings = F.arrays_zip(F.col("template").alias("slot"), F.col("item_words").alias("was"), F.col("words").alias("now"))
+    parts = {"slot": "template", "was": "item_words", "now": "words"}
+    fillings = F.arrays_zip(*(F.col(column).alias(name) for name, column in parts.items()))
     span = F.sequence("item_start", F.col("item_start") + F.col("size") - 1)
     places = matches.groupBy("document", "item", "n_tokens", F.col("start") - F.col("item_start")).agg(
         _union(F.filter(fillings, lambda one: one["slot"].isin(*SLOTS))).alias("fillings"),

@@ -28,7 +28,8 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: int = 5, rate: float = 0.3, ridge: float = 1.0
+        cls, rows: np.ndarray, labels: np.ndarray,
+        n_trees: int = 60, depth: int = 5, rate: float = 0.3, ridge: float = 1.0,
     ) -> BoostedTrees:
         """Newton boosting with histogram splits; the values in ``rows`` lie below ``N_VALUES``."""
         model = cls(*np.zeros((2, n_trees, 1 << depth), int), np.zeros((n_trees, 1 << depth)))
@@ -44,8 +45,10 @@ class BoostedTrees:
                     .reshape(width, n_features, N_VALUES).cumsum(axis=2)
                     for values in (error, weight)
                 )
-                gain = errors**2 / (weights + ridge) + (errors[..., -1:] - errors) ** 2 / (weights[..., -1:] - weights + ridge)
-                feature[width:2 * width], cut[width:2 * width] = np.divmod(gain.reshape(width, -1).argmax(axis=1), N_VALUES)
+                sides = (errors, weights), (errors[..., -1:] - errors, weights[..., -1:] - weights)
+                gain = sum(side_error**2 / (side_weight + ridge) for side_error, side_weight in sides)
+                best = gain.reshape(width, -1).argmax(axis=1)
+                feature[width:2 * width], cut[width:2 * width] = np.divmod(best, N_VALUES)
                 node = 2 * node + (rows[np.arange(n_rows), feature[node]] > cut[node])
             node -= len(leaf)
             leaf[:] = rate * np.bincount(node, error, len(leaf)) / (np.bincount(node, weight, len(leaf)) + ridge)

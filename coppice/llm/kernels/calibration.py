@@ -21,7 +21,7 @@ class Calibration:
 
     @classmethod
     def fit(cls, margins: np.ndarray, labels: np.ndarray, pull: float = 0.5) -> Calibration:
-        """Fit on held-out margins by damped Newton steps. With few of them, ``pull`` keeps it near the plain sigmoid."""
+        """Fit on held-out margins by damped Newton steps; with few, ``pull`` keeps it near the plain sigmoid."""
         inputs, default = np.column_stack([margins, np.ones(len(margins))]), np.array([1.0, 0.0])
         line = default
         for _ in range(100):

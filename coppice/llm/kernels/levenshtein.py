@@ -36,7 +36,8 @@ class LexiconTrie:
         self.budget = np.full((len(node), LONGEST_TERM + MOST_EDITS + 1), -1, np.int8)
         for number, term in reversed(list(enumerate(terms))):
             self.term[node[term]], edits = number, allowed_edits(term)
-            reach = np.ix_([node[term[:n]] for n in range(len(term) + 1)], range(len(term) - edits, len(term) + edits + 1))
+            path = [node[term[:n]] for n in range(len(term) + 1)]
+            reach = np.ix_(path, range(len(term) - edits, len(term) + edits + 1))
             self.budget[reach] = np.maximum(self.budget[reach], edits)
 
     def nearest(self, letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

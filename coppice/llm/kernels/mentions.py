@@ -78,7 +78,7 @@ class MentionFinder:
         return np.zeros(CACHE_SLOTS, [("word", np.uint64), ("term", np.int32), ("edits", np.int32)])
 
     def find(self, texts: Sequence[str]) -> dict[str, np.ndarray]:
-        """Per mention, in text order: ``text``, ``start``, ``end``, ``word`` (a hash), ``term``, ``edits``, ``context``."""
+        """Per mention, in order: ``text``, ``start``, ``end``, ``word`` (hashed), ``term``, ``edits``, ``context``."""
         words = split_words(texts)
         example, place = words.vocabulary
         hashes = words.hashes[example]
@@ -105,7 +105,8 @@ class MentionFinder:
         offsets = np.array([offset for offset in range(-WINDOW, WINDOW + 1) if offset])
         wanted = found[:, None] + offsets
         near = wanted.clip(0, len(words) - 1)
-        nearness = (1 - (abs(offsets) - 1) / WINDOW) * ((near == wanted) & (words.text[near] == words.text[found, None]))
+        in_same_text = (near == wanted) & (words.text[near] == words.text[found, None])
+        nearness = (1 - (abs(offsets) - 1) / WINDOW) * in_same_text
         reported, addressed = ((np.isin(words.hashes[near], cues) * nearness).max(axis=1) for cues in self.cues)
         marks = [edge for quotation in _QUOTATION.finditer(words.characters.joined) for edge in quotation.span()]
         quoted = np.searchsorted(marks, words.starts[found], side="right") % 2
@@ -151,7 +152,7 @@ class ToxicityModel:
         )
 
     def fitted(self, found: dict[str, np.ndarray], labels: np.ndarray, rounds: int = 60) -> ToxicityModel:
-        """Learn the ordinary words, and the rates by expectation maximisation, from first mentions in labelled texts."""
+        """Learn the ordinary words, and the rates by expectation maximisation, from labelled texts' first mentions."""
         vote = np.where(labels[found["text"]], -1, 1) * (found["edits"] > 0)
         words, first, word = np.unique(found["word"], return_index=True, return_inverse=True)
         innocence = np.bincount(word, vote, len(words))

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from coppice.llm.kernels.batches import decode, small_batches
 from coppice.llm.kernels.boosting import BoostedTrees
 from coppice.llm.kernels.calibration import Calibration
-from coppice.llm.kernels.pii_spans import KINDS, TRIGGER, candidate_spans, certain_spans, span_features
+from coppice.llm.kernels.pii_spans import KINDS, TRIGGER, Span, candidate_spans, certain_spans, span_features
 
 CANDIDATES_AT_ONCE = 5000
 
@@ -57,7 +57,8 @@ class PiiDetector:
         options = np.array(sorted(np.linspace(0.1, 0.9, 17), key=lambda option: abs(option - 0.5)))
         chosen = calibration(margins) >= options[:, None]
         costs = miss_cost * (personal & ~chosen) + (chosen & ~personal)
-        return cls(trees, calibration, options[[costs[:, kinds == kind].sum(axis=1).argmin() for kind in range(len(KINDS))]])
+        cheapest = [costs[:, kinds == kind].sum(axis=1).argmin() for kind in range(len(KINDS))]
+        return cls(trees, calibration, options[cheapest])
 
     def spans(self, texts: Sequence[str]) -> pa.Array:
         return pa.array(self._chosen(texts), pa.list_(_SPAN))
@@ -74,21 +75,25 @@ class PiiDetector:
         return pa.array(redacted, pa.string())
 
     def _chosen(self, texts: Sequence[str]) -> list[list[tuple]]:
-        """Per text its certain spans, and the accepted candidates that overlap neither those nor a likelier one."""
+        """Per text the spans to redact, as (kind, start, end, probability, certain)."""
         rows = pc.indices_nonzero(pc.match_substring_regex(pa.array(texts, pa.large_string()), TRIGGER)).to_pylist()
         accepted = {row: [] for row in rows}
         for part in batched(((row, span) for row in rows for span in candidate_spans(texts[row])), CANDIDATES_AT_ONCE):
             features = np.array([span_features(texts[row], span) for row, span in part])
             probability = self.calibration(self.trees.margins(features))
             for place in np.flatnonzero(probability >= self.thresholds[features[:, 0]]):
-                accepted[part[place][0]].append((-probability[place], *part[place][1]))
-        chosen = [[] for _ in texts]
-        for row in rows:
-            spans, taken = [], bytearray(len(texts[row]))
-            for certain, ranked in ((True, ((-1.0, *span) for span in certain_spans(texts[row]))), (False, accepted[row])):
-                for rank, start, end, kind in sorted(ranked):
-                    if certain or not any(taken[start:end]):
-                        taken[start:end] = b"\1" * (end - start)
-                        spans.append((start, kind, end, -rank, certain))
-            chosen[row] = [(KINDS[kind], start, *rest) for start, kind, *rest in sorted(spans)]
-        return chosen
+                row, span = part[place]
+                accepted[row].append((span, probability[place]))
+        return [_resolve(text, accepted[row]) if row in accepted else [] for row, text in enumerate(texts)]
+
+
+def _resolve(text: str, accepted: list[tuple[Span, float]]) -> list[tuple]:
+    """A text's certain spans, and the accepted candidates that overlap neither those nor a likelier one."""
+    offered = [(span, 1.0, True) for span in certain_spans(text)]
+    offered += [(*candidate, False) for candidate in sorted(accepted, key=lambda own: (-own[1], own[0]))]
+    spans, taken = [], bytearray(len(text))
+    for (start, end, kind), probability, certain in offered:
+        if certain or not any(taken[start:end]):
+            taken[start:end] = b"\1" * (end - start)
+            spans.append((start, kind, end, probability, certain))
+    return [(KINDS[kind], start, *rest) for start, kind, *rest in sorted(spans)]

@@ -52,7 +52,8 @@ _DIGIT_GROUP = re.compile(r"\+?\([0-9]{1,5}\)|\+?[0-9]+")
 _DIGIT_COUNTS = {CARD: range(12, 20), PHONE: range(7, 16), NATIONAL_ID: range(9, 10)}
 _MOST_GROUPS = 7
 _DIGITS, _WORDS = re.compile(r"[0-9]+"), re.compile(r"[a-z][a-z-]*")
-_DATE = re.compile(r"(?:19|20)\d\d([./-])\d\d?\1\d\d?\b|\d\d?([./-])\d\d?\2(?:19|20)\d\d\b|(?:19|20)\d\d[ -](?:19|20)\d\d\b")
+_YEAR = r"(?:19|20)\d\d"
+_DATE = re.compile(rf"(?:{_YEAR}([./-])\d\d?\1\d\d?|\d\d?([./-])\d\d?\2{_YEAR}|{_YEAR}[ -]{_YEAR})\b")
 _SSN = re.compile(r"(?!000|666|9)\d{3}[ -]?(?!00)\d\d[ -]?(?!0000)\d{4}")
 _JOINED = re.compile(r"[\w+]|[ ./:,-][(+]?[0-9)]")
 _CONTEXT_CHARS = 40

@@ -11,15 +11,21 @@ from coppice.llm.kernels.pii_spans import CARD, CUES, EMAIL, HARMLESS_CUES, IBAN
 
 # Formats in which # is a digit, N a digit from 2, O an octet, H a group of hex digits and W a word.
 PERSONAL = {
-    EMAIL: ("W.W@W.com", "W##@W.W.org", "W [at] W [dot] net", "W(at)W.de", "W at W dot com", "W @ W.fr", "W_W[at]W[.]io"),
+    EMAIL: (
+        "W.W@W.com", "W##@W.W.org", "W [at] W [dot] net", "W(at)W.de", "W at W dot com", "W @ W.fr", "W_W[at]W[.]io",
+    ),
     IP: ("O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "2001:H:H:H:H:H:H:H", "2001:H::H", "fe80::H:H:H:H"),
-    CARD: ("4###############", "5### #### #### ####", "4###-####-####-####", "4###.####.####.####", "37## ###### #####"),
+    CARD: (
+        "4###############", "5### #### #### ####", "4###-####-####-####", "4###.####.####.####", "37## ###### #####",
+    ),
     PHONE: (
         "(N##) N##-####", "N##-N##-####", "N##.N##.####", "N## N## ####", "1-N##-N##-####", "+1 (N##) N##-####",
         "+N# ### #######", "0N# #### ####", "0N ## ## ## ##", "0N##/#######", "0N### ######",
     ),
     NATIONAL_ID: ("1##-N#-N###", "4##-N#-N###", "0N#-N#-N###", "N##-##-####", "5## N# N###"),
-    IBAN: ("DE00##################", "DE00 #### #### #### #### ##", "GB00 BARC #### #### #### ##", "BE00 #### #### ####"),
+    IBAN: (
+        "DE00##################", "DE00 #### #### #### #### ##", "GB00 BARC #### #### #### ##", "BE00 #### #### ####",
+    ),
 }
 
 # Formats that are personal only after a cue word.

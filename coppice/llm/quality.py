@@ -14,7 +14,9 @@ from coppice.llm.kernels.svm import N_FEATURES, QualityModel, count_features, li
 from coppice.llm.training import bounded_sample
 
 
-def fit_quality(examples: DataFrame, cost: float = 1.0, max_rows: int = 8000, max_bytes: int = 24 << 20) -> QualityModel:
+def fit_quality(
+    examples: DataFrame, cost: float = 1.0, max_rows: int = 8000, max_bytes: int = 24 << 20
+) -> QualityModel:
     """Learn a model from examples (``text``, ``label`` 1 for good); ``cost`` weighs the hinge loss.
 
     The counts cover all examples and have a fixed size. The support vectors come from a sample of at

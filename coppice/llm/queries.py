@@ -61,7 +61,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     counts = map(count, ("email", "ip", "card", "phone"))
-    return found.select("doc_id", *counts, F.sha2(listed("certain"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    digest = F.sha2(listed("certain"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed("spans").alias("spans"))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -120,7 +121,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _examples(spark: SparkSession, data_dir: str, label: str, fold: tuple[int, int]) -> DataFrame:
-    return labelled(_documents(spark, data_dir), read_as_stored(spark, data_dir, "labels").where(~held_out(*fold)), label)
+    labels = read_as_stored(spark, data_dir, "labels").where(~held_out(*fold))
+    return labelled(_documents(spark, data_dir), labels, label)
 
 
 def _verdicts(scored: DataFrame, fold: tuple[int, int], threshold: float) -> DataFrame:

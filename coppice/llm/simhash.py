@@ -56,7 +56,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``, that with the least id, with its columns unchanged."""
+    """Exactly one row of each group of ``near_duplicate_groups``, that with the least id, as it is."""
     members, groups = _grouped(docs, shingle_words, max_distance)
     grouped = lookup(members, F.col("root"), groups, "group", spread=F.col("document")).where("group IS NOT NULL")
     copies = grouped.groupBy("document", F.expr("document = group.keeper AS stays")).count()
@@ -117,7 +117,9 @@ def _buckets(keys: DataFrame, n_keys: int, n_parts: int) -> tuple[DataFrame, int
         dealt = lookup(dealt, F.col("bucket"), crowded, "crowd", spread=F.col("fingerprint"))
         finished.append(dealt.where("crowd IS NULL").drop("crowd"))
         pending, measured = materialize_measured(
-            dealt.where("crowd IS NOT NULL").select("fingerprint", "bucket.mask"), n="count(*)", masks="collect_set(mask)"
+            dealt.where("crowd IS NOT NULL").select("fingerprint", "bucket.mask"),
+            n="count(*)",
+            masks="collect_set(mask)",
         )
         n_keys, masks = measured["n"], measured["masks"]
     return union_all(finished) if finished else keys.withColumn("bucket", F.lit(0)), n_rows

@@ -60,12 +60,14 @@ def anchors(docs: DataFrame, keys: Sequence[str] = ("doc_id",), k: int = KMER, s
 
 
 def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), k: int = KMER, s: int = SMER) -> DataFrame:
-    """One row per value of the ``keys``: ``hashes``, the set of its anchors, and their ``digest`` in 32 hex digits.
+    """One row per document: its ``keys``, ``hashes``, the set of its anchors, and their ``digest`` in 32 hex digits.
 
-    Equal texts have equal fingerprints. Rows with the same keys, null ones too, are one document,
-    so repeating a row changes nothing. Input that is partitioned by some of the keys is not shuffled.
+    Equal texts have equal fingerprints. Repeated rows give one result, and different texts under the
+    same or null keys one each. Input that is partitioned by some of the keys is not shuffled.
     """
-    gathered = anchors(docs, keys, k, s).groupBy(*keys).agg(F.collect_list("hash").alias("hashes"))
+    text_hash = free_name(docs, "text_hash")
+    found = anchors(docs.withColumn(text_hash, F.xxhash64("text")), [*keys, text_hash], k, s)
+    gathered = found.groupBy(*keys, text_hash).agg(F.collect_list("hash").alias("hashes")).drop(text_hash)
     digest = F.format_string("%016x%016x", F.xxhash64("hashes"), F.xxhash64(F.lit(1), "hashes"))
     return gathered.withColumn("hashes", F.sort_array(F.array_distinct("hashes"))).withColumn("digest", digest)
 

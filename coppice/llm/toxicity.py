@@ -23,7 +23,7 @@ from coppice.sources.scratch import materialize_measured
 
 THRESHOLD = 0.3
 
-# An abusive term is taken to be this much rarer in clean texts than other words, and a vocabulary to hold about so many.
+# An abusive term is taken to be this much rarer in clean texts than other words, and a vocabulary to hold so many.
 CLEAN_RARITY = 0.1
 EXPECTED_TERMS = 100
 LEAST_WEIGHT = 0.1

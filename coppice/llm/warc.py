@@ -6,16 +6,15 @@ or version line that passes, carries on from there, and reports the bytes in bet
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from coppice.kernels.raw_files import open_file
 from coppice.limits import Limit
 from coppice.llm.frames import Sized, lookup
 from coppice.llm.kernels.batches import slices
@@ -30,7 +29,7 @@ def write_archives(
     pages: DataFrame,
     folder: str,
     min_revisit_bytes: int = 0,
-    records_per_file: int = 2000,
+    records_per_file: int = 20_000,
     captured_at: datetime | None = None,
     level: int = 3,
 ) -> None:
@@ -83,19 +82,13 @@ def read_archives(
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                with pa.BufferReader(content.as_buffer()) if content.is_valid else _open(path) as file:
+                with pa.BufferReader(content.as_buffer()) if content.is_valid else open_file(path) as file:
                     yield from in_batches(salvage(path, file, max_record_bytes))
 
     large = files.where(~is_small).select("path", F.lit(None).cast("binary").alias("content"))
     return files.where(is_small).select("path", "content").union(large).mapInArrow(scan, from_arrow_schema(ENTRY))
 
 
-def _open(path: str) -> pa.NativeFile:
-    store, inner = re.fullmatch(r"(\w+:(?://[^/]*)?)(.*)", path.replace("s3a://", "s3://", 1), re.DOTALL).groups()
-    system, root = FileSystem.from_uri(f"{store}/")
-    return system.open_input_file(root.rstrip("/") + inner)
-
-
 def index_archives(spark: SparkSession, folder: str, index_folder: str) -> DataFrame:
     """Read archives once into a new folder with ``entries``, all rows without payloads, and the log ``quarantine``.
 
@@ -104,5 +97,6 @@ def index_archives(spark: SparkSession, folder: str, index_folder: str) -> DataF
     entries, target = read_archives(spark, folder).drop("payload"), Location(spark, index_folder)
     entries.write.parquet(str(target / "entries"))
     entries = spark.read.schema(entries.schema).parquet(str(target / "entries"))
-    entries.where("damage IS NOT NULL").select("file", "offset", "n_bytes", "damage").write.json(str(target / "quarantine"))
+    gaps = entries.where("damage IS NOT NULL").select("file", "offset", "n_bytes", "damage")
+    gaps.write.json(str(target / "quarantine"))
     return entries.where("damage IS NULL").drop("damage")

@@ -14,7 +14,8 @@ SYLLABLES = "ba ko mi tu ren sal po vi da ne gor lu fe".split()
 
 # Names that the operators use for their results or on the way to them, and some that need quoting.
 CLASHING_NAMES = (
-    "score label record key value row root first at edge document digest fingerprint dropped stays finding words template "
+    "score label record key value row root first at edge document digest fingerprint dropped stays finding words "
+    "template text_hash window item "
     "size start spans hash position example_id lookup_key lookup_value lookup_salt partition_no n_lines Group a.b"
 ).split()
 

@@ -22,7 +22,8 @@ def test_a_hot_key_is_spread_when_its_table_cannot_be_broadcast(spark):
     rows = spark.range(4000).selectExpr("id", "IF(id % 10 > 0, 7, id) AS key")
     table = Sized(spark.range(100).selectExpr("id", "id * 2"), 1600)
     with session_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        found = lookup(rows, F.col("key"), table, "value", F.col("id")).withColumn("task", F.spark_partition_id()).collect()
+        joined = lookup(rows, F.col("key"), table, "value", spread=F.col("id"))
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
     assert len(found) == 4000
     assert all(row.value == (2 * row.key if row.key < 100 else None) for row in found)
     assert max(Counter(row.task for row in found).values()) < 2000
@@ -50,5 +51,6 @@ def test_held_out_rows_and_unusable_labels(spark):
     docs = documents(spark, [*((doc_id, f"text {doc_id}") for doc_id in range(-3, 6)), (None, "no id"), (6, None)])
     for doc_id, spare in docs.select("doc_id", held_out(4, 2)).collect():
         assert spare == (doc_id is not None and zlib.crc32(str(doc_id).encode()) % 4 == 2)
-    labels = spark.createDataFrame([(0, 0), (0, 1), (1, None), (2, 7), (None, 1), (6, 0), (99, 1)], "doc_id long, bad int")
+    marks = [(0, 0), (0, 1), (1, None), (2, 7), (None, 1), (6, 0), (99, 1)]
+    labels = spark.createDataFrame(marks, "doc_id bigint, bad int")
     assert sorted(labelled(docs, labels, "bad").collect()) == [("", 0), ("text 0", 1)]

@@ -23,7 +23,8 @@ def test_forward_backward_equals_summing_over_labellings():
     marginals, expected = np.zeros((3, 10)), np.zeros((3, 3))
     for start, end in pairwise(np.cumsum([0, *lengths])):
         paths = list(product(range(3), repeat=end - start))
-        weights = np.exp([scores[path, range(start, end)].sum() + sum(map(transitions.item, pairwise(path))) for path in paths])
+        emitted = [scores[path, range(start, end)].sum() for path in paths]
+        weights = np.exp(np.add(emitted, [sum(map(transitions.item, pairwise(path))) for path in paths]))
         for path, probability in zip(paths, weights / weights.sum()):
             marginals[path, range(start, end)] += probability
             for move in pairwise(path):

@@ -51,11 +51,12 @@ def test_result_equals_a_plain_count(spark, arguments, settings):
     with session_settings(spark, settings):
         rows = records(drop_shared_lines(with_clashing_columns(documents(spark, ROWS)).repartition(5), *arguments))
     assert_untouched(rows, "n_lines")
-    assert Counter((row["doc_id"], row["text"], row["n_lines"], row["n_dropped"]) for row in rows) == plainly(*arguments)
+    found = Counter((row["doc_id"], row["text"], row["n_lines"], row["n_dropped"]) for row in rows)
+    assert found == plainly(*arguments)
 
 
 def test_few_unique_lines_are_suspected(spark):
-    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('line ', id, IF(id % 100 = 0, '\nfooter', '')) AS text")
+    docs = documents(spark, ((n, f"line {n}" + "\nfooter" * (n % 100 == 0)) for n in range(20_000)))
     assert 200 <= suspected_lines(docs).count() < 400
 
 

@@ -107,6 +107,7 @@ def test_the_job_reports_the_certain_spans(spark, medium_dir):
     assert len(rows) == len(texts) and any(row["spans"] for row in rows)
     for row in rows:
         spans = plain_spans(texts[row["doc_id"]])
-        listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for start, end, kind in sorted(spans, key=lambda one: one[::2]))
+        spans.sort(key=lambda span: span[::2])
+        listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for start, end, kind in spans)
         assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert [row[f"n_{kind}"] for kind in KINDS[:4]] == [listed.count(kind) for kind in KINDS[:4]]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -14,7 +16,7 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, medium_
     # Made up for the test: an insult, a footer, a copy that shows once the footer is gone, and a leak.
     planted = {5000 + n: f"{prose(n, 60)}\nSubscribe to our newsletter" for n in range(10)}
     planted |= {6000: f"{prose(20, 50)} you stupid idiot", 6001: prose(0, 60).upper(), 6002: f"{prose(21, 50)} {item}"}
-    extra = [{"doc_id": doc_id, "text": text, "n_chars": text and len(text) or 0} for doc_id, text in [*planted.items(), *ODD_ROWS]]
+    extra = [{"doc_id": n, "text": text, "n_chars": len(text or "")} for n, text in [*planted.items(), *ODD_ROWS]]
     for table, more in (("documents", extra), ("labels", []), ("benchmark", [])):
         folder = write_like(medium_dir, tmp_path / "in", table, stored_records(medium_dir, table) + more)
     packed = records(corpus_pipeline.run(spark, folder, str(tmp_path / "out")))
@@ -24,7 +26,7 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, medium_
     assert all(list(rows[0]) == list(stored_records(medium_dir, "documents")[0]) for rows in stages)
     assert len(stages[0]) == len(stages[1]) and len(stages[3]) > 750
     assert all(row["n_chars"] == len(row["text"] or "") and "Subscribe" not in (row["text"] or "") for row in stages[3])
-    assert sorted(str(row["doc_id"]) for row in packed if not row["piece"]) == sorted(str(row["doc_id"]) for row in stages[3])
+    assert Counter(row["doc_id"] for row in packed if not row["piece"]) == Counter(row["doc_id"] for row in stages[3])
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])

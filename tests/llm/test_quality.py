@@ -41,7 +41,7 @@ def test_features_do_not_depend_on_neighbouring_texts():
 
 
 def test_odd_rows_and_empty_tables(spark):
-    rows = [(prose(seed, 40), 1) for seed in range(100)] + [(prose(seed, 30) + " buy now", 0) for seed in range(100, 150)]
+    rows = [(prose(seed, 40), 1) if seed < 100 else (prose(seed, 30) + " buy now", 0) for seed in range(150)]
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, prose(500, 40)), (2, prose(501, 40) + " buy now")]))
     scored = records(with_quality(docs, fit_quality(examples(spark, rows))))
     assert_untouched(scored, "score")

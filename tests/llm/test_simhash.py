@@ -88,7 +88,8 @@ ROWS = [*ODD_ROWS, *((n, f"{prose(n % 3, 400)} {prose(n, n // 6)}") for n in ran
 def test_groups_equal_brute_force(spark, settings):
     with session_settings(spark, settings):
         rows = records(near_duplicate_groups(with_clashing_columns(documents(spark, ROWS))))
-    assert Counter((row["doc_id"], row["fingerprint"] % 2**64, row["component_id"]) for row in rows) == expected_groups(ROWS)
+    found = Counter((row["doc_id"], row["fingerprint"] % 2**64, row["component_id"]) for row in rows)
+    assert found == expected_groups(ROWS)
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -97,9 +98,11 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter((row["doc_id"], plain_fingerprint(row["text"])) for row in kept) == Counter(
         (doc_id, key) for doc_id, key, least in expected_groups(ROWS) if doc_id == least
     )
-    assert drop_near_duplicates(documents(spark, [])).count() == near_duplicate_groups(documents(spark, [])).count() == 0
+    nothing = documents(spark, [])
+    assert drop_near_duplicates(nothing).count() == near_duplicate_groups(nothing).count() == 0
 
 
 def test_the_job_equals_brute_force(spark, medium_dir):
     expected = expected_groups((row["doc_id"], row["text"]) for row in stored_records(medium_dir, "documents"))
-    assert sorted(queries.near_duplicates(spark, medium_dir).collect()) == sorted((a, f"{b:016x}", c) for a, b, c in expected)
+    found = queries.near_duplicates(spark, medium_dir).collect()
+    assert sorted(found) == sorted((doc_id, f"{key:016x}", least) for doc_id, key, least in expected)

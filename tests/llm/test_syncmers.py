@@ -46,6 +46,14 @@ def test_likeness_follows_the_shared_part(spark):
     assert digests[0] == digests[1] and digests[4] == digests[None] and len(set(digests.values())) == 4
 
 
+def test_each_distinct_odd_row_has_a_fingerprint_of_its_own(spark):
+    found = fingerprints(with_clashing_columns(documents(spark, ODD_ROWS))).collect()
+    assert Counter((row.doc_id, frozenset(row.hashes)) for row in found) == Counter(
+        (doc_id, frozenset(key for _, key in syncmers(text or "", KMER, SMER))) for doc_id, text in set(ODD_ROWS)
+    )
+    assert fingerprints(documents(spark, [])).count() == 0
+
+
 def test_moved_passages_are_located(spark):
     one, two = prose(3, 80), prose(4, 60)
     left, right = f"{prose(5, 30)}#{one}#{prose(6, 50)}#{two}", f"{two}@é日{prose(7, 90)}@{one}"

@@ -38,7 +38,8 @@ def test_automata_find_the_nearest_term(terms, words, stem):
     lengths = np.array([len(word) for word in words])
     found = LexiconTrie(terms).nearest(np.array([*map(ord, "".join(words))]), np.cumsum(lengths) - lengths, lengths)
     for word, term, edits in zip(words, *found):
-        near = [(edit_distance(word, own), n) for n, own in enumerate(terms) if edit_distance(word, own) <= allowed_edits(own)]
+        distances = [(edit_distance(word, own), number) for number, own in enumerate(terms)]
+        near = [(distance, number) for distance, number in distances if distance <= allowed_edits(terms[number])]
         assert (edits, term) == min(near) if near else term == -1
 
 
@@ -56,14 +57,17 @@ def test_the_lexicon_holds_the_insults_but_not_the_words_of_a_copied_text(model)
 
 def test_misspellings_count_and_quotations_do_not(spark, model):
     abusive = [
-        "you nitwit", "what a NITWIT!", "you nitwiit", "such a nitiwt", "n1twit", "bl*ckhed", "a scoundrle", "ba,dunce/ko",
+        "you nitwit", "what a NITWIT!", "ba,dunce/ko",
+        "you nitwiit", "such a nitiwt", "n1twit", "bl*ckhed", "a scoundrle",
         '"fine" you dunce "fine"', "it's a nitwit, isn't it", prose(1, 30_000) + " nitwit",
     ]
     harmless = [
-        "let us dance", "zebra", 'she wrote "you nitwit" on it', "the word nitwit means fool", "> you dunce\nplease stop",
+        "let us dance", "zebra",
+        'she wrote "you nitwit" on it', "the word nitwit means fool", "> you dunce\nplease stop",
         "«blockhead» " * 50, "nit wit",
     ]
-    scores = dict(with_toxicity(documents(spark, enumerate(abusive + harmless)), model).select("text", "score").collect())
+    docs = documents(spark, enumerate(abusive + harmless))
+    scores = dict(with_toxicity(docs, model).select("text", "score").collect())
     assert {text for text, score in scores.items() if score >= THRESHOLD} == set(abusive)
 
 

@@ -43,7 +43,9 @@ def scan(data: bytes, limit: int = 1 << 30) -> list[dict]:
 
 
 @settings(max_examples=600, deadline=None, database=None, derandomize=True)
-@given(st.booleans(), st.floats(0, 1), st.integers(0, 900), st.sampled_from([b"", b"\0", b"\x1f\x8b\x08", b"WARC/1.0\r\n"]))
+@given(
+    st.booleans(), st.floats(0, 1), st.integers(0, 900), st.sampled_from([b"", b"\0", b"\x1f\x8b\x08", b"WARC/1.0\r\n"])
+)
 def test_every_untouched_record_is_recovered_and_none_is_altered(compressed, place, n_lost, junk):
     units = [gzip_member(record, 6) if compressed else record for record in RECORDS]
     data, bounds = b"".join(units), [0, *accumulate(map(len, units))]
@@ -81,7 +83,8 @@ def test_round_trip(spark, tmp_path, settings):
         write_archives(pages, str(folder), min_revisit_bytes=1)
         found = records(read_archives(spark, str(folder)))
     revisits = {1, 3, None}
-    assert Counter((row["page_id"], row["refers_to"], row["payload"], row["payload_bytes"]) for row in found) == Counter(
+    read_back = Counter((row["page_id"], row["refers_to"], row["payload"], row["payload_bytes"]) for row in found)
+    assert read_back == Counter(
         (row["page_id"], *((7, None) if row["page_id"] in revisits else (None, payload)), len(payload))
         for row in rows for payload in [(row["html"] or "").encode()]
     )
@@ -104,7 +107,8 @@ def test_an_archive_that_was_damaged_after_writing_is_salvaged(spark, tmp_path):
     path, = (tmp_path / "in").glob("*.warc.gz")
     data = path.read_bytes()
     path.write_bytes(data[:100] + bytes([data[100] ^ 255]) + data[101:])
-    assert Counter(row.damage for row in read_archives(spark, str(tmp_path / "in")).collect()) == {None: 49, "corrupt member": 1}
+    found = read_archives(spark, str(tmp_path / "in")).collect()
+    assert Counter(row.damage for row in found) == {None: 49, "corrupt member": 1}
 
 
 def test_the_job_matches_its_sql(spark, small_dir, tmp_path):
