@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from coppice.llm import decontamination, line_dedup, packing, simhash, toxicity
 from coppice.llm.queries import toxicity_model
 from coppice.session import get_spark
-from coppice.sources.scratch import output_folder
+from coppice.sources.scratch import output_folder, scratch_scope
 from coppice.sources.tables import read_as_stored
 
 
@@ -71,8 +71,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     folder, docs = output_folder(spark, output_dir, "corpus"), read_as_stored(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(str(folder / name))
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(str(folder / name))
         docs = spark.read.schema(result.schema).parquet(str(folder / name))
     return docs
 
