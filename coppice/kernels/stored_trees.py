@@ -42,8 +42,9 @@ def reachable(nodes: pa.Table, tree: str) -> tuple[pa.Table, Forest]:
     forest, trees = Forest.from_links(nodes), nodes[tree].to_numpy()
     is_split = (forest.left >= 0) & (trees[forest.left] == trees) & (trees[forest.right] == trees)
     if is_split.sum() < len(nodes) - nodes["left_id"].null_count:
+        own_or_none = pa.array(np.arange(len(nodes)), mask=~is_split)
         for name in set(SPLIT_COLUMNS).intersection(nodes.column_names):
-            nodes = nodes.set_column(nodes.column_names.index(name), name, pc.if_else(is_split, nodes[name], None))
+            nodes = nodes.set_column(nodes.column_names.index(name), name, nodes[name].take(own_or_none))
         forest = Forest.from_links(nodes)
     tops = nodes.select([tree, "n_rows", "node_id"]).take(forest.roots)
     order = pc.sort_indices(tops, [(tree, "ascending"), ("n_rows", "descending"), ("node_id", "ascending")])

@@ -55,7 +55,8 @@ def vote_patterns(predictions: DataFrame) -> DataFrame:
         "size(collect_set(model_name)) AS n_models",
         *(f"max(IF(y_true = {code}, n_voting, 0)) AS voting_on_{label}" for label, code in TARGET_MAPPING.items()),
     ).where("least(voting_on_no, voting_on_yes) = n_models")
-    return patterns.join(runs, "run_id").where("size(models) = n_models AND y_true IS NOT NULL").select(*patterns.columns)
+    common = patterns.join(runs, "run_id").where("size(models) = n_models AND y_true IS NOT NULL")
+    return common.select(*patterns.columns)
 
 
 def draw_replicates(patterns: DataFrame, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:

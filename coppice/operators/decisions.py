@@ -21,7 +21,7 @@ def held_out_scores(fitted: DataFrame) -> DataFrame:
 
 def fit_calibration(scores: DataFrame) -> IsotonicRegressionModel:
     """The never-falling map from ``score`` to ``probability`` with the least squared error, linear between scores."""
-    shares = scores.selectExpr("score", "yes_rows / (no_rows + yes_rows) AS label", "double(no_rows + yes_rows) AS n_rows")
+    shares = extend(scores, label="yes_rows / (no_rows + yes_rows)", n_rows="double(no_rows + yes_rows)")
     return IsotonicRegression(featuresCol="score", weightCol="n_rows", predictionCol="probability").fit(shares)
 
 

@@ -84,14 +84,15 @@ def _alphas_in_bands(nodes: DataFrame, tree: str) -> DataFrame:
 
 
 def _alphas_of_level(nodes: DataFrame, groups: DataFrame, tree: str) -> DataFrame:
-    """What ``prune_band`` returns, for one level: a node absorbs its children's groups while they raise its mean gain."""
+    """As ``prune_band``, for one level: a node absorbs its children's groups while they raise its mean gain."""
     node, first = [tree, "node_path"], "double('-inf')"
     entries = union_all([
         nodes.selectExpr(*node, "gain", "bigint(is_split) AS splits", f"{first} AS turn"),
         groups.selectExpr(tree, f"{PARENT_PATH} AS node_path", "gain", "splits", "-gain / splits AS turn"),
     ])
     sums = ("sum(gain) AS gain", "sum(splits) AS splits")
-    queued = running_totals(aggregate(entries, [*node, "turn"], *sums), node, ["turn"], {"gain": "gain", "splits": "splits"})
+    distinct = aggregate(entries, [*node, "turn"], *sums)
+    queued = running_totals(distinct, node, ["turn"], {"gain": "gain", "splits": "splits"})
     absorbed = f"IF(-turn >= try_divide(gain_before, splits_before), {first}, turn) AS turn"
     left_over = extend(materialize(aggregate(queued, [*node, absorbed], *sums)), anchor="node_path")
     alphas = left_over.where(f"turn = {first}").selectExpr(

@@ -45,9 +45,9 @@ def _extreme_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fun
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
-    """Join stored ``rows``, of which many may share a key, to a ``table`` with one row per key.
+    """Join stored ``rows``, of which many may share a key, to a ``table`` with few rows per key.
 
-    The rows of a key are dealt out by the expression ``spread``, and its row in ``table`` is copied only
+    The rows of a key are dealt out by the expression ``spread``, and its rows in ``table`` are copied only
     to where some of them are.
     """
     salts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")

@@ -127,7 +127,7 @@ class SplitRows:
         return self._samples([*range(self.folds), FULL_TRAIN] if with_full_train else range(self.folds))
 
     def _samples(self, samples: Sequence[int], with_test: bool = False) -> Samples:
-        parts = [_Part(number, FULL_TRAIN, *sizes) for number, *sizes in self._parts if with_test or number != TEST_PART]
+        parts = [_Part(part, FULL_TRAIN, *sizes) for part, *sizes in self._parts if with_test or part != TEST_PART]
         blocks = self._blocks if with_test else self._blocks.where(f"part != {TEST_PART}")
         return _overlapping(extend(blocks, held_for="part", fitted_from=f"{FULL_TRAIN}L"), parts, samples, self.spec)
 

@@ -46,10 +46,12 @@ def calibration_study(spark: SparkSession, data_dir: str, output_dir: str | None
     calibration = decisions.fit_calibration(scores)
     save_tree(results, tree, "weighted")
     results.write_table("trees/weighted_calibration", calibration.transform(scores))
-    scored = Scorer(load_trees(results, ["weighted"])).score(with_target(rows.where("side = 'test'")), ["row_id", "target"])
+    test_rows = with_target(rows.where("side = 'test'"))
+    scored = Scorer(load_trees(results, ["weighted"])).score(test_rows, ["row_id", "target"])
     calibrated = results.write_table("probabilities", calibration.transform(scored.select("row_id", "target", "score")))
     errors = calibrated.selectExpr(
-        "avg(pow(score - target, 2)) AS squared_error_before", "avg(pow(probability - target, 2)) AS squared_error_after"
+        "avg(pow(score - target, 2)) AS squared_error_before",
+        "avg(pow(probability - target, 2)) AS squared_error_after",
     )
     results.write_json("calibration", errors.first().asDict())
     return calibrated
@@ -70,7 +72,7 @@ def call_threshold_study(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def campaign_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refit the weighted and the pre-call tree each quarter on the calls known by then, and test them on that quarter."""
+    """Refit the weighted and the pre-call tree each quarter on the calls known by then, and test them on it."""
     quarters = (f"year({name}) * 4 + quarter({name}) - 1" for name in ("called_at", "received_at"))
     samples = Samples.per_period(valid_contacts(spark, data_dir).where("called_at IS NOT NULL"), *quarters)
     with scratch_scope(spark):

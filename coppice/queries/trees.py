@@ -110,7 +110,7 @@ def fit_and_score_prospects(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def study_tree_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the baseline and the pruned tree and store each with its Graphviz file and its layout; returns the layouts."""
+    """Fit the baseline and the pruned tree and store each with a Graphviz file and a layout; returns the layouts."""
     results, names = Results(spark, output_dir, "tree-export"), ["baseline", "pruned"]
     nodes = materialize_result(spark, lambda: as_linked_trees(_grow(spark, data_dir, BASELINE, PRUNED), names))
     steps = [partial(step, results, nodes, name) for step in (export_tree, save_tree) for name in names]

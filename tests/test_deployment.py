@@ -39,7 +39,8 @@ def test_calibration(spark, awkward_dir, listed_rows, tmp_path):
         for at in range(len(points))
     ]
     test["probability"] = np.interp(test["score"], points.index, values)
-    assert_same_rows(result_of(deployment.calibration_study, spark, awkward_dir, str(tmp_path)), test.to_dict("records"))
+    found = result_of(deployment.calibration_study, spark, awkward_dir, str(tmp_path))
+    assert_same_rows(found, test.to_dict("records"))
     results = Results(spark, str(tmp_path))
     assert results.read_table("trees/weighted_calibration").count() == len(points)
     error = ((test["probability"] - test["target"]) ** 2).mean()
@@ -80,7 +81,7 @@ def test_backtest(spark, awkward_dir, bounds):
             expected.append({
                 "quarter_start": quarter.start_time.date(), "model_name": name, "fitting_rows": len(known),
                 "later_rows": len(later), "leaves": tree.sizes()["leaves"],
-                **{metric: value for metric, value in brute_force.measure(tree, later).items() if metric != "error_rate"},
+                **{key: value for key, value in brute_force.measure(tree, later).items() if key != "error_rate"},
             })
     with limits(spark, **bounds):
         assert_same_rows(result_of(deployment.campaign_backtest, spark, awkward_dir), expected)

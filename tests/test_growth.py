@@ -133,9 +133,16 @@ def test_many_levels_and_many_predictors(spark, n_levels, n_numbers, bounds):
 def test_folds_share_their_blocks_and_finished_rows_are_left_behind(spark, awkward_dir, train_rows, monkeypatch):
     rows, scanned, count_values = SplitRows(listed_contacts(spark, awkward_dir)), [], RestingRows.count_values
     assert rows.by_fold().blocks.count() == rows.train_only().blocks.count()
-    monkeypatch.setattr(RestingRows, "count_values", lambda own, nodes: scanned.append(own.n_rows) or count_values(own, nodes))
-    with limits(spark, task_rows=len(train_rows) // 3, idle_rows=0):
-        assert_same_rows(records(fit_trees(rows.train_only(), [TUNED])), brute_force.grow(train_rows, TUNED).records())
+
+    def watched(resting: RestingRows, nodes):
+        scanned.append(resting.n_rows)
+        return count_values(resting, nodes)
+
+    monkeypatch.setattr(RestingRows, "count_values", watched)
+    settings = TreeSettings(class_weight="balanced")
+    with limits(spark, task_rows=len(train_rows) // 4, idle_rows=0):
+        nodes = records(fit_trees(rows.train_only(), [settings]))
+    assert_same_rows(nodes, brute_force.grow(train_rows, settings).records())
     assert scanned[0] == len(train_rows) > 2 * scanned[-1]
 
 

@@ -78,7 +78,8 @@ def test_every_delivered_file_is_accounted_for(spark, tmp_path):
         (folder / name).write_bytes(content)
     verdicts = {"empty.csv": (0, "schema"), "_late.csv": (1, "labels")}
     assert sorted(files.delivery_audit(spark, str(folder)).collect()) == sorted(
-        (name, len(own), hashlib.sha256(own).hexdigest(), [*contents.values()].count(own), *verdicts.get(name, (2, "ok")), None)
+        (name, len(own), hashlib.sha256(own).hexdigest(), [*contents.values()].count(own))
+        + (*verdicts.get(name, (2, "ok")), None)
         for name, own in contents.items()
     )
     assert sorted(files.file_digests(spark, str(folder)).select("file_id", "n_lines", "sha256").collect()) == sorted(

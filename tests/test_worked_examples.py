@@ -15,7 +15,8 @@ def with_artifacts(small_dir, folder, *artifacts: tuple[int, str, object]) -> st
     """A table of (run, name, payload), each written a minute after the one before."""
     return write_like(small_dir, folder, "artifacts", [
         {
-            "artifact_id": number, "run_id": run_id, "artifact_name": name, "written_at": NOON + timedelta(minutes=number),
+            "artifact_id": number, "run_id": run_id, "artifact_name": name,
+            "written_at": NOON + timedelta(minutes=number),
             "payload": payload if isinstance(payload, str) else json.dumps(payload, indent=1),
         }
         for number, (run_id, name, payload) in enumerate(artifacts)
@@ -78,7 +79,8 @@ def test_drawings_of_an_archived_tree(spark, small_dir, tmp_path):
 def test_export_of_fitted_trees(spark, small_dir, tmp_path):
     people = [(20, "no")] * 4 + [(31, "no")] + [(31, "yes")] * 3
     write_like(small_dir, tmp_path, "contacts", [contact(n, age=age, y=label) for n, (age, label) in enumerate(people)])
-    folder = write_like(small_dir, tmp_path, "saved_split", [{"row_id": n, "side": "train", "fold": 0} for n in range(8)])
+    entries = [{"row_id": n, "side": "train", "fold": 0} for n in range(8)]
+    folder = write_like(small_dir, tmp_path, "saved_split", entries)
     exported = trees.study_tree_export(spark, folder, str(tmp_path / "out")).where("model_name = 'pruned'")
     assert sorted(exported.drop("model_name").collect()) == [
         (0, None, 0, 0.5, 8, "no", r"age <= 25.5\nentropy = 0.954\nsamples = 8\nvalue = [5, 3]\nclass = no"),
