@@ -136,7 +136,7 @@ class _JoinRouter:
             if width <= limit:
                 moving = moving.join(F.broadcast(level), "node_id", "left")
             else:
-                copies = f"explode(sequence(0, {salts.format('coalesce(parent_rows, 0)')} - 1))"
+                copies = f"explode(sequence(0, {salts.format('IF(depth = 0, 0, parent_rows)')} - 1))"
                 moving = moving.join(extend(level, salt=copies), ["node_id", "salt"], "left")
             moving = moving.selectExpr(*coded.columns, *onward)
             if (depth + 1) % LEVELS_PER_PASS == 0:

@@ -16,7 +16,7 @@ from coppice.operators.relational import union_all
 from coppice.operators.root_splits import choose_root_splits, score_root_splits
 from coppice.operators.routing import precall_scorer
 from coppice.operators.samples import Samples
-from coppice.plans.export import export_tree
+from coppice.plans.export import publish_tree
 from coppice.queries.inputs import train_contacts
 from coppice.session import concurrently
 from coppice.settings import (
@@ -113,5 +113,5 @@ def study_tree_export(spark: SparkSession, data_dir: str, output_dir: str | None
     """Fit the baseline and the pruned tree and store each with a Graphviz file and a layout; returns the layouts."""
     results, names = Results(spark, output_dir, "tree-export"), ["baseline", "pruned"]
     nodes = materialize_result(spark, lambda: as_linked_trees(_grow(spark, data_dir, BASELINE, PRUNED), names))
-    steps = [partial(step, results, nodes, name) for step in (export_tree, save_tree) for name in names]
+    steps = [partial(step, results, nodes, name) for step in (publish_tree, save_tree) for name in names]
     return union_all(concurrently(spark, *steps)[:len(names)]).drop("fill")

@@ -184,7 +184,7 @@ def test_a_study_exports_every_node_of_its_trees(spark, finished, name):
     results = Results(spark, str(finished[0]))
     numbers = list(range(results.read_table(f"trees/{name}").count()))
     placed = results.read_table(f"trees/{name}_layout").dropna(subset="x_position").collect()
-    statements = (finished[0] / f"trees/{name}.dot").read_text().splitlines()[1:-1]
+    statements = [row.statement for row in sorted(results.read_table(f"trees/{name}_graphviz").collect())[1:-1]]
     assert sorted(row.node_no for row in placed) == [int(line.split()[0]) for line in statements] == numbers
 
 
