@@ -63,18 +63,26 @@ def merge_filters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch(list(last), FILTER_COLUMNS)
 
 
-def find_suspects(batches: Iterable[pa.RecordBatch], twice: np.ndarray, min_chars: int) -> Iterator[pa.RecordBatch]:
-    """(document, digest, line_nos) for each key of a document that the twice-seen filter holds."""
+def find_suspects(
+    batches: Iterable[pa.RecordBatch], twice: np.ndarray, n_words: int, min_chars: int
+) -> Iterator[pa.RecordBatch]:
+    """(document, digest, line_nos, word, bits) for each key of a document that a twice-seen filter holds.
+
+    The filter had ``n_words`` words before it was folded to its present length.
+    """
     for batch in small_batches(batches):
         lines = [(row, no, key) for row, text in enumerate(utf8(batch["text"])) for no, key in enumerate(_keys(text))]
-        word, bits = _probes((key for _, _, key in lines), len(twice))
+        word, bits = _probes((key for _, _, key in lines), n_words)
         places = defaultdict(list)
-        for line in np.flatnonzero(twice[word] & bits == bits):
+        for line in np.flatnonzero(twice[word % len(twice)] & bits == bits):
             row, no, key = lines[line]
             if len(key.decode(errors="replace")) >= min_chars:
                 places[row, key].append(no)
+        word, bits = _probes((key for _, key in places), n_words)
         yield pa.record_batch({
             "document": batch["document"].take(pa.array([row for row, _ in places], pa.int64())),
             "digest": pa.array([sha256(key).digest() for _, key in places], pa.binary()),
             "line_nos": pa.array(places.values(), pa.list_(pa.int32())),
+            "word": word,
+            "bits": bits,
         })

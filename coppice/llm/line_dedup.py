@@ -19,11 +19,15 @@ from coppice.llm.frames import Sized, document_key, free_name, let, lookup
 from coppice.llm.kernels.bloom import build_filters, find_suspects, merge_filters
 from coppice.sources.scratch import materialize
 
-# Most bytes of the twice-seen filter that is broadcast. A larger one is folded, and suspects more lines.
+# Most bytes of the twice-seen filter that is broadcast. A larger one is folded to that size for a first
+# test in place, and the lines that pass it are joined with the whole filter, which stays on the cluster.
 FILTER_BYTES = Limit("spark.coppice.filterBytes", 64 << 20)
 
 LINES_PER_WORD = 4
 _FILTERS = "word bigint, once bigint, twice bigint"
+_SUSPECTS = (
+    "document struct<doc_id: bigint, text_hash: bigint>, digest binary, line_nos array<int>, word bigint, bits bigint"
+)
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
@@ -57,25 +61,33 @@ def _lines() -> Column:
 
 def suspected_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     """(document, digest, line_nos) for every key that two rows share, and for a few that none do."""
-    twice = docs.sparkSession.sparkContext.broadcast(_twice_seen(docs.select("text")))
-    return docs.select(document_key().alias("document"), "text").mapInArrow(
-        lambda batches: find_suspects(batches, twice.value, min_chars),
-        "document struct<doc_id: bigint, text_hash: bigint>, digest binary, line_nos array<int>",
+    spark, n_lines = docs.sparkSession, docs.select(F.sum(F.size(_lines()))).first()[0] or 0
+    n_words = 1 << (n_lines // LINES_PER_WORD).bit_length()
+    n_folded = min(n_words, 1 << (FILTER_BYTES.get(spark) // 16).bit_length())
+    twice = _twice_seen(docs.select("text"), n_words)
+    folded = spark.sparkContext.broadcast(_fold(twice.rows, n_folded))
+    suspects = docs.select(document_key().alias("document"), "text").mapInArrow(
+        lambda batches: find_suspects(batches, folded.value, n_words, min_chars), _SUSPECTS
     )
+    if n_folded < n_words:
+        probed = lookup(materialize(suspects), F.col("word"), twice, "twice", spread=F.col("document"))
+        suspects = probed.where("twice & bits = bits")
+    return suspects.select("document", "digest", "line_nos")
 
 
-def _twice_seen(texts: DataFrame) -> np.ndarray:
-    """The twice-seen filter, folded to its size limit. The once-seen filter never leaves the executors."""
-    n_lines = texts.select(F.sum(F.size(_lines()))).first()[0] or 0
-    n_words = 1 << (n_lines // LINES_PER_WORD).bit_length()
-    n_folded = min(n_words, 1 << max(FILTER_BYTES.get(texts.sparkSession) // 16, 0).bit_length())
+def _twice_seen(texts: DataFrame, n_words: int) -> Sized:
+    """The non-empty words of the twice-seen filter. The once-seen filter is needed only while merging."""
     partial_filters = texts.mapInArrow(partial(build_filters, n_words=n_words), _FILTERS)
     merged = partial_filters.repartition("word").sortWithinPartitions("word").mapInArrow(merge_filters, _FILTERS)
-    folded = merged.where("twice != 0").groupBy((F.col("word") % n_folded).alias("word"))
-    words = folded.agg(F.bit_or("twice").alias("twice")).toArrow()
-    twice = np.zeros(n_folded, np.int64)
-    twice[words["word"].to_numpy()] = words["twice"].to_numpy()
-    return twice
+    return Sized(materialize(merged.where("twice != 0").drop("once")), 16 * n_words)
+
+
+def _fold(twice: DataFrame, n_words: int) -> np.ndarray:
+    """A filter as an array of ``n_words`` words, into which the words beyond are merged."""
+    words = twice.groupBy((F.col("word") % n_words).alias("word")).agg(F.bit_or("twice").alias("bits")).toArrow()
+    folded = np.zeros(n_words, np.int64)
+    folded[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return folded
 
 
 def _lines_to_drop(docs: DataFrame, min_docs: int, min_chars: int, keep_first: bool) -> Sized:

@@ -55,9 +55,11 @@ def test_result_equals_a_plain_count(spark, arguments, settings):
     assert found == plainly(*arguments)
 
 
-def test_few_unique_lines_are_suspected(spark):
+@pytest.mark.parametrize("settings", [{}, {FILTER_BYTES.key: "64"}])
+def test_few_unique_lines_are_suspected(spark, settings):
     docs = documents(spark, ((n, f"line {n}" + "\nfooter" * (n % 100 == 0)) for n in range(20_000)))
-    assert 200 <= suspected_lines(docs).count() < 400
+    with session_settings(spark, settings):
+        assert 200 <= suspected_lines(docs).count() < 400
 
 
 def test_empty_tables_and_bad_arguments(spark):
