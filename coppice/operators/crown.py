@@ -65,7 +65,7 @@ def grow_crown(samples: Samples, frontier: Frontier, tip_rows: int) -> Crown:
 
 def _split_level(samples: Samples, rows: RestingRows, frontier: Frontier, tip_rows: int) -> tuple[DataFrame, Frontier]:
     """Decide every node of the frontier; returns them, and their children as the next frontier."""
-    counts, most_cells = _place_counts(rows.count_values(frontier), frontier)
+    counts, most_cells = _place_counts(rows.count_values(frontier), frontier, len(samples.spec.numbers))
     candidates = split_candidates(counts, samples.spec, most_cells, with_leaf_option=True)
     rules = extend(
         frontier.table, leaf_limit="min_samples_leaf", min_samples_leaf=f"IF({_MAY_SPLIT}, min_samples_leaf, NULL)"
@@ -75,6 +75,7 @@ def _split_level(samples: Samples, rows: RestingRows, frontier: Frontier, tip_ro
     live = " + ".join(f"IF({size} > {tip_rows}, {size}, 0)" for size in sizes)
     level, totals = materialize_measured(
         _with_child_ids(level, frontier.next_id),
+        is_small=frontier.is_small,
         count="2 * count(predictor)",
         largest=f"coalesce(max(greatest({', '.join(sizes)})), 0)",
         live_rows=f"coalesce(sum(IF(earlier_alike = 0, {live}, 0)), 0)",
@@ -93,7 +94,7 @@ def _with_child_ids(level: DataFrame, first_id: int) -> DataFrame:
     return extend(counted, left_node=f"{first_id} + 2 * (monotonically_increasing_id() - earlier_alike)")
 
 
-def _place_counts(partial: DataFrame, frontier: Frontier) -> tuple[DataFrame, int]:
+def _place_counts(partial: DataFrame, frontier: Frontier, n_numbers: int) -> tuple[DataFrame, int]:
     """The counts of fitting values, each with its node's held-out rows, and a bound on how many a node has.
 
     A node's counts are brought together if they fit a window, so that the search needs no further
@@ -108,7 +109,8 @@ def _place_counts(partial: DataFrame, frontier: Frontier) -> tuple[DataFrame, in
         held = counts.where(is_held).selectExpr("node", "no_rows AS held_no", "yes_rows AS held_yes")
         counts = counts.join(frontier.for_join(held), "node", "left").fillna(0, ["held_no", "held_yes"])
     else:
-        tasks = min(task_count(spark, frontier.count * most_cells, limit), frontier.count)
+        all_cells = min(frontier.count * most_cells, frontier.live_rows * (n_numbers + 1))
+        tasks = min(task_count(spark, all_cells, limit), frontier.count)
         counts = extend(counts.repartition(tasks, "node"), **{
             f"held_{label}": f"sum(IF({is_held}, {label}_rows, 0)) OVER (PARTITION BY node ORDER BY predictor, value"
                              " ROWS UNBOUNDED PRECEDING)"

@@ -82,12 +82,12 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, is_small: bool = False, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, together with some named aggregates over all the rows."""
     # Not an Observation: in Spark 4.1 a session that has used one can no longer ship Spark ML models.
     stored = materialize(rows)
-    # What one task wrote, one task can measure, and that takes no shuffle.
-    source = stored.coalesce(1) if len(stored.inputFiles()) == 1 else stored
+    # What is known to be small, or one task wrote, one task can measure, and that takes no shuffle.
+    source = stored.coalesce(1) if is_small or len(stored.inputFiles()) == 1 else stored
     totals, = source.selectExpr(*(f"{sql} AS {name}" for name, sql in measures.items())).collect()
     return stored, totals.asDict()
 
