@@ -8,16 +8,17 @@ word its probabilities, from which follow a text's main language and its stretch
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm.frames import per_text, with_fields
 from coppice.llm.kernels.batches import SLICE_BYTES, decode
 from coppice.llm.kernels.crf import N_FEATURES, UNDETERMINED, LanguageModel, split_words
 from coppice.llm.training import bounded_sample, document_frequencies
+from coppice.sources.scratch import materialize
 
-# Up to this rank Spark trims a ranking within each task, so a dominant language never meets in one.
-PER_LANGUAGE = 1000
+# A word is common in a language if it makes up one part in this many of it; so no more than this many are.
+COMMON_WORDS = 5000
 
 _RESULT = "lang_pred string, score double, segments array<struct<start: bigint, end: bigint, lang: string>>"
 
@@ -27,27 +28,28 @@ def fit_language(
 ) -> LanguageModel:
     """Learn a model from the ``text`` and ``lang`` of documents; rows without a language are ignored.
 
-    The lexicon, the commonest words of each of the ``max_languages`` commonest languages, is counted
+    The lexicon, the common words of each of the ``max_languages`` commonest languages, is counted
     over all rows. The weights are fitted on a sample of at most ``max_rows`` texts and ``max_bytes``,
-    in which the languages take turns. Without any language the model answers ``und`` throughout.
+    with about as many of each language. Without any language the model answers ``und`` throughout.
     """
     known = docs.select("text", F.col("lang").cast("string")).dropna()
     commonest = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    languages = sorted(row.lang for row in commonest.collect()) or [UNDETERMINED]
+    languages, sizes = map(list, zip(*sorted(commonest.collect()) or [(UNDETERMINED, 0)]))
     label = (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("label")
     examples = known.select("text", label).where("label >= 0")
     weights, transitions = np.zeros((len(languages), N_FEATURES), np.float32), np.zeros((len(languages),) * 2)
     model = LanguageModel(tuple(languages), *_lexicon(examples), weights, transitions)
-    sample = bounded_sample(examples, max_rows, max_bytes, PER_LANGUAGE).toArrow().sort_by("example_id")
+    sample = bounded_sample(examples, max_rows, max_bytes, F.lit(sizes)[F.col("label")]).toArrow().sort_by("example_id")
     model.train(decode(sample["text"]), sample["label"].to_numpy(), epochs)
     return model
 
 
 def _lexicon(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the commonest words, and for each a hash of the languages in which it is common."""
+    """The sorted hashes of the common words, and for each a hash of the languages in which it is common."""
     counts = document_frequencies(examples, split_words).groupBy("word", "label").agg(F.sum("n_docs").alias("n_docs"))
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("n_docs"), "word"))
-    common = counts.where("n_docs > 1").withColumn("rank", rank).where(F.col("rank") <= PER_LANGUAGE)
+    counts = materialize(counts.where("n_docs > 1"))
+    totals = F.broadcast(counts.groupBy("label").agg(F.sum("n_docs").alias("total")))
+    common = counts.join(totals, "label").where(F.col("n_docs") * COMMON_WORDS >= F.col("total"))
     listed = common.groupBy("word").agg(F.xxhash64(F.sort_array(F.collect_set("label")))).toArrow().sort_by("word")
     word, listing = (column.to_numpy() for column in listed.columns)
     return np.append(word, np.iinfo(np.int64).max), np.append(listing, 0).view(np.uint64)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm.frames import Sized
@@ -28,19 +28,16 @@ def labelled(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return texts.join(known.for_join(), "doc_id").select("text", "label")
 
 
-def bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int, per_label: int | None = None) -> DataFrame:
+def bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int, thinning: Column | int = 1) -> DataFrame:
     """At most ``max_rows`` distinct examples with at most ``max_bytes`` of text in all, drawn by a hash.
 
-    The hash is added as ``example_id``. No text takes over a quarter of the bytes. With ``per_label``
-    the labels take turns, up to that many rows each, so rare ones are sure to be drawn.
+    The hash is added as ``example_id``. No text takes over a quarter of the bytes. A row is drawn
+    ``thinning`` times less readily, so the size of its class as ``thinning`` balances the classes.
     """
     examples = examples.withColumn("example_id", F.xxhash64("text", "label"))
-    sizes = examples.select("example_id", "label", F.octet_length("text").alias("n_bytes"), F.lit(0).alias("turn"))
-    sizes = sizes.where(F.col("n_bytes") <= max_bytes // 4).distinct()
-    if per_label:
-        turn = F.row_number().over(Window.partitionBy("label").orderBy("example_id"))
-        sizes = sizes.withColumn("turn", turn).where(F.col("turn") <= per_label)
-    drawn = sizes.orderBy("turn", "example_id").limit(max_rows).select("example_id", "n_bytes").toArrow()
+    turn = ((F.col("example_id") + 2.0**63) * thinning).alias("turn")
+    sizes = examples.select(turn, "example_id", F.octet_length("text").alias("n_bytes"))
+    drawn = sizes.where(F.col("n_bytes") <= max_bytes // 4).distinct().sort(*sizes.columns).limit(max_rows).toArrow()
     n_fitting = int((drawn["n_bytes"].to_numpy().cumsum() <= max_bytes).sum())
     chosen = examples.sparkSession.createDataFrame(drawn.select(["example_id"]).slice(0, n_fitting))
     return examples.join(F.broadcast(chosen), "example_id", "left_semi").distinct()

@@ -43,8 +43,8 @@ def test_samples_keep_their_bounds_and_ignore_copies_and_order(spark):
     first, second = (sorted(bounded_sample(examples(spark, own), 50, 4000).collect()) for own in (rows, rows[::-1]))
     assert first == second and len({row.text for row in first}) == len(first)
     assert 3800 < sum(len(row.text) for row in first) <= 4000
-    in_turns = bounded_sample(examples(spark, rows), 4, 4000, per_label=10).collect()
-    assert sorted(row.label for row in in_turns) == [0, 0, 0, 1]
+    balanced = bounded_sample(examples(spark, rows), 4, 4000, F.expr("IF(label = 0, 501, 1)")).collect()
+    assert sorted(row.label for row in balanced) == [0, 0, 0, 1]
 
 
 def test_held_out_rows_and_unusable_labels(spark):
