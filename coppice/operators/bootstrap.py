@@ -8,6 +8,7 @@ to pattern counts in one aggregation, and a resample then costs the same for any
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +20,7 @@ from coppice.operators.metrics import HAS_LABELS
 from coppice.operators.quality import with_target
 from coppice.operators.relational import aggregate, extend, running_totals
 from coppice.settings import CONFIDENCE, OFFICIAL_MODELS, RESAMPLES, SEED
-from coppice.sources.scratch import materialize, materialize_measured
+from coppice.sources.scratch import materialize_measured
 from coppice.spec import LABEL, TARGET_MAPPING
 
 METRICS = ("accuracy", "f1_score", "f1_difference")
@@ -34,7 +35,15 @@ def _require_resamples(resamples: int) -> None:
         raise ValueError("A bootstrap needs at least two resamples")
 
 
-def vote_patterns(predictions: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class VotePatterns:
+    """Counts of rows per run, true class and pattern of votes; no class of a run has over ``at_most`` patterns."""
+
+    counts: DataFrame
+    at_most: int
+
+
+def vote_patterns(predictions: DataFrame) -> VotePatterns:
     """Count each run's common rows by true class and by the ``votes`` of its sorted ``models``.
 
     A row is common if every model of the run predicts it and all agree on its true class. Runs
@@ -46,9 +55,10 @@ def vote_patterns(predictions: DataFrame) -> DataFrame:
         "sort_array(collect_set(struct(model_name, y_pred))) AS ballot",
         "IF(min(y_true) = max(y_true), min(y_true), NULL) AS y_true",
     )
-    patterns = materialize(aggregate(
-        per_row, ["run_id", "y_true", "ballot.model_name AS models", "ballot.y_pred AS votes"], "count(*) AS n_rows"
-    ))
+    pattern = ["run_id", "y_true", "ballot.model_name AS models", "ballot.y_pred AS votes"]
+    patterns, measured = materialize_measured(
+        aggregate(per_row, pattern, "count(*) AS n_rows"), at_most="bigint(least(count(*), pow(2, max(size(models)))))"
+    )
     runs = aggregate(
         patterns.selectExpr("run_id", "y_true", "size(models) AS n_voting", "explode(models) AS model_name"),
         ["run_id"],
@@ -56,26 +66,28 @@ def vote_patterns(predictions: DataFrame) -> DataFrame:
         *(f"max(IF(y_true = {code}, n_voting, 0)) AS voting_on_{label}" for label, code in TARGET_MAPPING.items()),
     ).where("least(voting_on_no, voting_on_yes) = n_models")
     common = patterns.join(runs, "run_id").where("size(models) = n_models AND y_true IS NOT NULL")
-    return common.select(*patterns.columns)
+    return VotePatterns(common.select(*patterns.columns), **measured)
 
 
-def draw_replicates(patterns: DataFrame, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
+def draw_replicates(patterns: VotePatterns, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
     """Accuracy and F1 per run, model and resample, next to their ``observed_`` values on the rows themselves.
 
     With many models nearly every row has a pattern of its own, so the patterns are drawn from in blocks.
     """
     _require_resamples(resamples)
-    placed = running_totals(patterns, ["run_id", "y_true"], ["votes"], {"rows": "n_rows", "patterns": "1"})
-    blocks = extend(placed, block_no=f"patterns_before div {max(CELLS_PER_BLOCK // resamples, 1)}")
-    shares = blocks.drop("preceding").groupBy("run_id", "block_no").applyInArrow(
+    per_block, amounts = max(CELLS_PER_BLOCK // resamples, 1), {"rows": "n_rows", "patterns": "1"}
+    placed = running_totals(patterns.counts, ["run_id", "y_true"], ["votes"], amounts, patterns.at_most)
+    blocks = extend(placed, block_no=f"patterns_before div {per_block}").drop("preceding")
+    drawn = blocks.groupBy("run_id", "block_no").applyInArrow(
         lambda block: resample_patterns(block, resamples, seed), f"run_id bigint, {REPLICATE_COLUMNS}"
     )
-    drawn = aggregate(
-        shares,
-        ["run_id", "model_name", "resample_no"],
-        *(f"max({name}) AS {name}" for name in ("yes_rows", "no_rows")),
-        *(f"sum({name}) AS {name}" for name in ("tp", "fp", "observed_tp", "observed_fp")),
-    )
+    if patterns.at_most > per_block:
+        drawn = aggregate(
+            drawn,
+            ["run_id", "model_name", "resample_no"],
+            *(f"max({name}) AS {name}" for name in ("yes_rows", "no_rows")),
+            *(f"sum({name}) AS {name}" for name in ("tp", "fp", "observed_tp", "observed_fp")),
+        )
     measures = {}
     for prefix in ("", "observed_"):
         tp, fp = f"{prefix}tp", f"{prefix}fp"

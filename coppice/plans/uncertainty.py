@@ -37,8 +37,9 @@ def run_uncertainty(
     )
     scorer = Scorer(trees.where(is_in("model_name", models)), design.spec)
     predictions = scorer.score(test_rows, ["run_id", "row_id", "y_true"])
-    patterns, covered = materialize_measured(vote_patterns(predictions), predictions="sum(n_rows * size(models))")
-    if counted["has_both"] and covered["predictions"] != counted["n_rows"] * len(models):
+    patterns = vote_patterns(predictions)
+    covered, = patterns.counts.selectExpr("sum(n_rows * size(models))").first()
+    if counted["has_both"] and covered != counted["n_rows"] * len(models):
         raise DataError(f"Each of {list(models)} must predict all {counted['n_rows']} test rows")
 
     replicates = draw_replicates(patterns, design.resamples, design.seed)
