@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.limits import Limit
-from coppice.llm.kernels.batches import SLICE_BYTES, decode, slices
+from coppice.llm.kernels.batches import SLICE_BYTES, decode, small_batches
 from coppice.sources.scratch import materialize_measured
 
 # Most bytes of a lookup table that is broadcast; a larger one is joined by a shuffle.
@@ -77,7 +77,8 @@ def per_text(function: Callable[[list[str]], pa.Array], result_type: str, slice_
     """Apply a vectorised function to the column ``text``, a bounded slice of whole texts at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(decode(texts[part])) for part in slices(texts, slice_bytes)])
+        parts = small_batches([pa.record_batch({"text": texts})], slice_bytes)
+        return pa.concat_arrays([function(decode(part["text"])) for part in parts])
 
     return F.arrow_udf(apply, result_type)(F.col("text").cast("string"))
 

@@ -34,6 +34,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES)
     for batch in batches:
         for part in slices(batch["text"], n_bytes):
             yield batch[part]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from itertools import pairwise
 from struct import pack
 
@@ -11,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from coppice.llm.kernels.batches import decode
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 340_000
 
 # Latin-1 letters, then punctuation: a word whose normal form and pre-tokens need no Unicode tables.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:;?|]*)")
@@ -26,6 +26,20 @@ _BYTE_LETTERS = {byte: 256 + place for place, byte in enumerate([*range(33), *ra
 _PROBE = "Déjà  VU, naïve\tStraße!!\n\nIt's 12.5% (ríos) — 你好 | unbelievably$$$ "
 
 
+class _MergedIds(dict):
+    """The ids of each pre-token, merged when it is first asked for. A full table starts afresh."""
+
+    def __init__(self, model: Model) -> None:
+        self._merge = model.tokenize
+
+    def __missing__(self, pre_token: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        letters = pre_token if pre_token.isascii() else pre_token.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        ids = self[pre_token] = b"".join([token.id.to_bytes(4, "little") for token in self._merge(letters)])
+        return ids
+
+
 class TextEncoder:
     """A tokenizer that encodes each distinct word once, where that gives the same ids.
 
@@ -37,32 +51,22 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-        self._pre_token_ids = lru_cache(CACHED_WORDS)(self._merged_ids)
+        self._merged = _MergedIds(self._tokenizer.model)
         self._by_word = self._encode_by_word(pa.array([_PROBE])) == [self._whole_ids(_PROBE)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         return self._encode_by_word(texts) if self._by_word else list(map(self._whole_ids, decode(texts)))
 
-    def close(self) -> None:
-        self._pre_token_ids.cache_clear()
-        del self._pre_token_ids
-
     def _whole_ids(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
-    def _merged_ids(self, pre_token: str) -> bytes:
-        if not pre_token.isascii():
-            pre_token = pre_token.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return b"".join([token.id.to_bytes(4, "little") for token in self._merge(pre_token)])
-
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         words = pc.ascii_split_whitespace(texts.fill_null(""))
         encoded = words.flatten().dictionary_encode()
-        distinct, cached = decode(encoded.dictionary), self._pre_token_ids
+        distinct, merged = decode(encoded.dictionary), self._merged
         ids = [
-            cached(plain[1].lower()) + cached(plain[2]) if plain else self._whole_ids(word)
+            merged[plain[1].lower()] + merged[plain[2]] if plain else self._whole_ids(word)
             for word, plain in zip(distinct, map(_PLAIN_WORD.fullmatch, distinct))
         ]
         _, offsets, data = pa.array(ids, pa.large_binary()).take(encoded.indices).buffers()

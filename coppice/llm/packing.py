@@ -2,7 +2,7 @@
 
 Each task streams through its documents with a fixed number of open sequences. A piece goes to the
 fullest one that has room; if none has, the fullest is closed and a new one opened. Pieces that
-were tokenized together, a few megabytes of text, are offered longest first. Nothing is shuffled,
+were tokenized together, two megabytes of text, are offered longest first. Nothing is shuffled,
 and a task leaves little more than one sequence of unused room at its end.
 """
 

@@ -23,14 +23,23 @@ from coppice.session import get_spark
 from coppice.sources.scratch import output_folder, scratch_scope
 from coppice.sources.tables import read_as_stored
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand Python 8 MiB of text at a time; both sides hold copies of a batch."""
+    spark.conf.set(BATCH_BYTES, spark.conf.get(BATCH_BYTES, "8m"))
+
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the folder's labelled documents rejects."""
+    _limit_batches(spark)
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that ten or more documents share. Every row stays, and ``n_chars`` follows the text."""
+    _limit_batches(spark)
     carried = docs.select("doc_id", "text", F.struct("*").alias("row"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -41,6 +50,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group that SimHash links, on three words and within three bits."""
+    _limit_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -51,6 +61,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces, ids included, in sequences of 2,048 tokens."""
+    _limit_batches(spark)
     return packing.pack_documents(docs)
 
 
