@@ -70,7 +70,7 @@ def with_rules(roots: DataFrame, settings: Sequence[TreeSettings], spec: DataSpe
 
 
 def best_splits(candidates: DataFrame, trees: DataFrame) -> DataFrame:
-    """Each node and setting in ``trees`` with its allowed candidate of least ``impurity_after``.
+    """For each node and setting in ``trees``, the allowed candidate of least ``impurity_after``.
 
     Among candidates within the tie tolerance, the first feature and then the lowest threshold wins.
     A null ``min_samples_leaf`` allows no split. Where the leaf option wins, ``predictor`` is null.
@@ -81,7 +81,7 @@ def best_splits(candidates: DataFrame, trees: DataFrame) -> DataFrame:
     weight = "((left_no + right_no) * no_weight + (left_yes + right_yes) * yes_weight)"
     scored = candidates.join(trees, "node").where(f"NOT {_IS_SPLIT} OR {is_allowed}").selectExpr(
         *(name for name in candidates.columns if name != "predictor"),
-        *(name for name in trees.columns if name != "node"),
+        "setting",
         f"IF({_IS_SPLIT}, predictor, NULL) AS predictor",
         f"IF({_IS_SPLIT}, ({left} + {right}) / {weight}, {literal(_LEAF_SCORE)}) AS impurity_after",
     )
