@@ -21,7 +21,7 @@ def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> list[slice]:
 
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text; null is empty."""
-    return [data or b"" for data in texts.cast(pa.large_binary()).to_pylist()]
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def decode(texts: pa.Array) -> list[str]:

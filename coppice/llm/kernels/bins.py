@@ -49,11 +49,15 @@ class OpenBins:
 
 
 def pack_partition(
-    batches: Iterable[pa.RecordBatch], tokenizer: str, capacity: int, max_open: int, end_id: int
+    batches: Iterable[pa.RecordBatch], tokenizer: dict, capacity: int, max_open: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    """Tokenize, cut and place a stream of (doc_id, text, partition_no)."""
+    """Tokenize, cut and place a stream of (doc_id, text, partition_no).
+
+    ``tokenizer`` is a broadcast value with the ``definition``. The encoder is kept in it, so a worker's
+    later tasks reuse the words that it knows.
+    """
     bins, ending, stride = OpenBins(capacity, max_open), end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
-    encoder = TextEncoder(tokenizer)
+    encoder = tokenizer.get("encoder") or tokenizer.setdefault("encoder", TextEncoder(tokenizer["definition"]))
     for batch in small_batches(batches, LOOKAHEAD_BYTES):
         documents = [ids + ending for ids in encoder.encode(batch["text"])]
         cuts = [(row, start) for row, ids in enumerate(documents) for start in range(0, len(ids), stride)]

@@ -27,16 +27,22 @@ _PROBE = "Déjà  VU, naïve\tStraße!!\n\nIt's 12.5% (ríos) — 你好 | unbel
 
 
 class _MergedIds(dict):
-    """The ids of each pre-token, merged when it is first asked for. A full table starts afresh."""
+    """The ids of each pre-token, merged when it is first asked for.
+
+    Frequent words come early, so a full table takes no more. It starts afresh now and then, in case the texts change.
+    """
 
     def __init__(self, model: Model) -> None:
-        self._merge = model.tokenize
+        self._merge, self._n_misses = model.tokenize, 0
 
     def __missing__(self, pre_token: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
         letters = pre_token if pre_token.isascii() else pre_token.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        ids = self[pre_token] = b"".join([token.id.to_bytes(4, "little") for token in self._merge(letters)])
+        ids = b"".join([token.id.to_bytes(4, "little") for token in self._merge(letters)])
+        self._n_misses += 1
+        if len(self) < CACHED_WORDS:
+            self[pre_token] = ids
+        elif self._n_misses % (10 * CACHED_WORDS) == 0:
+            self.clear()
         return ids
 
 

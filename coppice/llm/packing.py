@@ -41,7 +41,7 @@ def pack_documents(
     if tokenizer_file is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("Pass tokenizer_file or set TOKENIZER_DIR")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    tokenizer = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
     # In a fixed order, a task that is run again builds the same sequences.
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").sortWithinPartitions("doc_id", "text")
     return ordered.withColumn("partition_no", F.spark_partition_id()).mapInArrow(
