@@ -161,7 +161,9 @@ def _read_record(source: _Window, at: int, limit: int) -> tuple[dict, int]:
 
 def _describe(fields: Mapping[str, str], block: bytes) -> dict:
     http, payload = b"", block
-    if fields.get("content-type", "").startswith("application/http"):
+    is_declared_http = fields.get("content-type", "").startswith("application/http")
+    # A header stays valid when it loses its optional lines, so the block is consulted as well.
+    if is_declared_http or block.startswith(b"HTTP/") and fields["warc-type"] != "resource":
         http, payload, *_ = *_HTTP_HEADER_END.split(block, maxsplit=1), b""
     if fields["warc-type"] == "revisit":
         payload, n_bytes = None, _integer(_fields(http), "content-length")

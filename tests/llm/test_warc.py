@@ -12,7 +12,7 @@ from itertools import accumulate
 import duckdb
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from coppice.llm import queries
@@ -46,6 +46,7 @@ def scan(data: bytes, limit: int = 1 << 30) -> list[dict]:
 @given(
     st.booleans(), st.floats(0, 1), st.integers(0, 900), st.sampled_from([b"", b"\0", b"\x1f\x8b\x08", b"WARC/1.0\r\n"])
 )
+@example(False, 0.375, 159, b"")
 def test_every_untouched_record_is_recovered_and_none_is_altered(compressed, place, n_lost, junk):
     units = [gzip_member(record, 6) if compressed else record for record in RECORDS]
     data, bounds = b"".join(units), [0, *accumulate(map(len, units))]
