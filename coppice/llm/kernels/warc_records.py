@@ -7,13 +7,19 @@ import re
 import uuid
 import zlib
 from base64 import b32encode
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
 
 WINDOW_BYTES = 1 << 20
 HEADER_BYTES = 1 << 20
+
+# Compressed bytes inflated at a time. A step that meets damage yields nothing, so rescues take short ones.
+INFLATE_STEP, RESCUE_STEP = 1 << 14, 128
+
 GZIP_MAGIC, GZIP_FORMAT = b"\x1f\x8b\x08", 31
 BLANK_LINE = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -27,6 +33,7 @@ _INTEGER = re.compile(r"-?[0-9]{1,19}")
 
 ENTRY = pa.schema({
     "file": pa.string(), "offset": pa.int64(), "n_bytes": pa.int64(), "damage": pa.string(),
+    "inner_offset": pa.int64(), "inner_bytes": pa.int64(), "verified": pa.bool_(),
     "record_type": pa.string(), "record_id": pa.string(), "url": pa.string(), "date": pa.string(),
     "page_id": pa.int64(), "refers_to": pa.int64(),
     "payload_bytes": pa.int64(), "payload_digest": pa.string(), "payload": pa.binary(),
@@ -86,60 +93,137 @@ class _Window:
             self._start, self._data = start, self._file.read_at(min(max(count, WINDOW_BYTES), self.size - start), start)
         return self._data[start - self._start:end - self._start] if start < end else b""
 
+    def release(self, before: int) -> None:
+        """A file can be read again, so there is nothing to let go."""
+
+
+class _Member:
+    """The content of the gzip member at ``start``, piece by piece. After the last piece, ``end`` is where it ends."""
+
+    def __init__(self, archive: _Window, start: int, stop: int, step: int = INFLATE_STEP) -> None:
+        self._archive, self._start, self._stop, self._step, self.end = archive, start, stop, step, stop
+
+    def __iter__(self) -> Iterator[bytes]:
+        inflater, at = zlib.decompressobj(GZIP_FORMAT), self._start
+        while not inflater.eof:
+            if not (data := self._archive.read(at, min(self._step, self._stop - at))):
+                raise Damage("truncated member")
+            try:
+                yield inflater.decompress(data)
+            except zlib.error as error:
+                raise Damage("corrupt member") from error
+            at += len(data) - len(inflater.unused_data)
+        self.end = at
+
+
+class _Content:
+    """Reads in what a member holds, up to its end or its damage, and keeps only what has not been released."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces, self._start, self._data = iter(pieces), 0, bytearray()
+
+    def read(self, start: int, count: int) -> bytes:
+        start -= self._start
+        with suppress(Damage, StopIteration):
+            while len(self._data) < start + count:
+                self._data += next(self._pieces)
+        return bytes(memoryview(self._data)[start:start + count])
+
+    def release(self, before: int) -> None:
+        del self._data[:before - self._start]
+        self._start = before
+
+
+_Source = _Window | _Content
+_Reader = Callable[[_Source, int, int], tuple[Iterable[dict], int]]
+
 
 def salvage(name: str, file: pa.NativeFile, max_record_bytes: int) -> Iterator[dict]:
     """The valid records of an archive and the gaps between them, in order; together they cover every byte."""
-    archive, at, gap = _Window(file), 0, None
-    while at < archive.size:
+    archive = _Window(file)
+    for start, end, entry in _resynchronise(archive, _read_unit, max_record_bytes):
+        place = {"file": name, "offset": start, "n_bytes": end - start}
+        if "damage" in entry and "inner_offset" not in entry:
+            yield from (record | place for record in _rescue(archive, start, end, max_record_bytes))
+        yield entry | place
+
+
+def _resynchronise(source: _Source, read: _Reader, limit: int) -> Iterator[tuple[int, int, dict]]:
+    """(start, end, entry) for all that ``read`` accepts, and for the gaps from each failure to its next success."""
+    at, done, gap = 0, 0, None
+    while source.read(at, 1):
+        source.release(at)
         try:
-            found, end = _read_unit(archive, at, max_record_bytes)
+            found, end = read(source, at, limit)
         except Damage as damage:
-            gap = gap or {"file": name, "offset": at, "damage": str(damage)}
-            at = _next_start(archive, at + 1)
+            at, gap = _next_start(source, at + 1), gap or {"damage": str(damage)}
             continue
         if gap:
-            yield gap | {"n_bytes": at - gap["offset"]}
-        yield from (record | {"file": name, "offset": at, "n_bytes": end - at} for record in found)
-        at, gap = end, None
+            yield done, at, gap
+        yield from ((at, end, entry) for entry in found)
+        at, done, gap = end, end, None
     if gap:
-        yield gap | {"n_bytes": archive.size - gap["offset"]}
+        yield done, at, gap
 
 
-def _next_start(archive: _Window, at: int) -> int:
-    """The next place where a gzip member or a version line seems to begin, or the end of the archive."""
+def _next_start(source: _Source, at: int) -> int:
+    """The next place where a gzip member or a version line seems to begin, or the end of the source."""
     step = 256
-    while at < archive.size:
-        match = _RECORD_START.search(archive.read(at, step + _LONGEST_START))
-        if match:
+    while True:
+        source.release(at)
+        data = source.read(at, step + _LONGEST_START)
+        if match := _RECORD_START.search(data):
             return at + match.start()
+        if len(data) <= step:
+            return at + len(data)
         at, step = at + step, min(2 * step, WINDOW_BYTES // 2)
-    return archive.size
 
 
-def _read_unit(archive: _Window, at: int, limit: int) -> tuple[list[dict], int]:
-    """The records of the gzip member, or the one plain record, that begins here, and where it ends."""
+def _read_unit(archive: _Window, at: int, limit: int) -> tuple[Iterable[dict], int]:
+    """The entries of the gzip member, or the one plain record, that begins here, and where it ends.
+
+    A member is checked to its end first. If it is too large to keep, it is then inflated once more as a stream.
+    """
     if archive.read(at, len(GZIP_MAGIC)) != GZIP_MAGIC:
-        record, end = _read_record(archive, at, limit)
-        return [record], end
-    inflater, content, step = zlib.decompressobj(GZIP_FORMAT), bytearray(), 4096
-    while not inflater.eof:
-        if not (data := archive.read(at, step)):
-            raise Damage("truncated member")
-        try:
-            content += inflater.decompress(data, limit + 1 - len(content))
-        except zlib.error as error:
-            raise Damage("corrupt member") from error
-        if len(content) > limit:
+        return _read_plain(archive, at, limit)
+    member, opening, size, holds_records = _Member(archive, at, archive.size), [], 0, False
+    for piece in member:
+        size, holds_records = size + len(piece), holds_records or bool(_VERSION.search(piece))
+        if size > limit and not holds_records:
             raise Damage("oversized member")
-        at, step = at + len(data) - len(inflater.unused_data), min(2 * step, WINDOW_BYTES // 2)
-    member, inner, found = _Window(pa.BufferReader(content)), 0, []
-    while inner < member.size:
-        record, inner = _read_record(member, inner, limit)
-        found.append(record)
-    return found, at
+        if size <= WINDOW_BYTES:
+            opening.append(piece)
+    entries = _inner_entries(opening if size <= WINDOW_BYTES else member, limit)
+    first = list(islice(entries, 2))
+    if len(first) == 1 and "damage" in first[0]:
+        raise Damage(first[0]["damage"])
+    return chain(first, entries), member.end
+
+
+def _read_plain(source: _Source, at: int, limit: int) -> tuple[list[dict], int]:
+    record, end = _read_record(source, at, limit)
+    return [record], end
+
+
+def _inner_entries(pieces: Iterable[bytes], limit: int) -> Iterator[dict]:
+    for start, end, entry in _resynchronise(_Content(pieces), _read_plain, limit):
+        yield entry | {"inner_offset": start, "inner_bytes": end - start}
+
+
+def _rescue(archive: _Window, at: int, end: int, limit: int) -> Iterator[dict]:
+    """The records that a block digest vouches for in the broken members of a gap.
+
+    A member's only record is left out: the damage may well lie in its header, which no digest covers.
+    """
+    while at < end:
+        entries = _inner_entries(_Member(archive, at, end, RESCUE_STEP), limit)
+        records = (entry for entry in entries if entry.get("verified"))
+        if len(first := list(islice(records, 2))) == 2:
+            yield from chain(first, records)
+        at = _next_start(archive, at + 1)
 
 
-def _read_record(source: _Window, at: int, limit: int) -> tuple[dict, int]:
+def _read_record(source: _Source, at: int, limit: int) -> tuple[dict, int]:
     head = source.read(at, 2048)
     if not _VERSION.match(head):
         raise Damage("no version line")
@@ -155,8 +239,8 @@ def _read_record(source: _Window, at: int, limit: int) -> tuple[dict, int]:
     if source.read(start + length, len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("wrong length")
     block = source.read(start, length)
-    _verify(fields, "block", block)
-    return _describe(fields, block), start + length + len(BLANK_LINE)
+    verified = _verify(fields, "block", block)
+    return _describe(fields, block) | {"verified": verified}, start + length + len(BLANK_LINE)
 
 
 def _describe(fields: Mapping[str, str], block: bytes) -> dict:
@@ -181,12 +265,15 @@ def _describe(fields: Mapping[str, str], block: bytes) -> dict:
     }
 
 
-def _verify(fields: Mapping[str, str], part: str, data: bytes) -> None:
+def _verify(fields: Mapping[str, str], part: str, data: bytes) -> bool:
+    """Whether the header states a digest that can be checked; one that is wrong is damage."""
     algorithm, _, stated = fields.get(f"warc-{part}-digest", "").lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
-        digest = hashlib.new(algorithm, data).digest()
-        if stated.rstrip("=") not in (b32encode(digest).decode().lower().rstrip("="), digest.hex()):
-            raise Damage(f"wrong {part} digest")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return False
+    digest = hashlib.new(algorithm, data).digest()
+    if stated.rstrip("=") not in (b32encode(digest).decode().lower().rstrip("="), digest.hex()):
+        raise Damage(f"wrong {part} digest")
+    return True
 
 
 def _fields(header: bytes) -> dict[str, str]:

@@ -2,6 +2,7 @@
 
 The reader checks every gzip member and record. Where a check fails it searches for the next member
 or version line that passes, carries on from there, and reports the bytes in between as a gap.
+It does the same within a member of many records, such as an archive that was compressed as a whole.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from coppice.sources.files import Location
 # Most bytes of an archive that Spark hands over whole; a larger one is streamed through Arrow's file systems.
 ARCHIVE_BYTES = Limit("spark.coppice.archiveBytes", 128 << 20)
 
+_GAP_COLUMNS = ("file", "offset", "n_bytes", "inner_offset", "inner_bytes", "damage")
+
 
 def write_archives(
     pages: DataFrame,
@@ -67,14 +70,18 @@ def write_archives(
 def read_archives(
     spark: SparkSession, folder: str, names: str = "*.{warc,warc.gz}", max_record_bytes: int = 256 << 20
 ) -> DataFrame:
-    """One row per valid record and one per gap, in the plain or record-wise compressed archives of a folder.
+    """One row per valid record and one per gap, in the plain or compressed archives of a folder.
 
     Every row has ``file``, ``offset`` and ``n_bytes``. A gap has ``damage``, the first check that
     failed in it, and nothing else. A record has ``record_type``, ``record_id``, ``url``, ``date``,
     ``payload``, ``payload_bytes`` and ``payload_digest`` (base32 SHA-1), and ``page_id`` and
     ``refers_to`` if ``write_archives`` wrote it. A revisit has no payload, but the size and digest
-    of the one it stands for. A record or member over ``max_record_bytes`` is a gap. An empty file or
-    folder gives no rows. Files are read side by side, each by one task in bounded memory.
+    of the one it stands for. A record over ``max_record_bytes`` is a gap. An empty file or folder
+    gives no rows. Files are read side by side, each by one task in bounded memory.
+
+    A gzip member may have any size. Its rows share its place in the file, and ``inner_offset`` and
+    ``inner_bytes`` place them in its content. A member that is cut or corrupt is a gap. If it holds
+    several records that are ``verified`` by a block digest, those are returned too, at the gap's place.
     """
     files = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True).load(folder)
     is_small = F.col("length") <= ARCHIVE_BYTES.get(spark)
@@ -97,6 +104,6 @@ def index_archives(spark: SparkSession, folder: str, index_folder: str) -> DataF
     entries, target = read_archives(spark, folder).drop("payload"), Location(spark, index_folder)
     entries.write.parquet(str(target / "entries"))
     entries = spark.read.schema(entries.schema).parquet(str(target / "entries"))
-    gaps = entries.where("damage IS NOT NULL").select("file", "offset", "n_bytes", "damage")
+    gaps = entries.where("damage IS NOT NULL").select(*_GAP_COLUMNS)
     gaps.write.json(str(target / "quarantine"))
     return entries.where("damage IS NULL").drop("damage")

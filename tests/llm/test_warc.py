@@ -6,6 +6,9 @@ The pages are made up, and the archives are corrupted on purpose.
 from __future__ import annotations
 
 import gzip
+import re
+import tracemalloc
+import zlib
 from collections import Counter
 from itertools import accumulate
 
@@ -71,6 +74,49 @@ def test_gaps_name_the_failed_check(damaged, reason):
     assert gap == {"file": "file", "offset": len(RECORDS[0]), "n_bytes": len(damaged), "damage": reason}
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.floats(0, 1), st.integers(0, 900), st.sampled_from([b"", b"\0" * 3000, b"\x1f\x8b\x08", b"WARC/1.0\r\n"]))
+def test_an_archive_compressed_as_a_whole_is_salvaged_like_a_plain_one(place, n_lost, junk):
+    data = b"".join(RECORDS)
+    at = int(place * len(data))
+    data = data[:at] + junk + data[at + n_lost:]
+    packed, plain = gzip.compress(data), scan(data)
+    # Within a member, no further member is looked for.
+    plain = [entry | {"damage": "no version line"} if "member" in entry.get("damage", "") else entry for entry in plain]
+    assert scan(packed) == [
+        entry | {"offset": 0, "n_bytes": len(packed), "inner_offset": entry["offset"], "inner_bytes": entry["n_bytes"]}
+        for entry in plain
+    ]
+
+
+def test_a_member_of_any_size_is_streamed_in_bounded_memory():
+    sizes = [3_000_000 if n == 7 else 50_000 for n in range(1000)]
+    text = prose(0, 20_000).encode() * 40
+    packed = gzip.compress(b"".join(page_record(n, None, text[:size], None, DATE) for n, size in enumerate(sizes)), 1)
+    tracemalloc.start()
+    found = [entry.get("damage") or entry["page_id"] for entry in salvage("file", pa.BufferReader(packed), 100_000)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [*range(7), "oversized record", *range(8, 1000)] and peak < sum(sizes) / 8
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("following", [b"", RECORDS[0], gzip_member(RECORDS[0], 6)], ids=["end", "plain", "member"])
+def test_the_records_before_a_cut_in_a_member_are_rescued_once(level, following):
+    many = [page_record(n, None, prose(n, 200).encode(), None, DATE) for n in range(1, 41)]
+    packer = zlib.compressobj(level, wbits=31)
+    cut = packer.compress(b"".join(many[:31])[:-50]) + packer.flush(zlib.Z_SYNC_FLUSH)
+    entries = scan(cut[:-20] + following)
+    assert [entry["page_id"] for entry in entries if "damage" not in entry] == [*range(1, 31)] + [0] * bool(following)
+    assert any("damage" in entry for entry in entries)
+
+
+def test_a_broken_member_gives_up_no_record_without_a_digest():
+    packed = gzip.compress(re.sub(rb"WARC-Block-Digest: .*\n", b"", b"".join(RECORDS)))
+    assert [entry["verified"] for entry in scan(packed)] == [False] * len(RECORDS)
+    assert [entry.get("damage") for entry in scan(packed[:-30])] == ["truncated member"]
+
+
 def test_a_member_always_ends_in_a_zero_byte():
     record = page_record(1, None, b"x" * (17 << 20), None, DATE)
     assert gzip_member(record, 1)[-1] == 0 and gzip.decompress(gzip_member(record, 1)) == record
@@ -102,6 +148,14 @@ def test_gaps_are_logged_and_empty_inputs_give_nothing(spark, tmp_path):
     assert gap.file.endswith("a.warc") and (gap.offset, gap.n_bytes) == (len(RECORDS[0]), 5)
 
 
+def test_the_log_places_a_gap_within_its_member(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.warc.gz").write_bytes(gzip.compress(RECORDS[0] + b"noise" + RECORDS[1]))
+    assert index_archives(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 2
+    gap, = spark.read.json(str(tmp_path / "out/quarantine")).collect()
+    assert (gap.offset, gap.inner_offset, gap.inner_bytes) == (0, len(RECORDS[0]), 5)
+
+
 def test_an_archive_that_was_damaged_after_writing_is_salvaged(spark, tmp_path):
     pages = spark.range(50).selectExpr("id AS page_id", "'u' AS url", "repeat(string(id), 99 + int(id)) AS html")
     write_archives(pages.coalesce(1), str(tmp_path / "in"))
