@@ -4,6 +4,7 @@ Texts become templates in which numbers, names and units are typed placeholders.
 templates are hash-joined. The matches of an item at one place in a document then have to fill the
 item's slots consistently: a value that the item repeats is replaced by the same value each time,
 and different names stay different. Of the documents, only windows that match are ever shuffled.
+A window that many items share, such as an instruction, meets only the items that a rarer one has found.
 """
 
 from __future__ import annotations
@@ -14,10 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.limits import Limit
 from coppice.llm.frames import BROADCAST_BYTES, Sized, document_key, free_name, lookup
 from coppice.operators.relational import salted_join, union_all
 from coppice.sources.scratch import materialize
 
+# Most items that may share a window before it counts as common. This affects the cost, never the result.
+WINDOW_ITEMS = Limit("spark.coppice.windowItems", 16)
+
 NUMBER, NAME, UNIT = SLOTS = ("<number>", "<name>", "<unit>")
 
 # A word, a number, one Chinese or Japanese character, or a unit sign that touches a number.
@@ -65,6 +70,11 @@ class Criteria:
     enough: int = 50
     shortest: int = 5
 
+    def needed(self, n_tokens: Column) -> Column:
+        """How many tokens of an item of this length have to be covered."""
+        wanted = F.greatest(F.lit(self.least), F.least(F.ceil(n_tokens * self.share), F.lit(self.enough)))
+        return F.least(wanted, n_tokens)
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that it holds.
@@ -144,20 +154,47 @@ def _findings(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> Data
     sizes = items.rows.select(F.collect_set("size")).first()[0] or [criteria.window]
     texts = templates(docs.select(document_key().alias("document"), "text"))
     windows = _windows(texts.withColumn("size", F.explode(F.lit(sizes))), "document").drop("template")
-    matches = _join_windows(windows, items).where("telling OR words = item_words")
+    matches = _matches(windows, items, criteria).where("telling OR words = item_words")
     found = _alignments(matches).groupBy("document", "item", "n_tokens").agg(
         F.size(_union("covered")).alias("n_covered"),
         F.min("first_token").alias("first_token"),
         F.max(F.struct(F.size("covered"), "substitutions"))["substitutions"].alias("substitutions"),
     )
-    n_tokens = F.col("n_tokens")
-    needed = F.greatest(F.lit(criteria.least), F.least(F.ceil(n_tokens * criteria.share), F.lit(criteria.enough)))
-    coverage = (F.col("n_covered") / n_tokens).alias("coverage")
-    return found.where(F.col("n_covered") >= F.least(needed, n_tokens)).select(
+    coverage = (F.col("n_covered") / F.col("n_tokens")).alias("coverage")
+    return found.where(F.col("n_covered") >= criteria.needed(F.col("n_tokens"))).select(
         "document", F.struct("item.item_id", coverage, "first_token", "substitutions").alias("finding")
     )
 
 
+def _matches(windows: DataFrame, items: Sized, criteria: Criteria) -> DataFrame:
+    """The pairs of equal windows, for every document and item that may have enough of them.
+
+    A deferred window is looked for once, however many items hold it. Its hits are then paired with
+    only those items of which the document holds another window too.
+    """
+    deferred = _deferred_windows(items, criteria)
+    if deferred.isEmpty():
+        return _join_windows(windows, items)
+    leading = items.rows.join(deferred, ["item", "window"], "left_anti")
+    probes = materialize(leading.unionByName(deferred.select("window").distinct(), allowMissingColumns=True))
+    hits = materialize(_join_windows(windows, Sized(probes, items.n_bytes)))
+    seeds, waiting = hits.where("item IS NOT NULL"), hits.where("item IS NULL").select(*windows.columns)
+    wanted = salted_join(materialize(seeds.select("document", "item").distinct()), deferred, "item", "document")
+    return seeds.unionByName(wanted.join(waiting, ["document", "window"]))
+
+
+def _deferred_windows(items: Sized, criteria: Criteria) -> DataFrame:
+    """The common windows of the items that common windows alone cannot cover far enough."""
+    holders = items.rows.select("window", "item").distinct().groupBy("window").count()
+    common = Sized.store(holders.where(F.col("count") > WINDOW_ITEMS.get(items.rows.sparkSession)), 24)
+    if not common.n_bytes:
+        return items.rows.limit(0)
+    shared = lookup(items.rows, F.col("window"), common, "n_items", spread=F.col("item")).where("n_items IS NOT NULL")
+    too_few = F.size(_union(_item_span())) < criteria.needed(F.min("n_tokens"))
+    deferring = shared.groupBy("item").agg(too_few.alias("too_few")).where("too_few")
+    return materialize(shared.join(deferring, "item", "left_semi").drop("n_items"))
+
+
 def _join_windows(windows: DataFrame, items: Sized) -> DataFrame:
     """Broadcast a small benchmark. Of a larger one broadcast the hashes, a block per pass, and join only their hits."""
     if items.is_small:
@@ -177,7 +214,7 @@ def _alignments(matches: DataFrame) -> DataFrame:
     """
     parts = {"slot": "template", "was": "item_words", "now": "words"}
     fillings = F.arrays_zip(*(F.col(column).alias(name) for name, column in parts.items()))
-    span = F.sequence("item_start", F.col("item_start") + F.col("size") - 1)
+    span = _item_span()
     places = matches.groupBy("document", "item", "n_tokens", F.col("start") - F.col("item_start")).agg(
         _union(F.filter(fillings, lambda one: one["slot"].isin(*SLOTS))).alias("fillings"),
         _union(span).alias("matched"),
@@ -202,6 +239,10 @@ def _best_findings(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) ->
     return Sized.store(_findings(docs, benchmark, criteria).groupBy("document").agg(F.min(ranked).alias("best")), 96)
 
 
+def _item_span() -> Column:
+    return F.sequence("item_start", F.col("item_start") + F.col("size") - 1)
+
+
 def _union(arrays: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 

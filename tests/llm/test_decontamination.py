@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from coppice.llm import queries
+from coppice.llm import decontamination, queries
 from coppice.llm.decontamination import drop_contaminated, find_contamination, templates, with_contamination
+from coppice.llm.frames import BROADCAST_BYTES
 from coppice.session import session_settings
 from tests.helpers import records, stored_records
 from tests.llm.corpus import ODD_ROWS, assert_untouched, documents, prose, with_clashing_columns
@@ -76,6 +77,27 @@ def test_dropping_keeps_the_other_rows_as_they_are(tables, capsys):
     assert "BroadcastHashJoin" in plan and "Python" not in plan and "Arrow" not in plan
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST | {BROADCAST_BYTES.key: "40000"}])
+def test_an_instruction_that_many_items_share_does_not_multiply_matches(spark, monkeypatch, settings):
+    instruction = "read the question below and give the letter of the best answer"
+    items = [(n, f"{instruction} {prose(n, 30)}") for n in range(60)]
+    items += [(100 + n, TRIP.format("Alice", n, "miles", "Bob", 50 + n, "miles", "Alice", "Bob")) for n in range(20)]
+    rows = [(n, f"{prose(2000 + n, 20)} {instruction} {prose(1000 + n, 20)}") for n in range(1, 100)]
+    # Ten words of an item are enough only together with the instruction.
+    rows += [(200, items[3][1]), (201, f"{instruction} {prose(4, 10)}"), (202, prose(5, 10)), (None, QUESTION)]
+    docs, benchmark = documents(spark, rows), documents(spark, items).toDF("item_id", "text")
+    matches, found, align = [], [], decontamination._alignments
+    monkeypatch.setattr(decontamination, "_alignments", lambda pairs: matches.append(pairs) or align(pairs))
+    for most_items in ("16", "1000"):
+        with session_settings(spark, settings | {decontamination.WINDOW_ITEMS.key: most_items}):
+            found.append(find_contamination(docs, benchmark).sort("item_id").collect())
+    in_vain = [pairs.where("document.doc_id < 100 AND item_start = 1").count() for pairs in matches]
+    # A few documents happen to go on with the same word as an item does.
+    alike = sum(prose(1000 + doc, 1) == prose(item, 1) for doc in range(1, 100) for item in range(60))
+    assert found[0] == found[1] and in_vain == [alike, 99 * 60]
+    assert [row[:2] for row in found[0]] == [(200, 3), (201, 4), *((None, 100 + n) for n in range(20))]
+
+
 def test_templates(spark):
     row = templates(documents(spark, [(1, "If Émile pays $1,200.50 for TWO kg, 15% is lost $$$ 日本")])).first()
     assert " ".join(row.template) == (
