@@ -39,6 +39,10 @@ TREE_NODES = Limit("spark.coppice.treeNodes", 200_000)
 # Most rows of finished nodes that a level of growing trees may scan in vain, if they are also the majority.
 IDLE_ROWS = Limit("spark.coppice.idleRows", 5_000_000)
 
+# Most rows of growing nodes that are all counted again at the next level. Beyond it a level's counts are
+# stored, and only the smaller child of each split is counted.
+RECOUNT_ROWS = Limit("spark.coppice.recountRows", 10_000_000)
+
 MOST_WAVES = 100
 
 

@@ -2,6 +2,7 @@
 
 Tasks count their rows per node, predictor and value; Spark adds the counts up and picks each
 node's split. Every level is written to the shared folder, so lineage never grows with depth.
+On large data only the smaller child of a split is counted; the other has the rest of its parent's counts.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from coppice.functions.nodes import impurity_cost
 from coppice.kernels.blocks import HELD_OUT
 from coppice.kernels.subtree import NODE_SCHEMA
-from coppice.limits import IDLE_ROWS, ROUTED_NODES, WINDOW_ROWS, task_count
+from coppice.limits import IDLE_ROWS, RECOUNT_ROWS, ROUTED_NODES, WINDOW_ROWS, task_count
 from coppice.operators.frontier import Frontier, RestingRows, add_up
 from coppice.operators.relational import extend, union_all
 from coppice.operators.samples import Samples
@@ -43,19 +44,33 @@ class Crown:
     blocks: DataFrame
 
 
+@dataclass(frozen=True)
+class _Level:
+    """The decided nodes of a level, and their ``counts`` if those were stored for the next one."""
+
+    splits: DataFrame
+    counts: DataFrame | None
+
+
 def grow_crown(samples: Samples, frontier: Frontier, tip_rows: int) -> Crown:
     """Split the roots in ``frontier``, and their descendants, until no node has more than ``tip_rows`` rows."""
     if frontier.largest <= tip_rows:
         return Crown([], replace(frontier, table=extend(frontier.table, node="sample")), samples.blocks_per_sample())
     rows = RestingRows(samples.blocks, samples.n_rows)
     levels: list[DataFrame] = []
+    above: _Level | None = None
     tips_below = {rows: [frontier.where(f"size <= {tip_rows}")]}
     while frontier.largest > tip_rows:
         frontier = frontier.where(f"size > {tip_rows}")
         if _routes_are_heavy(tips_below[rows]) or _most_rows_are_idle(rows, frontier):
-            rows, frontier = rows.move_to(frontier)
-        level, frontier = _split_level(samples, rows, frontier, tip_rows)
-        levels.append(level)
+            # The rows of tips stay behind, so a smaller child may no longer be there to count.
+            (rows, frontier), above = rows.move_to(frontier), None
+        if above and above.counts is not None and frontier.is_small:
+            counts = _count_by_subtraction(rows, frontier, above, tip_rows)
+        else:
+            counts = add_up(rows.count_values(frontier))
+        above, frontier = _split_level(samples, counts, frontier, tip_rows)
+        levels.append(_decided_nodes(above.splits))
         tips_below.setdefault(rows, []).append(frontier.where(f"size <= {tip_rows}"))
     tips = [Frontier.union(own) for own in tips_below.values()]
     blocks = union_all(source.deliver(own) for source, own in zip(tips_below, tips))
@@ -63,10 +78,14 @@ def grow_crown(samples: Samples, frontier: Frontier, tip_rows: int) -> Crown:
     return Crown(levels, Frontier.union(tips), blocks)
 
 
-def _split_level(samples: Samples, rows: RestingRows, frontier: Frontier, tip_rows: int) -> tuple[DataFrame, Frontier]:
+def _split_level(samples: Samples, counts: DataFrame, frontier: Frontier, tip_rows: int) -> tuple[_Level, Frontier]:
     """Decide every node of the frontier; returns them, and their children as the next frontier."""
-    counts, most_cells = _place_counts(rows.count_values(frontier), frontier, len(samples.spec.numbers))
-    candidates = split_candidates(counts, samples.spec, most_cells, with_leaf_option=True)
+    spark = counts.sparkSession
+    is_large = frontier.live_rows > RECOUNT_ROWS.get(spark)
+    if is_large or frontier.most_cells > WINDOW_ROWS.get(spark):
+        counts = materialize(counts)
+    placed, most_cells = _place_counts(counts, frontier, len(samples.spec.numbers))
+    candidates = split_candidates(placed, samples.spec, most_cells, with_leaf_option=True)
     rules = extend(frontier.table, min_samples_leaf=f"IF({_MAY_SPLIT}, min_samples_leaf, NULL)")
     best = best_splits(candidates, frontier.for_join(rules))
     level = best.join(frontier.for_join(frontier.table), ["node", "setting"])
@@ -80,7 +99,22 @@ def _split_level(samples: Samples, rows: RestingRows, frontier: Frontier, tip_ro
         live_rows=f"coalesce(sum(IF(earlier_alike = 0, {live}, 0)), 0)",
         next_id="max(left_node) + 2",
     )
-    return _decided_nodes(level), Frontier(_children(level), most_cells=most_cells, **totals)
+    return _Level(level, counts if is_large else None), Frontier(_children(level), most_cells=most_cells, **totals)
+
+
+def _count_by_subtraction(rows: RestingRows, frontier: Frontier, above: _Level, tip_rows: int) -> DataFrame:
+    """The frontier's counts, from its parents' and a count of their smaller children, even of those that are tips."""
+    surplus = "no_rows + yes_rows - 2 * (child_no + child_yes) AS surplus"
+    children = _children(above.splits, "node AS parent", "left_node + int(step = 'L') AS sibling", surplus)
+    smaller = children.where(f"(surplus > 0 OR surplus = 0 AND node < sibling) AND size + surplus > {tip_rows}")
+    terms = smaller.selectExpr(
+        f"stack(3, parent, sibling, 1, node, sibling, -1, node, node, int(size > {tip_rows})) AS (node, goes_to, sign)"
+    ).where("sign != 0").distinct()
+    known = rows.count_values(replace(frontier, table=smaller)).unionByName(above.counts)
+    signed = known.join(frontier.for_join(terms), "node").selectExpr(
+        "goes_to AS node", "predictor", "value", "sign * no_rows AS no_rows", "sign * yes_rows AS yes_rows"
+    )
+    return add_up(signed).where("no_rows + yes_rows > 0")
 
 
 def _with_child_ids(level: DataFrame, first_id: int) -> DataFrame:
@@ -93,16 +127,15 @@ def _with_child_ids(level: DataFrame, first_id: int) -> DataFrame:
     return extend(counted, left_node=f"{first_id} + 2 * (monotonically_increasing_id() - earlier_alike)")
 
 
-def _place_counts(partial: DataFrame, frontier: Frontier, n_numbers: int) -> tuple[DataFrame, int]:
+def _place_counts(counts: DataFrame, frontier: Frontier, n_numbers: int) -> tuple[DataFrame, int]:
     """The counts of fitting values, each with its node's held-out rows, and a bound on how many a node has.
 
     A node's counts are brought together if they fit a window, so that the search needs no further
     shuffle. A node never has more distinct values than its parent, so a bound once measured holds below.
     """
-    spark, counts, most_cells = partial.sparkSession, add_up(partial), frontier.most_cells
+    spark, most_cells = counts.sparkSession, frontier.most_cells
     limit, is_held = WINDOW_ROWS.get(spark), f"predictor = {HELD_OUT}"
     if most_cells > limit:
-        counts = materialize(counts)
         most_cells = counts.groupBy("node").count().selectExpr("coalesce(max(count), 0)").first()[0]
     if most_cells > limit:
         held = counts.where(is_held).selectExpr("node", "no_rows AS held_no", "yes_rows AS held_yes")
@@ -118,8 +151,8 @@ def _place_counts(partial: DataFrame, frontier: Frontier, n_numbers: int) -> tup
     return counts.where(f"NOT {is_held}"), most_cells
 
 
-def _children(level: DataFrame) -> DataFrame:
-    """Both children of each split. A child's ``size`` assumes that all held-out rows follow it."""
+def _children(level: DataFrame, *extra: str) -> DataFrame:
+    """Both children of each split, with any ``extra`` columns. ``size`` assumes that all held-out rows follow."""
     sides = """array(
         struct('L' AS step, left_node AS child, left_no AS child_no, left_yes AS child_yes),
         struct('R' AS step, left_node + 1 AS child, right_no AS child_no, right_yes AS child_yes))"""
@@ -134,6 +167,7 @@ def _children(level: DataFrame) -> DataFrame:
         "child_yes AS yes_rows",
         "no_rows + yes_rows AS parent_rows",
         "child_no + child_yes + held_no + held_yes AS size",
+        *extra,
     )
 
 

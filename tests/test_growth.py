@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -67,6 +68,7 @@ CANDIDATES = [
     {},
     {"task_rows": 150, "routed_nodes": 0},
     {"task_rows": 700, "idle_rows": 0},
+    {"task_rows": 700, "recount_rows": 0},
     {"task_rows": 1300, "window_rows": 200, "broadcast_nodes": 0},
 ])
 def test_shared_growth_with_held_out_rows(spark, awkward_dir, listed_rows, train_rows, bounds):
@@ -130,6 +132,16 @@ def test_many_levels_and_many_predictors(spark, n_levels, n_numbers, bounds):
     assert all((row["n_features"], levels[row["indices"][0]]) == (n_levels + n_numbers, row["town"]) for row in encoded)
 
 
+def test_subtraction_counts_at_most_half_the_rows_and_grows_the_same_fold_trees(spark, awkward_dir, monkeypatch):
+    samples = SplitRows(listed_contacts(spark, awkward_dir)).by_fold()
+    expected, targets, count_values = records(fit_trees(samples, [TUNED])), [], RestingRows.count_values
+    monkeypatch.setattr(RestingRows, "count_values", lambda *given: targets.append(given) or count_values(*given))
+    with limits(spark, task_rows=400, recount_rows=0, idle_rows=0):
+        assert_same_rows(records(fit_trees(samples, [TUNED])), expected)
+    unmoved = [nodes for (before, _), (rows, nodes) in pairwise(targets) if rows is before]
+    assert unmoved and all(nodes.table.where("2 * (no_rows + yes_rows) > parent_rows").isEmpty() for nodes in unmoved)
+
+
 def test_folds_share_their_blocks_and_finished_rows_are_left_behind(spark, awkward_dir, train_rows, monkeypatch):
     rows, scanned, count_values = SplitRows(listed_contacts(spark, awkward_dir)), [], RestingRows.count_values
     assert rows.by_fold().blocks.count() == rows.train_only().blocks.count()
