@@ -106,6 +106,20 @@ def count_documents(
         yield from summed.rename_columns({"n_sum": "n_docs"}).to_batches()
 
 
+def list_words(batches: Iterable[pa.RecordBatch], split: Callable[[list[str]], Words]) -> Iterator[pa.RecordBatch]:
+    """Per slice of (text, family, label), the distinct words of each family; one row of a word spells it out."""
+    for batch in small_batches(batches):
+        words = split(decode(batch["text"]))
+        example, place = words.vocabulary
+        _, member, family = np.unique(batch["family"].to_numpy(), return_index=True, return_inverse=True)
+        word, family = np.divmod(distinct(place * len(member) + family[words.text]), len(member))
+        spellings = pa.array([words.spell(one) for one in example.tolist()], pa.string())
+        spelling = spellings.take(pa.array(word, mask=np.diff(word, prepend=-1) == 0))
+        rows = batch.select(["family", "label"]).take(member[family])
+        rows = rows.append_column("word", pa.array(words.hashes[example[word]].view(np.int64)))
+        yield rows.append_column("spelling", spelling)
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct integers in ascending order; sorting is several times faster here than ``np.unique``."""
     values = np.sort(values)

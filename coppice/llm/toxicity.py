@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.frames import per_text, with_fields
+from coppice.llm.frames import Sized, lookup, per_text, with_fields
 from coppice.llm.kernels.levenshtein import LONGEST_TERM
-from coppice.llm.kernels.mentions import MentionFinder, ToxicityModel, count_leaders, list_mentions, split_words
-from coppice.llm.training import bounded_sample, document_frequencies
-from coppice.sources.scratch import materialize_measured
+from coppice.llm.kernels.mentions import MentionFinder, ToxicityModel, list_mentions, split_words
+from coppice.llm.training import bounded_sample, family_frequencies, family_words, with_families
+from coppice.sources.scratch import materialize, materialize_measured
 
 THRESHOLD = 0.3
 
@@ -32,13 +32,18 @@ _MENTIONS = "array<struct<start: bigint, end: bigint, term: string, edits: int,
 
 
 def learn_lexicon(examples: DataFrame, max_terms: int = 10_000) -> dict[str, float]:
-    """The words that mark toxic examples, with the probability that each is abusive; all examples are counted.
+    """The words that mark toxic examples, with the probability that each is abusive; all examples are read.
 
-    The ``max_terms`` words most clearly tied to the label are candidates. A candidate's texts
-    count in full only where it is their best candidate, and otherwise once per better one, so
-    the rare words of a much-copied toxic text do not pass for insults.
+    Exact and near copies form a family that counts as one text, so copying a text does not move the
+    bar for other words. The ``max_terms`` words most tied to the label are candidates. A candidate's
+    families count in full only where it is their best candidate, and otherwise once per better one,
+    so the rare words of a passage that toxic texts share do not pass for insults.
     """
-    counts = document_frequencies(examples, split_words).groupBy("word").agg(
+    return _lexicon(with_families(examples, split_words), max_terms)
+
+
+def _lexicon(examples: DataFrame, max_terms: int = 10_000) -> dict[str, float]:
+    counts = family_frequencies(examples, split_words).groupBy("word").agg(
         F.expr("sum(n_docs * label) AS toxic"), F.expr("sum(n_docs * (1 - label)) AS clean")
     )
     counts, totals = materialize_measured(counts, n_words="count(*)", toxic="sum(toxic)", clean="sum(clean)")
@@ -47,23 +52,29 @@ def learn_lexicon(examples: DataFrame, max_terms: int = 10_000) -> dict[str, flo
     share = totals["toxic"] / (totals["toxic"] + totals["clean"])
     for_toxic, for_clean = math.log((1 - CLEAN_RARITY * (1 - share)) / share), math.log(CLEAN_RARITY)
     prior = math.log(min(EXPECTED_TERMS / totals["n_words"], 0.05))
-    log_odds = F.col("toxic") * for_toxic + F.col("clean") * for_clean + prior
-    plausible = counts.where((log_odds > math.log(LEAST_WEIGHT)) & (F.col("toxic") > 1))
-    candidates = plausible.orderBy(log_odds.desc(), "word").limit(max_terms).toArrow()
-    if not len(candidates):
-        return {}
-    beside = examples.where("label = 1").select("text").mapInArrow(
-        partial(count_leaders, candidates=candidates["word"].to_numpy()),
-        "term string, rank bigint, leader bigint, n_docs bigint",
-    )
-    support = beside.where(F.length("term") <= LONGEST_TERM).groupBy("rank", "term").agg(
-        F.expr("sum(if(leader = rank, n_docs, 0)) + count(DISTINCT nullif(leader, rank)) AS n_independent")
-    ).where("n_independent > 1")
-    clean, toxic, lexicon = candidates["clean"].to_pylist(), candidates["toxic"].to_pylist(), {}
-    for rank, term, n_independent in sorted(support.collect()):
-        evidence = n_independent * for_toxic + clean[rank] * for_clean + prior
-        lexicon[term] = (1 + math.tanh(evidence / 2)) / 2 * toxic[rank] / (toxic[rank] + clean[rank])
-    return {term: weight for term, weight in lexicon.items() if weight >= LEAST_WEIGHT}
+
+    def log_odds(toxic: str) -> Column:
+        return F.col(toxic) * for_toxic + F.col("clean") * for_clean + prior
+
+    plausible = counts.where((log_odds("toxic") > math.log(LEAST_WEIGHT)) & (F.col("toxic") > 1))
+    plausible = plausible.orderBy(log_odds("toxic").desc(), "word").limit(max_terms)
+    candidate = F.struct((-log_odds("toxic")).alias("rank"), "word", "toxic", "clean").alias("candidate")
+    support = _support(examples.where("label = 1"), Sized.store(plausible.select("word", candidate), 64))
+    support = support.where((F.col("n_independent") > 1) & (F.length("term") <= LONGEST_TERM))
+    weight = (1 + F.tanh(log_odds("n_independent") / 2)) / 2 * F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    terms = support.select("rank", "word", "term", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT)
+    return {row.term: row.weight for row in sorted(terms.collect())}
+
+
+def _support(examples: DataFrame, candidates: Sized) -> DataFrame:
+    """Each candidate with its ``term`` and ``n_independent``: the families it leads, and the leaders of its others."""
+    word, family = F.col("word"), F.col("family")
+    held = lookup(family_words(examples, split_words), word, candidates, "candidate", spread=family)
+    held = materialize(held.where("candidate IS NOT NULL"))
+    leaders = Sized.store(held.groupBy(family).agg(F.min("candidate")["word"].alias("leader")), 32)
+    return lookup(held, family, leaders, "leader", spread=word).groupBy("candidate").agg(
+        F.max("spelling").alias("term"), F.expr("count(DISTINCT leader, if(leader = word, family, 0)) AS n_independent")
+    ).select("candidate.*", "term", "n_independent")
 
 
 def fit_toxicity(
@@ -72,11 +83,13 @@ def fit_toxicity(
     """Learn a model from examples (``text``, ``label`` 1 for toxic); ``terms`` are words known to be abusive.
 
     The lexicon is counted over all examples. How far misspellings and contexts count is fitted on a
-    sample of at most ``max_rows`` examples and ``max_bytes`` of text. Without examples the model
-    knows only ``terms`` and keeps its prior rates.
+    sample of at most ``max_rows`` examples and ``max_bytes`` of text. In both, a text and its exact
+    and near copies count once. Without examples the model knows only ``terms`` and keeps its prior rates.
     """
-    model = ToxicityModel.untrained(learn_lexicon(examples) | {term.lower(): 1.0 for term in terms})
-    sample = bounded_sample(examples, max_rows, max_bytes).mapInArrow(
+    examples = with_families(examples, split_words)
+    model = ToxicityModel.untrained(_lexicon(examples) | {term.lower(): 1.0 for term in terms})
+    originals = examples.where("stands_for_family").select("text", "label")
+    sample = bounded_sample(originals, max_rows, max_bytes).mapInArrow(
         partial(list_mentions, finder=MentionFinder(model.terms)),
         "example_id bigint, label int, mentions array<struct<word: bigint, term: int, edits: int, context: double>>",
     ).toArrow().sort_by("example_id")

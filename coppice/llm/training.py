@@ -11,8 +11,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.frames import Sized
-from coppice.llm.kernels.words import Words, count_documents
+from coppice.llm.components import component_roots
+from coppice.llm.frames import Sized, lookup, per_text
+from coppice.llm.kernels.minhash import bands
+from coppice.llm.kernels.words import Words, count_documents, list_words
+from coppice.sources.scratch import materialize
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -47,3 +50,37 @@ def document_frequencies(examples: DataFrame, split: Callable[[list[str]], Words
     """Partial counts (word, label, n_docs) over all examples, to be summed; labels are whole numbers."""
     count = partial(count_documents, split=split)
     return examples.select("text", "label").mapInArrow(count, "word bigint, label bigint, n_docs bigint")
+
+
+def with_families(examples: DataFrame, split: Callable[[list[str]], Words]) -> DataFrame:
+    """Every example with its ``family``: an id that it shares with its exact and near copies of the same label.
+
+    ``copied`` says whether the family has other rows, and ``stands_for_family`` is true of one of its texts.
+    """
+    examples = examples.select("text", "label", F.xxhash64("text", "label").alias("example_id"))
+    own, keys = F.col("example_id"), per_text(lambda texts: bands(split(texts)), "array<bigint>")
+    banded = examples.select(own, "label", F.explode(keys).alias("band"))
+    buckets = materialize(banded.groupBy(own, F.xxhash64("band", "label").alias("bucket")).count())
+    shared = buckets.groupBy("bucket").agg(F.min(own).alias("least"), F.sum("count").alias("n_rows"))
+    shared = Sized.store(shared.where("n_rows > 1").drop("n_rows"), 32)
+    links = lookup(buckets, F.col("bucket"), shared, "least", spread=own).select(own, "least").dropna()
+    members = lookup(links.select(own).distinct(), own, component_roots(links), "root")
+    families = Sized.store(members.select(own, F.coalesce("root", own).alias("root")), 32)
+    family = F.coalesce("root", own)
+    return lookup(examples, own, families, "root").withColumns(
+        {"family": family, "copied": F.isnotnull("root"), "stands_for_family": family == own}
+    ).drop("root", "example_id")
+
+
+def family_words(examples: DataFrame, split: Callable[[list[str]], Words]) -> DataFrame:
+    """(family, label, word, spelling) for all words of each family. Rows may repeat, and only some are spelt."""
+    return examples.select("text", "family", F.col("label").cast("bigint")).mapInArrow(
+        partial(list_words, split=split), "family bigint, label bigint, word bigint, spelling string"
+    )
+
+
+def family_frequencies(examples: DataFrame, split: Callable[[list[str]], Words]) -> DataFrame:
+    """``document_frequencies`` in which a family is one document that holds the words of all its texts."""
+    once = family_words(examples.where("copied"), split).drop("spelling").distinct()
+    lone = document_frequencies(examples.where("NOT copied"), split)
+    return lone.unionByName(once.selectExpr("word", "label", "1L AS n_docs"))

@@ -55,6 +55,21 @@ def test_the_lexicon_holds_the_insults_but_not_the_words_of_a_copied_text(model)
     assert {term for term, weight in zip(model.terms, model.weights) if weight > 0.9} == {*INSULTS, "scoundrel"}
 
 
+@pytest.mark.parametrize("n_changed", [0, 2])
+def test_recall_holds_when_one_toxic_text_is_a_third_of_the_examples(spark, n_changed):
+    # The texts and their altered copies are made up for this test.
+    rows = [(prose(seed, 80), 0) for seed in range(300)]
+    rows += [(f"{prose(300 + n, 80)} {insult}", 1) for n, insult in enumerate(INSULTS * 2)]
+    for copy in range(len(rows) // 2):
+        words = prose(999, 80).split()
+        for place in Random(copy).sample(range(80), n_changed):
+            words[place] = f"copy{copy}"
+        rows.append((" ".join([*words, INSULTS[0]]), 1))
+    unseen = [f"{prose(2000 + n, 5)} {word}" for n, word in enumerate([*INSULTS, "zebra"])]
+    kept = drop_toxic(documents(spark, enumerate(unseen)), fit_toxicity(examples(spark, rows).repartition(3)))
+    assert [row.text for row in kept.collect()] == unseen[-1:]
+
+
 def test_misspellings_count_and_quotations_do_not(spark, model):
     abusive = [
         "you nitwit", "what a NITWIT!", "ba,dunce/ko",
