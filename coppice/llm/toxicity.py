@@ -31,18 +31,18 @@ LEAST_WEIGHT = 0.1
 _MENTIONS = "array<struct<start: bigint, end: bigint, term: string, edits: int, context: double, abuse: double>>"
 
 
-def learn_lexicon(examples: DataFrame, max_terms: int = 10_000) -> dict[str, float]:
+def learn_lexicon(examples: DataFrame) -> dict[str, float]:
     """The words that mark toxic examples, with the probability that each is abusive; all examples are read.
 
     Exact and near copies form a family that counts as one text, so copying a text does not move the
-    bar for other words. The ``max_terms`` words most tied to the label are candidates. A candidate's
+    bar for other words. Every word that is plausibly tied to the label is a candidate. A candidate's
     families count in full only where it is their best candidate, and otherwise once per better one,
     so the rare words of a passage that toxic texts share do not pass for insults.
     """
-    return _lexicon(with_families(examples, split_words), max_terms)
+    return _lexicon(with_families(examples, split_words))
 
 
-def _lexicon(examples: DataFrame, max_terms: int = 10_000) -> dict[str, float]:
+def _lexicon(examples: DataFrame) -> dict[str, float]:
     counts = family_frequencies(examples, split_words).groupBy("word").agg(
         F.expr("sum(n_docs * label) AS toxic"), F.expr("sum(n_docs * (1 - label)) AS clean")
     )
@@ -57,7 +57,6 @@ def _lexicon(examples: DataFrame, max_terms: int = 10_000) -> dict[str, float]:
         return F.col(toxic) * for_toxic + F.col("clean") * for_clean + prior
 
     plausible = counts.where((log_odds("toxic") > math.log(LEAST_WEIGHT)) & (F.col("toxic") > 1))
-    plausible = plausible.orderBy(log_odds("toxic").desc(), "word").limit(max_terms)
     candidate = F.struct((-log_odds("toxic")).alias("rank"), "word", "toxic", "clean").alias("candidate")
     support = _support(examples.where("label = 1"), Sized.store(plausible.select("word", candidate), 64))
     support = support.where((F.col("n_independent") > 1) & (F.length("term") <= LONGEST_TERM))

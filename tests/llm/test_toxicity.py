@@ -12,9 +12,11 @@ from hypothesis import strategies as st
 
 from coppice.llm import queries
 from coppice.llm.kernels.levenshtein import LexiconTrie, allowed_edits
-from coppice.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, with_toxicity
+from coppice.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, learn_lexicon, with_toxicity
+from coppice.session import session_settings
 from tests.helpers import records, stored_records, write_like
 from tests.llm.corpus import ODD_ROWS, assert_untouched, documents, examples, prose, with_clashing_columns
+from tests.llm.test_frames import NO_BROADCAST
 
 INSULTS = ("nitwit", "blockhead", "dunce")
 
@@ -70,6 +72,17 @@ def test_recall_holds_when_one_toxic_text_is_a_third_of_the_examples(spark, n_ch
     assert [row.text for row in kept.collect()] == unseen[-1:]
 
 
+@pytest.mark.parametrize("limits", [{}, NO_BROADCAST])
+def test_a_rare_insult_is_learned_behind_any_number_of_better_candidates(spark, limits):
+    filler = [f"w{n}" for n in range(10_500)]
+    rows = [(prose(seed, 1000), 0) for seed in range(400)]
+    rows += [(" ".join(Random(seed).sample(filler, len(filler))), 1) for seed in range(12)]
+    rows += [(f"{prose(seed, 20)} nitwit", 1) for seed in range(400, 410)]
+    with session_settings(spark, limits):
+        lexicon = learn_lexicon(examples(spark, rows))
+    assert lexicon.get("nitwit", 0) > 0.9 and len(lexicon.keys() & filler) == 1
+
+
 def test_misspellings_count_and_quotations_do_not(spark, model):
     abusive = [
         "you nitwit", "what a NITWIT!", "ba,dunce/ko",
