@@ -5,6 +5,7 @@ templates are hash-joined. The matches of an item at one place in a document the
 item's slots consistently: a value that the item repeats is replaced by the same value each time,
 and different names stay different. Of the documents, only windows that match are ever shuffled.
 A window that many items share, such as an instruction, meets only the items that a rarer one has found.
+So does a window that is mostly placeholders, unless its values agree too.
 """
 
 from __future__ import annotations
@@ -143,7 +144,7 @@ def _item_windows(benchmark: DataFrame, criteria: Criteria) -> Sized:
     items = templates(benchmark.select(item, F.explode(F.array("text", F.lower("text"))).alias("text")))
     items = items.withColumns({"n_tokens": F.size("words"), "size": F.least(F.size("words"), F.lit(criteria.window))})
     windows = _windows(items, "item", "n_tokens", "size").where(F.col("n_tokens") >= max(criteria.shortest, 1))
-    # A window that is mostly placeholders, like any row of figures, says nothing unless its values agree too.
+    # A window that is mostly placeholders, like any row of figures, says nothing alone unless its values agree too.
     telling = 2 * F.size(F.filter("template", lambda token: token.isin(*SLOTS))) <= F.col("size")
     windows = windows.withColumn("telling", telling).withColumnsRenamed({"start": "item_start", "words": "item_words"})
     return Sized.store(windows.distinct(), "96 + 32L * size + 2L * octet_length(array_join(item_words, ''))")
@@ -154,8 +155,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> Data
     sizes = items.rows.select(F.collect_set("size")).first()[0] or [criteria.window]
     texts = templates(docs.select(document_key().alias("document"), "text"))
     windows = _windows(texts.withColumn("size", F.explode(F.lit(sizes))), "document").drop("template")
-    matches = _matches(windows, items, criteria).where("telling OR words = item_words")
-    found = _alignments(matches).groupBy("document", "item", "n_tokens").agg(
+    found = _alignments(_matches(windows, items, criteria)).groupBy("document", "item", "n_tokens").agg(
         F.size(_union("covered")).alias("n_covered"),
         F.min("first_token").alias("first_token"),
         F.max(F.struct(F.size("covered"), "substitutions"))["substitutions"].alias("substitutions"),
@@ -170,14 +170,19 @@ def _matches(windows: DataFrame, items: Sized, criteria: Criteria) -> DataFrame:
     """The pairs of equal windows, for every document and item that may have enough of them.
 
     A deferred window is looked for once, however many items hold it. Its hits are then paired with
-    only those items of which the document holds another window too.
+    only those items of which the document holds another window too. Common windows are deferred, or
+    else those that are not telling, but never both of one item: together they may be all that matches.
     """
-    deferred = _deferred_windows(items, criteria)
+    common = _deferred_windows(items, criteria)
+    vague = items.rows.where("NOT telling").join(common, "item", "left_anti")
+    deferred = common.unionByName(vague)
     if deferred.isEmpty():
         return _join_windows(windows, items)
     leading = items.rows.join(deferred, ["item", "window"], "left_anti")
+    leading = leading.unionByName(vague.withColumn("only_literal", F.lit(True)), allowMissingColumns=True)
     probes = materialize(leading.unionByName(deferred.select("window").distinct(), allowMissingColumns=True))
-    hits = materialize(_join_windows(windows, Sized(probes, items.n_bytes)))
+    hits = _join_windows(windows, Sized(probes, items.n_bytes))
+    hits = materialize(hits.where("only_literal IS NULL OR words = item_words").drop("only_literal"))
     seeds, waiting = hits.where("item IS NOT NULL"), hits.where("item IS NULL").select(*windows.columns)
     wanted = salted_join(materialize(seeds.select("document", "item").distinct()), deferred, "item", "document")
     return seeds.unionByName(wanted.join(waiting, ["document", "window"]))
@@ -210,25 +215,38 @@ def _alignments(matches: DataFrame) -> DataFrame:
     """Per place where an item lines up with a document, the item's tokens that are ``covered``.
 
     Windows with changed values count only if all the slots at that place are filled consistently.
-    A group holds no more than the item has windows.
+    Those that are mostly placeholders also need a telling window there; where they fail, the place
+    is judged without them. A group holds no more than the item has windows.
     """
     parts = {"slot": "template", "was": "item_words", "now": "words"}
-    fillings = F.arrays_zip(*(F.col(column).alias(name) for name, column in parts.items()))
-    span = _item_span()
+    tokens = F.arrays_zip(*(F.col(column).alias(name) for name, column in parts.items()))
+    span, literal = _item_span(), F.col("words") == F.col("item_words")
+
+    def evidence(counted: Column) -> Column:
+        return F.struct(
+            _union(F.when(counted, F.filter(tokens, lambda one: one["slot"].isin(*SLOTS)))).alias("fillings"),
+            _union(F.when(counted, span)).alias("matched"),
+            (F.min(F.when(counted, F.col("start"))) - 1).alias("first_token"),
+        )
+
     places = matches.groupBy("document", "item", "n_tokens", F.col("start") - F.col("item_start")).agg(
-        _union(F.filter(fillings, lambda one: one["slot"].isin(*SLOTS))).alias("fillings"),
-        _union(span).alias("matched"),
-        _union(F.when(F.col("words") == F.col("item_words"), span)).alias("copied"),
-        (F.min("start") - 1).alias("first_token"),
+        evidence(F.lit(True)).alias("whole"),
+        evidence(F.col("telling") | literal).alias("firm"),
+        _union(F.when(literal, span)).alias("copied"),
+        F.bool_or("telling").alias("telling"),
     )
-    names = F.filter("fillings", lambda one: one["slot"] == NAME)
-    consistent = _all_differ(F.col("fillings.was")) & _all_differ(names["now"])
-    return places.withColumns({
-        "covered": F.when(consistent, F.col("matched")).otherwise(F.col("copied")),
+    chosen = F.when(F.col("telling") & _consistent(F.col("whole.fillings")), F.col("whole")).otherwise(F.col("firm"))
+    return places.select("document", "item", "n_tokens", "copied", F.inline(F.array(chosen))).withColumns({
+        "covered": F.when(_consistent(F.col("fillings")), F.col("matched")).otherwise(F.col("copied")),
         "substitutions": F.sort_array(F.filter("fillings", lambda one: one["was"] != one["now"])),
     }).where(F.size("covered") > 0)
 
 
+def _consistent(fillings: Column) -> Column:
+    names = F.filter(fillings, lambda one: one["slot"] == NAME)
+    return _all_differ(fillings["was"]) & _all_differ(names["now"])
+
+
 def _best_findings(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> Sized:
     ranked = F.struct(
         (-F.col("finding.coverage")).alias("rank"),

@@ -98,6 +98,27 @@ def test_an_instruction_that_many_items_share_does_not_multiply_matches(spark, m
     assert [row[:2] for row in found[0]] == [(200, 3), (201, 4), *((None, 100 + n) for n in range(20))]
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST | {BROADCAST_BYTES.key: "4000"}])
+def test_windows_full_of_values_count_beside_a_telling_one(spark, settings):
+    # The questions and the people in them are made up.
+    purchase = "{} buys {} kg for ${} and {} {} for ${}. How much does {} pay?".format
+    instruction, story = "put the following figures in order from least to most", prose(60, 20)
+    items = [(1, purchase("Tom", 3, 5, 2, "kg", 4, "Tom")), (2, f"{story} 1 2 3 4 5 6 7 1")]
+    items += [(3, f"{instruction} {list(range(30))}"), *((n, f"{instruction} {prose(n, 30)}") for n in range(10, 30))]
+    rows = [
+        (1, purchase("Ana", 6, 9, 7, "kg", 8, "Ana")),
+        (2, f"{story} 11 12 13 14 15 16 17 18"),
+        (3, f"{instruction} {list(range(50, 80))}"),
+        (4, purchase("Ana", 6, 9, 7, "kg", 8, "Omar")),
+        (5, purchase("Ana", 6, 9, 7, "hours", 8, "Ana")),
+        (6, "Ana buys 6 kg for $9 and 7 kg for $8. How odd."),
+        (7, str(list(range(50, 150)))),
+    ]
+    with session_settings(spark, settings):
+        found = find_contamination(documents(spark, rows), documents(spark, items).toDF("item_id", "text")).collect()
+    assert sorted(row[:4] for row in found) == [(1, 1, 1, 0), (2, 2, 24 / 28, 0), (3, 3, 1, 0)]
+
+
 def test_templates(spark):
     row = templates(documents(spark, [(1, "If Émile pays $1,200.50 for TWO kg, 15% is lost $$$ 日本")])).first()
     assert " ".join(row.template) == (
