@@ -23,27 +23,34 @@ COMMON_WORDS = 5000
 _RESULT = "lang_pred string, score double, segments array<struct<start: bigint, end: bigint, lang: string>>"
 
 
-def fit_language(
-    docs: DataFrame, max_rows: int = 4000, max_bytes: int = 3 << 20, max_languages: int = 200, epochs: int = 2
-) -> LanguageModel:
+def fit_language(docs: DataFrame, max_rows: int = 4000, max_bytes: int = 3 << 20, epochs: int = 2) -> LanguageModel:
     """Learn a model from the ``text`` and ``lang`` of documents; rows without a language are ignored.
 
-    The lexicon, the common words of each of the ``max_languages`` commonest languages, is counted
-    over all rows. The weights are fitted on a sample of at most ``max_rows`` texts and ``max_bytes``,
-    with about as many of each language. Without any language the model answers ``und`` throughout.
+    Every language is learned, and takes 1 MiB of weights. The lexicon, the common words of each, is
+    counted over all rows. The weights are fitted on a sample of at most ``max_rows`` texts and
+    ``max_bytes``, with about as many of each language, and on one more text for each language that
+    the sample misses. Without any language the model answers ``und`` throughout.
     """
     known = docs.select("text", F.col("lang").cast("string")).dropna()
-    commonest = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    languages, sizes = map(list, zip(*sorted(commonest.collect()) or [(UNDETERMINED, 0)]))
-    label = (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("label")
-    examples = known.select("text", label).where("label >= 0")
+    languages, sizes = map(list, zip(*sorted(known.groupBy("lang").count().collect()) or [(UNDETERMINED, 0)]))
+    examples = known.select("text", (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("label"))
     weights, transitions = np.zeros((len(languages), N_FEATURES), np.float32), np.zeros((len(languages),) * 2)
     model = LanguageModel(tuple(languages), *_lexicon(examples), weights, transitions)
-    sample = bounded_sample(examples, max_rows, max_bytes, F.lit(sizes)[F.col("label")]).toArrow().sort_by("example_id")
-    model.train(decode(sample["text"]), sample["label"].to_numpy(), epochs)
+    model.train(*_sample(examples, sizes, max_rows, max_bytes), epochs)
     return model
 
 
+def _sample(examples: DataFrame, sizes: list[int], max_rows: int, max_bytes: int) -> tuple[list[str], np.ndarray]:
+    """Texts and their labels. A language that was not drawn gets its share from the opening of its longest text."""
+    drawn = bounded_sample(examples, max_rows, max_bytes, F.lit(sizes)[F.col("label")]).toArrow()
+    parts = [drawn.sort_by("example_id")]
+    if missed := np.setdiff1d(np.flatnonzero(sizes), drawn["label"].to_numpy()).tolist():
+        longest = F.max(F.struct(F.length("text"), F.substring("text", 1, -(-max_bytes // len(sizes))).alias("text")))
+        unseen = examples.where(F.col("label").isin(missed))
+        parts.append(unseen.groupBy("label").agg(longest["text"].alias("text")).toArrow().sort_by("label"))
+    return [text for part in parts for text in decode(part["text"])], np.concatenate([part["label"] for part in parts])
+
+
 def _lexicon(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the common words, and for each a hash of the languages in which it is common."""
     counts = document_frequencies(examples, split_words).groupBy("word", "label").agg(F.sum("n_docs").alias("n_docs"))

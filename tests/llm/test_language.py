@@ -58,6 +58,14 @@ def test_code_switches_are_located(spark, model):
         assert tuple(segment) == (pytest.approx(start, abs=8), pytest.approx(start + len(part), abs=8), name)
 
 
+def test_every_language_is_learned_however_many_there_are(spark):
+    # Each made-up language has three ideographs of its own.
+    scripts = {f"l{n:03}": [chr(0x4E00 + 3 * n + sign) for sign in range(3)] for n in range(205)}
+    rows, unseen = ([(prose(seed, 12, script), name) for name, script in scripts.items()] for seed in (1, 2))
+    model = fit_language(spark.createDataFrame(rows, "text string, lang string"), max_rows=190)
+    assert model.label([text for text, _ in unseen]).field("lang_pred").to_pylist() == list(scripts)
+
+
 def test_odd_rows_and_empty_tables(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, "12 + 3"), (2, "́")]))
     rows = records(with_language(docs, model))
