@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coppice.llm.frames import free_name
 
-KMER, SMER = 24, 4
+KMER, SMER = 20, 5
 
 # K-mers of a text that are examined at once. This bounds the working memory and does not affect the result.
 BLOCK = 4096

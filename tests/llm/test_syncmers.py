@@ -35,6 +35,12 @@ def test_anchors_equal_brute_force(spark, k, s):
     assert max(after - before for before, after in pairwise(positions)) <= k - s
 
 
+def test_texts_that_share_34_code_points_share_an_anchor(spark):
+    rows = [(seed, f"{edge * 30}{prose(seed, 20)[:34]}{edge * 30}") for seed in range(100) for edge in "#@"]
+    prints = sorted(fingerprints(documents(spark, rows)).collect())
+    assert sum(bool({*left.hashes} & {*right.hashes}) for left, right in zip(prints[::2], prints[1::2])) == 100
+
+
 def test_likeness_follows_the_shared_part(spark):
     text, other = prose(1, 900), prose(2, 900)
     rows = [(0, text), (1, text), (1, text), (2, text[:len(text) * 2 // 3] + other[:len(text) // 3]), (3, other)]
