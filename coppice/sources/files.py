@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -80,6 +81,15 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def concatenate(self, parts: Iterable[Location]) -> None:
+        """Create this file from the bytes of others, which are streamed through a small buffer."""
+        system, path = self._resolve_unchecked()
+        with closing(system.create(path, False)) as stream:
+            for part in parts:
+                part_system, part_path = part._resolve()
+                with closing(part_system.open(part_path)) as source:
+                    self.spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, stream, 1 << 16)
+
     def read_text(self) -> str:
         system, path = self._resolve_unchecked()
         stream = system.open(path)

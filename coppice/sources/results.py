@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -18,6 +19,11 @@ def to_json_text(document: Mapping[str, Any]) -> str:
     return json.dumps(document, indent=2, sort_keys=True, allow_nan=False) + "\n"
 
 
+def _part_order(name: str) -> list[int]:
+    """The numbers of a part file's task and of the file within it; they may outgrow their zero padding."""
+    return [int(number) for number in re.fullmatch(r"part-(\d+)-.*-c(\d+)\.txt", name).groups()]
+
+
 class Results:
     """Row-level tables are Parquet, short reports are CSV and summaries are JSON.
 
@@ -45,11 +51,15 @@ class Results:
         return VersionedTable(self.folder / name, schema, "csv").read()
 
     def write_lines(self, file_name: str, lines: DataFrame) -> None:
-        """Replace one text file by a table of (place, line); a task sorts and streams it, spilling if need be."""
+        """Replace one text file by a table of (place, line). Ranges are sorted and written in parallel, then joined."""
         place, line = lines.columns
         draft = self.folder / f"{file_name}.{uuid.uuid4().hex}.draft"
-        lines.repartition(1).sortWithinPartitions(place).select(line).write.text(str(draft), compression="none")
-        next(draft.glob("part-*")).move_to(self.folder / file_name)
+        ordered = lines.repartitionByRange(place).sortWithinPartitions(place)
+        ordered.select(line).write.text(str(draft), compression="none")
+        parts = sorted((name for name in draft.files() if name.startswith("part-")), key=_part_order)
+        whole = draft / "whole"
+        whole.concatenate(draft / name for name in parts)
+        whole.move_to(self.folder / file_name)
         draft.remove_own_folder()
 
     def write_json(self, name: str, document: Mapping[str, Any]) -> None:

@@ -10,6 +10,7 @@ import pytest
 from coppice.queries.catalog import JOBS
 from coppice.session import concurrently, session_settings
 from coppice.sources.files import Location
+from coppice.sources.results import Results
 from coppice.sources.scratch import materialize, materialize_result, shared_folder
 from tests.helpers import stored_records, write_like
 
@@ -99,3 +100,22 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_lines_are_written_by_several_tasks_and_joined_in_order(spark, tmp_path, monkeypatch):
+    tasks, remove = set(), Location.remove_own_folder
+
+    def note_tasks(draft: Location) -> None:
+        tasks.update(path.name.split("-")[1] for path in (tmp_path / draft.name).glob("*part-*"))
+        remove(draft)
+
+    monkeypatch.setattr(Location, "remove_own_folder", note_tasks)
+    lines = spark.range(1000).selectExpr("id * 7 % 1000 AS place", "'é' || (id * 7 % 1000) AS line")
+    results, file = Results(spark, str(tmp_path)), tmp_path / "tree.dot"
+    small_parts = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "50"}
+    with session_settings(spark, small_parts):
+        results.write_lines(file.name, lines)
+    assert file.read_text("utf-8") == "".join(f"é{place}\n" for place in range(1000))
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    results.write_lines(file.name, lines.limit(0))
+    assert list(tmp_path.iterdir()) == [file] and not file.read_bytes()
