@@ -6,6 +6,11 @@ import numpy as np
 import pyarrow as pa
 
 
+def slices(size: int, step: int) -> list[slice]:
+    """Consecutive parts of ``step`` positions that together cover ``size`` of them."""
+    return [slice(start, start + step) for start in range(0, size, step)]
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Flat positions at which a run of equal values starts; each row of a matrix starts one."""
     starts = np.ones(values.shape, dtype=bool)
@@ -33,5 +38,5 @@ def count_by_group(column: np.ndarray, group: np.ndarray, n_groups: int) -> tupl
     ranks *= n_groups
     ranks += group
     counts = np.bincount(ranks, minlength=n_groups * len(values)).reshape(-1, n_groups)
-    used = np.flatnonzero(counts.any(axis=1))
+    used = np.flatnonzero(sum(counts.T))
     return values[used], counts[used]

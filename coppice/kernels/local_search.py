@@ -1,6 +1,7 @@
 """The split search for a node whose rows fit in one task, by the same rules as the distributed one.
 
-All open nodes of a level are searched at once on one sorted array of counts.
+Large nodes are split one at a time. Small ones are finished in batches, all open nodes of a batch at
+once on one sorted array of counts. The arrays worked on thus stay small however many rows there are.
 
 * A *cell* is one value of one predictor; cells are numbered by predictor and then by value.
 * A *key* is the slot of a node in its upper bits and a cell in its lower bits.
@@ -15,10 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from coppice.kernels.arrays import rank_values, run_lengths, run_starts
+from coppice.kernels.arrays import rank_values, run_lengths, run_starts, slices
 
 # Splits whose impurities are this close are tied; the first feature and lowest threshold wins.
 TIE_TOLERANCE = 1e-12
+# Larger nodes are split alone; the others are gathered until they have ``BATCH_ROWS`` together.
+SMALL_ROWS = 8192
+BATCH_ROWS = 32_768
 _HALF = 32
 
 
@@ -57,7 +61,7 @@ class Rules(NamedTuple):
             return 2 * no * yes / total
         return no * np.log2(total / (no + 1e-200)) + yes * np.log2(total / (yes + 1e-200))
 
-    def may_split(self, depth: int, totals: np.ndarray) -> np.ndarray:
+    def may_split(self, depth: int | np.ndarray, totals: np.ndarray) -> np.ndarray:
         n_rows, yes_rows = rows_and_yes(totals)
         is_large = n_rows >= max(self.min_samples_split, 2 * self.min_samples_leaf)
         return is_large & (0 < yes_rows) & (yes_rows < n_rows) & (self.max_depth is None or depth < self.max_depth)
@@ -77,135 +81,225 @@ class Cells:
     """The fitting rows as cells. ``labelled`` holds, per row and predictor, twice the cell plus the label."""
 
     def __init__(self, columns: list[np.ndarray], n_categories: int) -> None:
-        *predictors, labels = columns
-        self.n_rows, self.n_predictors = len(labels), len(predictors)
-        labelled = np.empty((self.n_predictors, self.n_rows), dtype=np.int32)
-        values, counts = [], []
-        for column, own in zip(predictors, labelled):
+        *self.columns, labels = columns
+        self.n_rows, self.n_predictors = len(labels), len(self.columns)
+        values, counts, codes = [], [], []
+        for column in self.columns:
             distinct, ranks = rank_values(column)
-            own[:] = 2 * ranks + labels
-            counts.append(np.bincount(own, minlength=2 * len(distinct)))
-            own += 2 * sum(map(len, values))
+            ranks *= 2
+            ranks += labels
+            counts.append(np.bincount(ranks, minlength=2 * len(distinct)))
+            codes.append(ranks.astype(np.min_scalar_type(2 * len(distinct))))
             values.append(distinct)
-        self.labelled = np.ascontiguousarray(labelled.T)
+        lengths = list(map(len, values))
+        offsets = 2 * np.cumsum([0, *lengths[:-1]], dtype=np.int32)
+        self.labelled = np.empty((self.n_rows, self.n_predictors), dtype=np.int32)
+        for part in slices(self.n_rows, SMALL_ROWS):
+            self.labelled[part] = np.stack([own[part] for own in codes], axis=1, dtype=np.int32) + offsets
         self.value = np.concatenate(values)
-        self.predictor = np.repeat(np.arange(self.n_predictors), list(map(len, values)))
-        self.n_levels = sum(map(len, values[:n_categories]))
+        self.predictor = np.repeat(np.arange(self.n_predictors), lengths)
+        self.n_levels = sum(lengths[:n_categories])
         self.bits = len(self.value).bit_length()
         self.mask = (1 << self.bits) - 1
         no, yes = np.concatenate(counts).reshape(-1, 2).T
         self.tallies = tally(no + yes, yes)
         self.total = tally(self.n_rows, int(np.count_nonzero(labels)))
 
-    def count(self, rows: np.ndarray, slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted keys and the tallies of some rows."""
+    def count(self, labelled: np.ndarray, slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys and the tallies of some rows of ``labelled``."""
         width = np.int32 if (n_slots << self.bits) < 2**30 else np.int64
-        labelled = self.labelled.take(rows, axis=0).astype(width, copy=False)
-        labelled |= (slots << (self.bits + 1)).astype(width)[:, None]
-        labelled = labelled.ravel()
+        labelled = labelled.ravel() | np.repeat((slots << (self.bits + 1)).astype(width), self.n_predictors)
         labelled.sort()
         starts = run_starts(labelled)
-        distinct, lengths = labelled[starts].astype(np.int64), run_lengths(starts, len(labelled))
-        first = run_starts(distinct >> 1)
-        return distinct[first] >> 1, np.add.reduceat(lengths * tally(1, distinct & 1), first)
+        distinct, lengths = labelled.take(starts), run_lengths(starts, len(labelled))
+        last = np.append(run_starts(distinct >> 1)[1:], len(distinct)) - 1
+        running = np.cumsum(tally(lengths, lengths * (distinct & 1))).take(last)
+        return (distinct.take(last) >> 1).astype(np.int64), np.diff(running, prepend=0)
+
+    def count_in(self, rows: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        """The tallies of some rows in sorted cells that include all of theirs."""
+        if len(rows) * self.n_predictors < len(self.value):
+            own, counted = self.count(self.labelled.take(rows, axis=0), np.zeros_like(rows), 1)
+            tallies = np.zeros_like(cell)
+            tallies[np.searchsorted(cell, own)] = counted
+            return tallies
+        counts = sum(
+            np.bincount(self.labelled.take(rows[part], axis=0).ravel(), minlength=2 * len(self.value))
+            for part in slices(len(rows), max(BATCH_ROWS, len(self.value) // self.n_predictors))
+        )
+        no, yes = counts.reshape(-1, 2).take(cell, axis=0).T
+        return tally(no + yes, yes)
+
+
+class _Node(NamedTuple):
+    """An open node with its rows, the cells that they fill and the tallies of those."""
+
+    number: int
+    depth: int
+    total: int
+    rows: np.ndarray
+    cell: np.ndarray
+    tallies: np.ndarray
 
 
 class LocalSearch:
     """Grows one subtree. Its root is node 0, and the children of the k-th split are 2k+1 and 2k+2.
 
-    Only the smaller child of a split is counted and gets a new slot. The larger one keeps its
-    parent's slot and whatever is left of the parent's counts.
+    Only the smaller child of a split is counted. The larger one has whatever is left of the parent's counts.
     """
 
     def __init__(self, cells: Cells, rules: Rules, depth: int) -> None:
         self.cells, self.rules, self.depth = cells, rules, depth
-        self.n_slots = 1
-        self.nodes, self.slots, self.totals = np.array([0]), np.array([0]), np.array([cells.total])
-        self.keys, self.tallies = np.arange(len(cells.tallies)), cells.tallies
-        self.rows, self.row_slots = np.arange(cells.n_rows), np.zeros(cells.n_rows, dtype=np.int64)
+        self.n_splits = 0
 
     def run(self) -> Splits:
-        none = Splits(*np.empty((len(Splits._fields), 0), dtype=np.int64))
-        return Splits(*map(np.concatenate, zip(none, *self._levels())))
-
-    def _levels(self) -> Iterator[Splits]:
-        while (is_open := self.rules.may_split(self.depth, self.totals)).any():
-            self._keep(is_open)
-            slots, splits = self._best_splits()
-            yield splits
-            self._move_smaller_children(slots, splits)
-            self._open_children(slots, splits)
-
-    def _keep(self, is_open: np.ndarray) -> None:
-        """Forget the nodes that are leaves, their counts and, once it pays, their rows."""
-        self.nodes, self.slots, self.totals = self.nodes[is_open], self.slots[is_open], self.totals[is_open]
-        in_use = np.zeros(self.n_slots, dtype=bool)
-        in_use[self.slots] = True
-        kept = np.flatnonzero(in_use[self.keys >> self.cells.bits] & (self.tallies > 0))
-        self.keys, self.tallies = self.keys[kept], self.tallies[kept]
-        if self.totals.sum() < tally(len(self.rows) * 4 // 5):
-            kept = np.flatnonzero(in_use[self.row_slots])
-            self.rows, self.row_slots = self.rows[kept], self.row_slots[kept]
+        found = [Splits(*np.empty((len(Splits._fields), 0), dtype=np.int64))]
+        for splits in self._search():
+            found.append(splits)
+            self.n_splits += len(splits.node)
+        return Splits(*map(np.concatenate, zip(*found)))
+
+    def _search(self) -> Iterator[Splits]:
+        cells, filled = self.cells, np.flatnonzero(self.cells.tallies)
+        waiting = [_Node(0, self.depth, cells.total, np.arange(cells.n_rows), filled, cells.tallies[filled])]
+        batch, batch_rows = [], 0
+        while waiting:
+            node = waiting.pop()
+            is_open = self.rules.may_split(node.depth, node.total)
+            if is_open and len(node.rows) > SMALL_ROWS:
+                number, slot, total = np.array([[node.number], [0], [node.total]])
+                _, split = _best_splits(cells, self.rules, number, slot, total, node.cell, node.tallies)
+                if len(split.node):
+                    waiting += self._children(node, Splits(*(int(own[0]) for own in split)))
+                    yield split
+            elif is_open:
+                batch.append(node)
+                batch_rows += len(node.rows)
+            if batch_rows >= BATCH_ROWS or batch and not waiting:
+                yield from _Batch(cells, self.rules, batch, self.n_splits).levels()
+                batch, batch_rows = [], 0
+
+    def _children(self, node: _Node, split: Splits) -> Iterator[_Node]:
+        cells = self.cells
+        tested, value = cells.columns[cells.predictor[split.cell]].take(node.rows), int(cells.value[split.cell])
+        goes_right = tested == value if split.cell < cells.n_levels else tested > value
+        rows, smaller = (node.rows.compress(~goes_right), node.rows.compress(goes_right)), split.right < split.left
+        counted = cells.count_in(rows[smaller], node.cell)
+        for side, total in enumerate((split.left, split.right)):
+            tallies = counted if side == smaller else node.tallies - counted
+            filled, number = np.flatnonzero(tallies > 0), 2 * self.n_splits + 1 + side
+            yield _Node(number, node.depth + 1, total, rows[side], node.cell.take(filled), tallies.take(filled))
+
+
+def _best_splits(
+    cells: Cells,
+    rules: Rules,
+    nodes: np.ndarray,
+    slots: np.ndarray,
+    totals: np.ndarray,
+    keys: np.ndarray,
+    tallies: np.ndarray,
+) -> tuple[np.ndarray, Splits]:
+    """The places of the nodes that have an allowed split, and their best ones."""
+    starts = np.searchsorted(keys, slots << cells.bits)
+    lengths = run_lengths(starts, len(keys))
+    cell, whole = keys & cells.mask, np.repeat(totals, lengths)
+    predictor = cells.predictor.take(cell)
+    # One side is a level's own rows, or a number's running sum. Each predictor's tallies add up
+    # to their node, which tells how much of the overall running sum belongs to earlier ones.
+    side = np.cumsum(tallies)
+    side -= np.repeat((np.cumsum(totals) - totals) * cells.n_predictors, lengths)
+    side -= predictor * whole
+    np.copyto(side, tallies, where=cell < cells.n_levels)
+    rest = whole - side
+    with np.errstate(all="ignore"):
+        cost = rules.cost(side)
+        cost += rules.cost(rest)
+    barred = np.minimum(side, rest) < tally(rules.min_samples_leaf)
+    for dropped in rules.dropped:
+        barred |= predictor == dropped
+    np.putmask(cost, barred, np.inf)
+
+    least = np.minimum.reduceat(cost, starts)
+    tolerance = TIE_TOLERANCE * np.add(*rules.weights(totals))
+    tied = np.flatnonzero(cost <= np.repeat(least + tolerance, lengths))
+    split = np.flatnonzero(least < np.inf)
+    best = tied[np.searchsorted(tied, starts[split])]
+    right = np.where(cell[best] < cells.n_levels, side[best], rest[best])
+    next_cell = cell.take(best + 1, mode="clip")
+    return split, Splits(nodes[split], cell[best], next_cell, totals[split] - right, right)
+
+
+class _Batch:
+    """Finishes some small nodes, a level of all of them at a time, after ``n_splits`` earlier splits.
+
+    The smaller child of a split gets a new slot, and the larger one keeps its parent's.
+    """
 
-    def _best_splits(self) -> tuple[np.ndarray, Splits]:
-        """The slots of the nodes that have an allowed split, and their best ones."""
+    def __init__(self, cells: Cells, rules: Rules, nodes: list[_Node], n_splits: int) -> None:
+        self.cells, self.rules, self.n_splits = cells, rules, n_splits
+        numbers, depths, totals, rows, filled, tallies = zip(*nodes)
+        self.nodes, self.depths, self.totals = np.array([numbers, depths, totals])
+        self.n_slots, self.slots = len(nodes), np.arange(len(nodes))
+        self.keys = np.concatenate([cell | (slot << cells.bits) for slot, cell in enumerate(filled)])
+        self.tallies = np.concatenate(tallies)
+        self.labelled = cells.labelled.take(np.concatenate(rows), axis=0)
+        self.rows, self.row_slots = np.arange(len(self.labelled)), np.repeat(self.slots, list(map(len, rows)))
+
+    def levels(self) -> Iterator[Splits]:
         cells, rules = self.cells, self.rules
-        starts = np.searchsorted(self.keys, self.slots << cells.bits)
-        lengths = run_lengths(starts, len(self.keys))
-        cell, whole = self.keys & cells.mask, np.repeat(self.totals, lengths)
-        predictor = cells.predictor[cell]
-        # One side is a level's own rows, or a number's running sum. Each predictor's tallies add up
-        # to their node, which tells how much of the overall running sum belongs to earlier ones.
-        earlier_nodes = (np.cumsum(self.totals) - self.totals) * cells.n_predictors
-        side = np.cumsum(self.tallies) - np.repeat(earlier_nodes, lengths) - predictor * whole
-        np.copyto(side, self.tallies, where=cell < cells.n_levels)
-        rest = whole - side
-        with np.errstate(all="ignore"):
-            cost = rules.cost(side) + rules.cost(rest)
-        barred = np.minimum(side, rest) < tally(rules.min_samples_leaf)
-        for dropped in rules.dropped:
-            barred |= predictor == dropped
-        np.putmask(cost, barred, np.inf)
-
-        least = np.minimum.reduceat(cost, starts)
-        tolerance = TIE_TOLERANCE * np.add(*rules.weights(self.totals))
-        tied = np.flatnonzero(cost <= np.repeat(least + tolerance, lengths))
-        split = np.flatnonzero(least < np.inf)
-        best = tied[np.searchsorted(tied, starts[split])]
-        right = np.where(cell[best] < cells.n_levels, side[best], rest[best])
-        next_cell = cell.take(best + 1, mode="clip")
-        return self.slots[split], Splits(self.nodes[split], cell[best], next_cell, self.totals[split] - right, right)
+        while len(self.nodes):
+            places, splits = _best_splits(cells, rules, self.nodes, self.slots, self.totals, self.keys, self.tallies)
+            yield splits
+            slots = self.slots[places]
+            self._open_children(places, splits)
+            if len(self.nodes):
+                self._move_smaller_children(slots, splits)
+                self._forget_leaves()
+
+    def _open_children(self, places: np.ndarray, splits: Splits) -> None:
+        """The children that may split: all larger ones and then all smaller ones, which keeps the slots sorted."""
+        order, right_is_smaller = np.arange(len(places)), splits.right < splits.left
+        left_nodes, depths = 2 * (self.n_splits + order) + 1, self.depths[places] + 1
+        children = np.hstack([
+            [left_nodes + ~right_is_smaller, self.slots[places], depths, np.maximum(splits.left, splits.right)],
+            [left_nodes + right_is_smaller, self.n_slots + order, depths, np.minimum(splits.left, splits.right)],
+        ])
+        self.nodes, self.slots, self.depths, self.totals = children.compress(self.rules.may_split(*children[2:]), 1)
+        self.n_splits += len(places)
 
     def _move_smaller_children(self, slots: np.ndarray, splits: Splits) -> None:
         """Give their rows new slots, count them, and take those counts from their parents'."""
         cells = self.cells
-        split_of_slot = np.full(self.n_slots, -1)
+        split_of_slot = np.full(self.n_slots, len(slots))
         split_of_slot[slots] = np.arange(len(slots))
-        row_splits = split_of_slot[self.row_slots]
+        row_splits = split_of_slot.take(self.row_slots)
         moved = self._in_smaller_child(row_splits, splits)
-        self.row_slots[moved] = self.n_slots + row_splits[moved]
-        keys, tallies = cells.count(self.rows[moved], row_splits[moved], len(slots))
-        parent_keys = (slots[keys >> cells.bits] << cells.bits) | (keys & cells.mask)
+        moved_splits = row_splits.take(moved)
+        self.row_slots[moved] = self.n_slots + moved_splits
+        keys, tallies = cells.count(self.labelled.take(self.rows.take(moved), axis=0), moved_splits, len(slots))
+        parent_keys = (slots << cells.bits).take(keys >> cells.bits) | (keys & cells.mask)
         self.tallies[np.searchsorted(self.keys, parent_keys)] -= tallies
         self.keys = np.append(self.keys, keys + (self.n_slots << cells.bits))
         self.tallies = np.append(self.tallies, tallies)
+        self.n_slots += len(slots)
 
     def _in_smaller_child(self, row_splits: np.ndarray, splits: Splits) -> np.ndarray:
         cells, is_level = self.cells, splits.cell < self.cells.n_levels
         goes_right = 2 * np.array([splits.cell + ~is_level, np.where(is_level, splits.cell + 1, len(cells.value))])
-        # In wrapping arithmetic the outside of a range is a range too. Split -1, of finished rows, gets none.
+        # In wrapping arithmetic the outside of a range is a range too. Finished rows get an empty one at the end.
         first, beyond = np.where(splits.right < splits.left, goes_right, goes_right[::-1])
         first, span = (np.append(bound, 0).astype(np.uint32) for bound in (first, beyond - first))
         predictor = np.append(cells.predictor[splits.cell], 0)
-        tested = cells.labelled.take(self.rows * cells.n_predictors + predictor[row_splits])
-        return np.flatnonzero(tested.view(np.uint32) - first[row_splits] < span[row_splits])
-
-    def _open_children(self, slots: np.ndarray, splits: Splits) -> None:
-        """The next level: all larger children and then all smaller ones, which keeps the slots sorted."""
-        new_slots = self.n_slots + np.arange(len(slots))
-        left_nodes, right_is_smaller = 2 * new_slots - 1, splits.right < splits.left
-        self.nodes = np.append(left_nodes + ~right_is_smaller, left_nodes + right_is_smaller)
-        self.slots = np.append(slots, new_slots)
-        self.totals = np.append(np.maximum(splits.left, splits.right), np.minimum(splits.left, splits.right))
-        self.n_slots += len(slots)
-        self.depth += 1
+        tested = self.labelled.take(self.rows * cells.n_predictors + predictor.take(row_splits))
+        return np.flatnonzero(tested.view(np.uint32) - first.take(row_splits) < span.take(row_splits))
+
+    def _forget_leaves(self) -> None:
+        """Drop their counts and, once it pays, their rows."""
+        in_use = np.zeros(self.n_slots, dtype=bool)
+        in_use[self.slots] = True
+        kept = np.flatnonzero(in_use.take(self.keys >> self.cells.bits) & (self.tallies > 0))
+        self.keys, self.tallies = self.keys.take(kept), self.tallies.take(kept)
+        if self.totals.sum() < tally(len(self.rows) * 4 // 5):
+            kept = np.flatnonzero(in_use.take(self.row_slots))
+            self.rows, self.row_slots = self.rows.take(kept), self.row_slots.take(kept)
