@@ -5,11 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+from coppice.kernels.arrays import slices
 from coppice.kernels.blocks import decode
 from coppice.kernels.forest import Forest
 from coppice.kernels.local_search import Cells, LocalSearch, Rules, Splits, rows_and_yes
 
 LARGEST_NUMBER = 2**63 - 1
+ALPHAS_AT_ONCE = 4
 
 NODE_SCHEMA = pa.schema({
     "sample": pa.int64(),
@@ -84,12 +86,17 @@ def _tests(cells: Cells, splits: Splits) -> tuple[np.ndarray, ...]:
 
 def _pruning_columns(forest: Forest, cost: np.ndarray, alphas: np.ndarray) -> dict:
     """The alphas at which nodes fall within this subtree and, on its root alone, the surplus per alpha."""
-    surplus = forest.surplus(cost - cost[forest.left] - cost[forest.right], alphas)
-    own = np.append(alphas, np.inf)[np.count_nonzero(surplus, axis=1)]
+    gain = cost - cost[forest.left] - cost[forest.right]
+    survived, at_root = np.zeros(len(cost), dtype=np.int64), np.zeros(len(alphas))
+    for part in slices(len(alphas), ALPHAS_AT_ONCE):
+        surplus = forest.surplus(gain, alphas[part])
+        survived += np.count_nonzero(surplus, axis=1)
+        at_root[part] = surplus[0]
+    own = np.append(alphas, np.inf)[survived]
     above = forest.least_above(own)
     offsets = np.minimum(np.arange(len(cost) + 1), 1) * len(alphas)
     return {
         "prune_alpha": np.minimum(own, above),
         "parent_alpha": above,
-        "surplus": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), surplus[0]),
+        "surplus": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), at_root),
     }

@@ -48,3 +48,10 @@ def test_batches_of_any_size_grow_the_same_tree(monkeypatch, small_rows, batch_r
     monkeypatch.setattr(local_search, "SMALL_ROWS", small_rows)
     monkeypatch.setattr(local_search, "BATCH_ROWS", batch_rows)
     assert grow(block(1000), block(300), **changes)[0].equals(expected)
+
+
+def test_many_alphas_take_no_more_memory_than_few():
+    fitting, alphas = block(10_000), np.geomspace(0.01, 100, 400).tolist()
+    (few, least), (many, most) = grow(fitting, alphas=alphas[::100]), grow(fitting, alphas=alphas)
+    assert many["surplus"][0].as_py()[::100] == few["surplus"][0].as_py()
+    assert most < 1.2 * least
