@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 
 from coppice.kernels.arrays import slices
-from coppice.kernels.blocks import decode
+from coppice.kernels.blocks import Columns, decode
 from coppice.kernels.forest import Forest
 from coppice.kernels.local_search import Cells, LocalSearch, Rules, Splits, rows_and_yes
 
 LARGEST_NUMBER = 2**63 - 1
+HELD_ROWS_AT_ONCE = 16_384
 ALPHAS_AT_ONCE = 4
 
 NODE_SCHEMA = pa.schema({
@@ -37,20 +40,19 @@ NODE_SCHEMA = pa.schema({
 def finish_subtrees(blocks: pa.Table, trees: pa.Table, n_categories: int) -> pa.Table:
     """Grow, from one node's blocks, the subtree of every tree in ``trees`` that has this node."""
     is_held = blocks["held"].to_numpy()
-    fitting, held_out = (decode(blocks["payload"].filter(own)) for own in (~is_held, is_held))
-    cells, held = Cells(fitting, n_categories), np.array(held_out or [[]] * len(fitting), dtype=np.int64)
+    fitting, held = (decode(compress(blocks["payload"], own)) for own in (~is_held, is_held))
+    cells = Cells(fitting, n_categories)
     return pa.concat_tables([_grow(cells, held, tree) for tree in trees.to_pylist()])
 
 
-def _grow(cells: Cells, held: np.ndarray, tree: dict) -> pa.Table:
+def _grow(cells: Cells, held: Columns, tree: dict) -> pa.Table:
     rules = Rules(*(tree[name] for name in Rules._fields))
     splits = LocalSearch(cells, rules, tree["depth"]).run()
     totals = np.append(cells.total, np.column_stack([splits.left, splits.right]))
     n_rows, yes_rows = rows_and_yes(totals)
     forest = Forest(*(_per_node(splits, 2 * np.arange(len(splits.node)) + side) for side in (1, 2)))
     predictor, low, high, threshold = (_per_node(splits, values) for values in _tests(cells, splits))
-    leaves = forest.descend(held, 0, predictor, low, high)
-    held_no, held_yes = forest.roll_up(np.bincount(2 * leaves + held[-1], minlength=2 * len(totals)).reshape(-1, 2)).T
+    held_no, held_yes = _count_held(forest, held, predictor, low, high).T
     columns = {
         **{name: np.full(len(totals), tree[name]) for name in ("sample", "setting", "no_weight", "yes_weight")},
         "anchor": pa.repeat(tree["node_path"], len(totals)),
@@ -68,6 +70,15 @@ def _grow(cells: Cells, held: np.ndarray, tree: dict) -> pa.Table:
     return pa.Table.from_pydict(columns, NODE_SCHEMA)
 
 
+def _count_held(forest: Forest, held: Columns, *tests: np.ndarray) -> np.ndarray:
+    """The held-out no and yes rows that reach each node."""
+    ends = np.zeros(len(held[-1]) if held else 0, dtype=np.int64)
+    for part in slices(len(ends), HELD_ROWS_AT_ONCE):
+        values = np.array([column[part] for column in held], dtype=np.int64)
+        ends[part] = 2 * forest.descend(values, 0, *tests) + values[-1]
+    return forest.roll_up(np.bincount(ends, minlength=2 * len(forest.left)).reshape(-1, 2))
+
+
 def _per_node(splits: Splits, per_split: np.ndarray) -> np.ndarray:
     """Spread values of the splits over all nodes, with -1 at the leaves."""
     values = np.full(2 * len(splits.node) + 1, -1, dtype=per_split.dtype)

@@ -55,3 +55,10 @@ def test_many_alphas_take_no_more_memory_than_few():
     (few, least), (many, most) = grow(fitting, alphas=alphas[::100]), grow(fitting, alphas=alphas)
     assert many["surplus"][0].as_py()[::100] == few["surplus"][0].as_py()
     assert most < 1.2 * least
+
+
+def test_held_out_rows_take_few_bytes_each():
+    nodes, peak = grow(block(2000), *[block(2000)] * 150, max_depth=4)
+    assert nodes["held_yes"].to_pylist() == [150 * rows for rows in nodes["yes_rows"].to_pylist()]
+    assert nodes["held_no"].to_pylist() == [150 * rows for rows in nodes["no_rows"].to_pylist()]
+    assert peak < 60 * 300_000
