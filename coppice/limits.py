@@ -27,6 +27,9 @@ TASK_ROWS = Limit("spark.coppice.taskRows", 1_500_000)
 # Most rows in one window partition; larger groups are cut into ranges.
 WINDOW_ROWS = Limit("spark.coppice.windowRows", 1_000_000)
 
+# Rows that one task takes when copies are merged by their id; larger tables get more tasks.
+MERGED_ROWS = Limit("spark.coppice.mergedRows", 250_000)
+
 # Most tree nodes that are broadcast; beyond it rows meet their nodes in shuffle joins.
 BROADCAST_NODES = Limit("spark.coppice.broadcastNodes", 200_000)
 

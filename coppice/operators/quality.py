@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from coppice.errors import DataError
 from coppice.functions.literals import array_of, is_in, lookup
 from coppice.functions.validity import all_legal, faulty_columns, level_code, level_text
-from coppice.operators.relational import aggregate, extend
+from coppice.operators.relational import aggregate, extend, merge_copies
 from coppice.sources.scratch import materialize
 from coppice.spec import CALLS, LABEL, TARGET_MAPPING, Category, DataSpec
 
@@ -31,7 +31,7 @@ def valid_records(records: DataFrame, spec: DataSpec = CALLS) -> DataFrame:
     texts = [*spec.categories, spec.label]
     # As codes the levels are fixed-width, so copies are dropped by hashing rather than by sorting.
     coded = extend(records.where(all_legal(spec)), **{column.name: level_code(column) for column in texts})
-    once = aggregate(coded, ["row_id"], *(f"max({name}) AS {name}" for name in records.columns if name != "row_id"))
+    once = merge_copies(coded, "row_id", "max", records)
     return extend(once, **{column.name: level_text(column) for column in texts})
 
 

@@ -8,9 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.limits import WINDOW_ROWS, task_count
+from coppice.limits import MERGED_ROWS, WINDOW_ROWS, task_count
 from coppice.sources.scratch import materialize, materialize_measured
 
+# How often a key whose copies would fill a task is expected in the sample that looks for such keys.
+SAMPLED_COPIES = 100
+
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """``groupBy(...).agg(...)`` with keys and aggregates given as SQL text."""
@@ -28,6 +31,23 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def merge_copies(rows: DataFrame, key: str, function: str, source: DataFrame) -> DataFrame:
+    """One row per key with the ``min`` or ``max`` of every other column, in tasks of bounded size.
+
+    ``source`` is the table that the rows were filtered from; only its keys are read, to plan the shuffle.
+    Keys with very many copies are merged before it. A later join on the key keeps the same tasks.
+    """
+    merged = [f"{function}({name}) AS {name}" for name in rows.columns if name != key]
+    limit, n_rows = MERGED_ROWS.get(rows.sparkSession), 0 if source.isStreaming else source.count()
+    if n_rows <= limit:
+        return aggregate(rows, [key], *merged)
+    sampled = source.select(key).sample(min(SAMPLED_COPIES / limit, 1.0), seed=0).groupBy(key).count()
+    if frequent := [row[key] for row in sampled.where(f"count > {SAMPLED_COPIES}").collect()]:
+        is_frequent = F.coalesce(F.col(key).isin(frequent), F.col(key).isNull())
+        rows = rows.where(~is_frequent).unionByName(aggregate(rows.where(is_frequent), [key], *merged))
+    return aggregate(rows.repartition(task_count(rows.sparkSession, n_rows, limit), key), [key], *merged)
+
+
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each group that sorts first, found by aggregation and so reduced before the shuffle."""
     return _extreme_row(rows, keys, order, "min_by")

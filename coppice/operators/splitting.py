@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 
 from coppice.errors import DataError, LeakageError
 from coppice.functions.literals import is_in, literal, lookup
-from coppice.operators.relational import aggregate, extend, running_totals
+from coppice.operators.relational import aggregate, extend, merge_copies, running_totals
 from coppice.settings import FOLDS, SEED, TEST_SIZE
 from coppice.spec import LABEL, TARGET_MAPPING
 
@@ -110,8 +110,8 @@ def apply_saved_split(rows: DataFrame, entries: DataFrame, folds: int = FOLDS, h
     A row listed on both sides is a test row, and one listed in several folds takes the lowest.
     """
     usable = entries.where(f"side = 'test' OR {_is_usable_train_entry(folds)}")
-    parts = aggregate(usable, ["row_id"], f"min(IF(side = 'test', {TEST_PART}, fold)) AS part")
-    sides = parts.selectExpr(
+    parts = usable.selectExpr("row_id", f"IF(side = 'test', {TEST_PART}, fold) AS part")
+    sides = merge_copies(parts, "row_id", "min", entries).selectExpr(
         "row_id", f"IF(part = {TEST_PART}, 'test', 'train') AS side", f"nullif(part, {TEST_PART}) AS fold"
     )
     return rows.join(sides, "row_id", how)
