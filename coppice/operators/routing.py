@@ -37,10 +37,9 @@ class Scorer:
     def __init__(self, nodes: DataFrame, spec: DataSpec = CALLS) -> None:
         self.spec = spec
         spark, tests = nodes.sparkSession, _as_range_tests(without_broken_splits(nodes), spec)
-        limit = BROADCAST_NODES.get(spark)
-        head = tests.limit(limit + 1).toArrow()
-        is_small = head.num_rows <= limit and len(head["model_name"].unique()) <= TREES_PER_TASK
-        self._router = _BroadcastRouter(spark, head) if is_small else _JoinRouter(nodes, spec)
+        fetched = tests.toArrow() if nodes.count() <= BROADCAST_NODES.get(spark) else None
+        is_small = fetched is not None and len(fetched["model_name"].unique()) <= TREES_PER_TASK
+        self._router = _BroadcastRouter(spark, fetched) if is_small else _JoinRouter(nodes, spec)
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and tree: the ``keep`` columns, ``model_name``, ``leaf_id``, ``score``, ``y_pred``."""
@@ -109,8 +108,8 @@ class _BroadcastRouter:
 class _JoinRouter:
     """Moves all rows down one level per join.
 
-    Each join meets only the nodes of one level. Near the root these are few enough to be broadcast.
-    Further down, a node is salted in proportion to the fitting rows that reached its parent.
+    Each join meets only the nodes of one level. The top levels are broadcast, as many as stay within
+    the limit together. Further down, a node is salted in proportion to the fitting rows that reached its parent.
     """
 
     def __init__(self, nodes: DataFrame, spec: DataSpec) -> None:
@@ -133,11 +132,12 @@ class _JoinRouter:
         moving = extend(moving, salt="0")
         for depth, width in enumerate(self._widths):
             level = self._tests.where(f"depth = {depth}")
-            if width <= limit:
+            if sum(self._widths[:depth + 1]) <= limit:
                 moving = moving.join(F.broadcast(level), "node_id", "left")
             else:
                 copies = f"explode(sequence(0, {salts.format('IF(depth = 0, 0, parent_rows)')} - 1))"
-                moving = moving.join(extend(level, salt=copies), ["node_id", "salt"], "left")
+                salted = extend(level, salt=copies).hint("shuffle_hash" if width <= limit else "merge")
+                moving = moving.join(salted, ["node_id", "salt"], "left")
             moving = moving.selectExpr(*coded.columns, *onward)
             if (depth + 1) % LEVELS_PER_PASS == 0:
                 stored = materialize(moving)

@@ -105,15 +105,18 @@ def place_top_nodes(nodes: DataFrame, tree: str, max_depth: int) -> DataFrame:
 
 
 def _walk_by_joins(nodes: DataFrame, tree: str, names: list[str]) -> DataFrame:
-    """Pointer doubling: each pass links a node to the ancestor of its ancestor, halving the way to the root."""
-    nodes = _without_lost_children(nodes, nodes, tree)
+    """Pointer doubling: each pass links a node to the ancestor of its ancestor, halving the way to the root.
+
+    Ids and paths compress so well that, without the hints, Spark would broadcast the whole tree at every pass.
+    """
+    nodes = materialize(_without_lost_children(nodes, nodes.hint("merge"), tree))
     sides = ", ".join(column for side in _SIDES for column in (f"{side}_id", *(f"{name}_{side}" for name in names)))
     links = nodes.where(f"NOT {IS_LEAF}").selectExpr(
         "node_id AS ancestor", "n_rows AS parent_rows", f"stack(2, {sides}) AS (child, {', '.join(names)})"
     )
     renamed, measured = [f"{name} AS upper_{name}" for name in names], {"moved": True}
     while measured["moved"]:
-        upper = links.selectExpr("child AS ancestor", "ancestor AS next", *renamed)
+        upper = links.selectExpr("child AS ancestor", "ancestor AS next", *renamed).hint("merge")
         doubled = salted_join(links, upper, "ancestor", "child", "left").selectExpr(
             "child",
             "parent_rows",
@@ -122,8 +125,8 @@ def _walk_by_joins(nodes: DataFrame, tree: str, names: list[str]) -> DataFrame:
             *(f"concat_ws('', upper_{name}, {name}) AS {name}" for name in names),
         )
         links, measured = materialize_measured(doubled, moved="bool_or(moved)")
-    linked = nodes.join(links.withColumnRenamed("child", "node_id"), "node_id", "left").fillna("", names)
-    roots = materialize(_tree_roots(nodes, tree).selectExpr("node_id AS ancestor"))
+    linked = nodes.join(links.withColumnRenamed("child", "node_id").hint("merge"), "node_id", "left").fillna("", names)
+    roots = materialize(_tree_roots(nodes.hint("merge"), tree).selectExpr("node_id AS ancestor"))
     reached = extend(linked, ancestor="coalesce(ancestor, node_id)").join(roots, "ancestor", "left_semi")
     return reached.select(*nodes.columns, "parent_rows", *names)
 
