@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from functools import partial
+from itertools import batched
 
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.functions import vector_to_array
@@ -20,10 +21,13 @@ from coppice.operators.metrics import CELLS, area_under_roc, confusion_cells, wi
 from coppice.operators.relational import extend, union_all
 from coppice.session import concurrently
 from coppice.settings import FOLDS
-from coppice.sources.scratch import materialize_measured
+from coppice.sources.scratch import materialize, materialize_measured
 from coppice.sources.tables import small_table
 from coppice.spec import CALLS, LABEL, TARGET_MAPPING, DataSpec
 
+# Classifiers cache their fitting rows, so folds are fitted side by side only up to this many rows in all.
+ROWS_FITTED_AT_ONCE = 25_000_000
+
 
 class EncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """A fitted ``Encoder`` that adds the sparse vector ``features`` and is saved with its pipeline."""
@@ -64,23 +68,31 @@ def behind_encoder(classifier: Estimator, spec: DataSpec = CALLS) -> Pipeline:
 def cross_validate_classifier(
     train: DataFrame, classifier: Estimator, spec: DataSpec = CALLS, folds: int = FOLDS
 ) -> DataFrame:
-    """Metrics per fold, with encoder and classifier both fitted on the other folds alone."""
-    spark, stages = train.sparkSession, behind_encoder(classifier, spec)
+    """Metrics per fold, with encoder and classifier both fitted on the other folds alone.
+
+    Folds whose encoders learn the same features share one encoded copy of the rows.
+    """
+    spark, (encoding, classifying) = train.sparkSession, behind_encoder(classifier, spec).getStages()
     labelled, sizes = materialize_measured(
         train.selectExpr("fold", *spec.predictor_names, f"{lookup(LABEL, TARGET_MAPPING)} AS label"),
         **{f"fold_{fold}": f"count_if(fold = {fold})" for fold in range(folds)},
     )
     n_rows = sum(sizes.values())
+    usable = [fold for fold in range(folds) if 0 < sizes[f"fold_{fold}"] < n_rows]
+    encoders = concurrently(spark, *(partial(encoding.fit, labelled.where(f"fold != {fold}")) for fold in usable))
+    features = {fold: tuple(model.encoder.features) for fold, model in zip(usable, encoders)}
+    distinct = dict(zip(features.values(), encoders))
+    encoded = {own: materialize(model.transform(labelled)) for own, model in distinct.items()}
 
     def predict(fold: int) -> DataFrame:
-        model = stages.fit(labelled.where(f"fold != {fold}"))
-        predicted = model.transform(labelled.where(f"fold = {fold}"))
+        rows = encoded[features[fold]]
+        predicted = classifying.fit(rows.where(f"fold != {fold}")).transform(rows.where(f"fold = {fold}"))
         return predicted.select("fold", "label", "prediction", _score(predicted).alias("score"))
 
-    usable = [fold for fold in range(folds) if 0 < sizes[f"fold_{fold}"] < n_rows]
-    nothing = small_table(spark, [], "fold int, label int, prediction double, score double")
-    predicted = union_all([nothing, *concurrently(spark, *(partial(predict, fold) for fold in usable))])
-    bundles = extend(predicted, yes_rows="label", no_rows="1 - label").selectExpr(
+    per_fold = [small_table(spark, [], "fold int, label int, prediction double, score double")]
+    for together in batched(usable, max(ROWS_FITTED_AT_ONCE // max(n_rows, 1), 1)):
+        per_fold += concurrently(spark, *(partial(predict, fold) for fold in together))
+    bundles = extend(union_all(per_fold), yes_rows="label", no_rows="1 - label").selectExpr(
         "*", *confusion_cells("prediction", "no_rows", "yes_rows")
     )
     return extend(

@@ -10,13 +10,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 from pyspark.ml.linalg import SparseVector
 
-from coppice.operators.estimators import behind_encoder
+from coppice.operators.estimators import EncoderModel, behind_encoder, cross_validate_classifier
 from coppice.operators.selection import FOLD_METRICS
 from coppice.queries import validation
 from coppice.queries.inputs import train_contacts
 from coppice.settings import LIMITS, TUNED, TreeSettings, weight_candidates
 from coppice.sources.results import Results
-from coppice.spec import CALLS
+from coppice.spec import CALLS, Category, DataSpec
 from tests import brute_force
 from tests.awkward_tables import contact
 from tests.helpers import assert_same_rows, records, write_like
@@ -157,3 +157,23 @@ def test_encoder_stage_learns_from_its_fitting_rows_and_survives_saving(spark, s
     assert_same_rows(*(records(fitted.transform(rows).select("row_id", "prediction")) for fitted in (reloaded, model)))
     with pytest.raises(ValueError, match="estimator"):
         behind_encoder(None)
+
+
+def test_rows_are_encoded_once_per_distinct_vocabulary(spark, monkeypatch):
+    rows = spark.range(100).selectExpr(
+        "int(id % 5) AS fold", "IF(id = 0, 'rare', string(id % 2)) AS job", "IF(id % 2 = 1, 'yes', 'no') AS y"
+    )
+    encodings, widths, transform = [], {}, EncoderModel._transform
+    monkeypatch.setattr(EncoderModel, "_transform", lambda *given: encodings.append(given) or transform(*given))
+
+    class Watched(DecisionTreeClassifier):
+        def _fit(self, dataset):
+            fitting = dataset.collect()
+            held_out, = set(range(5)) - {row.fold for row in fitting}
+            widths[held_out] = fitting[0].features.size
+            return super()._fit(dataset)
+
+    scores = cross_validate_classifier(rows, Watched(), DataSpec((Category("job", ("0", "1", "rare")),)))
+    assert [row["validation_rows"] for row in records(scores)] == [20] * 5
+    assert widths == {0: 2, 1: 3, 2: 3, 3: 3, 4: 3}
+    assert len(encodings) == 2
