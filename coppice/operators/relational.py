@@ -13,6 +13,7 @@ from coppice.sources.scratch import materialize, materialize_measured
 
 # How often a key whose copies would fill a task is expected in the sample that looks for such keys.
 SAMPLED_COPIES = 100
+KEY_BYTES = 8
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -38,8 +39,8 @@ def merge_copies(rows: DataFrame, key: str, function: str, source: DataFrame) ->
     Keys with very many copies are merged before it. A later join on the key keeps the same tasks.
     """
     merged = [f"{function}({name}) AS {name}" for name in rows.columns if name != key]
-    limit, n_rows = MERGED_ROWS.get(rows.sparkSession), 0 if source.isStreaming else source.count()
-    if n_rows <= limit:
+    limit = MERGED_ROWS.get(rows.sparkSession)
+    if source.isStreaming or _estimated_bytes(source) <= KEY_BYTES * limit or (n_rows := source.count()) <= limit:
         return aggregate(rows, [key], *merged)
     sampled = source.select(key).sample(min(SAMPLED_COPIES / limit, 1.0), seed=0).groupBy(key).count()
     if frequent := [row[key] for row in sampled.where(f"count > {SAMPLED_COPIES}").collect()]:
@@ -48,6 +49,11 @@ def merge_copies(rows: DataFrame, key: str, function: str, source: DataFrame) ->
     return aggregate(rows.repartition(task_count(rows.sparkSession, n_rows, limit), key), [key], *merged)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, which reads no rows."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each group that sorts first, found by aggregation and so reduced before the shuffle."""
     return _extreme_row(rows, keys, order, "min_by")
