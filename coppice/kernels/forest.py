@@ -56,18 +56,21 @@ class Forest:
             totals[level] = totals[self.left[level]] + totals[self.right[level]]
         return totals
 
-    def descend(self, values: np.ndarray, root: int, predictor: np.ndarray, low: np.ndarray, high: np.ndarray):
-        """The leaf of each column of ``values``; a row goes right if its value is from low to high."""
+    def descend(
+        self, values: np.ndarray, start: int | np.ndarray, predictor: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> np.ndarray:
+        """The leaf below ``start`` of each column of ``values``; a row goes right if its value is from low to high."""
         n_rows = values.shape[1]
-        leaves = np.full(n_rows, root)
-        rows = np.arange(n_rows if self.left[root] >= 0 else 0)
+        leaves = np.full(n_rows, start, dtype=np.int64)
+        rows = np.flatnonzero(self.left.take(leaves) >= 0)
         nodes = leaves[rows]
         while len(rows):
-            tested = values.take(predictor[nodes] * n_rows + rows)
-            nodes = np.where((low[nodes] <= tested) & (tested <= high[nodes]), self.right[nodes], self.left[nodes])
+            tested = values.take(predictor.take(nodes) * n_rows + rows)
+            goes_right, left = (low.take(nodes) <= tested) & (tested <= high.take(nodes)), self.left.take(nodes)
+            nodes = left + goes_right * (self.right.take(nodes) - left)
             leaves[rows] = nodes
-            onward = self.left[nodes] >= 0
-            rows, nodes = rows[onward], nodes[onward]
+            onward = np.flatnonzero(self.left.take(nodes) >= 0)
+            rows, nodes = rows.take(onward), nodes.take(onward)
         return leaves
 
     def collapse_alphas(self, gain: np.ndarray, heaps: dict[int, list] | None = None) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 Large nodes are split one at a time. Small ones are finished in batches, all open nodes of a batch at
 once on one sorted array of counts. The arrays worked on thus stay small however many rows there are.
+A tree with a larger least leaf size is taken from the one before it, and searched only where they differ.
 
 * A *cell* is one value of one predictor; cells are numbered by predictor and then by value.
 * A *key* is the slot of a node in its upper bits and a cell in its lower bits.
@@ -12,11 +13,13 @@ once on one sorted array of counts. The arrays worked on thus stay small however
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from coppice.kernels.arrays import rank_values, run_lengths, run_starts, slices
+from coppice.kernels.forest import Forest
 
 # Splits whose impurities are this close are tied; the first feature and lowest threshold wins.
 TIE_TOLERANCE = 1e-12
@@ -68,13 +71,29 @@ class Rules(NamedTuple):
 
 
 class Splits(NamedTuple):
-    """Split nodes, each with its winning cell, the node's next cell, and the tallies of its children."""
+    """Split nodes, each with its winning cell, the node's next cell, and the tallies of its children.
+
+    A split is sure to win again under any larger ``min_samples_leaf`` up to ``wins_up_to``.
+    """
 
     node: np.ndarray
     cell: np.ndarray
     next_cell: np.ndarray
     left: np.ndarray
     right: np.ndarray
+    wins_up_to: np.ndarray
+
+    def per_node(self, per_split: np.ndarray) -> np.ndarray:
+        """Spread values of a whole tree's splits over its nodes, with -1 at the leaves."""
+        values = np.full(2 * len(self.node) + 1, -1, dtype=per_split.dtype)
+        values[self.node] = per_split
+        return values
+
+    def forest(self) -> Forest:
+        return Forest(*(self.per_node(2 * np.arange(len(self.node)) + side) for side in (1, 2)))
+
+    def totals(self, at_root: int) -> np.ndarray:
+        return np.append(at_root, np.column_stack([self.left, self.right]))
 
 
 class Cells:
@@ -142,27 +161,71 @@ class _Node(NamedTuple):
     tallies: np.ndarray
 
 
+def _open_node(number: int, depth: int, total: int, rows: np.ndarray, all_tallies: np.ndarray) -> _Node:
+    filled = np.flatnonzero(all_tallies)
+    return _Node(number, depth, total, rows, filled, all_tallies[filled])
+
+
 class LocalSearch:
     """Grows one subtree. Its root is node 0, and the children of the k-th split are 2k+1 and 2k+2.
 
     Only the smaller child of a split is counted. The larger one has whatever is left of the parent's counts.
+    ``row_nodes`` holds each row's leaf or the parent of that leaf.
     """
 
     def __init__(self, cells: Cells, rules: Rules, depth: int) -> None:
         self.cells, self.rules, self.depth = cells, rules, depth
         self.n_splits = 0
+        self.splits = Splits(*np.empty((len(Splits._fields), 0), dtype=np.int64))
+        self.row_nodes = np.zeros(cells.n_rows, dtype=np.int32)
 
-    def run(self) -> Splits:
-        found = [Splits(*np.empty((len(Splits._fields), 0), dtype=np.int64))]
-        for splits in self._search():
+    def run(self) -> None:
+        cells = self.cells
+        self._add(self._search([_open_node(0, self.depth, cells.total, np.arange(cells.n_rows), cells.tallies)]))
+
+    def raise_leaf_size(self, min_samples_leaf: int) -> np.ndarray:
+        """Change to the tree with this larger limit. Returns, per former node, a new node that has all its rows."""
+        self.rules = self.rules._replace(min_samples_leaf=min_samples_leaf)
+        splits, forest, totals = self.splits, self.splits.forest(), self.splits.totals(self.cells.total)
+        nodes, steps = np.arange(len(totals)), np.ones_like(totals)
+        is_undone = (forest.left >= 0) & (splits.per_node(splits.wins_up_to) < min_samples_leaf)
+        # Ancestors have lower numbers, so this is the highest undone split above a node, or else the node.
+        heir = np.minimum(nodes, forest.least_above(np.where(is_undone, nodes, np.inf))).astype(np.int64)
+        stays = heir == nodes
+        renumbered = (np.cumsum(stays, dtype=np.int32) - 1).take(heir)
+        kept = np.flatnonzero((stays & ~is_undone).take(splits.node))
+        self.splits = Splits(*(own.take(kept) for own in splits._replace(node=renumbered.take(splits.node))))
+        self.row_nodes = renumbered.take(self.row_nodes)
+        depths = forest.inherit(self.depth * steps, steps, steps)
+        reopened = np.flatnonzero(stays & is_undone & self.rules.may_split(depths, totals))
+        reopened = reopened.take(np.argsort(totals.take(reopened)))
+        self._add(self._search_again(renumbered[reopened], depths[reopened], totals[reopened]))
+        return renumbered
+
+    def _add(self, search: Iterator[Splits]) -> None:
+        found, self.n_splits = [self.splits], len(self.splits.node)
+        for splits in search:
             found.append(splits)
             self.n_splits += len(splits.node)
-        return Splits(*map(np.concatenate, zip(*found)))
-
-    def _search(self) -> Iterator[Splits]:
-        cells, filled = self.cells, np.flatnonzero(self.cells.tallies)
-        waiting = [_Node(0, self.depth, cells.total, np.arange(cells.n_rows), filled, cells.tallies[filled])]
-        batch, batch_rows = [], 0
+        self.splits = Splits(*map(np.concatenate, zip(*found)))
+
+    def _search_again(self, nodes: np.ndarray, depths: np.ndarray, totals: np.ndarray) -> Iterator[Splits]:
+        """Count and finish some leaves, given from the smallest to the largest."""
+        cells, sizes = self.cells, rows_and_yes(totals)[0]
+        places = np.full(2 * self.n_splits + 1, len(nodes), dtype=np.min_scalar_type(len(nodes)))
+        places[nodes] = np.arange(len(nodes))
+        rows, starts = np.argsort(places.take(self.row_nodes), kind="stable"), np.append(0, np.cumsum(sizes))
+        n_small = np.count_nonzero(sizes <= SMALL_ROWS)
+        for first, beyond in pairwise([*run_starts(starts[:n_small] // BATCH_ROWS), n_small]):
+            own, own_rows = slice(first, beyond), rows[starts[first]:starts[beyond]]
+            yield from _Batch(self, nodes[own], depths[own], totals[own], own_rows).levels()
+        for place in range(n_small, len(nodes)):
+            own_rows = rows[starts[place]:starts[place + 1]]
+            tallies = cells.count_in(own_rows, np.arange(len(cells.value)))
+            yield from self._search([_open_node(nodes[place], depths[place], totals[place], own_rows, tallies)])
+
+    def _search(self, waiting: list[_Node]) -> Iterator[Splits]:
+        cells, batch, batch_rows = self.cells, [], 0
         while waiting:
             node = waiting.pop()
             is_open = self.rules.may_split(node.depth, node.total)
@@ -172,11 +235,13 @@ class LocalSearch:
                 if len(split.node):
                     waiting += self._children(node, Splits(*(int(own[0]) for own in split)))
                     yield split
+                    continue
             elif is_open:
                 batch.append(node)
                 batch_rows += len(node.rows)
+            self.row_nodes[node.rows] = node.number
             if batch_rows >= BATCH_ROWS or batch and not waiting:
-                yield from _Batch(cells, self.rules, batch, self.n_splits).levels()
+                yield from _Batch.of_counted(self, batch).levels()
                 batch, batch_rows = [], 0
 
     def _children(self, node: _Node, split: Splits) -> Iterator[_Node]:
@@ -222,29 +287,45 @@ def _best_splits(
 
     least = np.minimum.reduceat(cost, starts)
     tolerance = TIE_TOLERANCE * np.add(*rules.weights(totals))
-    tied = np.flatnonzero(cost <= np.repeat(least + tolerance, lengths))
+    # While the winner is allowed, the least cost rises by one tolerance at most, so only these could tie with it.
+    near = np.flatnonzero(cost <= np.repeat(least + 3 * tolerance, lengths))
+    tied = near.compress(cost.take(near) <= (least + tolerance).take(np.searchsorted(starts, near, "right") - 1))
     split = np.flatnonzero(least < np.inf)
-    best = tied[np.searchsorted(tied, starts[split])]
+    best, first_near = (own[np.searchsorted(own, starts[split])] for own in (tied, near))
+    wins_up_to = rows_and_yes(np.minimum(side[best], rest[best]))[0] * (best == first_near)
     right = np.where(cell[best] < cells.n_levels, side[best], rest[best])
     next_cell = cell.take(best + 1, mode="clip")
-    return split, Splits(nodes[split], cell[best], next_cell, totals[split] - right, right)
+    return split, Splits(nodes[split], cell[best], next_cell, totals[split] - right, right, wins_up_to)
 
 
 class _Batch:
-    """Finishes some small nodes, a level of all of them at a time, after ``n_splits`` earlier splits.
+    """Finishes some small nodes of a search, a level of all of them at a time. ``rows`` come node by node.
 
     The smaller child of a split gets a new slot, and the larger one keeps its parent's.
     """
 
-    def __init__(self, cells: Cells, rules: Rules, nodes: list[_Node], n_splits: int) -> None:
-        self.cells, self.rules, self.n_splits = cells, rules, n_splits
-        numbers, depths, totals, rows, filled, tallies = zip(*nodes)
-        self.nodes, self.depths, self.totals = np.array([numbers, depths, totals])
-        self.n_slots, self.slots = len(nodes), np.arange(len(nodes))
-        self.keys = np.concatenate([cell | (slot << cells.bits) for slot, cell in enumerate(filled)])
-        self.tallies = np.concatenate(tallies)
-        self.labelled = cells.labelled.take(np.concatenate(rows), axis=0)
-        self.rows, self.row_slots = np.arange(len(self.labelled)), np.repeat(self.slots, list(map(len, rows)))
+    def __init__(
+        self,
+        search: LocalSearch,
+        nodes: np.ndarray,
+        depths: np.ndarray,
+        totals: np.ndarray,
+        rows: np.ndarray,
+        counted: tuple[np.ndarray, np.ndarray] | None = None,
+    ) -> None:
+        self.cells, self.rules, self.n_splits = search.cells, search.rules, search.n_splits
+        self.row_nodes, self.all_rows = search.row_nodes, rows
+        self.nodes, self.depths, self.totals = nodes, depths, totals
+        self.n_slots, self.slots, self.slot_nodes = len(nodes), np.arange(len(nodes)), nodes.copy()
+        self.labelled = self.cells.labelled.take(rows, axis=0)
+        self.rows, self.row_slots = np.arange(len(rows)), np.repeat(self.slots, rows_and_yes(totals)[0])
+        self.keys, self.tallies = counted or self.cells.count(self.labelled, self.row_slots, self.n_slots)
+
+    @classmethod
+    def of_counted(cls, search: LocalSearch, nodes: list[_Node]) -> _Batch:
+        *facts, rows, filled, tallies = zip(*nodes)
+        keys = np.concatenate([cell | (slot << search.cells.bits) for slot, cell in enumerate(filled)])
+        return cls(search, *np.array(facts), np.concatenate(rows), (keys, np.concatenate(tallies)))
 
     def levels(self) -> Iterator[Splits]:
         cells, rules = self.cells, self.rules
@@ -252,10 +333,16 @@ class _Batch:
             places, splits = _best_splits(cells, rules, self.nodes, self.slots, self.totals, self.keys, self.tallies)
             yield splits
             slots = self.slots[places]
+            self.slot_nodes[slots] = splits.node
+            self.slot_nodes = np.append(self.slot_nodes, splits.node)
             self._open_children(places, splits)
             if len(self.nodes):
                 self._move_smaller_children(slots, splits)
                 self._forget_leaves()
+        self._note_nodes(self.rows, self.row_slots)
+
+    def _note_nodes(self, rows: np.ndarray, slots: np.ndarray) -> None:
+        self.row_nodes[self.all_rows.take(rows)] = self.slot_nodes.take(slots)
 
     def _open_children(self, places: np.ndarray, splits: Splits) -> None:
         """The children that may split: all larger ones and then all smaller ones, which keeps the slots sorted."""
@@ -301,5 +388,7 @@ class _Batch:
         kept = np.flatnonzero(in_use.take(self.keys >> self.cells.bits) & (self.tallies > 0))
         self.keys, self.tallies = self.keys.take(kept), self.tallies.take(kept)
         if self.totals.sum() < tally(len(self.rows) * 4 // 5):
-            kept = np.flatnonzero(in_use.take(self.row_slots))
+            is_open = in_use.take(self.row_slots)
+            kept, done = np.flatnonzero(is_open), np.flatnonzero(~is_open)
+            self._note_nodes(self.rows.take(done), self.row_slots.take(done))
             self.rows, self.row_slots = self.rows.take(kept), self.row_slots.take(kept)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
@@ -41,18 +43,34 @@ def finish_subtrees(blocks: pa.Table, trees: pa.Table, n_categories: int) -> pa.
     """Grow, from one node's blocks, the subtree of every tree in ``trees`` that has this node."""
     is_held = blocks["held"].to_numpy()
     fitting, held = (decode(compress(blocks["payload"], own)) for own in (~is_held, is_held))
-    cells = Cells(fitting, n_categories)
-    return pa.concat_tables([_grow(cells, held, tree) for tree in trees.to_pylist()])
+    cells, families = Cells(fitting, n_categories), defaultdict(list)
+    for tree in sorted(trees.to_pylist(), key=lambda tree: tree["min_samples_leaf"]):
+        shared = _rules(tree)._replace(min_samples_leaf=1, dropped=tuple(tree["dropped"]))
+        families[shared, tree["depth"]].append(tree)
+    return pa.concat_tables([nodes for family in families.values() for nodes in _grow_family(cells, held, family)])
 
 
-def _grow(cells: Cells, held: Columns, tree: dict) -> pa.Table:
-    rules = Rules(*(tree[name] for name in Rules._fields))
-    splits = LocalSearch(cells, rules, tree["depth"]).run()
-    totals = np.append(cells.total, np.column_stack([splits.left, splits.right]))
+def _rules(tree: dict) -> Rules:
+    return Rules(*(tree[name] for name in Rules._fields))
+
+
+def _grow_family(cells: Cells, held: Columns, trees: list[dict]) -> Iterator[pa.Table]:
+    """The nodes of trees that differ only in ``min_samples_leaf``, which rises from each to the next."""
+    search = LocalSearch(cells, _rules(trees[0]), trees[0]["depth"])
+    search.run()
+    held_nodes = np.zeros(len(held[-1]) if held else 0, dtype=np.int32)
+    for tree in trees:
+        if tree["min_samples_leaf"] > search.rules.min_samples_leaf:
+            held_nodes = search.raise_leaf_size(tree["min_samples_leaf"]).take(held_nodes)
+        yield _node_table(search, held, held_nodes, tree)
+
+
+def _node_table(search: LocalSearch, held: Columns, held_nodes: np.ndarray, tree: dict) -> pa.Table:
+    cells, rules, splits = search.cells, search.rules, search.splits
+    totals, forest = splits.totals(cells.total), splits.forest()
     n_rows, yes_rows = rows_and_yes(totals)
-    forest = Forest(*(_per_node(splits, 2 * np.arange(len(splits.node)) + side) for side in (1, 2)))
-    predictor, low, high, threshold = (_per_node(splits, values) for values in _tests(cells, splits))
-    held_no, held_yes = _count_held(forest, held, predictor, low, high).T
+    predictor, low, high, threshold = map(splits.per_node, _tests(cells, splits))
+    held_no, held_yes = _count_held(forest, held, held_nodes, predictor, low, high).T
     columns = {
         **{name: np.full(len(totals), tree[name]) for name in ("sample", "setting", "no_weight", "yes_weight")},
         "anchor": pa.repeat(tree["node_path"], len(totals)),
@@ -70,22 +88,16 @@ def _grow(cells: Cells, held: Columns, tree: dict) -> pa.Table:
     return pa.Table.from_pydict(columns, NODE_SCHEMA)
 
 
-def _count_held(forest: Forest, held: Columns, *tests: np.ndarray) -> np.ndarray:
-    """The held-out no and yes rows that reach each node."""
-    ends = np.zeros(len(held[-1]) if held else 0, dtype=np.int64)
+def _count_held(forest: Forest, held: Columns, held_nodes: np.ndarray, *tests: np.ndarray) -> np.ndarray:
+    """Move ``held_nodes`` on to the leaves; returns the held-out no and yes rows that reach each node."""
+    ends = np.zeros(len(held_nodes), dtype=np.int64)
     for part in slices(len(ends), HELD_ROWS_AT_ONCE):
         values = np.array([column[part] for column in held], dtype=np.int64)
-        ends[part] = 2 * forest.descend(values, 0, *tests) + values[-1]
+        held_nodes[part] = forest.descend(values, held_nodes[part], *tests)
+        ends[part] = 2 * held_nodes[part] + values[-1]
     return forest.roll_up(np.bincount(ends, minlength=2 * len(forest.left)).reshape(-1, 2))
 
 
-def _per_node(splits: Splits, per_split: np.ndarray) -> np.ndarray:
-    """Spread values of the splits over all nodes, with -1 at the leaves."""
-    values = np.full(2 * len(splits.node) + 1, -1, dtype=per_split.dtype)
-    values[splits.node] = per_split
-    return values
-
-
 def _tests(cells: Cells, splits: Splits) -> tuple[np.ndarray, ...]:
     """Each split's predictor, the lowest and highest value that it sends right, and its threshold."""
     is_level, value, next_value = splits.cell < cells.n_levels, cells.value[splits.cell], cells.value[splits.next_cell]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -54,7 +55,7 @@ def grow_trees(samples: Samples, settings: Sequence[TreeSettings], alphas: Seque
     )
     tip_rows = _tip_rows(samples, len(settings))
     crown = grow_crown(samples, Frontier.at_roots(samples, roots, samples.count * len(settings)), tip_rows)
-    nodes = _finish_tips(crown, samples, len(settings), min(tip_rows, samples.largest))
+    nodes = _finish_tips(crown, samples, settings, min(tip_rows, samples.largest))
     if crown.levels and alphas:
         nodes = prune_across_tasks(crown.levels, nodes, alphas)
     elif crown.levels:
@@ -69,19 +70,23 @@ def _tip_rows(samples: Samples, n_settings: int) -> int:
     return min(TASK_ROWS.get(samples.blocks.sparkSession), fair_share + samples.most_held)
 
 
-def _finish_tips(crown: Crown, samples: Samples, n_settings: int, largest_tip: int) -> DataFrame:
+def _finish_tips(crown: Crown, samples: Samples, settings: Sequence[TreeSettings], largest_tip: int) -> DataFrame:
     """Shuffle each tip's rows to a task that grows its subtrees.
 
     The trees that share a tip are dealt over several lanes, each with a copy of the rows, only
-    as far as is needed to keep one tip from outlasting the other tasks.
+    as far as is needed to keep one tip from outlasting the other tasks. A family of trees, which differ
+    only in their least leaf size and so share most splits, stays in one lane.
     """
-    spark, work = crown.blocks.sparkSession, max(samples.total_size * n_settings, 1)
+    families: dict[TreeSettings, int] = {}
+    family_of = [families.setdefault(replace(own, min_samples_leaf=1), len(families)) for own in settings]
+    spark, work = crown.blocks.sparkSession, max(samples.total_size * len(settings), 1)
     tasks = min(math.ceil(work / LEAST_TASK_WORK), streaming_task_count(spark, work, USUAL_TASK_WORK))
     trees_per_lane = max(work // (2 * spark.sparkContext.defaultParallelism * max(largest_tip, 1)), 1)
-    lanes = math.ceil(n_settings / trees_per_lane)
-    tips, blocks = extend(crown.tips.table, lane=f"setting % {lanes}"), extend(crown.blocks, lane="0")
+    lanes = min(math.ceil(len(settings) / trees_per_lane), len(families))
+    lane = f"{literal(family_of)}[setting] % {lanes}"
+    tips, blocks = extend(crown.tips.table, lane=lane), extend(crown.blocks, lane="0")
     if lanes > 1:
-        in_use = crown.tips.table.selectExpr("node", f"setting % {lanes} AS lane").distinct()
+        in_use = crown.tips.table.selectExpr("node", f"{lane} AS lane").distinct()
         blocks = crown.blocks.join(crown.tips.for_join(in_use), "node")
     # Neighbouring ids get neighbouring tasks, so that a handful of large tips never collide.
     task = f"int(pmod(node % 16 * {lanes} + lane + hash(node div 16), {tasks}))"
