@@ -62,7 +62,10 @@ class Rules(NamedTuple):
         no, yes = no_rows * self.no_weight, yes_rows * self.yes_weight
         total = no + yes
         if self.criterion == "gini":
-            return 2 * no * yes / total
+            no *= yes
+            no /= total
+            no *= 2
+            return no
         return no * np.log2(total / (no + 1e-200)) + yes * np.log2(total / (yes + 1e-200))
 
     def may_split(self, depth: int | np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -115,7 +118,7 @@ class Cells:
         offsets = 2 * np.cumsum([0, *lengths[:-1]], dtype=np.int32)
         self.labelled = np.empty((self.n_rows, self.n_predictors), dtype=np.int32)
         for part in slices(self.n_rows, SMALL_ROWS):
-            self.labelled[part] = np.stack([own[part] for own in codes], axis=1, dtype=np.int32) + offsets
+            self.labelled[part] = (np.array([own[part] for own in codes], dtype=np.int32) + offsets[:, None]).T
         self.value = np.concatenate(values)
         self.predictor = np.repeat(np.arange(self.n_predictors), lengths)
         self.n_levels = sum(lengths[:n_categories])
@@ -143,13 +146,14 @@ class Cells:
     def count(self, labelled: np.ndarray, slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted keys and the tallies of some rows of ``labelled``."""
         width = np.int32 if (n_slots << self.bits) < 2**30 else np.int64
-        labelled = labelled.ravel() | np.repeat((slots << (self.bits + 1)).astype(width), self.n_predictors)
-        labelled.sort()
-        starts = run_starts(labelled)
-        distinct, lengths = labelled.take(starts), run_lengths(starts, len(labelled))
-        last = np.append(run_starts(distinct >> 1)[1:], len(distinct)) - 1
-        running = np.cumsum(tally(lengths, lengths * (distinct & 1))).take(last)
-        return (distinct.take(last) >> 1).astype(np.int64), np.diff(running, prepend=0)
+        keyed = np.repeat((slots << (self.bits + 1)).astype(width), self.n_predictors)
+        keyed |= labelled.ravel()
+        keyed.sort()
+        yes_before = np.zeros(len(keyed) + 1, dtype=width)
+        np.cumsum(keyed & 1, dtype=width, out=yes_before[1:])
+        keyed >>= 1
+        bounds = np.append(run_starts(keyed), len(keyed))
+        return keyed.take(bounds[:-1]).astype(np.int64), np.diff(tally(bounds, yes_before.take(bounds)))
 
     def count_in(self, rows: np.ndarray, cell: np.ndarray) -> np.ndarray:
         """The tallies of some rows in sorted cells that include all of theirs."""
@@ -243,25 +247,28 @@ class LocalSearch:
     def _search(self, waiting: list[_Node]) -> Iterator[Splits]:
         cells, batch, batch_rows = self.cells, [], 0
         while waiting:
-            node = waiting.pop()
+            node, children = waiting.pop(), []
             is_open = self.rules.may_split(node.depth, node.total)
             if is_open and len(node.rows) > SMALL_ROWS:
                 number, slot, total = np.array([[node.number], [0], [node.total]])
                 _, split = _best_splits(cells, self.rules, number, slot, total, node.cell, node.tallies)
                 if len(split.node):
-                    waiting += self._children(node, Splits(*(int(own[0]) for own in split)))
+                    children += self._children(node, Splits(*(int(own[0]) for own in split)))
                     yield split
-                    continue
             elif is_open:
                 batch.append(node)
                 batch_rows += len(node.rows)
-            self.row_nodes[node.rows] = node.number
+            waiting += children
+            if not children:
+                self.row_nodes[node.rows] = node.number
             if batch_rows >= BATCH_ROWS or batch and not waiting:
                 yield from _Batch.of_counted(self, batch).levels()
                 batch, batch_rows = [], 0
 
     def _children(self, node: _Node, split: Splits) -> Iterator[_Node]:
         cells = self.cells
+        if not self.rules.may_split(node.depth + 1, np.array([split.left, split.right])).any():
+            return
         tested, value = cells.columns[cells.predictor[split.cell]].take(node.rows), int(cells.value[split.cell])
         goes_right = tested == value if split.cell < cells.n_levels else tested > value
         rows, smaller = (node.rows.compress(~goes_right), node.rows.compress(goes_right)), split.right < split.left
@@ -372,10 +379,12 @@ class _Batch:
         self.n_splits += len(places)
 
     def _move_smaller_children(self, slots: np.ndarray, splits: Splits) -> None:
-        """Give their rows new slots, count them, and take those counts from their parents'."""
-        cells = self.cells
+        """Give their rows new slots, count them, and take those counts from their parents'. Two leaves need neither."""
+        cells, is_open = self.cells, np.zeros(self.n_slots + len(slots), dtype=bool)
+        is_open[self.slots] = True
+        unfinished = np.flatnonzero(is_open.take(slots) | is_open[self.n_slots:])
         split_of_slot = np.full(self.n_slots, len(slots))
-        split_of_slot[slots] = np.arange(len(slots))
+        split_of_slot[slots.take(unfinished)] = unfinished
         row_splits = split_of_slot.take(self.row_slots)
         moved = self._in_smaller_child(row_splits, splits)
         moved_splits = row_splits.take(moved)

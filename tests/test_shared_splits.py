@@ -1,4 +1,4 @@
-"""Trees that differ only in their least leaf size search the splits that they share once."""
+"""A task searches shared splits once and counts no leaves, and its trees stay the same."""
 
 from __future__ import annotations
 
@@ -34,6 +34,21 @@ def test_trees_grown_together_equal_those_grown_alone(monkeypatch, constants, ch
     assert grow(1000, trees).equals(grow(1000, *([tree] for tree in trees)))
 
 
+@pytest.mark.parametrize("n_rows", [3000, 20_000])
+def test_the_children_of_a_last_split_are_not_counted(monkeypatch, n_rows):
+    for name in ("count", "count_in"):
+        monkeypatch.setattr(local_search.Cells, name, lambda *_: pytest.fail("A leaf was counted"))
+    assert grow(n_rows, family([1], max_depth=1))["node_path"].to_pylist() == ["root", "rootL", "rootR"]
+
+
+@pytest.mark.parametrize("max_depth", [2, 3, 4, 5])
+@pytest.mark.parametrize("small_rows", [20, 60, 150, 300])
+def test_small_nodes_are_finished_when_a_large_one_ends_the_search(monkeypatch, max_depth, small_rows):
+    expected = grow(1000, family([1], max_depth=max_depth))
+    monkeypatch.setattr(local_search, "SMALL_ROWS", small_rows)
+    assert grow(1000, family([1], max_depth=max_depth)).equals(expected)
+
+
 def test_shared_splits_are_searched_once(monkeypatch):
     searched, best_splits = [], local_search._best_splits
 
