@@ -23,15 +23,16 @@ def run_precall(study: Study) -> DataFrame:
     baseline, tuned = study.models("baseline", "tuned")
     dropped = study.design.after_call
     grid = grid_candidates(study.design.search_space, replace(BASELINE, dropped=dropped))
-    validation = Validation(study.rows, grid)
-    best = selected_candidate(study.results.write_report(f"{NAME}/search", validation.grid(grid)), grid)
     settings = {
         "precall_baseline": replace(baseline.settings, dropped=dropped),
         "precall_tuned": replace(tuned.settings, dropped=dropped),
-        "precall_retuned": best,
     }
-    feature_names = _common_features(study, settings.values())
-    precall_baseline, precall_tuned, retuned = study.fit(settings)
+    with study.trees([*grid, *settings.values()]) as grown:
+        validation = Validation(study.rows, grid, grown=grown)
+        best = selected_candidate(study.results.write_report(f"{NAME}/search", validation.grid(grid)), grid)
+        settings["precall_retuned"] = best
+        feature_names = _common_features(study, settings.values())
+        precall_baseline, precall_tuned, retuned = study.fit(settings, grown)
     require_unused(study.load_trees(list(settings)), dropped)
 
     models = [baseline, precall_baseline, tuned, precall_tuned, retuned]
